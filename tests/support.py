@@ -1,8 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -127,4 +128,8 @@ def assert_meets_specification(query, spark, folder):
 
 
 def physical_plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+    """The text of the plan, with no list of expressions cut short."""
+    with session_settings(rows.sparkSession, {"spark.sql.debug.maxToStringFields": "1000"}):
+        with redirect_stdout(io.StringIO()) as text:
+            rows.explain()
+    return text.getvalue()

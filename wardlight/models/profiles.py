@@ -36,7 +36,8 @@ def similar_patients(observations: DataFrame, k: int = 5) -> DataFrame:
 def patient_segments(observations: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """Each patient's profile with its `segment`, one of `k` found by k-means on the scaled profiles."""
     profiles = lab_profiles(observations)
-    if profiles.isEmpty():
+    # MLlib cannot fit to fewer than two different points.
+    if not any(profiles.agg(*[F.max(axis) - F.min(axis) > _NO_SPREAD for axis in _AXES]).first()):
         return profiles.select("patient_id", *PROFILE_LABS, F.lit(0).alias("segment"))
     points = VectorAssembler(inputCols=_AXES, outputCol="features").transform(profiles)
     model = KMeans(k=k, seed=seed, maxIter=60, tol=0.02, predictionCol="segment").fit(points)

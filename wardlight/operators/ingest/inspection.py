@@ -15,11 +15,17 @@ _DATE_FIELDS = "onsetDateTime: string, period: struct<start: string>, effectiveD
 
 def explode_resources(lines: DataFrame) -> DataFrame:
     """One row per bundle entry of any type, with the resource's type, id and JSON text."""
-    # VARIANT prints 7.0 as 7, but a lab value's decimals carry meaning. So objects are taken from
-    # the text itself, and are printed from VARIANT only where an odd entry defeats `from_json`.
-    as_text = F.from_json("payload", "entry array<struct<resource: string>>")["entry"]["resource"]
-    decoded = F.col("bundle.entry.resource")
-    paired = F.arrays_zip(decoded.alias("value"), F.coalesce(as_text, F.array()).alias("text"))
+    # VARIANT prints 7.0 as 7, but a lab value's decimals carry meaning, so objects are cut from the
+    # text itself. That takes one step, or two where an entry that is no object defeats the first.
+    as_text = F.coalesce(
+        F.from_json("payload", "entry array<struct<resource: string>>")["entry"]["resource"],
+        F.transform(
+            F.from_json("payload", "entry array<string>")["entry"],
+            lambda entry: F.get_json_object(entry, "$.resource"),
+        ),
+        F.array(),
+    )
+    paired = F.arrays_zip(F.col("bundle.entry.resource").alias("value"), as_text.alias("text"))
     entries = unnest_entries(decode_bundles(lines.select("line_id", "payload"), "variant"), paired)
     value = F.col("entry.value")
     is_object = F.try_variant_get(value, "$", "struct<id: string>").isNotNull()

@@ -21,7 +21,8 @@ _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _MAX_HOT_KEYS = 1_000
 # How often a key at the threshold is expected to be seen when key sizes are estimated.
 _SIGHTINGS = 100
-_SLICES_AT_THRESHOLD = 4
+# Slices are hashed to partitions. Several small ones per partition even out where they collide.
+_FINENESS = 4
 _SALT = "_salt"
 
 
@@ -62,7 +63,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], keep_whole: int = 0) ->
     """Estimate key sizes in one pass over the key columns, and plan slices for the large ones.
 
     A key with at most `keep_whole` rows is never reported. The slices of all keys add up to no
-    more than the shuffle partitions plus two per key.
+    more than four per shuffle partition plus one per key.
     """
     conf = rows.sparkSession.conf
     hot_rows = max(int(conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS))), keep_whole + 1)
@@ -78,8 +79,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], keep_whole: int = 0) ->
     )
     seen = sum(count for _, count in largest)
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    slice_size = max(seen / partitions, sightings / _SLICES_AT_THRESHOLD)
-    return HotKeys({key: max(2, math.ceil(count / slice_size)) for key, count in largest})
+    slice_size = max(seen / partitions, sightings) / _FINENESS
+    return HotKeys({key: math.ceil(count / slice_size) for key, count in largest})
 
 
 def lookup(

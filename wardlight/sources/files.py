@@ -44,7 +44,9 @@ def listed_files(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(paths, text).toDF(), spark).toDF("path")
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, text).toDF(), spark)
+    # Written as `_metadata.file_path` writes it, which leaves out an empty host.
+    return listed.selectExpr("replace(value, ':///', ':/') AS path")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
