@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_data
-from tests.support import session_settings, write_folder
+from tests.support import write_folder
 from wardlight.scaling.skew import BROADCAST_SETTING, HOT_ROWS_SETTING
-from wardlight.session import build_session
+from wardlight.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")

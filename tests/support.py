@@ -3,7 +3,7 @@
 import io
 import json
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardlight.schemas import SCHEMAS, TABLE_NAMES
+from wardlight.session import session_settings
 from wardlight.specification import specification_of
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -68,21 +69,6 @@ def lines(spark, *payloads, first=0):
     return frame(spark, "bundle_lines", line_rows(*payloads, first=first))
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(folder, sql):
     """The result of DuckDB SQL over a folder's tables, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, session_settings, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 from wardlight.scaling.concurrency import in_parallel
 from wardlight.scaling.graphs import connected_components, transitive_closure
 from wardlight.scaling.neighbours import nearest_neighbours
 from wardlight.scaling.ordering import Adjacent, RunningTotal, ordered_window
 from wardlight.scaling.scratch import CHECKPOINT_SETTING, materialize, shared_root
 from wardlight.scaling.skew import BROADCAST_SETTING, find_hot_keys, lookup, lookup_small
+from wardlight.session import session_settings
 
 
 def largest_task_share(rows):

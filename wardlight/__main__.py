@@ -22,6 +22,7 @@ _COMMANDS = {
     "load": (load.load_warehouse, "tables_dir warehouse_dir --database --buckets"),
     "load-checked": (load.load_with_declared_keys, "tables_dir warehouse_dir --database"),
     "findings": (findings.report_findings, "warehouse_dir findings_dir --database"),
+    "sql": (load.query_tables, "tables_dir query"),
     "merge": (updates.merge_bundles_into_warehouse, "data_dir warehouse_dir"),
     "apply-labs": (updates.apply_lab_feed, "data_dir warehouse_dir"),
     "export": (exports.export_patient_bundles, "tables_dir output_dir"),
@@ -34,6 +35,7 @@ _PARAMETERS = {
     "report_dir": {"help": "folder for the quality report"},
     "warehouse_dir": {"help": "folder of the warehouse"},
     "findings_dir": {"help": "folder for the findings"},
+    "query": {"help": "Spark SQL over the four tables and three views"},
     "n_patients": {"type": int, "help": "number of patients to invent"},
     "--seed": {"type": int, "default": 0, "help": "the same seed gives the same patients"},
     "--resume": {"action": "store_true", "help": "keep the stages that a stopped run finished"},

@@ -77,26 +77,21 @@ def _identities(patients: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(patients: DataFrame) -> DataFrame:
-    """(patient_id, other_patient_id) that share a match key, with features of how they agree."""
+def _candidate_pairs(records: DataFrame) -> DataFrame:
+    """(anchor, lot) of records that share a match key, with the smallest `crowd` that shares one."""
     keys = [
         f"if({' AND '.join(f'{part} IS NOT NULL' for part in parts)},"
         f" xxhash64({number}, {', '.join(parts)}), NULL)"
         for number, parts in enumerate(MATCH_KEYS)
     ]
-    keyed = (
-        materialize(_identities(patients))
-        .selectExpr("struct(*) AS b", f"explode(array({', '.join(keys)})) AS key")
-        .where("key IS NOT NULL")
-    )
-    anchors = keyed.groupBy("key").agg(F.min("b").alias("a"), F.count("*").alias("crowd"))
-    pairs = (
+    keyed = records.selectExpr("lot", f"explode(array({', '.join(keys)})) AS key").dropna()
+    anchors = keyed.groupBy("key").agg(F.min("lot").alias("anchor"), F.count("*").alias("crowd"))
+    return (
         lookup(keyed, anchors.where("crowd > 1"), ["key"], "inner")
-        .where("a.patient_id != b.patient_id")
-        .groupBy("a", "b")
+        .where("lot != anchor")
+        .groupBy("anchor", "lot")
         .agg(F.min("crowd").alias("crowd"))
     )
-    return as_features(pairs, FEATURES, "a.patient_id", "b.patient_id AS other_patient_id")
 
 
 def duplicate_patient_matching(
@@ -107,17 +102,29 @@ def duplicate_patient_matching(
     A logistic regression learns from the registry's clusters how often pairs that agree in a given
     way are linked. Since the registry misses some true duplicates, the probability errs low.
     """
+    # Pairs are found on a hash of the id, which keeps the widest shuffle to two numbers per row.
+    records = materialize(_identities(patients).withColumn("lot", F.xxhash64("patient_id")))
     pairs, masters = together(
         patients.sparkSession,
-        lambda: materialize(candidate_pairs(patients)),
+        lambda: materialize(_candidate_pairs(records)),
         lambda: linked_masters(links),
     )
+    people = (
+        records.join(masters, "patient_id", "left")
+        .withColumn("person", F.coalesce("master_id", "patient_id"))
+        .select("lot", F.struct("*").alias("b"))
+    )
     # A record is the second of a pair at most once per key, but it can be the anchor of very many.
-    both = lookup(pairs, masters, ["patient_id"]).join(
-        masters.toDF("other_patient_id", "other_master_id"), "other_patient_id", "left"
+    compared = lookup(pairs.join(people, "lot"), people.toDF("anchor", "a"), ["anchor"], "inner")
+    examples = materialize(
+        as_features(
+            compared,
+            FEATURES,
+            "least(a.patient_id, b.patient_id) AS patient_id",
+            "greatest(a.patient_id, b.patient_id) AS other_patient_id",
+            "int(a.person = b.person) AS label",
+        )
     )
-    linked = F.coalesce("master_id", "patient_id") == F.coalesce("other_master_id", "other_patient_id")
-    examples = materialize(both.select(*pairs.columns, linked.cast("int").alias("label")))
     model = learner(logistic_regression, list(FEATURES))(examples)
 
     def agreement(field: str, similar: str) -> Column:

@@ -4,9 +4,10 @@ Bundles are decoded once into *records*: one wide row per resource with `table_n
 and the columns of the tables asked for. `table_rows` then picks one table out of them.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import day_prefix
@@ -17,7 +18,7 @@ from wardlight.operators.ingest.decode import (
     resolve_local_references,
     unnest_entries,
 )
-from wardlight.schemas import CLINICAL_TABLES, Table
+from wardlight.schemas import CHILD_TABLES, CLINICAL_TABLES, Table
 
 _LINK = "struct<reference: string>"
 _CONCEPT = "struct<coding: array<struct<code: string, display: string>>>"
@@ -52,84 +53,71 @@ RESOURCE_FIELDS = {
     },
 }
 
+# Where each column lies in a resource. `get` gives null under an empty array, where [0] would fail.
+_RACE = "get(filter(resource.extension, item -> contains(item.url, 'race')), 0).valueString"
+# A plain cast would also accept quoted numbers and booleans.
+_NUMBER = """if(schema_of_variant(resource.valueQuantity.value) IN ('STRING', 'BOOLEAN'),
+    NULL, try_cast(resource.valueQuantity.value AS double))"""
+COLUMN_SOURCES = {
+    "patients": {
+        "patient_id": "resource.id",
+        "gender": "resource.gender",
+        "birth_date": "resource.birthDate",
+        "race": _RACE,
+        "postal_code": "get(resource.address, 0).postalCode",
+    },
+    "conditions": {
+        "patient_id": "subjectId",
+        "snomed_code": "get(resource.code.coding, 0).code",
+        "condition_display": "get(resource.code.coding, 0).display",
+        "onset_date": "resource.onsetDateTime",
+        "clinical_status": "get(resource.clinicalStatus.coding, 0).code",
+    },
+    "encounters": {
+        "patient_id": "subjectId",
+        "encounter_class": "resource.class.code",
+        "encounter_start": "resource.period.start",
+        "status": "resource.status",
+    },
+    "observations": {
+        "patient_id": "subjectId",
+        "encounter_id": "encounterId",
+        "loinc_code": "get(resource.code.coding, 0).code",
+        "lab_display": "get(resource.code.coding, 0).display",
+        "value": _NUMBER,
+        "unit": "resource.valueQuantity.unit",
+        "effective_date": "resource.effectiveDateTime",
+        "status": "resource.status",
+    },
+}
 
-def _resource_schema(tables: Sequence[Table]) -> str:
+
+def _fields_of(tables: Sequence[Table]) -> dict[str, str]:
     fields = {"resourceType": "string", "id": "string"}
     for table in tables:
         fields |= RESOURCE_FIELDS[table.resource_type]
-    return "struct<" + ", ".join(f"{name}: {kind}" for name, kind in fields.items()) + ">"
-
-
-def _field(path: str) -> Column:
-    return F.col(f"entry.resource.{path}")
-
-
-def _first(path: str) -> Column:
-    return F.get(_field(path), 0)
-
-
-def _json_number(value: Column) -> Column:
-    """A JSON number as a double. A plain cast would also accept quoted numbers and booleans."""
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number, F.try_variant_get(value, "$", "double"))
-
-
-def _columns_of(table: Table, resolved: bool) -> dict[str, Column]:
-    """How each column of a table, other than its key, is taken from an entry."""
-
-    def link(name: str) -> Column:
-        return F.col(f"entry.{name}Id") if resolved else reference_id(_field(f"{name}.reference"))
-
-    match table.resource_type:
-        case "Patient":
-            about_race = F.filter(_field("extension"), lambda item: item["url"].contains("race"))
-            return {
-                "patient_id": _field("id"),
-                "gender": _field("gender"),
-                "birth_date": _field("birthDate"),
-                "race": F.get(about_race, 0)["valueString"],
-                "postal_code": _first("address")["postalCode"],
-            }
-        case "Condition":
-            return {
-                "patient_id": link("subject"),
-                "snomed_code": _first("code.coding")["code"],
-                "condition_display": _first("code.coding")["display"],
-                "onset_date": day_prefix(_field("onsetDateTime")),
-                "clinical_status": _first("clinicalStatus.coding")["code"],
-            }
-        case "Encounter":
-            return {
-                "patient_id": link("subject"),
-                "encounter_class": _field("class.code"),
-                "encounter_start": day_prefix(_field("period.start")),
-                "status": _field("status"),
-            }
-        case "Observation":
-            return {
-                "patient_id": link("subject"),
-                "encounter_id": link("encounter"),
-                "loinc_code": _first("code.coding")["code"],
-                "lab_display": _first("code.coding")["display"],
-                "value": _json_number(_field("valueQuantity.value")),
-                "unit": _field("valueQuantity.unit"),
-                "effective_date": day_prefix(_field("effectiveDateTime")),
-                "status": _field("status"),
-            }
-    raise ValueError(f"No flat layout for {table.resource_type} resources.")
+    return fields
+
+
+def _resource_schema(tables: Sequence[Table]) -> str:
+    return "struct<" + ", ".join(map(": ".join, _fields_of(tables).items())) + ">"
 
 
 def _records(bundles: DataFrame, tables: Sequence[Table], resolved: bool = False) -> DataFrame:
     entries = unnest_entries(bundles)
-    sources: dict[str, list[Column]] = {}
+    carried = [name for name in entries.columns if name != "entry"]
+    links = [name for name, kind in _fields_of(tables).items() if kind == _LINK and not resolved]
+    ids = [reference_id(f"entry.resource.{name}.reference").alias(f"{name}Id") for name in links]
+    branches = defaultdict(str)
     for table in tables:
-        belongs = _field("resourceType") == table.resource_type
-        for name, value in {"table_name": F.lit(table.name), **_columns_of(table, resolved)}.items():
-            sources.setdefault(name, []).append(F.when(belongs, value))
-    return entries.select(
-        *[name for name in entries.columns if name != "entry"],
-        _field("id").alias("record_id"),
-        *[F.coalesce(*values).alias(name) for name, values in sources.items()],
+        for name, source in {"table_name": f"'{table.name}'", **COLUMN_SOURCES[table.name]}.items():
+            branches[name] += f" WHEN '{table.resource_type}' THEN {source}"
+    columns = [f"CASE resource.resourceType {cases} END AS {name}" for name, cases in branches.items()]
+    days = [table.date_column for table in tables if table in CHILD_TABLES]
+    return (
+        entries.select(*carried, "entry.*", *ids)
+        .selectExpr(*carried, "resource.id AS record_id", *columns)
+        .withColumns({name: day_prefix(name) for name in days})
     )
 
 

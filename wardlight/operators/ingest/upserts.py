@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.scaling.skew import HotKeys, lookup
+from wardlight.scaling.skew import lookup_small
 from wardlight.schemas import OBSERVATIONS, Table
 
 # Puts the messages about one lab result in order, from the oldest to the newest.
@@ -23,11 +23,9 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*").select(*rows.columns)
 
 
-def replace_rows(
-    stored: DataFrame, ids: DataFrame, new_rows: DataFrame, table: Table, hot: HotKeys | None = None
-) -> DataFrame:
+def replace_rows(stored: DataFrame, ids: DataFrame, new_rows: DataFrame, table: Table) -> DataFrame:
     """The stored rows whose key is not among `ids`, untouched, followed by `new_rows`."""
-    kept = lookup(stored, ids.select(table.key), [table.key], "left_anti", hot)
+    kept = lookup_small(stored, ids.select(table.key), [table.key], "left_anti")
     return kept.select(*table.columns).union(new_rows.select(*table.columns))
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.dates import valid_day
 from wardlight.functions.frames import literal_rows, named, stack
+from wardlight.functions.numbers import total
 from wardlight.operators.longitudinal.results import dated_results
 from wardlight.operators.population.cohorts import diabetes_cohort, diabetes_onsets
 from wardlight.scaling.skew import lookup
 from wardlight.vocabulary import A1C, STUDY_END, STUDY_START
 
-_DAYS_PER_YEAR = 365.25
+_DAYS_PER_YEAR, _HALF_YEAR, _QUARTER = 365.25, 183, 92
 # A slope below this size is rounding noise around a flat series.
 _FLAT_SLOPE = 1e-9
 
@@ -37,23 +38,59 @@ def a1c_control_by_year(
         .where("since <= year")
         .select("year", "last_value")
     )
-    entrants = since.select(F.greatest("since", F.lit(start.year)).alias("year"), "since")
-    years = literal_rows(
-        conditions.sparkSession, [(year,) for year in range(start.year, end.year + 1)], "year: int"
+    member_years = F.sequence(F.greatest("since", F.lit(start.year)), F.lit(end.year))
+    members = (
+        since.where(F.col("since") <= end.year)
+        .groupBy("since")
+        .count()
+        .select(F.explode(member_years).alias("year"), "count")
     )
-    per_year = (
-        stack([last_tests, entrants, years])
+    years = [(year,) for year in range(start.year, end.year + 1)]
+    return (
+        stack([last_tests, members, literal_rows(conditions.sparkSession, years, "year: int")])
         .where(F.col("year").between(start.year, end.year))
         .groupBy("year")
         .agg(
-            F.count("since").alias("n_new"),
+            total("count").alias("n_cohort"),
             F.count("last_value").alias("n_tested"),
             F.count_if(F.col("last_value") > poor_above).alias("n_poor"),
         )
     )
-    # The window holds one row per year.
-    n_cohort = F.sum("n_new").over(Window.orderBy("year"))
-    return per_year.select("year", n_cohort.alias("n_cohort"), "n_tested", "n_poor")
+
+
+def overdue_a1c_tests(
+    conditions: DataFrame,
+    observations: DataFrame,
+    patients: DataFrame,
+    as_of: date = STUDY_END,
+    target: float = 7.0,
+) -> DataFrame:
+    """A recall list: known diabetes patients whose next A1c test was due before `as_of`.
+
+    A test is due half a year after a result below `target` and a quarter after any other. Without
+    any result it is due a quarter after the diagnosis. Of several on one day the greatest counts.
+    """
+    last_tests = (
+        dated_results(observations, A1C)
+        .where(F.col("day") <= as_of)
+        .groupBy("patient_id")
+        .agg(F.max(F.struct("day", "value")).alias("last"))
+    )
+    wait = F.when(F.col("last.value") < target, _HALF_YEAR).otherwise(_QUARTER)
+    return (
+        diabetes_onsets(conditions)
+        .join(patients.select("patient_id").distinct(), "patient_id")
+        .join(last_tests, "patient_id", "left")
+        .withColumn("due", F.date_add(F.coalesce("last.day", "onset"), wait))
+        .where(F.col("due") < as_of)
+        .select(
+            "patient_id",
+            F.col("last.day").cast("string").alias("last_test_date"),
+            F.col("last.value").alias("last_a1c"),
+            F.col("due").cast("string").alias("due_date"),
+            F.datediff(F.lit(as_of), "due").alias("days_overdue"),
+        )
+    )
 
 
 def undiagnosed_diabetes(

@@ -1,20 +1,28 @@
-"""Signs of acute kidney injury in creatinine results."""
+"""Kidney function from creatinine results: acute injury and chronic disease."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.operators.longitudinal.results import dated_results
+from wardlight.operators.population.cohorts import demographics
 from wardlight.vocabulary import CREATININE
 
 # Lets a rise of exactly the factor count, although 1.5 * 0.8 exceeds 1.2 in floating point.
 _TOLERANCE = 1e-9
+# The stages of kidney function with their least filtration rate, in mL/min per 1.73 square metres.
+STAGES = {"G1": 90, "G2": 60, "G3a": 45, "G3b": 30, "G4": 15, "G5": 0}
+_ADULT_AGE = 18
+
+
+def _creatinine(observations: DataFrame) -> DataFrame:
+    return dated_results(observations.where(F.col("unit") == CREATININE.unit), CREATININE)
 
 
 def creatinine_rise_alerts(observations: DataFrame, factor: float = 1.5, days: int = 7) -> DataFrame:
     """The days on which creatinine peaked at `factor` times the least value of the days before."""
     days_before = Window.partitionBy("patient_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     return (
-        dated_results(observations.where(F.col("unit") == CREATININE.unit), CREATININE)
+        _creatinine(observations)
         .groupBy("patient_id", "day")
         .agg(F.max("value").alias("peak_value"), F.min("value").alias("low_value"))
         .select(
@@ -25,3 +33,48 @@ def creatinine_rise_alerts(observations: DataFrame, factor: float = 1.5, days: i
         )
         .where(F.col("peak_value") >= factor * F.col("baseline_value") - _TOLERANCE)
     )
+
+
+def filtration_rate(creatinine: Column, age: Column, is_female: Column) -> Column:
+    """The estimated glomerular filtration rate by the CKD-EPI 2021 equation, from mg/dL."""
+    ratio = creatinine / F.when(is_female, 0.7).otherwise(0.9)
+    exponent = F.when(ratio > 1, -1.2).when(is_female, -0.241).otherwise(-0.302)
+    return 142 * F.pow(ratio, exponent) * F.pow(0.9938, age) * F.when(is_female, 1.012).otherwise(1)
+
+
+def kidney_function_stages(
+    observations: DataFrame, patients: DataFrame, chronic_days: int = 90
+) -> DataFrame:
+    """Each adult's latest filtration rate and stage, and since when it has stayed below 60.
+
+    It is `chronic` if the results of that run span `chronic_days`. A day's results are averaged.
+    The equation covers women and men only, so other patients are left out.
+    """
+    gender = F.lower("gender")
+    people = demographics(patients).where(gender.isin("female", "male"))
+    age, day, egfr = F.year("day") - F.col("birth_year"), F.col("day"), F.col("egfr")
+    last_normal = F.max(F.when(egfr >= STAGES["G2"], day)).over(Window.partitionBy("patient_id"))
+    stage = F.coalesce(*[F.when(egfr >= least, name) for name, least in STAGES.items()])
+    return (
+        _creatinine(observations)
+        .groupBy("patient_id", "day")
+        .agg(F.avg("value").alias("value"))
+        .join(people, "patient_id")
+        .where(age >= _ADULT_AGE)
+        .withColumn("egfr", filtration_rate(F.col("value"), age, gender == "female"))
+        .withColumn("still_low", F.coalesce(day > last_normal, F.lit(True)))
+        .groupBy("patient_id")
+        .agg(
+            F.max("day").alias("day"),
+            F.max_by("egfr", "day").alias("egfr"),
+            F.min(F.when(F.col("still_low"), day)).alias("low_since"),
+        )
+        .select(
+            "patient_id",
+            day.cast("string").alias("last_date"),
+            "egfr",
+            stage.alias("stage"),
+            F.col("low_since").cast("string"),
+            F.coalesce(F.datediff("day", "low_since") >= chronic_days, F.lit(False)).alias("chronic"),
+        )
+    )

@@ -23,6 +23,12 @@ def a1c_control_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return diabetes.a1c_control_by_year(*read_inputs(spark, data_dir, "conditions", "observations"))
 
 
+def overdue_a1c_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diabetes patients to recall for an A1c test."""
+    inputs = read_inputs(spark, data_dir, "conditions", "observations", "patients")
+    return diabetes.overdue_a1c_tests(*inputs)
+
+
 def undiagnosed_diabetes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients whose A1c points to diabetes that no diagnosis records."""
     inputs = read_inputs(spark, data_dir, "observations", "conditions", "patients")
@@ -51,6 +57,11 @@ def creatinine_rise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return kidney.creatinine_rise_alerts(*read_inputs(spark, data_dir, "observations"))
 
 
+def kidney_function_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each adult's stage of kidney function, and whether a loss is chronic."""
+    return kidney.kidney_function_stages(*read_inputs(spark, data_dir, "observations", "patients"))
+
+
 def acute_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often acute care is followed by more within 30 days."""
     return visits.acute_return_rate(*read_inputs(spark, data_dir, "encounters"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import valid_day
+from wardlight.functions.frames import stack
 from wardlight.functions.numbers import measured
 from wardlight.functions.text import mentions
 from wardlight.scaling.skew import NO_HOT_KEYS, HotKeys, lookup
@@ -68,12 +69,19 @@ def demographics(patients: DataFrame) -> DataFrame:
 def with_record_counts(patients: DataFrame, tables: Tables) -> DataFrame:
     """Add the numbers of distinct conditions, encounters and lab results to one row per patient.
 
-    Each table is counted before it is joined, so a patient's records never multiply.
+    The three tables are stacked and counted before the join, so a patient's records never multiply.
     """
-    for name, table in RECORD_COUNTS.items():
-        counts = tables[table.name].groupBy("patient_id").agg(F.count_distinct(table.key).alias(name))
-        patients = patients.join(counts, "patient_id", "left")
-    return patients.fillna(0, list(RECORD_COUNTS))
+    records = stack(
+        tables[table.name].selectExpr("patient_id", f"{kind} AS kind", f"{table.key} AS record_id")
+        for kind, table in enumerate(RECORD_COUNTS.values())
+    )
+    counts = (
+        records.where("record_id IS NOT NULL")
+        .distinct()
+        .groupBy("patient_id")
+        .agg(*[F.expr(f"count_if(kind = {kind}) AS {name}") for kind, name in enumerate(RECORD_COUNTS)])
+    )
+    return patients.join(counts, "patient_id", "left").fillna(0, list(RECORD_COUNTS))
 
 
 def patient_summary(tables: Tables) -> DataFrame:

@@ -11,6 +11,8 @@ from wardlight.functions.frames import literal_rows
 from wardlight.scaling.scratch import materialize
 from wardlight.scaling.skew import lookup_small
 
+_CODES_PER_TAIL = 64
+
 
 def _diagnoses(conditions: DataFrame) -> DataFrame:
     """The distinct (patient_id, code), stored because every later step reads them."""
@@ -51,12 +53,15 @@ def comorbidity_pairs(conditions: DataFrame, min_patients: int = 3) -> DataFrame
         )
         .where(F.col("n") >= min_patients)
     )
+    # A long set becomes several tails, each answering for the pairs of its first codes only, so
+    # that the shuffle which merges equal sets also divides a long one among the tasks.
     pairs = (
         _code_sets(diagnoses.where(~is_wide), codes)
-        .groupBy("codes")
+        .selectExpr("codes", f"explode(sequence(1, size(codes), {_CODES_PER_TAIL})) AS start")
+        .groupBy(F.expr("slice(codes, start, size(codes)) AS tail"))
         .count()
-        .select("codes", "count", F.posexplode("codes").alias("position", "code_a"))
-        .selectExpr("code_a", "explode(slice(codes, position + 2, size(codes))) AS code_b", "count")
+        .selectExpr("*", f"posexplode(slice(tail, 1, {_CODES_PER_TAIL})) AS (position, code_a)")
+        .selectExpr("code_a", "explode(slice(tail, position + 2, size(tail))) AS code_b", "count")
         .groupBy("code_a", "code_b")
         .agg(F.sum("count").alias("n_narrow"))
     )

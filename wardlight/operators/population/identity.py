@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.frames import stack
+from wardlight.operators.population.cohorts import with_record_counts
 from wardlight.scaling.graphs import connected_components
-from wardlight.scaling.skew import lookup
+from wardlight.scaling.skew import lookup, lookup_small
+from wardlight.schemas import CHILD_TABLES, Table
+from wardlight.sources.tables import Tables
 
 
 def linked_masters(links: DataFrame) -> DataFrame:
@@ -31,3 +34,29 @@ def patient_identity_clusters(patients: DataFrame, links: DataFrame) -> DataFram
         F.coalesce("master_id", "patient_id").alias("master_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def person_summary(tables: Tables, links: DataFrame) -> DataFrame:
+    """Record counts per person and not per patient record, which linked duplicates would split.
+
+    There is one row per cluster with a stored patient record, and `n_patient_ids` counts those.
+    Rows filed under a linked id that is not stored count for the person too.
+    """
+    masters = linked_masters(links)
+    person = F.coalesce("master_id", "patient_id")
+
+    def refiled(table: Table) -> DataFrame:
+        rows = tables[table.name].select("patient_id", table.key)
+        return lookup_small(rows, masters, ["patient_id"]).withColumn("patient_id", person)
+
+    people = (
+        tables["patients"]
+        .select("patient_id")
+        .dropna()
+        .distinct()
+        .join(masters, "patient_id", "left")
+        .groupBy(person.alias("patient_id"))
+        .agg(F.count("*").alias("n_patient_ids"))
+    )
+    children = {table.name: refiled(table) for table in CHILD_TABLES}
+    return with_record_counts(people, children).withColumnRenamed("patient_id", "master_id")

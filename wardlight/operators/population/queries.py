@@ -140,3 +140,9 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One master id for all records that are linked as the same person."""
     inputs = read_inputs(spark, data_dir, "patients", "patient_links")
     return identity.patient_identity_clusters(*inputs)
+
+
+def person_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record counts per person, with linked patient records taken together."""
+    links = read_inputs(spark, data_dir, "patient_links")
+    return identity.person_summary(read_clinical(spark, data_dir), *links)

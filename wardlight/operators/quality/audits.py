@@ -12,7 +12,7 @@ from wardlight.functions.numbers import total
 from wardlight.operators.ingest.flatten import flatten_records
 from wardlight.operators.quality.rules import MISSING_VALUES, REQUIRED_COLUMNS
 from wardlight.scaling.scratch import materialize
-from wardlight.scaling.skew import lookup
+from wardlight.scaling.skew import lookup, lookup_small
 from wardlight.schemas import CLINICAL_TABLES
 from wardlight.sources.tables import Tables
 from wardlight.vocabulary import STUDY_END
@@ -140,8 +140,8 @@ def duplicate_key_conflicts(tables: Tables) -> DataFrame:
         )
         for table in CLINICAL_TABLES
     ).where("record_id IS NOT NULL")
-    repeated = rows.groupBy(*key).count().where("count > 1").select(*key)
-    versions = lookup(rows, repeated, key, "left_semi").groupBy(*key, "cells").count()
+    repeated = materialize(rows.groupBy(*key).count().where("count > 1").select(*key))
+    versions = lookup_small(rows, repeated, key, "left_semi").groupBy(*key, "cells").count()
     columns = (
         versions.select(*key, "count", F.posexplode("cells").alias("position", "cell"))
         .groupBy(*key, "position")

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.scaling.concurrency import in_parallel
 from wardlight.scaling.scratch import materialize
-from wardlight.scaling.skew import find_hot_keys, lookup
+from wardlight.scaling.skew import HotKeys, find_hot_keys, lookup
 from wardlight.schemas import CONDITIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS, Table
 from wardlight.sources.tables import Tables
 
@@ -28,12 +28,19 @@ def enforce_keys(tables: Tables) -> dict[str, DataFrame]:
     return judged
 
 
+def _versions(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """The distinct rows, each with the `count` of distinct rows that share its key."""
+    # One shuffle by key serves both steps, except for hot keys, which are spread by whole rows.
+    ordinary = rows.where(~hot.include([key])).repartition(key).distinct()
+    ordinary = ordinary.withColumn("count", F.count("*").over(Window.partitionBy(key)))
+    spread = rows.where(hot.include([key])).distinct()
+    return ordinary.unionByName(lookup(spread, spread.groupBy(key).count(), [key], hot=hot))
+
+
 def _judge(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Judge one table, given its judged parents by the column that links to them."""
     hot = in_parallel(rows.sparkSession, lambda key: find_hot_keys(rows, [key]), [table.key, *parents])
-    distinct = rows.select(*table.columns).distinct()
-    contested = distinct.groupBy(table.key).count().where("count > 1")
-    marked = lookup(distinct, contested, [table.key], hot=hot[table.key])
+    marked = _versions(rows.select(*table.columns), table.key, hot[table.key])
     for link, parent in parents.items():
         accepted = parent.where("reason IS NULL").select(link, F.lit(True).alias(f"{link}_found"))
         marked = lookup(marked, accepted, [link], hot=hot[link])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.operators.quality import audits, checks, profiling
+from wardlight.operators.quality import audits, checks, profiling, repairs
 from wardlight.schemas import TABLE_NAMES
 from wardlight.sources.tables import read_clinical, read_inputs, read_tables
 
@@ -12,6 +12,11 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.row_counts(read_tables(spark, data_dir, TABLE_NAMES))
 
 
+def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every Parquet table in the folder, clinical or not."""
+    return checks.row_counts(read_tables(spark, data_dir))
+
+
 def completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each required column, graded by its missing values."""
     return checks.completeness(read_tables(spark, data_dir, TABLE_NAMES))
@@ -71,3 +76,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each site's incoming lab values are from the stored ones."""
     return profiling.lab_distribution_drift(*read_inputs(spark, data_dir, "lab_feed", "observations"))
+
+
+def orphan_repair_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of unknown patients, each with its likely owner."""
+    return repairs.orphan_repair_proposals(read_clinical(spark, data_dir))
+
+
+def delivery_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grades of the delivered bundles beside those of the stored tables."""
+    lines = read_inputs(spark, data_dir, "bundle_lines")
+    return repairs.delivery_quality_gate(read_clinical(spark, data_dir), *lines)

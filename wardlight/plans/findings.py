@@ -11,7 +11,7 @@ from wardlight.operators.population import findings
 from wardlight.scaling.concurrency import in_parallel
 from wardlight.scaling.scratch import scratch_folder
 from wardlight.sources import files
-from wardlight.sources.tables import Tables, read_clinical, write_tables
+from wardlight.sources.tables import Tables, write_tables
 from wardlight.sources.warehouse import Warehouse
 
 
@@ -95,24 +95,24 @@ def report_findings(
     return report_cells(write_findings(warehouse, findings_dir, wanted))
 
 
-def _load_and_report(
+def _link_and_report(
     spark: SparkSession, tables_dir: str, output_dir: str | None, wanted: Mapping[str, Finding]
 ) -> DataFrame:
     output_dir = output_dir or scratch_folder(spark, "findings")
     warehouse = Warehouse(spark, files.join(output_dir, "warehouse"))
-    warehouse.replace(read_clinical(spark, tables_dir))
+    warehouse.link(tables_dir)
     return report_cells(write_findings(warehouse, files.join(output_dir, "findings"), wanted))
 
 
 def clinical_findings_report(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load a folder of flat tables into a warehouse and report the five standard findings."""
-    return _load_and_report(spark, tables_dir, output_dir, CLINICAL_FINDINGS)
+    """Link a folder of flat tables into a warehouse and report the five standard findings."""
+    return _link_and_report(spark, tables_dir, output_dir, CLINICAL_FINDINGS)
 
 
 def warehouse_sql_report(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load a folder of flat tables into a warehouse and answer the five analyst queries."""
-    return _load_and_report(spark, tables_dir, output_dir, ANALYST_QUERIES)
+    """Link a folder of flat tables into a warehouse and answer the five analyst queries."""
+    return _link_and_report(spark, tables_dir, output_dir, ANALYST_QUERIES)

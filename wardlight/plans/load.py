@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.operators.quality.constraints import enforce_keys
 from wardlight.plans.parse import record_index
 from wardlight.scaling.scratch import scratch_folder
-from wardlight.schemas import TABLE_NAMES
-from wardlight.sources.tables import read_clinical, read_tables
-from wardlight.sources.warehouse import VIEW_NAMES, Progress, Warehouse
+from wardlight.schemas import CLINICAL_TABLES, TABLE_NAMES, apply_schema
+from wardlight.sources.tables import read_clinical, read_tables, write_tables
+from wardlight.sources.warehouse import VIEW_NAMES, Progress, Warehouse, register_views
 
 QUARANTINE_PREFIX = "quarantined_"
+COHORT_OVERVIEW = "SELECT * FROM v_patient_summary JOIN v_diabetes_cohort USING (patient_id)"
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
@@ -23,6 +24,21 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.sql(" UNION ALL ".join(counts))
 
 
+def conform_tables(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite flat tables from any source in the declared layout, and index the written rows."""
+    found = read_tables(spark, tables_dir, TABLE_NAMES)
+    if missing := [name for name in TABLE_NAMES if name not in found]:
+        raise FileNotFoundError(f"No {missing} in {tables_dir}")
+    conformed = {table.name: apply_schema(found[table.name], table) for table in CLINICAL_TABLES}
+    return record_index(write_tables(conformed, output_dir or scratch_folder(spark, "tables")))
+
+
+def query_tables(spark: SparkSession, tables_dir: str, query: str = COHORT_OVERVIEW) -> DataFrame:
+    """Answer SQL over a folder's flat tables and the three views, without loading a warehouse."""
+    register_views(read_clinical(spark, tables_dir))
+    return spark.sql(query)
+
+
 def load_warehouse(
     spark: SparkSession,
     tables_dir: str,

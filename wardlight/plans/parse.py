@@ -1,4 +1,7 @@
-"""The parse stage: bundle files in, four flat Parquet tables and a quarantine out."""
+"""The parse stage: bundle files in, four flat Parquet tables and a quarantine out.
+
+Decoding is the costly part, so its result is stored once and every output is copied from that.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from wardlight.functions.frames import stack
 from wardlight.operators.ingest.flatten import flat_tables, flatten_with_rejects, malformed_lines
 from wardlight.operators.ingest.history import demographic_history
 from wardlight.operators.ingest.inspection import QUARANTINED_VERDICTS, judge_lines
-from wardlight.scaling.scratch import cached, scratch_folder
+from wardlight.scaling.scratch import materialize, scratch_folder
 from wardlight.schemas import CLINICAL_TABLES
 from wardlight.sources.bundles import read_bundle_documents, read_bundles
 from wardlight.sources.tables import Tables, read_inputs, write_tables
@@ -28,11 +31,11 @@ def parse_bundle_files(
     Blank lines are skipped. Malformed ones go to the table `malformed_lines`; with `strict`, they
     stop the job before anything is written. Returns the written tables.
     """
-    with cached(flatten_with_rejects(read_bundles(spark, source))) as records:
-        malformed = malformed_lines(records, "source_file")
-        if strict and (example := malformed.select("source_file").first()):
-            raise MalformedBundleError(f"A line of {example.source_file} is not one JSON object.")
-        return write_tables({**flat_tables(records), MALFORMED_LINES: malformed}, tables_dir)
+    records = materialize(flatten_with_rejects(read_bundles(spark, source)))
+    malformed = malformed_lines(records, "source_file")
+    if strict and (example := malformed.select("source_file").first()):
+        raise MalformedBundleError(f"A line of {example.source_file} is not one JSON object.")
+    return write_tables({**flat_tables(records), MALFORMED_LINES: malformed}, tables_dir)
 
 
 def parse_exported_files(spark: SparkSession, source: str, tables_dir: str) -> dict[str, DataFrame]:
@@ -42,9 +45,9 @@ def parse_exported_files(spark: SparkSession, source: str, tables_dir: str) -> d
     object are listed in the table `unreadable_files`. Returns the written tables.
     """
     documents = read_bundle_documents(spark, source)
-    with cached(flatten_with_rejects(documents, whole_files=True)) as records:
-        unreadable = malformed_lines(records, "source_file").select("source_file")
-        return write_tables({**flat_tables(records), UNREADABLE_FILES: unreadable}, tables_dir)
+    records = materialize(flatten_with_rejects(documents, whole_files=True))
+    unreadable = malformed_lines(records, "source_file").select("source_file")
+    return write_tables({**flat_tables(records), UNREADABLE_FILES: unreadable}, tables_dir)
 
 
 def record_index(tables: Tables, *extra: str) -> DataFrame:
@@ -70,12 +73,12 @@ def validate_bundle_lines(
     """
     held_back = F.col("verdict").isin(*QUARANTINED_VERDICTS)
     judged = judge_lines(*read_inputs(spark, data_dir, "bundle_lines"))
-    with cached(judged.withColumn("payload", F.when(held_back, F.col("payload")))) as lines:
-        outputs = {
-            "verdicts": lines.select("line_id", "verdict", "n_entries", "n_supported"),
-            "quarantined_lines": lines.where(held_back).drop("n_entries", "n_supported"),
-        }
-        return write_tables(outputs, output_dir or scratch_folder(spark, "validation"))["verdicts"]
+    lines = materialize(judged.withColumn("payload", F.when(held_back, F.col("payload"))))
+    outputs = {
+        "verdicts": lines.select("line_id", "verdict", "n_entries", "n_supported"),
+        "quarantined_lines": lines.where(held_back).drop("n_entries", "n_supported"),
+    }
+    return write_tables(outputs, output_dir or scratch_folder(spark, "validation"))["verdicts"]
 
 
 def patient_demographic_history(

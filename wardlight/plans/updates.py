@@ -1,7 +1,7 @@
 """Keep a loaded warehouse current: merge bundles, apply the lab feed, refresh the summary.
 
-A delivery is reduced to its changes and stored before it meets the history. The planner then knows
-its size, and a small one is broadcast, so that the history streams past without a shuffle.
+A delivery is reduced to its changes and stored before it meets the history. Changes that measure
+small are broadcast, so that the history streams past without a shuffle; larger ones join with salt.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +27,10 @@ from wardlight.operators.population.cohorts import RECORD_COUNTS, with_record_co
 from wardlight.plans.parse import MALFORMED_LINES, record_index
 from wardlight.scaling.concurrency import in_parallel
 from wardlight.scaling.scratch import materialize, scratch_folder
-from wardlight.scaling.skew import find_hot_keys, lookup
+from wardlight.scaling.skew import lookup_small
 from wardlight.schemas import CHILD_TABLES, CLINICAL_TABLES, OBSERVATIONS, Table
 from wardlight.sources.bundles import fingerprint
-from wardlight.sources.tables import read_clinical, read_inputs, table_path, write_tables
+from wardlight.sources.tables import read_inputs, table_path, write_tables
 from wardlight.sources.warehouse import Progress, Warehouse
 
 MERGE_LOG = "last_merge"
@@ -53,27 +53,23 @@ def merge_bundles(
         "resources_without_id": resources.where("record_id IS NULL"),
     }
     write_tables(rejects, warehouse.rejects_folder())
-    winners = materialize(
-        newest_per_key(
-            resources.where("record_id IS NOT NULL"), ["table_name", "record_id"], DELIVERY_ORDER
-        )
-    )
-
-    def merge(table: Table) -> tuple[DataFrame, DataFrame]:
-        stored, new_rows = warehouse.table(table.name), table_rows(winners, table, "line_id")
-        hot = find_hot_keys(stored, [table.key])
-        found = lookup(stored.select(table.key), new_rows, [table.key], "left_semi", hot).distinct()
-        log = new_rows.join(found.withColumn("outcome", F.lit("replaced")), table.key, "left").select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.key).alias("record_id"),
-            F.coalesce("outcome", F.lit("inserted")).alias("outcome"),
-            "line_id",
-        )
-        return replace_rows(stored, new_rows, new_rows, table, hot), log
-
-    merges = in_parallel(warehouse.spark, merge, CLINICAL_TABLES)
-    tables = {table.name: merged for table, (merged, _) in merges.items()}
-    warehouse.update({**tables, MERGE_LOG: stack(log for _, log in merges.values())}, progress)
+    key = ["table_name", "record_id"]
+    winners = materialize(newest_per_key(resources.where("record_id IS NOT NULL"), key, DELIVERY_ORDER))
+
+    # Ids alone meet first. The whole rows then need only the replaced ids, which are far fewer.
+    stored = warehouse.clinical_tables()
+    found = lookup_small(record_index(stored).select(*key), winners.select(*key), key, "left_semi")
+    replaced = materialize(found.distinct())
+    log = winners.join(replaced.withColumn("outcome", F.lit("replaced")), key, "left")
+
+    def merge(table: Table) -> DataFrame:
+        ids = replaced.where(F.col("table_name") == table.name).selectExpr(f"record_id AS {table.key}")
+        return replace_rows(stored[table.name], ids, table_rows(winners, table), table)
+
+    merged = in_parallel(warehouse.spark, merge, CLINICAL_TABLES)
+    tables = {table.name: rows for table, rows in merged.items()}
+    tables[MERGE_LOG] = log.select(*key, "outcome", "line_id").fillna({"outcome": "inserted"})
+    warehouse.update(tables, progress)
     return warehouse.table(MERGE_LOG)
 
 
@@ -129,7 +125,7 @@ def append_bundles(warehouse: Warehouse, lines: DataFrame, delivery: str) -> Dat
 
     def rows_of_touched(table: Table) -> DataFrame:
         ids = warehouse.table(table.name).select("patient_id", table.key)
-        return lookup(ids, touched, ["patient_id"], "left_semi")
+        return lookup_small(ids, touched.select("patient_id"), ["patient_id"], "left_semi")
 
     children = in_parallel(warehouse.spark, rows_of_touched, CHILD_TABLES)
     before = F.col("before")
@@ -141,12 +137,12 @@ def append_bundles(warehouse: Warehouse, lines: DataFrame, delivery: str) -> Dat
     return warehouse.table(SUMMARY)
 
 
-def _open_or_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
-    """The warehouse in the folder; on first use it is loaded with the flat tables of `data_dir`."""
+def _open_or_start(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    """The warehouse in the folder; on first use it starts as the flat tables of `data_dir`."""
     warehouse = Warehouse(spark, warehouse_dir or scratch_folder(spark, "warehouse"))
     if warehouse.table_names:
         return Warehouse.open(spark, warehouse.folder)
-    warehouse.replace(read_clinical(spark, data_dir))
+    warehouse.link(data_dir)
     return warehouse
 
 
@@ -154,18 +150,18 @@ def merge_bundles_into_warehouse(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge a folder's `bundle_lines`, and list every row of the merged tables with its outcome."""
-    warehouse = _open_or_load(spark, data_dir, warehouse_dir)
+    warehouse = _open_or_start(spark, data_dir, warehouse_dir)
     log = merge_bundles(warehouse, *read_inputs(spark, data_dir, "bundle_lines"))
     details = ("postal_code", "clinical_status", "status")
     rows = record_index(warehouse.clinical_tables(), *details).select(
         "table_name", "record_id", "patient_id", F.coalesce(*details).alias("detail")
     )
-    return lookup(rows, log, ["table_name", "record_id"]).fillna({"outcome": "kept"})
+    return lookup_small(rows, log, ["table_name", "record_id"]).fillna({"outcome": "kept"})
 
 
 def apply_lab_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply a folder's `lab_feed` to the warehouse, and return the updated observations."""
-    warehouse = _open_or_load(spark, data_dir, warehouse_dir)
+    warehouse = _open_or_start(spark, data_dir, warehouse_dir)
     return apply_lab_messages(warehouse, *read_inputs(spark, data_dir, "lab_feed"))
 
 
@@ -176,7 +172,7 @@ def refresh_patient_summary(
 
     The delivery is named after its files, so running this twice appends it once.
     """
-    warehouse = _open_or_load(spark, data_dir, warehouse_dir)
+    warehouse = _open_or_start(spark, data_dir, warehouse_dir)
     if SUMMARY not in warehouse.table_names:
         save_patient_summary(warehouse)
     delivery = fingerprint(spark, table_path(data_dir, "bundle_lines"))

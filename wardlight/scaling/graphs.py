@@ -3,9 +3,12 @@
 Each pass is stored in the shared folder, so lineage stays short and a lost executor costs one pass.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.scaling.concurrency import together
 from wardlight.scaling.scratch import materialize
 from wardlight.scaling.skew import HotKeys, find_hot_keys, lookup
 
@@ -45,10 +48,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         "greatest(source, target) AS source", "least(source, target) AS target"
     )
     edges = materialize(downhill.distinct())
-    while not _are_stars(edges):
-        hubs = find_hot_keys(_both_ways(edges), ["source"])
+    while True:
+        ends = _both_ways(edges)
+        done, hubs = together(
+            edges.sparkSession, partial(_are_stars, ends), partial(find_hot_keys, ends, ["source"])
+        )
+        if done:
+            return edges.selectExpr("source AS node", "target AS root")
         edges = materialize(_small_star(_large_star(edges, hubs), hubs))
-    return edges.selectExpr("source AS node", "target AS root")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -68,9 +75,9 @@ def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     return joined.selectExpr("if(target = least, source, target) AS source", "least AS target").distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(ends: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
-    degrees = _both_ways(edges).groupBy("source").agg(
+    degrees = ends.groupBy("source").agg(
         F.count("*").alias("degree"), F.expr("bool_or(target < source) AS attached")
     )
     return degrees.where("attached AND degree > 1").isEmpty()

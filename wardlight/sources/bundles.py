@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardlight.sources import files
 
 _NDJSON_FOLDER = "bundles.ndjson"
+_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 def _scan(spark: SparkSession, source: str, whole_files: bool) -> DataFrame:
@@ -34,10 +35,13 @@ def read_bundles(spark: SparkSession, source: str) -> DataFrame:
 def read_bundle_documents(spark: SparkSession, source: str) -> DataFrame:
     """One row (source_file, payload) per file, for bundles that span many lines."""
     documents = _scan(spark, source, whole_files=True)
-    # Scans skip files of length zero: those that are listed but have no row of metadata.
-    filled = _file_details(spark, source).select("_metadata.file_path")
-    empty = files.listed_files(documents).subtract(filled)
-    return documents.union(empty.withColumn("payload", F.lit("")))
+    cores = spark.sparkContext.defaultParallelism
+    sizes = _file_details(spark, source).select("_metadata.file_path", "length").coalesce(cores)
+    # Spark gives a task some 30 files however small they are, and each task writes its own files.
+    tasks = max(cores, (sizes.agg(F.sum("length")).first()[0] or 0) // _BYTES_PER_TASK)
+    # Scans skip files of length zero: those that are listed but have no size.
+    empty = files.listed_files(documents).subtract(sizes.select("file_path"))
+    return documents.coalesce(tasks).union(empty.withColumn("payload", F.lit("")))
 
 
 def write_bundles(lines: DataFrame, folder: str) -> str:

@@ -35,6 +35,8 @@ CONDITIONS_PER_PATIENT = (0, 4)
 ENCOUNTERS_PER_PATIENT = (1, 8)
 OBSERVATIONS_PER_PATIENT = (2, 12)
 
+# The dashes and the version and variant digits that make 32 hex digits a random UUID.
+_UUID_MARKS = ((9, "-"), (14, "-4"), (19, "-8"), (24, "-"))
 # About 128 MB of text per task.
 _PATIENTS_PER_TASK = 20_000
 
@@ -60,8 +62,10 @@ class _Dice:
         return F.date_add(F.lit(first), self.integer(field, 0, (last - first).days)).cast("string")
 
     def uuid(self) -> Column:
-        digest = F.md5(F.concat_ws("/", *self._scope))
-        return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-8$4-$5")
+        text = F.md5(F.concat_ws("/", *self._scope))
+        for position, mark in _UUID_MARKS:
+            text = F.overlay(text, F.lit(mark), position, len(mark) - 1)
+        return text
 
 
 def _patient(patient: _Dice) -> dict[str, Column]:
@@ -85,10 +89,10 @@ def _condition(patient: _Dice, dice: _Dice) -> dict[str, Column]:
 
 
 def _encounter(patient: _Dice, dice: _Dice) -> dict[str, Column]:
-    day, hour = dice.day("start", *CARE_DATES), dice.integer("hour", *VISIT_HOURS)
+    times = [f"T{hour:02d}:00:00" for hour in range(VISIT_HOURS[0], VISIT_HOURS[1] + 1)]
     return {
         "encounter_class": dice.choice("class", vocabulary.ENCOUNTER_CLASSES),
-        "encounter_start": F.format_string("%sT%02d:00:00", day, hour),
+        "encounter_start": F.concat(dice.day("start", *CARE_DATES), dice.choice("hour", times)),
         "status": F.lit("finished"),
     }
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.scaling.concurrency import in_parallel
 from wardlight.schemas import CLINICAL_TABLES, TABLE_NAMES, apply_schema
 from wardlight.sources import files
-from wardlight.sources.tables import Tables
+from wardlight.sources.tables import Tables, read_clinical, table_path
 
 VIEW_NAMES = ("v_patient_summary", "v_diabetes_cohort", "v_a1c_trend")
 
@@ -28,9 +28,10 @@ _DECLARED = {table.name: table for table in CLINICAL_TABLES}
 
 
 class _Version(TypedDict):
-    """How a release file describes one table."""
+    """How a release file describes one table. Only a linked table's folder is an absolute path."""
 
     folder: str
+    linked: bool
     columns: str
     buckets: int | None
 
@@ -45,6 +46,10 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _columns(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
+
 def _view_query(name: str, database: str | None) -> str:
     template = resources.files(__package__).joinpath("views", f"{name}.sql").read_text("utf-8")
     return template.replace("{database}.", f"{database}." if database else "")
@@ -122,13 +127,34 @@ class Warehouse:
         layout = {name: buckets if name in _DECLARED else None for name in tables}
         self._publish(self._write_all(tables, layout, progress))
 
+    def link(self, tables_dir: str) -> None:
+        """Make the flat tables of a folder the warehouse's whole content, without copying them.
+
+        They must have the declared types and stay as they are. The warehouse never writes to them.
+        """
+        folder = files.qualified(self.spark, tables_dir)
+        self._publish(
+            {
+                name: _Version(
+                    folder=table_path(folder, name), linked=True, columns=_columns(rows), buckets=None
+                )
+                for name, rows in read_clinical(self.spark, folder).items()
+            }
+        )
+
     def update(self, tables: Tables, progress: Progress | None = None) -> None:
         """Replace or add some tables, all at once, and keep the others."""
         layout = {name: self._versions.get(name, {}).get("buckets") for name in tables}
         self._publish(self._versions | self._write_all(tables, layout, progress))
 
     def append(self, tables: Tables, delivery: str) -> None:
-        """Add rows without rewriting stored ones. Appending a `delivery` again replaces its rows."""
+        """Add rows without rewriting stored ones. Appending a `delivery` again replaces its rows.
+
+        A linked table is copied into the warehouse first.
+        """
+        linked = {name: self.table(name) for name in tables if self._versions[name]["linked"]}
+        if linked:
+            self.update(linked)
 
         def write(name: str) -> None:
             version = self._versions[name]
@@ -144,10 +170,13 @@ class Warehouse:
 
     def superseded_folders(self) -> list[str]:
         """Table versions that the current release does not use, for a retention policy to remove."""
-        current = {files.join(self.folder, version["folder"]) for version in self._versions.values()}
+        current = {self._location(version) for version in self._versions.values()}
         stored = files.matching(self.spark, files.join(self.folder, "tables", "*", "*"))
         return [folder for folder in stored if folder not in current]
 
+    def _location(self, version: _Version) -> str:
+        return version["folder"] if version["linked"] else files.join(self.folder, version["folder"])
+
     def _write_all(
         self, tables: Tables, buckets: Mapping[str, int | None], progress: Progress | None
     ) -> dict[str, _Version]:
@@ -175,8 +204,7 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {entry}")
         else:
             rows.write.mode("overwrite").parquet(path)
-        columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        return _Version(folder=folder, columns=columns, buckets=buckets)
+        return _Version(folder=folder, linked=False, columns=_columns(rows), buckets=buckets)
 
     def _publish(self, versions: dict[str, _Version]) -> None:
         number = self._release + 1
@@ -210,7 +238,7 @@ class Warehouse:
             self.spark.sql(
                 f"CREATE TABLE {self.database}.{name} ({version['columns']}) USING parquet"
                 f" OPTIONS (recursiveFileLookup 'true') {clustering if buckets else ''}"
-                f" LOCATION {_quoted(files.join(self.folder, version['folder']))}"
+                f" LOCATION {_quoted(self._location(version))}"
             )
         for name in VIEW_NAMES:
             view = f"{self.database}.{name}"

@@ -1,16 +1,16 @@
 """What the streaming jobs share: their file source, their folder and how they start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.schemas import SCHEMAS
+from wardlight.session import session_settings
 from wardlight.sources import files
 
-_STATE_SETTINGS = {
+# Used unless the session says otherwise. A stream copies its settings when it starts.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,19 +28,6 @@ def read_stream(
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 class StreamJob(ABC):
     """A streaming query with the tables that it keeps in `folder`, on shared storage.
 
@@ -68,10 +55,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has worked out so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch `every` so often, such as '1 minute'. Without it, end once caught up."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch `every` so often, such as '1 minute'. Without it, end once caught up.
+
+        The first start in a folder fixes `state_partitions`, by default the shuffle partitions.
+        """
+        spark = stream.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _defaults(stream.sparkSession, _STATE_SETTINGS):
+        with session_settings(spark, settings):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
@@ -81,7 +77,7 @@ class StreamJob(ABC):
                 .start()
             )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, state_partitions=state_partitions).awaitTermination()
         return self.result()
