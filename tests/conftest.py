@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_data
-from tests.support import write_folder
-from wardlight.scaling.skew import BROADCAST_SETTING, HOT_ROWS_SETTING
+from tests.support import CLUSTER_CONDITIONS, write_folder
 from wardlight.session import build_session, session_settings
 
 
@@ -30,15 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small data take the paths of large data: nothing is broadcast, and keys are soon hot."""
-    settings = {
-        HOT_ROWS_SETTING: "12",
-        BROADCAST_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_CONDITIONS):
         yield
 
 

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import inspect
 import io
 import json
 import math
@@ -12,12 +13,32 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from wardlight.scaling.skew import BROADCAST_SETTING, HOT_ROWS_SETTING
 from wardlight.schemas import SCHEMAS, TABLE_NAMES
 from wardlight.session import session_settings
 from wardlight.specification import specification_of
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
+# These make small data take the paths of large data: nothing is broadcast, and keys are soon hot.
+CLUSTER_CONDITIONS = {
+    HOT_ROWS_SETTING: "12",
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+
+
+def functions_of(*modules):
+    """The functions that the modules define themselves."""
+    return [
+        function
+        for module in modules
+        for _, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+    ]
+
 
 def arrow_table(name, rows):
     """Rows, as dicts that may leave columns out, in the declared schema of that name."""

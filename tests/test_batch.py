@@ -122,7 +122,12 @@ def test_documents_resolve_their_own_urls_and_unreadable_ones_are_listed(spark,
     tables = parse_exported_files(spark, str(tmp_path / "export"), str(tmp_path / "tables"))
     assert_same_rows(
         tables["observations"].select("observation_id", "patient_id", "encounter_id"),
-        [("early", "first", "v"), ("no id", None, "v"), ("plain", "x", "v"), ("elsewhere", "urn:uuid:1", "urn:uuid:visit")],
+        [
+            ("early", "first", "v"),
+            ("no id", None, "v"),
+            ("plain", "x", "v"),
+            ("elsewhere", "urn:uuid:1", "urn:uuid:visit"),
+        ],
     )
     unreadable = [Path(row.source_file).name for row in tables["unreadable_files"].collect()]
     assert sorted(unreadable) == ["blank.json", "cut.json", "empty.json"]
@@ -137,7 +142,7 @@ def test_the_batch_loads_and_reports_despite_a_failing_grade(unbroken):
 
 
 @pytest.mark.parametrize("point", ["parse", "quality", "load encounters", "findings"])
-def test_a_resumed_run_does_only_what_is_left_and_equals_an_unbroken_one(spark, source, unbroken, tmp_path, point):
+def test_a_resumed_run_does_the_rest_and_equals_an_unbroken_one(spark, source, unbroken, tmp_path, point):
     with pytest.raises(Stop):
         run_batch(spark, source, str(tmp_path), progress=stop_at(point))
     steps = []

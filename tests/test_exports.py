@@ -58,7 +58,12 @@ def test_only_records_beyond_the_limit_are_split(spark, any_dir, tmp_path):
         sizes.setdefault(owner, []).append(len(resources))
     assert all(max(own) <= 45 and (len(own) == 1) == (sum(own) <= 45) for own in sizes.values())
     expected = [
-        (owner.removeprefix("Patient/"), *[kinds[owner][t.resource_type] for t in CLINICAL_TABLES], len(own), max(own))
+        (
+            owner.removeprefix("Patient/"),
+            *[kinds[owner][table.resource_type] for table in CLINICAL_TABLES],
+            len(own),
+            max(own),
+        )
         for owner, own in sizes.items()
     ]
     assert_same_rows(report, expected)
@@ -77,7 +82,8 @@ def test_invented_bundles_keep_their_bounds_and_are_uniform(spark, hospital_dir,
     assert report.birth_date.between("1940-01-01", "2005-12-31").all()
     assert report.first_date.between("2015-01-01", report.last_date).all()
     assert (report.last_date <= "2024-12-31").all()
-    for column, (low, high) in {"n_conditions": (0, 4), "n_encounters": (1, 8), "n_observations": (2, 12)}.items():
+    bounds = {"n_conditions": (0, 4), "n_encounters": (1, 8), "n_observations": (2, 12)}
+    for column, (low, high) in bounds.items():
         error = math.sqrt(((high - low + 1) ** 2 - 1) / 12 / n)
         assert set(report[column]) == set(range(low, high + 1))
         assert abs(report[column].mean() - (low + high) / 2) < 4 * error
@@ -105,7 +111,8 @@ def test_invented_bundles_parse_into_faultless_tables(spark, tmp_path):
         exact_labels=True,
     )
     assert run_checks(tables, rules).agg(F.sum("n_bad")).first()[0] == 0
-    assert_same_rows(tables["conditions"].select("snomed_code", "condition_display").distinct(), list(DIAGNOSES))
+    diagnoses = tables["conditions"].select("snomed_code", "condition_display").distinct()
+    assert_same_rows(diagnoses, list(DIAGNOSES))
     labs = [(lab.code, lab.label, lab.unit) for lab in CORE_LABS.values()]
     assert_same_rows(tables["observations"].select("loinc_code", "lab_display", "unit").distinct(), labs)
 
@@ -144,7 +151,8 @@ def test_the_extract_holds_no_id_label_or_day_but_still_joins(spark, hospital_di
     cells = [row for rows in extract.values() for row in tuples(rows.drop("gender"))]
     released = {value for row in cells for value in row if value}
     assert sorted(released & private) == []
-    linked = extract["observations"].join(extract["encounters"], ["pseudonym", "encounter_pseudonym"], "left_semi")
+    visit = ["pseudonym", "encounter_pseudonym"]
+    linked = extract["observations"].join(extract["encounters"], visit, "left_semi")
     own = given["observations"].join(given["encounters"], ["patient_id", "encounter_id"], "left_semi")
     assert linked.count() == own.join(given["patients"], "patient_id", "left_semi").count() > 0
 

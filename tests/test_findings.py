@@ -72,11 +72,17 @@ def test_the_a1c_trend_is_ordered_with_nulls_first(spark):
         observations.withColumn("loinc_code", F.lit("4548-4")),
         diagnoses(spark, ("a", "diabetes"), ("a", "Diabetes"), (None, "diabetes")),
     )
-    assert tuples(trend) == [(None, "2019", 7.0, 0), ("a", None, 6.0, 1), ("a", "2021", None, 1), ("b", "2020", 5.0, 0)]
+    assert tuples(trend) == [
+        (None, "2019", 7.0, 0),
+        ("a", None, 6.0, 1),
+        ("a", "2021", None, 1),
+        ("b", "2020", 5.0, 0),
+    ]
 
 
 def test_prevalence_counts_orphans_above_and_repeated_patients_below_the_line(spark):
-    conditions = diagnoses(spark, ("a", "Gout"), ("a", "Gout"), ("ghost", "Gout"), (None, "Acne"), ("a", None))
+    rows = [("a", "Gout"), ("a", "Gout"), ("ghost", "Gout"), (None, "Acne"), ("a", None)]
+    conditions = diagnoses(spark, *rows)
     assert tuples(findings.condition_prevalence(conditions, people(spark, "a", "a", None))) == [
         ("Gout", 2, 66.7),
         ("Acne", 0, 0.0),
@@ -85,7 +91,7 @@ def test_prevalence_counts_orphans_above_and_repeated_patients_below_the_line(sp
 
 
 def test_the_encounter_rate_weighs_a_patient_once_per_diagnosis_row(spark):
-    conditions = diagnoses(spark, ("a", "Asthma"), ("a", "Asthma"), ("b", "Asthma"), ("unseen", "Asthma"), ("b", None))
+    conditions = diagnoses(spark, *[(name, "Asthma") for name in ("a", "a", "b", "unseen")], ("b", None))
     rates = findings.encounter_rate_by_condition(conditions, visits_of(spark, {"a": 1, "b": 4}))
     assert tuples(rates) == [(None, 4.0), ("Asthma", 2.0)]
 
@@ -107,7 +113,10 @@ def test_volume_keeps_a_null_class_and_the_pivot_does_not(spark):
         ("2020", None, 2),
         ("2020", "emergency", 1),
     ]
-    assert tuples(findings.encounter_volume_pivot(encounters)) == [("2019", 0, 0, 0, 0, 1), ("2020", 0, 1, 0, 0, 0)]
+    assert tuples(findings.encounter_volume_pivot(encounters)) == [
+        ("2019", 0, 0, 0, 0, 1),
+        ("2020", 0, 1, 0, 0, 0),
+    ]
     discovered = findings.encounter_volume_pivot(encounters, classes=None)
     assert discovered.columns == ["year", "AMB", "emergency"]
     assert tuples(discovered) == [("2019", 1, 0), ("2020", 0, 1)]
@@ -115,7 +124,8 @@ def test_volume_keeps_a_null_class_and_the_pivot_does_not(spark):
 
 
 def test_cohort_statistics_give_one_row_even_without_values(spark):
-    observations = frame_of(spark, "observations", "patient_id loinc_code value", [("a", "4548-4", float("nan"))])
+    rows = [("a", "4548-4", float("nan"))]
+    observations = frame_of(spark, "observations", "patient_id loinc_code value", rows)
     assert tuples(findings.cohort_a1c_stats(observations, people(spark, "a"))) == [(None, None, None, 1)]
     assert tuples(findings.cohort_a1c_stats(observations, people(spark))) == [(None, None, None, 0)]
 

@@ -216,5 +216,10 @@ def test_the_census_tells_an_explicit_null_from_an_absent_field(spark):
     delivered = lines(spark, bundle({"id": None, "n": 1.5}, {"id": "a", "on": False}, "text"))
     assert_same_rows(
         resource_field_census(delivered).select("resource_type", "field_name", "json_type", "n_resources"),
-        [(None, "id", "null", 1), (None, "id", "string", 1), (None, "n", "number", 1), (None, "on", "boolean", 1)],
+        [
+            (None, "id", "null", 1),
+            (None, "id", "string", 1),
+            (None, "n", "number", 1),
+            (None, "on", "boolean", 1),
+        ],
     )

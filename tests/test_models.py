@@ -30,12 +30,14 @@ def facts(folder, columns, where):
 
 def auc(labels, scores):
     ranks, positives = scores.rank(), labels.sum()
-    return (ranks[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    wins = ranks[labels == 1].sum() - positives * (positives + 1) / 2
+    return wins / (positives * (len(labels) - positives))
 
 
 def test_every_patient_gets_a_diabetes_score(spark, any_dir):
     scores = queries.diabetes_risk_model(spark, any_dir)
-    assert_same_rows(scores.where("score BETWEEN 0 AND 1").drop("score"), facts(any_dir, "patient_id, is_diabetic", "known"))
+    expected = facts(any_dir, "patient_id, is_diabetic", "known")
+    assert_same_rows(scores.where("score BETWEEN 0 AND 1").drop("score"), expected)
 
 
 def test_diabetes_scores_beat_mean_a1c_and_the_saved_model_scores_anyone(spark, realistic_dir, tmp_path):
@@ -65,13 +67,14 @@ def test_acute_use_scores_rank_and_scale_well_in_the_unseen_year(spark, realisti
 def test_acute_use_scores_ignore_the_year_that_they_predict(spark, hospital_dir):
     tables = read_clinical(spark, hospital_dir)
     past = {t.name: tables[t.name].where(F.col(t.date_column) < "2024") for t in CHILD_TABLES}
-    scores = [risk.acute_use_risk(given).scores.select("patient_id", "score") for given in (tables, tables | past)]
+    scores = [risk.acute_use_risk(given).scores.drop("had_acute") for given in (tables, tables | past)]
     assert_same_rows(*scores)
 
 
 def test_every_patient_with_glucose_gets_an_a1c_estimate(spark, any_dir):
     estimates = queries.impute_a1c(spark, any_dir).where("estimated_a1c BETWEEN 4 AND 14")
-    assert_same_rows(estimates.drop("estimated_a1c"), facts(any_dir, "patient_id, glucose, a1c", "glucose IS NOT NULL"))
+    expected = facts(any_dir, "patient_id, glucose, a1c", "glucose IS NOT NULL")
+    assert_same_rows(estimates.drop("estimated_a1c"), expected)
 
 
 def test_a1c_estimates_explain_most_of_the_spread(spark, realistic_dir):
@@ -107,7 +110,9 @@ def test_propensities_are_the_maximum_likelihood_fit(spark, any_dir):
 @pytest.mark.parametrize(("n_patients", "n_diabetic"), [(1, 0), (1, 1), (2, 1), (7, 0), (7, 3)])
 def test_models_cope_with_too_few_patients_to_learn_from(spark, tmp_path, n_patients, n_diabetic):
     people = [{"patient_id": f"p{number}"} for number in range(n_patients)]
-    results = [{"loinc_code": lab.code, "lab_display": lab.label, "value": lab.low} for lab in CORE_LABS.values()]
+    results = [
+        {"loinc_code": lab.code, "lab_display": lab.label, "value": lab.low} for lab in CORE_LABS.values()
+    ]
     tables = {
         "patients": [{**person, "birth_date": f"19{50 + at}-01-01"} for at, person in enumerate(people)],
         "conditions": [{**person, "condition_display": "Diabetes"} for person in people[:n_diabetic]],
@@ -142,7 +147,8 @@ def test_similar_patients_are_the_true_nearest(spark, any_dir):
 
 def test_every_patient_with_a_profile_gets_a_segment(spark, any_dir):
     segments = queries.patient_segments(spark, any_dir).where("segment BETWEEN 0 AND 4")
-    assert_same_rows(segments.drop("segment"), facts(any_dir, f"patient_id, {', '.join(PROFILE)}", "has_profile"))
+    expected = facts(any_dir, f"patient_id, {', '.join(PROFILE)}", "has_profile")
+    assert_same_rows(segments.drop("segment"), expected)
 
 
 def test_segments_are_compact(spark, realistic_dir):
@@ -152,7 +158,8 @@ def test_segments_are_compact(spark, realistic_dir):
     squared = ((scaled.to_numpy()[:, None] - centres[None]) ** 2).sum(axis=2)
     assert len(centres) == 5
     assert (squared.argmin(axis=1) == rows.segment).mean() >= 0.95
-    assert squared[np.arange(len(rows)), rows.segment].sum() <= 0.5 * ((scaled - scaled.mean()) ** 2).sum().sum()
+    within = squared[np.arange(len(rows)), rows.segment].sum()
+    assert within <= 0.5 * ((scaled - scaled.mean()) ** 2).sum().sum()
 
 
 def test_the_forecast_stands_beside_the_true_counts(spark, any_dir):

@@ -41,7 +41,9 @@ def children_with_orphans(spark, rows, orphans):
     return {"patients": frame_of(spark, "patients", "patient_id", [("a",)]), "conditions": conditions}
 
 
-@pytest.mark.parametrize("section", [checks.completeness, checks.referential_integrity, checks.duplicate_keys])
+@pytest.mark.parametrize(
+    "section", [checks.completeness, checks.referential_integrity, checks.duplicate_keys]
+)
 def test_clean_tables_pass(clean, section):
     assert {row.status for row in section(clean).collect()} == {"PASS"}
 
@@ -143,8 +145,9 @@ def test_the_report_is_one_nested_document_and_replaces_the_last(clean, tmp_path
     document = json.loads((tmp_path / REPORT_FILE).read_text("utf-8"))
     assert list(document) == ["generated_at", *checks.SECTIONS]
     assert document["generated_at"] == "2025-03-04"
-    assert document["completeness"]["observations"]["value"] == {"null_count": 0, "null_pct": 0, "status": "PASS"}
-    assert document["referential_integrity"]["conditions"] == {"orphan_records": 0, "orphan_pct": 0, "status": "PASS"}
+    passed = {"status": "PASS"}
+    assert document["completeness"]["observations"]["value"] == {"null_count": 0, "null_pct": 0, **passed}
+    assert document["referential_integrity"]["conditions"] == {"orphan_records": 0, "orphan_pct": 0, **passed}
     assert document["duplicate_keys"]["patients"] == {"duplicate_ids": 0, "status": "PASS"}
     assert document["value_ranges"]["Hemoglobin"] == {
         "expected_range": "7.0–18.0",

@@ -35,7 +35,11 @@ def test_a_member_with_many_rows_is_no_likelier_to_be_drawn(spark):
 
 
 def test_draws_depend_on_the_seed_and_not_on_row_order(spark, hospital_dir):
-    for draw, names in ((sampling.chart_review_sample, ["encounters"]), (sampling.matched_controls, ["patients", "conditions"])):
+    draws = {
+        sampling.chart_review_sample: ["encounters"],
+        sampling.matched_controls: ["patients", "conditions"],
+    }
+    for draw, names in draws.items():
         inputs = read_inputs(spark, hospital_dir, *names)
         first = tuples(draw(*inputs))
         assert_same_rows(draw(*[rows.repartition(5) for rows in inputs]), first)
@@ -43,14 +47,16 @@ def test_draws_depend_on_the_seed_and_not_on_row_order(spark, hospital_dir):
 
 
 def test_cases_get_distinct_controls_of_their_stratum_while_any_are_left(spark, any_dir):
-    people = f"""SELECT patient_id, gender, year(born), coalesce(patient_id IN ({load_sql("diabetes_cohort")}), false)
+    people = f"""SELECT patient_id, gender, year(born),
+        coalesce(patient_id IN ({load_sql("diabetes_cohort")}), false)
         FROM ({load_sql("settled_patients")}) WHERE gender IS NOT NULL AND born IS NOT NULL"""
     people = tuples(run_sql(any_dir, people))
     controls = {name: (gender, year) for name, gender, year, diabetic in people if not diabetic}
     cases = {name: (gender, year) for name, gender, year, diabetic in people if diabetic}
     supply = Counter(controls.values())
     pairs = queries.matched_controls(spark, any_dir)
-    assert_same_rows(pairs.drop("control_id"), [(name, *stratum, supply[stratum]) for name, stratum in cases.items()])
+    expected = [(name, *stratum, supply[stratum]) for name, stratum in cases.items()]
+    assert_same_rows(pairs.drop("control_id"), expected)
     matched = pairs.where("control_id IS NOT NULL").collect()
     assert len({row.control_id for row in matched}) == len(matched)
     assert all(controls[row.control_id] == cases[row.case_id] for row in matched)

@@ -83,10 +83,13 @@ def test_bundles_are_ingested_exactly_once(spark, tmp_path):
 
 def test_prevalence_counts_a_patient_once_but_notes_every_sighting(spark, tmp_path):
     feed = Feed(spark, tmp_path, "bundle_lines", ConditionPrevalence)
-    first = bundle(diagnosis("a", "Gout"), diagnosis("a", "Acne"), diagnosis(None, "Flu"), diagnosis("a", None))
+    mentions = [("a", "Gout"), ("a", "Acne"), (None, "Flu"), ("a", None)]
+    first = bundle(*[diagnosis(*mention) for mention in mentions])
     assert feed.deliver(line_rows(first, first=60)).count() == 2
-    late = line_rows(bundle(diagnosis("b", "Gout"))) + line_rows(bundle(diagnosis("a", "Gout")), first=600_000)
-    assert_same_rows(feed.deliver(late, crash=True), [("Gout", 2, at(0), at(10_000)), ("Acne", 1, at(1), at(1))])
+    late = line_rows(bundle(diagnosis("b", "Gout")))
+    again = line_rows(bundle(diagnosis("a", "Gout")), first=600_000)
+    result = feed.deliver(late + again, crash=True)
+    assert_same_rows(result, [("Gout", 2, at(0), at(10_000)), ("Acne", 1, at(1), at(1))])
 
 
 def test_the_monitor_counts_late_messages_in_their_day_and_replays_never(spark, tmp_path):
@@ -104,7 +107,11 @@ def test_an_alert_is_raised_once_and_outlives_its_correction(spark, tmp_path):
     catalog = frame_of(spark, "lab_catalog", "loinc_code unit lab_name low_limit high_limit", limits)
     conditions = frame_of(spark, "conditions", "patient_id condition_display", [("a", "Diabetes")] * 2)
     feed = Feed(spark, tmp_path, "lab_feed", RangeAlerts, catalog, conditions)
-    quiet = [message(2, value=6.5), message(3, value=float("nan")), message(4, value=9.0, status="entered-in-error")]
+    quiet = [
+        message(2, value=6.5),
+        message(3, value=float("nan")),
+        message(4, value=9.0, status="entered-in-error"),
+    ]
     assert feed.deliver([message(1, value=9.0), *quiet]).count() == 1
     later = [message(1, value=9.0), message(5, hours=1), message(6, value=1.0, status=None, patient_id=None)]
     assert_same_rows(
@@ -136,7 +143,8 @@ def test_turnaround_pairs_messages_in_whatever_order_they_arrive(spark, tmp_path
     slow = feed.deliver([message(4, hours=5, status="preliminary")], crash=True)
     assert_same_rows(slow, [waiting, ("r", at(5), at(30), 90_000, "slow")])
     done = feed.deliver([message(5, status="preliminary"), message(6, "waiting", hours=24)])
-    assert_same_rows(done, [("r", at(0), at(1), 3_600, "on_time"), ("waiting", at(0), at(24), 86_400, "on_time")])
+    expected = [("r", at(0), at(1), 3_600, "on_time"), ("waiting", at(0), at(24), 86_400, "on_time")]
+    assert_same_rows(done, expected)
 
 
 def test_a_running_job_updates_its_table_after_each_batch(spark, tmp_path):
@@ -167,4 +175,5 @@ def test_snapshots_bound_what_a_reader_merges(spark, tmp_path):
     for batch_id in (0, 1, 1, 2, 3, 3, 4):
         table.write(spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS seen"), batch_id)
     assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot-0000000003", "batch-0000000004"}
+    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders == {"snapshot-0000000003", "batch-0000000004"}

@@ -46,10 +46,13 @@ def test_a_merge_sets_aside_what_it_cannot_use(spark, awkward_dir, warehouse):
     folder = warehouse.rejects_folder()
     updates.merge_bundles(warehouse, read_table(spark, awkward_dir, "bundle_lines"))
     rejects = read_tables(spark, folder)
-    malformed = f"FROM bundle_lines JOIN ({load_sql('validate_bundle_lines')}) USING (line_id) WHERE verdict = 'malformed'"
+    malformed = f"""SELECT line_id, payload
+        FROM bundle_lines JOIN ({load_sql("validate_bundle_lines")}) USING (line_id)
+        WHERE verdict = 'malformed'"""
     unnamed = f"FROM ({load_sql('delivered_records')}) WHERE record_id IS NULL"
     assert_same_rows(
-        rejects["malformed_lines"].select("line_id", "payload"), run_sql(awkward_dir, f"SELECT line_id, payload {malformed}")
+        rejects["malformed_lines"].select("line_id", "payload"),
+        run_sql(awkward_dir, malformed),
     )
     assert_same_rows(
         rejects["resources_without_id"].select("line_id", "entry_index"),

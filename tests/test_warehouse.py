@@ -1,10 +1,14 @@
 """Parquet folders and the warehouse: what is stored, and what survives a stop."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, clinical_frames, physical_plan, tuples
 from wardlight.operators.population import queries
+from wardlight.operators.quality.queries import table_sizes
 from wardlight.plans.findings import report_findings
 from wardlight.plans.load import QUARANTINE_PREFIX, load_warehouse, load_with_declared_keys
 from wardlight.schemas import CLINICAL_TABLES, OBSERVATIONS, apply_schema
@@ -27,10 +31,12 @@ def failing(rows):
 
 
 def test_rows_are_conformed_to_the_declared_columns_order_and_types(spark):
-    rows = spark.createDataFrame([("7.5", 1, "x"), ("high", 2, "y")], "VALUE string, observation_id int, note string")
+    schema = "VALUE string, observation_id int, note string"
+    rows = spark.createDataFrame([("7.5", 1, "x"), ("high", 2, "y")], schema)
     conformed = apply_schema(rows, OBSERVATIONS)
     assert conformed.schema == OBSERVATIONS.schema
-    assert tuples(conformed.select("observation_id", "value", "unit")) == [("1", 7.5, None), ("2", None, None)]
+    cells = tuples(conformed.select("observation_id", "value", "unit"))
+    assert cells == [("1", 7.5, None), ("2", None, None)]
 
 
 def test_tables_come_back_as_they_were_written(spark, awkward_dir, tmp_path):
@@ -65,7 +71,6 @@ def test_dirty_rows_load_whole_and_the_views_equal_the_operators(spark, awkward_
         view, expected = spark.sql(f"SELECT * FROM reopened.{name}"), query(spark, awkward_dir)
         assert view.dtypes == expected.dtypes
         assert_same_rows(view, expected)
-    assert spark.catalog.currentDatabase() == "default"
     assert len(warehouse.superseded_folders()) == 4
 
 
@@ -79,6 +84,22 @@ def test_buckets_spare_the_shuffle_also_after_an_append(spark, tmp_path):
     assert_same_rows(counts, [("a", 2), ("b", 1), ("c", 1)])
 
 
+def test_linked_tables_are_read_in_place_and_never_written_to(spark, tmp_path):
+    source = str(tmp_path / "flat")
+    write_tables(with_patients(spark, "a"), source)
+    Warehouse(spark, str(tmp_path / "warehouse")).link(source)
+    warehouse = Warehouse.open(spark, str(tmp_path / "warehouse"))
+    assert all(source in path for path in warehouse.table("patients").inputFiles())
+    warehouse.append(with_patients(spark, "b"), "monday")
+    assert warehouse.table("v_patient_summary").count() == 2
+    assert read_clinical(spark, source)["patients"].count() == 1
+
+
+def test_every_table_of_a_folder_is_found_by_its_file_name(spark, hospital_dir):
+    sizes = [(file.stem, pq.read_metadata(file).num_rows) for file in Path(hospital_dir).glob("*.parquet")]
+    assert_same_rows(table_sizes(spark, hospital_dir), sizes)
+
+
 def test_views_answer_sql_without_a_warehouse(spark, awkward_dir):
     session = spark.newSession()
     register_views(read_clinical(session, awkward_dir))
@@ -86,6 +107,15 @@ def test_views_answer_sql_without_a_warehouse(spark, awkward_dir):
         assert_same_rows(session.sql(f"SELECT * FROM {name}"), query(spark, awkward_dir))
 
 
+def test_warehouse_sql_keeps_its_order_and_ignores_temporary_views(spark, tmp_path):
+    session = spark.newSession()
+    register_views(with_patients(session, "temporary"))
+    warehouse = Warehouse(session, str(tmp_path))
+    warehouse.replace(with_patients(session, "a", "c", "b"))
+    query = "WITH ids AS (SELECT patient_id FROM patients) SELECT * FROM ids ORDER BY 1 DESC;\n"
+    assert tuples(warehouse.sql(query)) == [("c",), ("b",), ("a",)]
+
+
 def test_a_load_that_fails_leaves_the_last_release(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.replace(with_patients(spark, "old"))

@@ -34,7 +34,7 @@ def _scales(results: DataFrame) -> DataFrame:
     core = F.coalesce(
         *[F.when(F.col("lab_display") == lab.label, name) for name, lab in CORE_LABS.items()], F.lit("")
     )
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
+    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy=1_000)
     spread = F.coalesce(
         F.nullifzero((quartiles[2] - quartiles[0]) / _NORMAL_IQR),
         F.nullifzero(F.stddev_pop("value")),

@@ -40,10 +40,15 @@ def diabetes_onsets(conditions: DataFrame) -> DataFrame:
     return onsets.dropna()
 
 
+def flag_cohort(rows: DataFrame, cohort: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Add `is_diabetic`: 1 for rows of the cohort's patients, else 0, also for a null patient."""
+    members = cohort.withColumn("is_diabetic", F.lit(1))
+    return lookup(rows, members, ["patient_id"], hot=hot).fillna({"is_diabetic": 0})
+
+
 def flag_diabetic(rows: DataFrame, conditions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Add `is_diabetic`: 1 for rows of cohort patients, else 0, also for a null patient."""
-    cohort = diabetes_cohort(conditions).withColumn("is_diabetic", F.lit(1))
-    return lookup(rows, cohort, ["patient_id"], hot=hot).fillna({"is_diabetic": 0})
+    """`flag_cohort` with the cohort that `conditions` define."""
+    return flag_cohort(rows, diabetes_cohort(conditions), hot)
 
 
 def flag_diabetic_patients(patients: DataFrame, conditions: DataFrame) -> DataFrame:

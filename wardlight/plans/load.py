@@ -7,7 +7,7 @@ from wardlight.plans.parse import record_index
 from wardlight.scaling.scratch import scratch_folder
 from wardlight.schemas import CLINICAL_TABLES, TABLE_NAMES, apply_schema
 from wardlight.sources.tables import read_clinical, read_tables, write_tables
-from wardlight.sources.warehouse import VIEW_NAMES, Progress, Warehouse, register_views
+from wardlight.sources.warehouse import VIEW_NAMES, Progress, Warehouse
 
 QUARANTINE_PREFIX = "quarantined_"
 COHORT_OVERVIEW = "SELECT * FROM v_patient_summary JOIN v_diabetes_cohort USING (patient_id)"
@@ -34,9 +34,10 @@ def conform_tables(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def query_tables(spark: SparkSession, tables_dir: str, query: str = COHORT_OVERVIEW) -> DataFrame:
-    """Answer SQL over a folder's flat tables and the three views, without loading a warehouse."""
-    register_views(read_clinical(spark, tables_dir))
-    return spark.sql(query)
+    """Answer SQL over a folder's flat tables and the three views, without copying the tables."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.link(tables_dir)
+    return warehouse.sql(query)
 
 
 def load_warehouse(

@@ -7,7 +7,8 @@ WITH cells(report, label_1, label_2, label_3, measure, n, figure) AS (
     UNION ALL
     SELECT 'encounter_volume_pivot', year, NULL, NULL,
         unnest(['ambulatory', 'emergency', 'inpatient', 'wellness', 'other_classes']),
-        unnest([ambulatory, emergency, inpatient, wellness, other_classes]), unnest([NULL, NULL, NULL, NULL, NULL])
+        unnest([ambulatory, emergency, inpatient, wellness, other_classes]),
+        unnest([NULL, NULL, NULL, NULL, NULL])
     FROM {encounter_volume_pivot}
     UNION ALL
     SELECT 'labs_by_cohort', group_, lab_display, unit,

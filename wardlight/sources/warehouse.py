@@ -103,14 +103,12 @@ class Warehouse:
         return {name: self.table(name) for name in TABLE_NAMES}
 
     def sql(self, query: str) -> DataFrame:
-        """Run SQL in which bare names mean this warehouse's tables and views."""
-        catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(query)
-        finally:
-            catalog.setCurrentDatabase(previous)
+        """Run a query in which bare names mean this warehouse's tables and views.
+
+        The names are bound inside the statement, so that no temporary view can take their place.
+        """
+        names = [f"{name} AS (TABLE {self.database}.{name})" for name in (*self._versions, *VIEW_NAMES)]
+        return self.spark.sql(f"WITH {', '.join(names)} (\n{query.strip().rstrip(';')}\n)")
 
     def replace(
         self, tables: Tables, buckets: int | None = None, progress: Progress | None = None

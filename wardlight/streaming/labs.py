@@ -1,6 +1,7 @@
 """Streaming jobs over the lab feed, in which each message carries a whole version of one result."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,10 @@ from wardlight.functions.dates import micros_between, utc_day
 from wardlight.functions.frames import stack
 from wardlight.functions.numbers import measured
 from wardlight.operators.ingest.upserts import MESSAGE_ORDER, WITHDRAWN, newest_per_key
-from wardlight.operators.population.cohorts import flag_diabetic
+from wardlight.operators.population.cohorts import diabetes_cohort, flag_cohort
 from wardlight.operators.quality.rules import MISSING_VALUES
-from wardlight.scaling.scratch import cached
-from wardlight.scaling.skew import find_hot_keys, fits_broadcast, lookup
+from wardlight.scaling.scratch import cached, materialize
+from wardlight.scaling.skew import fits_broadcast, lookup, lookup_small
 from wardlight.streaming.job import StreamJob
 from wardlight.streaming.sinks import AppendTable, UpsertTable
 
@@ -88,9 +89,14 @@ class RangeAlerts(StreamJob):
             .dropDuplicates(["message_id"])
         )
 
+    @cached_property
+    def _cohort(self) -> DataFrame:
+        """Worked out once, so that no later batch scans the diagnoses."""
+        return materialize(diabetes_cohort(self.conditions))
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as alerts:
-            self.alerts.write(flag_diabetic(alerts, self.conditions), batch_id)
+            self.alerts.write(flag_cohort(alerts, self._cohort), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -133,7 +139,7 @@ class CurrentLabResults(StreamJob):
         )
         changes = self.standing.write(stack([arrivals.dropna(subset=self._SLOT), vacated]), batch_id)
 
-        history = lookup(earlier, changes.select(*self._SLOT).distinct(), self._SLOT, "left_semi")
+        history = lookup_small(earlier, changes.select(*self._SLOT).distinct(), self._SLOT, "left_semi")
         results = self.standing.newest(stack([history, changes.withColumn("batch_id", F.lit(batch_id))]))
         usable = (
             ~F.col("status").eqNullSafe(WITHDRAWN)
@@ -164,7 +170,9 @@ class ResultTurnaround(StreamJob):
             "observation_id string, preliminary_at timestamp, final_at timestamp,"
             " wait_seconds bigint, outcome string"
         )
-        self.issues = AppendTable(spark, self.path("issues"), issues)
+        self.issues = UpsertTable(
+            spark, self.path("issues"), issues, ["observation_id", "is_final", "issued_at"]
+        )
         self.pairs = UpsertTable(spark, self.path("pairs"), pairs, ["observation_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -172,11 +180,13 @@ class ResultTurnaround(StreamJob):
         return relevant.selectExpr("observation_id", "status = 'final' AS is_final", "issued_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = self.issues.write(batch.distinct(), batch_id).select("observation_id")
+        touched = lookup_small(self.issues.versions(), arrived.distinct(), ["observation_id"], "left_semi")
+        with cached(touched) as issues:
+            self.pairs.write(self._paired(issues), batch_id)
+
+    def _paired(self, issues: DataFrame) -> DataFrame:
         key = ["observation_id"]
-        touched = self.issues.write(batch.distinct(), batch_id).select(*key).distinct()
-        everything = self.issues.read()
-        hot = find_hot_keys(everything, key)
-        issues = lookup(everything, touched, key, "left_semi", hot)
         opened = issues.where("NOT is_final").groupBy(*key).agg(F.min("issued_at").alias("preliminary_at"))
         closing = F.expr("min(issued_at) FILTER (WHERE is_final AND issued_at >= preliminary_at)")
         wait = F.col("wait_seconds")
@@ -185,15 +195,14 @@ class ResultTurnaround(StreamJob):
             .when(wait <= self.slow_after.total_seconds(), "on_time")
             .otherwise("slow")
         )
-        pairs = (
-            lookup(issues, opened, key, "inner", hot)
+        return (
+            lookup(issues, opened, key, "inner")
             .groupBy(*key, "preliminary_at")
             .agg(closing.alias("final_at"))
             .withColumn("wait_micros", micros_between("preliminary_at", "final_at"))
             .withColumn("wait_seconds", F.expr("wait_micros div 1000000"))
             .withColumn("outcome", outcome)
         )
-        self.pairs.write(pairs, batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
