@@ -84,3 +84,13 @@ def test_the_summary_follows_several_deliveries_and_ignores_a_repeat(spark, awkw
     recomputed = run_sql(awkward_dir, load_sql("refresh_patient_summary")).drop_columns("outcome")
     assert_same_rows(summary.where("outcome = 'same'").drop("outcome"), recomputed)
     assert warehouse.table("observations").count() == n_results
+
+
+def test_the_summary_stays_right_when_another_job_changes_the_tables(spark, awkward_dir, warehouse):
+    lines = read_table(spark, awkward_dir, "bundle_lines").where("line_id < 3")
+    updates.append_bundles(warehouse, lines, "first")
+    n_results = updates.apply_lab_messages(warehouse, read_table(spark, awkward_dir, "lab_feed")).count()
+    summary = updates.append_bundles(warehouse, lines, "first")
+    assert warehouse.table("observations").count() == n_results
+    recomputed = warehouse.table("v_patient_summary").where("patient_id IS NOT NULL")
+    assert_same_rows(summary.drop("outcome"), recomputed.select(*summary.columns[:-1]))

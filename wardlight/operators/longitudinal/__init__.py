@@ -1,5 +1,5 @@
 """Questions that follow patients through time.
 
-Only real days written YYYY-MM-DD take part. Rows are reduced to one per patient and day before any
-per-patient window, so a window is bounded by the calendar however many rows a patient has.
+Only real days written YYYY-MM-DD take part. A large record is reduced to one row per day before any
+per-patient window, or cut into slices, so no window grows with a patient's rows.
 """

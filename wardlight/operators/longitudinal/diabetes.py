@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import valid_day
 from wardlight.functions.frames import literal_rows, named, stack
 from wardlight.functions.numbers import total
+from wardlight.operators.longitudinal.calendars import annotate_days, calendar
 from wardlight.operators.longitudinal.results import dated_results
 from wardlight.operators.population.cohorts import diabetes_cohort, diabetes_onsets
-from wardlight.scaling.skew import lookup
 from wardlight.vocabulary import A1C, STUDY_END, STUDY_START
 
 _DAYS_PER_YEAR, _HALF_YEAR, _QUARTER = 365.25, 183, 92
@@ -97,7 +97,7 @@ def undiagnosed_diabetes(
     observations: DataFrame, conditions: DataFrame, patients: DataFrame, threshold: float = 6.5
 ) -> DataFrame:
     """Known patients with a raised A1c on two or more days but no diabetes diagnosis."""
-    day_number = F.row_number().over(Window.partitionBy("patient_id").orderBy("day"))
+    day_number = F.row_number().over(calendar())
     return (
         dated_results(observations, A1C)
         .where(F.col("value") >= threshold)
@@ -172,20 +172,17 @@ def last_a1c_at_encounter(encounters: DataFrame, observations: DataFrame) -> Dat
     visits = encounters.select(
         "encounter_id", "patient_id", "encounter_start", valid_day("encounter_start").alias("day")
     )
-    visit_days = visits.select("patient_id", "day").where("patient_id IS NOT NULL AND day IS NOT NULL")
-    so_far = Window.partitionBy("patient_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    calendar = (
-        stack([dated_results(observations, A1C), visit_days])
-        .groupBy("patient_id", "day")
-        .agg(F.max("value").alias("value"))
-        .select(
-            "patient_id",
-            "day",
-            F.max(F.when(F.col("value").isNotNull(), F.col("day"))).over(so_far).alias("tested"),
-            F.last("value", ignorenulls=True).over(so_far).alias("a1c_value"),
-        )
-    )
-    return lookup(visits, calendar.where("tested IS NOT NULL"), ["patient_id", "day"]).select(
+    tests = dated_results(observations, A1C).groupBy("patient_id", "day").agg(F.max("value").alias("value"))
+
+    def with_last_test(rows: DataFrame) -> DataFrame:
+        is_test = F.col("value").isNotNull()
+        carried = {
+            "tested": F.max(F.when(is_test, F.col("day"))).over(calendar()),
+            "a1c_value": F.last("value", ignorenulls=True).over(calendar()),
+        }
+        return stack([rows, tests]).withColumns(carried).where(~is_test).drop("value")
+
+    return stack(annotate_days(visits, with_last_test)).select(
         "encounter_id",
         "patient_id",
         "encounter_start",

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlight.operators.longitudinal.calendars import calendar
 from wardlight.operators.longitudinal.results import dated_results
 from wardlight.operators.population.cohorts import demographics
 from wardlight.vocabulary import CREATININE
@@ -20,7 +21,7 @@ def _creatinine(observations: DataFrame) -> DataFrame:
 
 def creatinine_rise_alerts(observations: DataFrame, factor: float = 1.5, days: int = 7) -> DataFrame:
     """The days on which creatinine peaked at `factor` times the least value of the days before."""
-    days_before = Window.partitionBy("patient_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    days_before = calendar().rangeBetween(-days, -1)
     return (
         _creatinine(observations)
         .groupBy("patient_id", "day")

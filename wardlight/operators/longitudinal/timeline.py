@@ -38,11 +38,12 @@ def patient_timeline(
         ]
     )
     numbered = ordered_window(
-        events.where("day IS NOT NULL").distinct(),
+        events.where("day IS NOT NULL"),
         group=["patient_id"],
         order=["day", "kind", "record_id", "code"],
         measures={"event_no": RunningTotal(), "day_before": Adjacent("day")},
         hot=find_hot_keys(events, ["patient_id"]),
+        distinct=True,
     )
     return numbered.select(
         "patient_id",

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import valid_day
-from wardlight.functions.frames import named
+from wardlight.functions.frames import named, stack
 from wardlight.functions.numbers import flag
+from wardlight.operators.longitudinal.calendars import annotate_days, calendar
 from wardlight.operators.population.cohorts import flag_diabetic_patients
-from wardlight.scaling.skew import lookup
 from wardlight.vocabulary import ACUTE_CLASSES, STUDY_END, STUDY_START
 
 
@@ -20,16 +20,12 @@ def dated_visits(encounters: DataFrame) -> DataFrame:
     return visits.where("patient_id IS NOT NULL AND day IS NOT NULL")
 
 
-def _calendar() -> WindowSpec:
-    return Window.partitionBy("patient_id").orderBy(F.unix_date("day"))
-
-
 def acute_return_rate(encounters: DataFrame, days: int = 30) -> DataFrame:
     """Per year and acute class: visits, and those followed by another acute visit within `days`.
 
     A visit is a patient, day and class. Another visit on the same day is no return.
     """
-    returned = F.datediff(F.lead("day").over(_calendar()), "day") <= days
+    returned = F.datediff(F.lead("day").over(calendar()), "day") <= days
     kind = F.col("encounter_class")
     classes = F.array(*[F.when(F.bool_or(kind == name), name) for name in ACUTE_CLASSES])
     return (
@@ -47,27 +43,20 @@ def acute_return_rate(encounters: DataFrame, days: int = 30) -> DataFrame:
 
 def care_episodes(encounters: DataFrame, max_gap: int = 30) -> DataFrame:
     """Number each patient's runs of visits that are at most `max_gap` days apart."""
-    visits = dated_visits(encounters)
-    continues = F.datediff("day", F.lag("day").over(_calendar())) <= max_gap
-    episodes = (
-        visits.select("patient_id", "day")
-        .distinct()
-        .withColumn("starts", 1 - flag(continues))
-        .select("patient_id", "day", F.sum("starts").over(_calendar()).cast("int").alias("episode_no"))
-    )
-    admitted = F.col("encounter_class").eqNullSafe("inpatient")
-    return (
-        lookup(visits, episodes, ["patient_id", "day"], "inner")
-        .groupBy("patient_id", "episode_no")
-        .agg(
-            *named(
-                first_date=F.min("day").cast("string"),
-                last_date=F.max("day").cast("string"),
-                n_encounters=F.count_distinct("encounter_id"),
-                has_admission=F.bool_or(admitted),
-            )
-        )
+    continues = F.datediff("day", F.lag("day").over(calendar())) <= max_gap
+
+    def numbered(visits: DataFrame) -> DataFrame:
+        episode_no = F.sum("starts").over(calendar()).cast("int").alias("episode_no")
+        return visits.withColumn("starts", 1 - flag(continues)).select(*visits.columns, episode_no)
+
+    figures = named(
+        first_date=F.min("day").cast("string"),
+        last_date=F.max("day").cast("string"),
+        n_encounters=F.count_distinct("encounter_id"),
+        has_admission=F.bool_or(F.col("encounter_class").eqNullSafe("inpatient")),
     )
+    parts = annotate_days(dated_visits(encounters), numbered)
+    return stack(part.groupBy("patient_id", "episode_no").agg(*figures) for part in parts)
 
 
 def frequent_emergency_users(
@@ -79,7 +68,7 @@ def frequent_emergency_users(
         dated_visits(encounters.where(F.col("encounter_class") == "emergency"))
         .select("patient_id", "day")
         .distinct()
-        .withColumn("visits", F.count("*").over(_calendar().rangeBetween(1 - days, 0)))
+        .withColumn("visits", F.count("*").over(calendar().rangeBetween(1 - days, 0)))
         .where(visits >= min_visits)
         .groupBy("patient_id")
         .agg(

@@ -67,21 +67,18 @@ def encounter_link_audit(observations: DataFrame, encounters: DataFrame) -> Data
     visits = encounters.where(linked).select("encounter_id", "patient_id")
     own_visits = visits.distinct().withColumn("own", F.lit(True))
     any_visits = visits.groupBy("encounter_id").agg((F.count("patient_id") > 0).alias("assigned"))
+    results = observations.select("loinc_code", "encounter_id", "patient_id")
 
-    # Counting before each join leaves a key at most one row per lab, and a row whose verdict is
-    # settled gives up its ids so that it merges with its like.
-    results = observations.groupBy(
-        "loinc_code", "encounter_id", F.when(linked, F.col("patient_id")).alias("patient_id")
-    ).agg(F.count("*").alias("n"))
+    # A result that is fine gives up its ids and merges with its like, so few rows join again.
     unsettled = (
-        results.join(own_visits, ["encounter_id", "patient_id"], "left")
+        lookup(results, own_visits, ["encounter_id", "patient_id"])
         .groupBy(
             "loinc_code",
             "own",
             F.when(F.col("own").isNull(), F.col("encounter_id")).alias("encounter_id"),
             F.col("patient_id").isNull().alias("anonymous"),
         )
-        .agg(F.sum("n").alias("n"))
+        .agg(F.count("*").alias("n"))
     )
     verdict = (
         F.when(F.col("own"), "ok")

@@ -7,7 +7,6 @@ small are broadcast, so that the history streams past without a shuffle; larger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.frames import stack
 from wardlight.operators.ingest.flatten import (
     flat_tables,
     flatten_records,
@@ -69,7 +68,7 @@ def merge_bundles(
     merged = in_parallel(warehouse.spark, merge, CLINICAL_TABLES)
     tables = {table.name: rows for table, rows in merged.items()}
     tables[MERGE_LOG] = log.select(*key, "outcome", "line_id").fillna({"outcome": "inserted"})
-    warehouse.update(tables, progress)
+    warehouse.update(tables, outdated=[SUMMARY], progress=progress)
     return warehouse.table(MERGE_LOG)
 
 
@@ -88,18 +87,14 @@ def apply_lab_messages(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     versions = changes.select("observation_id", *MESSAGE_ORDER)
     if applied is not None:
         versions = versions.union(applied.join(versions, "observation_id", "left_anti"))
-    warehouse.update({"observations": observations, LAB_VERSIONS: versions})
+    warehouse.update({"observations": observations, LAB_VERSIONS: versions}, outdated=[SUMMARY])
     return warehouse.table("observations")
 
 
-def _patient_ids(*tables: DataFrame) -> DataFrame:
-    return stack(rows.select("patient_id") for rows in tables).dropna().distinct()
-
-
 def save_patient_summary(warehouse: Warehouse) -> DataFrame:
     """Count every patient's records from scratch into the table `patient_record_counts`."""
     tables = warehouse.clinical_tables()
-    summary = with_record_counts(_patient_ids(tables["patients"]), tables)
+    summary = with_record_counts(tables["patients"].select("patient_id").dropna().distinct(), tables)
     warehouse.update({SUMMARY: summary.withColumn("outcome", F.lit("new"))})
     return warehouse.table(SUMMARY)
 
@@ -108,9 +103,10 @@ def append_bundles(warehouse: Warehouse, lines: DataFrame, delivery: str) -> Dat
     """Append a named delivery, recount only the patients that it touches and return the summary.
 
     `outcome` tells whether a patient is new, changed or the same. Touched patients are recounted
-    and not incremented, so a record or a whole delivery that comes again changes nothing.
+    and not incremented, so a record or a whole delivery that comes again changes nothing. If there is
+    no summary yet, or a merge or lab feed has outdated it, one is saved first.
     """
-    saved = warehouse.table(SUMMARY)
+    saved = warehouse.table(SUMMARY) if SUMMARY in warehouse.table_names else save_patient_summary(warehouse)
     records = materialize(flatten_records(lines.select("payload")))
     warehouse.append(flat_tables(records), delivery)
 
@@ -173,7 +169,5 @@ def refresh_patient_summary(
     The delivery is named after its files, so running this twice appends it once.
     """
     warehouse = _open_or_start(spark, data_dir, warehouse_dir)
-    if SUMMARY not in warehouse.table_names:
-        save_patient_summary(warehouse)
     delivery = fingerprint(spark, table_path(data_dir, "bundle_lines"))
     return append_bundles(warehouse, *read_inputs(spark, data_dir, "bundle_lines"), delivery)

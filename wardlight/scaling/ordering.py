@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardlight.scaling.scratch import materialize
 from wardlight.scaling.skew import HotKeys, find_hot_keys
 
-_SLICE = "_slice"
+_SLICE, _GROUP = "_slice", "_group"
 
 
 @dataclass(frozen=True)
@@ -68,44 +68,44 @@ def ordered_window(
     order: Sequence[str],
     measures: Measures,
     hot: HotKeys | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add a column per measure, computed along each group in ascending order, nulls first.
 
-    `order` must tell the rows of a group apart. `rows` is read more than once, so it should be
-    stored or cheap to compute.
+    `order` must tell the rows of a group apart. With `distinct`, equal rows count once, which costs
+    ordinary groups no further shuffle. `rows` is read more than once, so it should be stored or cheap.
     """
     hot = find_hot_keys(rows, group) if hot is None else hot
+    ordinary, crowded = rows.where(~hot.include(group)), rows.where(hot.include(group))
+    if distinct:
+        ordinary, crowded = ordinary.repartition(*group).distinct(), crowded.distinct()
     window = Window.partitionBy(*group).orderBy(*order)
-    plain = {name: measure.within(window) for name, measure in measures.items()}
+    ordinary = ordinary.withColumns({name: measure.within(window) for name, measure in measures.items()})
     if not hot:
-        return rows.withColumns(plain)
+        return ordinary
     # Range borders differ from one evaluation to the next, so the slices are stored.
-    sliced = materialize(
-        rows.where(hot.include(group))
-        .repartitionByRange(sum(hot.slices.values()), *group, *order)
-        .withColumn(_SLICE, F.spark_partition_id())
-    )
-    ordinary = rows.where(~hot.include(group)).withColumns(plain)
+    ranges = crowded.repartitionByRange(sum(hot.slices.values()), *group, *order)
+    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     return ordinary.unionByName(_across_slices(sliced, group, order, measures))
 
 
 def _across_slices(
     sliced: DataFrame, group: Sequence[str], order: Sequence[str], measures: Measures
 ) -> DataFrame:
-    # As one struct the key also matches where a group column is null.
-    slice_key = F.struct(*group, _SLICE).alias(_SLICE)
+    # As one struct the group also matches where one of its columns is null.
+    as_one = F.struct(*group).alias(_GROUP)
     slices = Window.partitionBy(*group).orderBy(_SLICE)
     handovers = (
-        sliced.groupBy(*group, _SLICE)
+        sliced.groupBy(_SLICE, *group)
         .agg(*[measure.summary(order).alias(name) for name, measure in measures.items()])
         .withColumns({name: measure.handed_over(name, slices) for name, measure in measures.items()})
-        .select(slice_key, *measures)
+        .select(_SLICE, as_one, *measures)
     )
-    window = Window.partitionBy(_SLICE).orderBy(*order)
+    window = Window.partitionBy(_SLICE, *group).orderBy(*order)
     # There are fewer handovers than slices plus hot keys, whatever the size of the data.
     return (
-        sliced.withColumn(_SLICE, slice_key)
-        .join(F.broadcast(handovers), _SLICE)
+        sliced.select("*", as_one)
+        .join(F.broadcast(handovers), [_SLICE, _GROUP])
         .withColumns({name: measure.across(window, F.col(name)) for name, measure in measures.items()})
-        .drop(_SLICE)
+        .drop(_SLICE, _GROUP)
     )

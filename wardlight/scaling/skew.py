@@ -16,7 +16,9 @@ HOT_ROWS_SETTING = "spark.wardlight.hotKeyRows"
 BROADCAST_SETTING = "spark.wardlight.broadcastBytes"
 
 _DEFAULT_HOT_ROWS = 25_000
-_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# The bytes that a hash table spends on a row beside its content.
+_ROW_OVERHEAD = 24
 # A key that is not among the largest 1,000 holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
 # How often a key at the threshold is expected to be seen when key sizes are estimated.
@@ -111,7 +113,7 @@ def lookup(
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether the table's rows, uncompressed, stay within the broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD)).first()[0]
     return (size or 0) <= limit
 
 

@@ -1,7 +1,7 @@
 """The warehouse: Parquet tables in one folder, registered in Spark's catalog with three views.
 
 Tables are never rewritten in place. New versions go to new folders, and one small release file then
-names the current folder of every table. A job that stops midway therefore changes nothing, and a job
+names the current folder of every table. A load that stops midway therefore changes nothing, and a job
 may read a table while it writes its successor. The release files also let any other session register
 the tables, so no metastore is needed. One job writes to a warehouse at a time.
 """
@@ -9,7 +9,7 @@ the tables, so no metastore is needed. One job writes to a warehouse at a time.
 import hashlib
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from importlib import resources
 from typing import TypedDict
 
@@ -76,9 +76,10 @@ class Warehouse:
         digest = hashlib.sha256(self.folder.encode()).hexdigest()[:12]
         self.database = _plain_name(database or f"wardlight_{digest}")
         releases = files.matching(spark, files.join(self.folder, "_releases", "*.json"))
-        latest = files.read_json(spark, releases[-1]) if releases else {"number": 0, "tables": {}}
-        self._release: int = latest["number"]
-        self._versions: dict[str, _Version] = latest["tables"]
+        latest = files.read_json(spark, releases[-1]) if releases else {}
+        self._release: int = latest.get("number", 0)
+        self._versions: dict[str, _Version] = latest.get("tables", {})
+        self._deliveries: list[str] = latest.get("deliveries", [])
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, database: str | None = None) -> "Warehouse":
@@ -123,7 +124,7 @@ class Warehouse:
         if missing:
             raise FileNotFoundError(f"Cannot load a warehouse without {missing}")
         layout = {name: buckets if name in _DECLARED else None for name in tables}
-        self._publish(self._write_all(tables, layout, progress))
+        self._publish(self._write_all(tables, layout, progress), deliveries=[])
 
     def link(self, tables_dir: str) -> None:
         """Make the flat tables of a folder the warehouse's whole content, without copying them.
@@ -131,25 +132,28 @@ class Warehouse:
         They must have the declared types and stay as they are. The warehouse never writes to them.
         """
         folder = files.qualified(self.spark, tables_dir)
-        self._publish(
-            {
-                name: _Version(
-                    folder=table_path(folder, name), linked=True, columns=_columns(rows), buckets=None
-                )
-                for name, rows in read_clinical(self.spark, folder).items()
-            }
-        )
-
-    def update(self, tables: Tables, progress: Progress | None = None) -> None:
-        """Replace or add some tables, all at once, and keep the others."""
+        versions = {
+            name: _Version(folder=table_path(folder, name), linked=True, columns=_columns(rows), buckets=None)
+            for name, rows in read_clinical(self.spark, folder).items()
+        }
+        self._publish(versions, deliveries=[])
+
+    def update(
+        self, tables: Tables, outdated: Collection[str] = (), progress: Progress | None = None
+    ) -> None:
+        """Replace or add some tables and retire the `outdated` ones, all at once."""
         layout = {name: self._versions.get(name, {}).get("buckets") for name in tables}
-        self._publish(self._versions | self._write_all(tables, layout, progress))
+        kept = {name: version for name, version in self._versions.items() if name not in outdated}
+        self._publish(kept | self._write_all(tables, layout, progress), self._deliveries)
 
     def append(self, tables: Tables, delivery: str) -> None:
-        """Add rows without rewriting stored ones. Appending a `delivery` again replaces its rows.
+        """Add a named delivery's rows beside the stored ones, unless that was done before.
 
-        A linked table is copied into the warehouse first.
+        Other readers may see part of an append, and one that stopped must be run again. A linked
+        table is copied into the warehouse first.
         """
+        if delivery in self._deliveries:
+            return
         linked = {name: self.table(name) for name in tables if self._versions[name]["linked"]}
         if linked:
             self.update(linked)
@@ -158,9 +162,9 @@ class Warehouse:
             version = self._versions[name]
             folder = files.join(version["folder"], f"delivery-{_plain_name(delivery)}")
             self._write(name, tables[name], folder, version["buckets"])
-            self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
         in_parallel(self.spark, write, tables)
+        self._publish(self._versions, [*self._deliveries, delivery])
 
     def rejects_folder(self) -> str:
         """Where the job that prepares the next release sets unusable input aside."""
@@ -204,13 +208,14 @@ class Warehouse:
             rows.write.mode("overwrite").parquet(path)
         return _Version(folder=folder, linked=False, columns=_columns(rows), buckets=buckets)
 
-    def _publish(self, versions: dict[str, _Version]) -> None:
+    def _publish(self, versions: dict[str, _Version], deliveries: list[str]) -> None:
         number = self._release + 1
-        release = files.join(self.folder, "_releases", f"{number:08d}.json")
+        path = files.join(self.folder, "_releases", f"{number:08d}.json")
+        release = {"number": number, "tables": versions, "deliveries": deliveries}
         # Fails if another job has published since this one read the warehouse.
-        files.write_json(self.spark, release, {"number": number, "tables": versions}, overwrite=False)
+        files.write_json(self.spark, path, release, overwrite=False)
         retired = self._versions.keys() - versions.keys()
-        self._release, self._versions = number, versions
+        self._release, self._versions, self._deliveries = number, versions, deliveries
         self._register()
         for name in retired:
             self._unregister(name)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlight.functions.frames import stack
+from wardlight.functions.frames import named
 from wardlight.operators.ingest.flatten import (
     flat_tables,
     flatten_records,
@@ -15,7 +15,7 @@ from wardlight.plans.parse import MALFORMED_LINES, record_index
 from wardlight.scaling.concurrency import in_parallel
 from wardlight.scaling.scratch import cached
 from wardlight.schemas import CLINICAL_TABLES, CONDITIONS, SCHEMAS, TABLE_NAMES
-from wardlight.streaming.job import StreamJob
+from wardlight.streaming.job import StreamJob, sightings
 from wardlight.streaming.sinks import AppendTable, UpsertTable
 
 
@@ -67,20 +67,15 @@ class ConditionPrevalence(StreamJob):
         diagnoses = flatten_records(stream.select("received_at", "payload"), [CONDITIONS]).where(
             "condition_display IS NOT NULL AND patient_id IS NOT NULL"
         )
-        newly_affected = diagnoses.select("condition_display", "patient_id").dropDuplicates()
-        sightings = diagnoses.select("condition_display", "received_at")
-        return (
-            stack([newly_affected, sightings])
-            .groupBy("condition_display")
-            .agg(
-                F.count("patient_id").alias("patients_affected"),
-                F.min("received_at").alias("first_seen"),
-                F.max("received_at").alias("last_seen"),
-            )
-        )
+        seen = named(first_seen=F.min("received_at"), last_seen=F.max("received_at"))
+        return sightings(diagnoses, ["condition_display", "patient_id"], *seen)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.write(batch, batch_id)
+        changes = batch.withColumn("patients_affected", F.col("is_new").cast("bigint"))
+        counts = self.counts.folded(
+            changes, batch_id, patients_affected=F.sum, first_seen=F.min, last_seen=F.max
+        )
+        self.counts.write(counts, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -1,8 +1,10 @@
 """What the streaming jobs share: their file source, their folder and how they start."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.schemas import SCHEMAS
@@ -28,6 +30,17 @@ def read_stream(
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
+def sightings(stream: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """In update mode, one row per key that a batch mentions; `is_new` if no earlier batch did.
+
+    This stands in for `dropDuplicates`, which sends every copy of a row to the one task that holds
+    its key. An aggregate merges the copies before the shuffle. Batches are told apart by their
+    timestamp, which Spark records and reuses when it runs one again.
+    """
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *figures)
+
+
 class StreamJob(ABC):
     """A streaming query with the tables that it keeps in `folder`, on shared storage.
 

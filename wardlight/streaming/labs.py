@@ -14,13 +14,18 @@ from wardlight.operators.population.cohorts import diabetes_cohort, flag_cohort
 from wardlight.operators.quality.rules import MISSING_VALUES
 from wardlight.scaling.scratch import cached, materialize
 from wardlight.scaling.skew import fits_broadcast, lookup, lookup_small
-from wardlight.streaming.job import StreamJob
+from wardlight.streaming.job import StreamJob, sightings
 from wardlight.streaming.sinks import AppendTable, UpsertTable
 
 _DAY = timedelta(days=1)
 _MICROSECOND = timedelta(microseconds=1)
 
 
+def _unseen(messages: DataFrame) -> DataFrame:
+    """The messages that no earlier batch had, each once. A replay repeats every column."""
+    return sightings(messages, messages.columns).where("is_new").drop("is_new")
+
+
 class QualityMonitor(StreamJob):
     """Grade each site's messages per UTC day of issue by missing values, and count the late ones."""
 
@@ -37,26 +42,20 @@ class QualityMonitor(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         late = micros_between("issued_at", "received_at") > self.late_after // _MICROSECOND
-        return (
-            stream.select(
-                "message_id",
-                "source_site",
-                utc_day("issued_at").alias("issue_day"),
-                measured("value").isNull().alias("missing"),
-                late.alias("late"),
-            )
-            .dropDuplicates(["message_id"])
-            .groupBy("source_site", "issue_day")
-            .agg(
-                F.count("*").alias("n_messages"),
-                F.count_if("missing").alias("n_missing"),
-                F.count_if("late").alias("n_late"),
-            )
-            .withColumn("status", MISSING_VALUES.status(F.expr("n_missing * 100 / n_messages")))
+        messages = stream.select(
+            "message_id",
+            "source_site",
+            utc_day("issued_at").alias("issue_day"),
+            measured("value").isNull().cast("int").alias("n_missing"),
+            late.cast("int").alias("n_late"),
         )
+        return _unseen(messages)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.grades.write(batch, batch_id)
+        changes = batch.withColumn("n_messages", F.lit(1))
+        counts = self.grades.folded(changes, batch_id, n_messages=F.sum, n_missing=F.sum, n_late=F.sum)
+        status = MISSING_VALUES.status(F.expr("n_missing * 100 / n_messages"))
+        self.grades.write(counts.withColumn("status", status), batch_id)
 
     def result(self) -> DataFrame:
         return self.grades.read()
@@ -68,6 +67,8 @@ class RangeAlerts(StreamJob):
     Only alerting messages enter the state, and only they are looked up in the diabetes cohort.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, conditions: DataFrame):
         super().__init__(spark, folder)
         self.catalog, self.conditions = catalog, conditions
@@ -81,12 +82,11 @@ class RangeAlerts(StreamJob):
         catalog = F.broadcast(self.catalog) if fits_broadcast(self.catalog) else self.catalog
         value = measured("value")
         flag = F.when(value < F.col("low_limit"), "low").when(value > F.col("high_limit"), "high")
-        return (
+        return _unseen(
             stream.where(~F.col("status").eqNullSafe(WITHDRAWN))
             .join(catalog, ["loinc_code", "unit"])
             .select("message_id", "observation_id", "patient_id", "lab_name", "value", flag.alias("flag"))
             .where("flag IS NOT NULL")
-            .dropDuplicates(["message_id"])
         )
 
     @cached_property

@@ -4,12 +4,13 @@ Each batch has a folder of its own. A batch that is run again after a failure ov
 and readers skip folders whose writing has not finished, so every row takes effect exactly once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.functions.frames import stack
 from wardlight.operators.ingest.upserts import newest_per_key
 from wardlight.sources import files
 
@@ -77,6 +78,17 @@ class UpsertTable(AppendTable):
     def read(self) -> DataFrame:
         return self.newest(self.versions())
 
+    def folded(self, changes: DataFrame, batch_id: int, **how: Callable[[str], Column]) -> DataFrame:
+        """The rows that a batch's `changes` touch, each named column aggregated with its old value."""
+        before = self.newest(self.versions(before=batch_id))
+        return (
+            stack([before, changes.withColumn("touched", F.lit(True))])
+            .groupBy(*self.keys)
+            .agg(F.max("touched").alias("touched"), *[fold(name).alias(name) for name, fold in how.items()])
+            .where("touched")
+            .drop("touched")
+        )
+
     def versions(self, before: int | None = None) -> DataFrame:
         """The rows that make up the table, with their `batch_id`, optionally up to some batch."""
 
