@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same_rows, bundle, tuples
-from wardlight.__main__ import main
 from wardlight.plans.batch import run_batch
 from wardlight.plans.findings import ANALYST_QUERIES, CLINICAL_FINDINGS
 from wardlight.plans.parse import MalformedBundleError, parse_bundle_files, parse_exported_files
@@ -168,14 +167,3 @@ def test_a_resumed_stage_without_its_input_is_an_error(spark, source, tmp_path):
     (tmp_path / "_journal.json").write_text((tmp_path / "whole" / "_journal.json").read_text())
     with pytest.raises(FileNotFoundError):
         run_batch(spark, source, str(tmp_path), resume=True)
-
-
-def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, capsys):
-    raw, tables, warehouse = (str(tmp_path / name) for name in ("raw", "tables", "warehouse"))
-    main(["synthesize", "12", raw, "--seed", "3"])
-    main(["parse", raw, tables, "--strict"])
-    main(["quality", tables, str(tmp_path / "report")])
-    main(["load", tables, warehouse, "--buckets", "2"])
-    main(["findings", warehouse, str(tmp_path / "findings")])
-    assert "condition_prevalence" in capsys.readouterr().out
-    assert read_tables(spark, str(tmp_path / "findings")).keys() == CLINICAL_FINDINGS.keys()

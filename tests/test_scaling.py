@@ -2,7 +2,9 @@
 
 import math
 import random
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +15,7 @@ from wardlight.scaling.concurrency import in_parallel
 from wardlight.scaling.graphs import connected_components, transitive_closure
 from wardlight.scaling.neighbours import nearest_neighbours
 from wardlight.scaling.ordering import Adjacent, RunningTotal, ordered_window
-from wardlight.scaling.scratch import CHECKPOINT_SETTING, materialize, shared_root
+from wardlight.scaling.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_root
 from wardlight.scaling.skew import BROADCAST_SETTING, find_hot_keys, lookup, lookup_small
 from wardlight.session import session_settings
 
@@ -161,6 +163,18 @@ def test_steps_are_stored_in_the_configured_shared_folder(spark):
     assert sorted(tuples(stored)) == [(0,), (1,), (2,)]
 
 
+def test_a_scope_removes_its_own_steps_and_no_others(spark):
+    def files_of(rows):
+        return [Path(urlparse(name).path) for name in rows.inputFiles()]
+
+    outside = files_of(materialize(spark.range(3)))
+    with scratch_scope():
+        inside = in_parallel(spark, lambda n: files_of(materialize(spark.range(n))), [3])[3]
+        assert inside and all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert all(file.exists() for file in outside)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -1,21 +1,31 @@
-"""Run a batch job from the command line: `python -m wardlight --help`."""
+"""Run a job or query from the command line: `python -m wardlight --help`."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.models import queries as model_queries
+from wardlight.operators.ingest import queries as ingest_queries
+from wardlight.operators.longitudinal import queries as longitudinal_queries
+from wardlight.operators.population import queries as population_queries
+from wardlight.operators.quality import queries as quality_queries
 from wardlight.plans import batch, exports, findings, load, parse, quality, updates
 from wardlight.session import build_session
+from wardlight.sources.tables import read_inputs, write_tables
+from wardlight.streaming import bundles, labs
+from wardlight.streaming.job import StreamJob, read_stream
 
 _SHOWN_ROWS = 40
 
 # Each command's job and the job's parameters that it offers.
-_COMMANDS = {
+_JOBS = {
     "run": (batch.run_batch, "source output_dir --resume --strict --database --buckets"),
     "synthesize": (exports.synthesize_bundles, "n_patients output_dir --seed"),
+    "validate": (parse.validate_bundle_lines, "data_dir output_dir"),
     "parse": (parse.parse_bundle_files, "source tables_dir --strict"),
     "parse-documents": (parse.parse_exported_files, "source tables_dir"),
     "quality": (quality.quality_report, "tables_dir report_dir"),
@@ -24,39 +34,100 @@ _COMMANDS = {
     "findings": (findings.report_findings, "warehouse_dir findings_dir --database"),
     "sql": (load.query_tables, "tables_dir query"),
     "merge": (updates.merge_bundles_into_warehouse, "data_dir warehouse_dir"),
+    "append": (updates.refresh_patient_summary, "data_dir warehouse_dir"),
     "apply-labs": (updates.apply_lab_feed, "data_dir warehouse_dir"),
+    "history": (parse.patient_demographic_history, "data_dir output_dir"),
+    "sketch": (exports.approx_patient_counts, "tables_dir output_dir"),
     "export": (exports.export_patient_bundles, "tables_dir output_dir"),
+    "deidentify": (exports.deidentified_extract, "tables_dir secret output_dir"),
+}
+_QUERY_MODULES = (ingest_queries, quality_queries, population_queries, longitudinal_queries, model_queries)
+_STREAMS = {
+    "ingest": bundles.BundleIngest,
+    "prevalence": bundles.ConditionPrevalence,
+    "current-results": labs.CurrentLabResults,
+    "quality": labs.QualityMonitor,
+    "alerts": labs.RangeAlerts,
+    "turnaround": labs.ResultTurnaround,
 }
 _PARAMETERS = {
     "source": {"help": "file, folder or glob pattern of bundles"},
     "output_dir": {"help": "folder to write to"},
     "tables_dir": {"help": "folder of the flat Parquet tables"},
-    "data_dir": {"help": "folder with the delivery, and with the flat tables for a first load"},
+    "data_dir": {"help": "folder of the Parquet tables to read"},
     "report_dir": {"help": "folder for the quality report"},
     "warehouse_dir": {"help": "folder of the warehouse"},
     "findings_dir": {"help": "folder for the findings"},
+    "inbox": {"help": "folder in which Parquet files arrive"},
     "query": {"help": "Spark SQL over the four tables and three views"},
     "n_patients": {"type": int, "help": "number of patients to invent"},
+    "secret": {
+        "type": lambda path: Path(path).read_text("utf-8").strip(),
+        "metavar": "secret_file",
+        "help": "local file that holds the secret behind the pseudonyms",
+    },
     "--seed": {"type": int, "default": 0, "help": "the same seed gives the same patients"},
     "--resume": {"action": "store_true", "help": "keep the stages that a stopped run finished"},
     "--strict": {"action": "store_true", "help": "stop at a malformed line"},
     "--database": {"help": "catalog database to register the warehouse in"},
     "--buckets": {"type": int, "help": "cluster the tables by patient into this many buckets"},
+    "--save-in": {"help": "folder in which to save the whole result as a Parquet table"},
+    "--every": {"help": "keep running, with a batch this often, such as '1 minute'"},
 }
 
 
+def _run_query(spark: SparkSession, chosen: Callable, data_dir: str, save_in: str | None) -> DataFrame:
+    result, name = chosen(spark, data_dir), chosen.__name__
+    return write_tables({name: result}, save_in)[name] if save_in else result
+
+
+def _run_stream(
+    spark: SparkSession,
+    chosen: type[StreamJob],
+    inbox: str,
+    output_dir: str,
+    every: str | None,
+    data_dir: str | None = None,
+) -> DataFrame:
+    static = read_inputs(spark, data_dir, *chosen.static_tables) if chosen.static_tables else []
+    job = chosen(spark, output_dir, *static)
+    job.start(read_stream(spark, inbox, chosen.input_table), every).awaitTermination()
+    return job.result()
+
+
+def _add_command(commands, name: str, described: Callable, parameters: str, **defaults) -> None:
+    description = inspect.getdoc(described)
+    command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+    command.set_defaults(**defaults)
+    for parameter in parameters.split():
+        command.add_argument(parameter, **_PARAMETERS[parameter])
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardlight", description="Clinical-records batch jobs.")
+    parser = argparse.ArgumentParser(prog="wardlight", description="Clinical-records analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (job, parameters) in _COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        command.set_defaults(job=job)
-        for parameter in parameters.split():
-            command.add_argument(parameter, **_PARAMETERS[parameter])
+    for name, (job, parameters) in _JOBS.items():
+        _add_command(commands, name, job, parameters, job=job)
+
+    group = commands.add_parser("query", help="Run one check, analysis or model on a folder of tables.")
+    queries = group.add_subparsers(required=True, metavar="name")
+    for module in _QUERY_MODULES:
+        for name, query in inspect.getmembers(module, inspect.isfunction):
+            if query.__module__ == module.__name__ and not name.startswith("_"):
+                _add_command(queries, name, query, "data_dir --save-in", job=_run_query, chosen=query)
+
+    group = commands.add_parser("stream", help="Run a streaming job, or let it catch up and stop.")
+    streams = group.add_subparsers(required=True, metavar="name")
+    for name, stream in _STREAMS.items():
+        parameters = "inbox output_dir --every" + (" data_dir" if stream.static_tables else "")
+        _add_command(streams, name, stream, parameters, job=_run_stream, chosen=stream)
     return parser
 
 
+def _show(rows: DataFrame) -> None:
+    rows.show(_SHOWN_ROWS, truncate=40)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the start of its result if it has one."""
     options = vars(_parser().parse_args(arguments))
@@ -64,7 +135,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("wardlight").setLevel(logging.INFO)
     result = options.pop("job")(build_session(), **options)
     if isinstance(result, DataFrame):
-        result.show(_SHOWN_ROWS, truncate=40)
+        _show(result)
+    elif isinstance(result, batch.BatchOutput):
+        _show(result.table("quality", quality.CHECKS_TABLE).orderBy("section", "table_name", "subject"))
+        for name in findings.CLINICAL_FINDINGS:
+            print(name)
+            _show(result.table("findings", name))
 
 
 if __name__ == "__main__":

@@ -21,8 +21,10 @@ from wardlight.vocabulary import CORE_LABS, STUDY_END
 
 # The interquartile range of a standard normal distribution.
 _NORMAL_IQR = 1.349
+# The common scale is linear up to about this many deviations, and logarithmic beyond.
+_KNEE = 3
 # Levels beyond this, some 13 deviations out, are scored but teach the model nothing.
-_GROSS_ERROR = 3.3
+_GROSS_ERROR = 6.5
 # How many results of their own a patient needs for their scatter to weigh as much as the lab's.
 _SCATTER_EVIDENCE = 20
 _MIN_VARIANCE = 1e-3
@@ -113,7 +115,7 @@ def lab_anomaly_scores(
     )
     scaled = (
         lookup_small(results.drop("lab_display"), materialize(_scales(results)), ["lab"], "inner")
-        .withColumn("level", F.expr("asinh((value - centre) / spread)"))
+        .withColumn("level", F.expr(f"{_KNEE} * asinh((value - centre) / spread / {_KNEE})"))
         .withColumn("trusted", F.col("patient_id").isNotNull() & (F.abs("level") <= _GROSS_ERROR))
     )
     histories = materialize(_histories(scaled, patients))
@@ -139,7 +141,7 @@ def lab_anomaly_scores(
         "patient_id",
         "lab.*",
         "value",
-        F.expr("centre + spread * sinh(expected) AS expected_value"),
+        F.expr(f"centre + spread * {_KNEE} * sinh(expected / {_KNEE}) AS expected_value"),
         "n_history",
         F.when(F.col("predicted").isNotNull(), F.lit(_PREDICTORS)[F.col("line.predictor")]).alias(
             "informed_by"

@@ -17,7 +17,7 @@ from wardlight.operators.population.cohorts import DIABETES, diagnosed_with, fla
 from wardlight.operators.population.findings import encounters_per_patient
 from wardlight.scaling.concurrency import together
 from wardlight.scaling.scratch import materialize
-from wardlight.sources.tables import Tables
+from wardlight.schemas import Tables
 from wardlight.vocabulary import A1C, ACUTE_CLASSES, CORE_LABS, STUDY_END
 
 # The probability given when there is nobody to learn from.

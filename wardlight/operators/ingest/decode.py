@@ -14,9 +14,9 @@ from wardlight.functions.text import reference_id
 _REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
-def is_blank(payload: Column) -> Column:
-    """Whether a line is null, empty or only spaces and tabs."""
-    return payload.isNull() | (F.ltrim(payload, F.lit(" \t")) == "")
+def is_blank() -> Column:
+    """Whether the `payload` is null, empty or only spaces and tabs."""
+    return F.expr("payload IS NULL OR trim(LEADING ' \t' FROM payload) = ''")
 
 
 def decode_bundles(lines: DataFrame, resource_schema: str) -> DataFrame:

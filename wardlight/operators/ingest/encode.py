@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.frames import named, stack
 from wardlight.scaling.skew import find_hot_keys
-from wardlight.schemas import CLINICAL_TABLES, Table
-from wardlight.sources.tables import Tables
+from wardlight.schemas import CLINICAL_TABLES, Table, Tables
 from wardlight.vocabulary import LOINC_SYSTEM, RACE_EXTENSION, SNOMED_SYSTEM
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import day_prefix
+from wardlight.functions.frames import stack
 from wardlight.functions.text import reference_id
 from wardlight.operators.ingest.decode import (
     decode_bundles,
@@ -18,7 +19,9 @@ from wardlight.operators.ingest.decode import (
     resolve_local_references,
     unnest_entries,
 )
-from wardlight.schemas import CHILD_TABLES, CLINICAL_TABLES, Table
+from wardlight.schemas import CHILD_TABLES, CLINICAL_TABLES, Table, Tables
+
+MALFORMED_LINES = "malformed_lines"
 
 _LINK = "struct<reference: string>"
 _CONCEPT = "struct<coding: array<struct<code: string, display: string>>>"
@@ -138,10 +141,9 @@ def flatten_with_rejects(lines: DataFrame, whole_files: bool = False) -> DataFra
     `whole_files`, each payload is an exported document: a blank one is malformed too, and its
     references may name the `fullUrl` of one of its entries.
     """
-    payload = F.col("payload")
-    broken = F.col("bundle").isNull() & (F.lit(whole_files) | ~is_blank(payload))
+    broken = F.col("bundle").isNull() & (F.lit(whole_files) | ~is_blank())
     bundles = decode_bundles(lines, _resource_schema(CLINICAL_TABLES))
-    bundles = bundles.withColumn("malformed", F.when(broken, payload))
+    bundles = bundles.withColumn("malformed", F.when(broken, F.col("payload")))
     if whole_files:
         bundles = resolve_local_references(bundles)
     records = _records(bundles, CLINICAL_TABLES, resolved=whole_files)
@@ -169,3 +171,20 @@ def malformed_lines(records: DataFrame, *origin: str) -> DataFrame:
 def flatten_table(lines: DataFrame, table: Table) -> DataFrame:
     """One flat table straight from bundle lines, decoding only the fields that it needs."""
     return table_rows(flatten_records(lines.select("payload"), [table]), table)
+
+
+def record_index(tables: Tables, *extra: str) -> DataFrame:
+    """One row per row of the four tables: table_name, record_id, patient_id and record_date.
+
+    An `extra` column is null for the tables that lack it, and for the one whose key it is.
+    """
+    return stack(
+        tables[table.name].select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key).alias("record_id"),
+            "patient_id",
+            F.col(table.date_column).alias("record_date"),
+            *[name for name in extra if name in tables[table.name].columns[1:]],
+        )
+        for table in CLINICAL_TABLES
+    )

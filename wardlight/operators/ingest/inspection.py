@@ -52,7 +52,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     is_bundle = F.col("bundle.resourceType").eqNullSafe("Bundle")
     n_entries = F.coalesce(F.array_size("bundle.entry"), F.lit(0))
     verdict = (
-        F.when(is_blank(F.col("payload")), "blank")
+        F.when(is_blank(), "blank")
         .when(F.col("bundle").isNull(), "malformed")
         .when(~is_bundle, "not_bundle")
         .when(n_entries == 0, "empty")

@@ -8,8 +8,7 @@ from wardlight.functions.frames import stack
 from wardlight.functions.numbers import measured
 from wardlight.functions.text import mentions
 from wardlight.scaling.skew import NO_HOT_KEYS, HotKeys, lookup
-from wardlight.schemas import CONDITIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS
-from wardlight.sources.tables import Tables
+from wardlight.schemas import CONDITIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS, Tables
 from wardlight.vocabulary import A1C
 
 DIABETES = "diabetes"

@@ -7,8 +7,7 @@ from wardlight.functions.frames import stack
 from wardlight.operators.population.cohorts import with_record_counts
 from wardlight.scaling.graphs import connected_components
 from wardlight.scaling.skew import lookup, lookup_small
-from wardlight.schemas import CHILD_TABLES, Table
-from wardlight.sources.tables import Tables
+from wardlight.schemas import CHILD_TABLES, Table, Tables
 
 
 def linked_masters(links: DataFrame) -> DataFrame:

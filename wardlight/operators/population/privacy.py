@@ -12,8 +12,7 @@ from wardlight.operators.population.cohorts import demographics
 from wardlight.scaling.concurrency import in_parallel
 from wardlight.scaling.scratch import materialize
 from wardlight.scaling.skew import lookup
-from wardlight.schemas import CHILD_TABLES, Table
-from wardlight.sources.tables import Tables
+from wardlight.schemas import CHILD_TABLES, Table, Tables
 from wardlight.vocabulary import STUDY_END
 
 # The coded and numeric columns that pass unchanged. Any other column is replaced or left out.

@@ -13,8 +13,7 @@ from wardlight.operators.ingest.flatten import flatten_records
 from wardlight.operators.quality.rules import MISSING_VALUES, REQUIRED_COLUMNS
 from wardlight.scaling.scratch import materialize
 from wardlight.scaling.skew import lookup, lookup_small
-from wardlight.schemas import CLINICAL_TABLES
-from wardlight.sources.tables import Tables
+from wardlight.schemas import CLINICAL_TABLES, Tables
 from wardlight.vocabulary import STUDY_END
 
 

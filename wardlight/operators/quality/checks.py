@@ -16,7 +16,7 @@ from wardlight.functions.frames import literal_rows, named, stack
 from wardlight.functions.numbers import measured, rounded_percent
 from wardlight.functions.text import mentions
 from wardlight.operators.quality.rules import FAIL, MISSING_COLUMN, PASS, WARN, QualityRules
-from wardlight.sources.tables import Tables
+from wardlight.schemas import Tables
 
 DEFAULT_RULES = QualityRules()
 SUMMARY_SECTIONS = ("referential_integrity", "value_ranges", "duplicate_keys")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from wardlight.scaling.concurrency import in_parallel
 from wardlight.scaling.scratch import materialize
 from wardlight.scaling.skew import HotKeys, find_hot_keys, lookup
-from wardlight.schemas import CONDITIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS, Table
-from wardlight.sources.tables import Tables
+from wardlight.schemas import CONDITIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS, Table, Tables
 
 
 def enforce_keys(tables: Tables) -> dict[str, DataFrame]:

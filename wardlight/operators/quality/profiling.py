@@ -9,8 +9,7 @@ from wardlight.functions.numbers import total
 from wardlight.scaling.ordering import RunningTotal, ordered_window
 from wardlight.scaling.scratch import materialize
 from wardlight.scaling.skew import find_hot_keys, lookup
-from wardlight.schemas import CLINICAL_TABLES, Table
-from wardlight.sources.tables import Tables
+from wardlight.schemas import CLINICAL_TABLES, Table, Tables
 
 
 def _cells(rows: DataFrame, table: Table) -> DataFrame:

@@ -9,8 +9,7 @@ from wardlight.operators.quality.checks import DEFAULT_RULES, run_checks
 from wardlight.operators.quality.rules import FAIL, PASS, WARN, QualityRules
 from wardlight.scaling.scratch import materialize
 from wardlight.scaling.skew import find_hot_keys, lookup
-from wardlight.schemas import CHILD_TABLES, OBSERVATIONS
-from wardlight.sources.tables import Tables
+from wardlight.schemas import CHILD_TABLES, OBSERVATIONS, Tables
 
 _URN = "^urn:uuid:"
 _GATED_SECTIONS = ("completeness", "referential_integrity", "value_ranges")

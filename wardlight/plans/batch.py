@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.operators.quality.checks import DEFAULT_RULES
 from wardlight.operators.quality.rules import QualityRules
-from wardlight.plans.findings import ANALYST_QUERIES, CLINICAL_FINDINGS, write_findings
+from wardlight.plans.findings import ANALYST_QUERIES, CLINICAL_FINDINGS, VOLUME_DETAIL, write_findings
 from wardlight.plans.parse import parse_bundle_files
 from wardlight.plans.quality import quality_report
 from wardlight.scaling.concurrency import in_parallel
@@ -76,7 +76,7 @@ def run_batch(
 
     def analyse() -> None:
         warehouse = output.warehouse()
-        reports = {"findings": CLINICAL_FINDINGS, "analyst_queries": ANALYST_QUERIES}
+        reports = {"findings": CLINICAL_FINDINGS | VOLUME_DETAIL, "analyst_queries": ANALYST_QUERIES}
         in_parallel(spark, lambda n: write_findings(warehouse, output.folder(n), reports[n]), reports)
 
     stages = {

@@ -7,7 +7,7 @@ from wardlight.operators.ingest.encode import patient_bundles
 from wardlight.operators.ingest.inspection import bundle_contents
 from wardlight.operators.population.privacy import deidentify
 from wardlight.operators.population.sketches import estimate_patient_counts, patient_sketches
-from wardlight.scaling.scratch import scratch_folder
+from wardlight.scaling.scratch import scratch_folder, scratch_scope
 from wardlight.schemas import CHILD_TABLES
 from wardlight.sources.bundles import read_bundles, write_bundles
 from wardlight.sources.synthetic import synthetic_bundles
@@ -36,6 +36,7 @@ def export_patient_bundles(
     )
 
 
+@scratch_scope()
 def deidentified_extract(
     spark: SparkSession, tables_dir: str, secret: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,8 +10,9 @@ from wardlight.functions.frames import stack
 from wardlight.operators.population import findings
 from wardlight.scaling.concurrency import in_parallel
 from wardlight.scaling.scratch import scratch_folder
+from wardlight.schemas import Tables
 from wardlight.sources import files
-from wardlight.sources.tables import Tables, write_tables
+from wardlight.sources.tables import write_tables
 from wardlight.sources.warehouse import Warehouse
 
 
@@ -42,6 +43,8 @@ ANALYST_QUERIES = {
         findings.labs_per_encounter_class, ("encounters", "observations")
     ),
 }
+# The counts behind the pivot, for every class as it is written.
+VOLUME_DETAIL = {"encounter_volume_by_year": Finding(findings.encounter_volume_by_year, ("encounters",))}
 
 _LABELS = 3
 

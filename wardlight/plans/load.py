@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.operators.ingest.flatten import record_index
 from wardlight.operators.quality.constraints import enforce_keys
-from wardlight.plans.parse import record_index
-from wardlight.scaling.scratch import scratch_folder
+from wardlight.scaling.scratch import scratch_folder, scratch_scope
 from wardlight.schemas import CLINICAL_TABLES, TABLE_NAMES, apply_schema
 from wardlight.sources.tables import read_clinical, read_tables, write_tables
 from wardlight.sources.warehouse import VIEW_NAMES, Progress, Warehouse
@@ -58,6 +58,7 @@ def load_warehouse(
     return inventory(warehouse)
 
 
+@scratch_scope()
 def load_with_declared_keys(
     spark: SparkSession,
     tables_dir: str,

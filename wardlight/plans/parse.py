@@ -6,16 +6,18 @@ Decoding is the costly part, so its result is stored once and every output is co
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.frames import stack
-from wardlight.operators.ingest.flatten import flat_tables, flatten_with_rejects, malformed_lines
+from wardlight.operators.ingest.flatten import (
+    MALFORMED_LINES,
+    flat_tables,
+    flatten_with_rejects,
+    malformed_lines,
+)
 from wardlight.operators.ingest.history import demographic_history
 from wardlight.operators.ingest.inspection import QUARANTINED_VERDICTS, judge_lines
-from wardlight.scaling.scratch import materialize, scratch_folder
-from wardlight.schemas import CLINICAL_TABLES
+from wardlight.scaling.scratch import materialize, scratch_folder, scratch_scope
 from wardlight.sources.bundles import read_bundle_documents, read_bundles
-from wardlight.sources.tables import Tables, read_inputs, write_tables
+from wardlight.sources.tables import read_inputs, write_tables
 
-MALFORMED_LINES = "malformed_lines"
 UNREADABLE_FILES = "unreadable_files"
 
 
@@ -23,6 +25,7 @@ class MalformedBundleError(ValueError):
     """A strict parse met a line that is not one JSON object."""
 
 
+@scratch_scope()
 def parse_bundle_files(
     spark: SparkSession, source: str, tables_dir: str, strict: bool = False
 ) -> dict[str, DataFrame]:
@@ -38,6 +41,7 @@ def parse_bundle_files(
     return write_tables({**flat_tables(records), MALFORMED_LINES: malformed}, tables_dir)
 
 
+@scratch_scope()
 def parse_exported_files(spark: SparkSession, source: str, tables_dir: str) -> dict[str, DataFrame]:
     """Overwrite the flat tables in `tables_dir` from files that each hold one whole bundle.
 
@@ -50,20 +54,7 @@ def parse_exported_files(spark: SparkSession, source: str, tables_dir: str) -> d
     return write_tables({**flat_tables(records), UNREADABLE_FILES: unreadable}, tables_dir)
 
 
-def record_index(tables: Tables, *extra: str) -> DataFrame:
-    """One row per row of the four tables: table_name, record_id, patient_id and record_date."""
-    return stack(
-        tables[table.name].select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.key).alias("record_id"),
-            "patient_id",
-            F.col(table.date_column).alias("record_date"),
-            *[name for name in extra if name in tables[table.name].columns[1:]],
-        )
-        for table in CLINICAL_TABLES
-    )
-
-
+@scratch_scope()
 def validate_bundle_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -81,6 +72,7 @@ def validate_bundle_lines(
     return write_tables(outputs, output_dir or scratch_folder(spark, "validation"))["verdicts"]
 
 
+@scratch_scope()
 def patient_demographic_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

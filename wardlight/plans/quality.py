@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from wardlight.operators.quality.checks import DEFAULT_RULES, SECTION_FIGURES, SECTIONS, run_checks
+from wardlight.operators.quality.checks import DEFAULT_RULES, SECTIONS, SECTION_FIGURES, run_checks
 from wardlight.operators.quality.rules import QualityRules
 from wardlight.scaling.scratch import scratch_folder
 from wardlight.sources import files

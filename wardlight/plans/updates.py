@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators.ingest.flatten import (
+    MALFORMED_LINES,
     flat_tables,
     flatten_records,
     flatten_with_rejects,
     malformed_lines,
+    record_index,
     table_rows,
 )
 from wardlight.operators.ingest.history import DELIVERY_ORDER
@@ -23,9 +25,8 @@ from wardlight.operators.ingest.upserts import (
     winning_messages,
 )
 from wardlight.operators.population.cohorts import RECORD_COUNTS, with_record_counts
-from wardlight.plans.parse import MALFORMED_LINES, record_index
 from wardlight.scaling.concurrency import in_parallel
-from wardlight.scaling.scratch import materialize, scratch_folder
+from wardlight.scaling.scratch import materialize, scratch_folder, scratch_scope
 from wardlight.scaling.skew import lookup_small
 from wardlight.schemas import CHILD_TABLES, CLINICAL_TABLES, OBSERVATIONS, Table
 from wardlight.sources.bundles import fingerprint
@@ -37,6 +38,7 @@ LAB_VERSIONS = "lab_result_versions"
 SUMMARY = "patient_record_counts"
 
 
+@scratch_scope()
 def merge_bundles(
     warehouse: Warehouse, lines: DataFrame, progress: Progress | None = None
 ) -> DataFrame:
@@ -72,6 +74,7 @@ def merge_bundles(
     return warehouse.table(MERGE_LOG)
 
 
+@scratch_scope()
 def apply_lab_messages(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Apply new, corrected and withdrawn results, and return the updated observations table.
 
@@ -99,6 +102,7 @@ def save_patient_summary(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(SUMMARY)
 
 
+@scratch_scope()
 def append_bundles(warehouse: Warehouse, lines: DataFrame, delivery: str) -> DataFrame:
     """Append a named delivery, recount only the patients that it touches and return the summary.
 

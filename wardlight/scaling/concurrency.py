@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,7 +20,8 @@ def in_parallel(
     """The result of `action` for each item. All actions end before the first error is raised."""
     with ThreadPoolExecutor(_MAX_JOBS) as pool:
         running = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in running.items()}
 

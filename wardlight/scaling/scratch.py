@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from wardlight.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may do without naming one."""
@@ -30,16 +33,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_root(spark), f"wardlight-{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that a block or decorated job materialized, once it has written its output."""
+    with ExitStack() as removals:
+        token = _scope.set(removals)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a shared Parquet table and read them back.
 
     This cuts the lineage, survives the loss of any executor and tells the planner the true size.
-    The table is removed when the application ends.
+    The table is removed at the end of the enclosing `scratch_scope`, or else of the application.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
-    files.remove_at_exit(spark, folder)
+    if (scope := _scope.get()) is None:
+        files.remove_at_exit(spark, folder)
+    else:
+        scope.callback(files.remove, spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -78,6 +78,12 @@ def write_json(spark: SparkSession, path: str, content: Any, overwrite: bool = T
     context.rename(draft, location, options)
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this run created."""
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this run created removed when the application ends."""
     system, location = _locate(spark, own_folder)

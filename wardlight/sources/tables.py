@@ -1,15 +1,13 @@
 """Folders of Parquet tables, in which the table `name` is the file or folder `name.parquet`."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.scaling.concurrency import in_parallel
-from wardlight.schemas import SCHEMAS, TABLE_NAMES
+from wardlight.schemas import SCHEMAS, TABLE_NAMES, Tables
 from wardlight.sources import files
 
-Tables = Mapping[str, DataFrame]
-
 _SUFFIX = ".parquet"
 _STATUS_FILE = "_status.json"
 

@@ -16,9 +16,9 @@ from typing import TypedDict
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.scaling.concurrency import in_parallel
-from wardlight.schemas import CLINICAL_TABLES, TABLE_NAMES, apply_schema
+from wardlight.schemas import CLINICAL_TABLES, TABLE_NAMES, Tables, apply_schema
 from wardlight.sources import files
-from wardlight.sources.tables import Tables, read_clinical, table_path
+from wardlight.sources.tables import read_clinical, table_path
 
 VIEW_NAMES = ("v_patient_summary", "v_diabetes_cohort", "v_a1c_trend")
 

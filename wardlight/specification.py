@@ -24,5 +24,5 @@ def load_sql(name: str) -> str:
 
 def specification_of(query: Callable) -> str | None:
     """The statement for a query function, or None if SQL does not state its result."""
-    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    path = Path(inspect.getfile(inspect.unwrap(query))).parent / "sql" / f"{query.__name__}.sql"
     return _expanded(path) if path.is_file() else None

@@ -6,12 +6,13 @@ from pyspark.sql.types import StructType
 
 from wardlight.functions.frames import named
 from wardlight.operators.ingest.flatten import (
+    MALFORMED_LINES,
     flat_tables,
     flatten_records,
     flatten_with_rejects,
     malformed_lines,
+    record_index,
 )
-from wardlight.plans.parse import MALFORMED_LINES, record_index
 from wardlight.scaling.concurrency import in_parallel
 from wardlight.scaling.scratch import cached
 from wardlight.schemas import CLINICAL_TABLES, CONDITIONS, SCHEMAS, TABLE_NAMES
@@ -25,6 +26,8 @@ class BundleIngest(StreamJob):
     It keeps no state and does not shuffle. Malformed lines go to the table `malformed_lines`.
     """
 
+    input_table = "bundle_lines"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schemas = {t.name: StructType(list(t.schema)).add("line_id", "long") for t in CLINICAL_TABLES}
@@ -53,6 +56,7 @@ class ConditionPrevalence(StreamJob):
     not a hot key.
     """
 
+    input_table = "bundle_lines"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -47,6 +47,9 @@ class StreamJob(ABC):
     The tables can be read at any time, also from a session that does not run the job.
     """
 
+    # The declared table that streams in, and those that the constructor takes after the folder.
+    input_table: str
+    static_tables: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

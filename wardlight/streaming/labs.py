@@ -29,6 +29,7 @@ def _unseen(messages: DataFrame) -> DataFrame:
 class QualityMonitor(StreamJob):
     """Grade each site's messages per UTC day of issue by missing values, and count the late ones."""
 
+    input_table = "lab_feed"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = _DAY):
@@ -67,6 +68,8 @@ class RangeAlerts(StreamJob):
     Only alerting messages enter the state, and only they are looked up in the diabetes cohort.
     """
 
+    input_table = "lab_feed"
+    static_tables = ("lab_catalog", "conditions")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, conditions: DataFrame):
@@ -110,6 +113,7 @@ class CurrentLabResults(StreamJob):
     the patients and labs that it touches. No patient's history is ever one state entry.
     """
 
+    input_table = "lab_feed"
     output_mode = "update"
     _SLOT = ["patient_id", "loinc_code"]
     _SHOWN = "observation_id string, value double, unit string, effective_date string, status string"
@@ -162,6 +166,8 @@ class ResultTurnaround(StreamJob):
     a list per result, which a sender that reuses one id would grow without bound.
     """
 
+    input_table = "lab_feed"
+
     def __init__(self, spark: SparkSession, folder: str, slow_after: timedelta = _DAY):
         super().__init__(spark, folder)
         self.slow_after = slow_after
