@@ -1,6 +1,6 @@
 """Risk scores: belonging to the diabetes cohort, and needing acute care in the coming year."""
 
-from datetime import date
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from wardlight.functions.dates import valid_day
 from wardlight.functions.frames import named
 from wardlight.functions.numbers import flag
-from wardlight.models.features import age_and_gender, as_features, lab_means, plausible_value
+from wardlight.models.features import age_and_gender, as_features, lab_means, plausible_value, results_of
 from wardlight.models.training import cross_predict, learner, logistic_regression, predict
-from wardlight.operators.longitudinal.visits import dated_visits
 from wardlight.operators.population.cohorts import DIABETES, diagnosed_with, flag_diabetic_patients
 from wardlight.operators.population.findings import encounters_per_patient
 from wardlight.scaling.concurrency import together
 from wardlight.scaling.scratch import materialize
-from wardlight.schemas import Tables
-from wardlight.vocabulary import A1C, ACUTE_CLASSES, CORE_LABS, STUDY_END
+from wardlight.schemas import CONDITIONS, ENCOUNTERS, OBSERVATIONS, Table, Tables
+from wardlight.vocabulary import A1C, ACUTE_CLASSES, CREATININE, GLUCOSE, STUDY_END
 
 # The probability given when there is nobody to learn from.
 _UNINFORMED = 0.5
 
+_DIABETES_LABS = {"a1c": A1C, "glucose": GLUCOSE, "creatinine": CREATININE}
+_ACUTE_USE_LABS = {"a1c": A1C, "creatinine": CREATININE}
 _PERSON_FEATURES = {"x_age": "age", "x_age_unknown": "age IS NULL", "x_female": "is_female"}
 # Lab values enter as ramps between clinical cut-offs, so that risk can level off beyond them.
 DIABETES_FEATURES = {
@@ -40,7 +41,7 @@ DIABETES_FEATURES = {
 }
 ACUTE_USE_FEATURES = {
     **_PERSON_FEATURES,
-    "x_no_visits": "n_visits IS NULL",
+    "x_no_visits": "n_visits = 0",
     "x_visits": "log1p(n_visits)",
     "x_recent_visits": "log1p(n_recent)",
     "x_acute_visits": "log1p(n_acute)",
@@ -63,7 +64,7 @@ def diabetes_features(tables: Tables, year: int = STUDY_END.year) -> DataFrame:
     n_a1c = F.count(plausible_value(A1C)).alias("n_a1c")
     facts = (
         age_and_gender(tables["patients"], year)
-        .join(lab_means(tables["observations"], CORE_LABS, n_a1c), "patient_id", "left")
+        .join(lab_means(tables["observations"], _DIABETES_LABS, n_a1c), "patient_id", "left")
         .join(encounters_per_patient(tables["encounters"]), "patient_id", "left")
     )
     return as_features(facts, DIABETES_FEATURES, "patient_id")
@@ -84,33 +85,48 @@ def diabetes_risk(tables: Tables) -> Scores:
     return Scores(scored.selectExpr("patient_id", "is_diabetic", "prediction AS score"), model)
 
 
-def acute_use_features(tables: Tables, year: int) -> DataFrame:
-    """The input of the acute-use model per patient, from rows validly dated before `year`."""
-    cutoff = date(year, 1, 1)
+def acute_use_features(tables: Tables, years: Sequence[int]) -> DataFrame:
+    """The acute-use model's input per patient and `year`, from rows validly dated before that year.
+
+    `label` tells whether the patient then had acute care. Each table is scanned once for all years.
+    """
+    key, each_year = ["patient_id", "year"], F.explode(F.lit(list(years)))
+    years_before = F.col("year") - F.year("day")
+
+    def per_year(rows: DataFrame, table: Table) -> DataFrame:
+        return rows.withColumn("day", valid_day(table.date_column)).withColumn("year", each_year)
+
+    acute, earlier = F.col("encounter_class").isin(*ACUTE_CLASSES), years_before > 0
     visits = (
-        dated_visits(tables["encounters"])
-        .where(F.col("day") < cutoff)
-        .groupBy("patient_id")
+        per_year(tables["encounters"], ENCOUNTERS)
+        .groupBy(*key)
         .agg(
             *named(
-                n_visits=F.count("*"),
-                n_recent=F.count_if(F.year("day") == year - 1),
-                n_acute=F.count_if(F.col("encounter_class").isin(*ACUTE_CLASSES)),
+                n_visits=F.count_if(earlier),
+                n_recent=F.count_if(years_before == 1),
+                n_acute=F.count_if(earlier & acute),
+                label=F.max(flag((years_before == 0) & acute)),
             )
         )
     )
     diagnoses = (
-        tables["conditions"]
-        .where(valid_day("onset_date") < cutoff)
-        .groupBy("patient_id")
+        per_year(tables["conditions"], CONDITIONS)
+        .where(earlier)
+        .groupBy(*key)
         .agg(*named(n_diagnoses=F.count("*"), has_diabetes=F.max(flag(diagnosed_with(DIABETES)))))
     )
-    labs = lab_means(tables["observations"].where(valid_day("effective_date") < cutoff), CORE_LABS)
-    facts = age_and_gender(tables["patients"], year)
+    labs = (
+        per_year(results_of(tables["observations"], _ACUTE_USE_LABS), OBSERVATIONS)
+        .where(earlier)
+        .groupBy(*key)
+        .agg(*[F.avg(plausible_value(lab)).alias(name) for name, lab in _ACUTE_USE_LABS.items()])
+    )
+    people = age_and_gender(tables["patients"], max(years)).withColumn("year", each_year)
+    facts = people.withColumn("age", F.col("age") - max(years) + F.col("year"))
     for history in (visits, diagnoses, labs):
-        facts = facts.join(history, "patient_id", "left")
-    prior = "coalesce(n_visits, 0) AS prior_encounters"
-    return as_features(facts, ACUTE_USE_FEATURES, "patient_id", prior)
+        facts = facts.join(history, key, "left")
+    facts = facts.fillna(0, ["n_visits", "label"])
+    return as_features(facts, ACUTE_USE_FEATURES, *key, "n_visits AS prior_encounters", "label")
 
 
 def acute_use_risk(tables: Tables, year: int = STUDY_END.year) -> Scores:
@@ -118,17 +134,9 @@ def acute_use_risk(tables: Tables, year: int = STUDY_END.year) -> Scores:
 
     The model learns the same question one year earlier, so nothing from `year` on reaches it.
     """
-
-    def examples_for(target: int) -> DataFrame:
-        acute = F.col("encounter_class").isin(*ACUTE_CLASSES) & (F.year("day") == target)
-        users = dated_visits(tables["encounters"]).where(acute).select("patient_id").distinct()
-        labelled = acute_use_features(tables, target).join(
-            users.withColumn("label", F.lit(1)), "patient_id", "left"
-        )
-        return labelled.fillna({"label": 0})
-
-    model = learner(logistic_regression, list(ACUTE_USE_FEATURES))(materialize(examples_for(year - 1)))
-    scores = predict(model, examples_for(year), _UNINFORMED).selectExpr(
+    examples = materialize(acute_use_features(tables, [year - 1, year]))
+    model = learner(logistic_regression, list(ACUTE_USE_FEATURES))(examples.where(F.col("year") < year))
+    scores = predict(model, examples.where(F.col("year") == year), _UNINFORMED).selectExpr(
         "patient_id", "label AS had_acute", "prior_encounters", "prediction AS score"
     )
     return Scores(scores, model)

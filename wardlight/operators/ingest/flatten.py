@@ -56,11 +56,15 @@ RESOURCE_FIELDS = {
     },
 }
 
-# Where each column lies in a resource. `get` gives null under an empty array, where [0] would fail.
+# The first extension about race decides, even if it has no value of its own.
 _RACE = "get(filter(resource.extension, item -> contains(item.url, 'race')), 0).valueString"
 # A plain cast would also accept quoted numbers and booleans.
 _NUMBER = """if(schema_of_variant(resource.valueQuantity.value) IN ('STRING', 'BOOLEAN'),
     NULL, try_cast(resource.valueQuantity.value AS double))"""
+
+# Where each column lies in an entry. `subjectId` and `encounterId` are the ids that its references
+# point to, and clinical date-times are cut to their day afterwards. `get` gives null under an empty
+# array, where [0] would fail.
 COLUMN_SOURCES = {
     "patients": {
         "patient_id": "resource.id",

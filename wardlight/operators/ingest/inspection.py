@@ -93,7 +93,7 @@ def bundle_contents(lines: DataFrame) -> DataFrame:
         decode_bundles(lines, schema)
         .select(usable)
         .select(
-            F.coalesce(patient["id"], reference_id(subject)).alias("patient_id"),
+            F.coalesce(patient["id"], F.regexp_replace(subject, "^Patient/", "")).alias("patient_id"),
             patient["gender"].alias("gender"),
             patient["birthDate"].alias("birth_date"),
             F.size("resources").alias("n_entries"),

@@ -72,13 +72,16 @@ def deidentify(
     )
     area = F.when(F.col("count") >= min_area_size, F.col("area")).alias("area")
     patients = lookup(people, people.groupBy("area").count(), ["area"])
+    # This pairs ids with pseudonyms, so it is worked out for each table and never stored.
+    known = tables["patients"].select("patient_id").distinct()
+    known = known.withColumn("pseudonym", pseudonyms.of("patient_id"))
 
     def extract(table: Table) -> DataFrame:
         dated = valid_day(table.date_column).isNotNull() | is_partial_date(table.date_column)
         ids = [name for name in table.columns if name.endswith("_id") and name != "patient_id"]
-        known = tables["patients"].select("patient_id").distinct()
-        return lookup(tables[table.name], known, ["patient_id"], "left_semi").select(
-            pseudonyms.of("patient_id").alias("pseudonym"),
+        rows = tables[table.name].select("patient_id", *ids, table.date_column, *_RELEASED[table.name])
+        return lookup(rows, known, ["patient_id"], "inner").select(
+            "pseudonym",
             *[pseudonyms.of(name).alias(name.replace("_id", "_pseudonym")) for name in ids],
             capped(F.when(dated, year_prefix(table.date_column).try_cast("int"))).alias("year"),
             *_RELEASED[table.name],
