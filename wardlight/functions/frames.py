@@ -17,7 +17,20 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def sql_literal(value: object) -> str:
+    """A constant as SQL text. A list gives an array and a tuple a struct."""
+    if isinstance(value, list | tuple):
+        return f"{'array' if isinstance(value, list) else 'struct'}({', '.join(map(sql_literal, value))})"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "NULL" if value is None else repr(value)
+
+
+def literal_structs(rows: Sequence[tuple], schema: str) -> Column:
+    """A constant array of structs, built in one call to the JVM and not one per value."""
+    return F.expr(f"CAST({sql_literal(list(rows))} AS array<struct<{schema}>>)")
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few constant rows as part of the plan, so that no Python worker is needed to read them."""
-    records = F.array(*[F.struct(*[F.lit(value) for value in row]) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(records.cast(f"array<struct<{schema}>>")))
+    return spark.range(1, numPartitions=1).select(F.inline(literal_structs(rows, schema)))

@@ -1,18 +1,17 @@
 """The graded quality checks: completeness, referential integrity, value ranges, duplicate keys.
 
-Each section contributes *tallies*: partial counts of rows and of bad rows, labelled with the check
-that they belong to. One small aggregation adds them up and grades them, so a whole report is a
-single query. A check whose table or column is absent has no bad-row count and is graded
-MISSING_COLUMN.
+Each section declares its checks and contributes partial counts of rows and of bad rows for them. One
+small aggregation adds the counts up and grades them, so a whole report is a single query. A check
+whose table or column is absent is graded MISSING_COLUMN.
 """
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.frames import literal_rows, named, stack
+from wardlight.functions.frames import literal_structs, named, stack
 from wardlight.functions.numbers import measured, rounded_percent
 from wardlight.functions.text import mentions
 from wardlight.operators.quality.rules import FAIL, MISSING_COLUMN, PASS, WARN, QualityRules
@@ -21,112 +20,125 @@ from wardlight.schemas import Tables
 DEFAULT_RULES = QualityRules()
 SUMMARY_SECTIONS = ("referential_integrity", "value_ranges", "duplicate_keys")
 
-_TALLY_SCHEMA = (
-    "section: string, table_name: string, subject: string, detail: string,"
-    " n_rows: bigint, n_bad: bigint"
-)
 
-
-class _Tally(NamedTuple):
-    """Counts for one check: constants, or expressions over the frame that they are taken from."""
-
-    section: str
-    table_name: str
-    subject: str | None = None
-    detail: str | None = None
-    n_rows: Column | int | None = None
-    n_bad: Column | int | None = None
-
-
-def _tallies_of(counts: DataFrame, *tallies: _Tally) -> DataFrame:
-    records = F.array(*[F.struct(*[F.lit(value) for value in tally]) for tally in tallies])
-    return counts.select(F.inline(records.cast(f"array<struct<{_TALLY_SCHEMA}>>")))
+class _Tally:
+    """The checks of one run, by number, and the frames that hold their partial counts."""
+
+    _LABELS = "section: string, table_name: string, subject: string, detail: string, measurable: boolean"
+
+    def __init__(self) -> None:
+        self._checks: list[tuple] = []
+        self._parts: list[DataFrame] = []
+
+    def declare(
+        self,
+        section: str,
+        table: str,
+        subject: str | None = None,
+        detail: str | None = None,
+        measurable: bool = True,
+    ) -> int:
+        self._checks.append((section, table, subject, detail, measurable))
+        return len(self._checks) - 1
+
+    def count(self, rows: DataFrame, *counts: tuple[int | str, str, str]) -> None:
+        """Count every row towards checks. Each triple is SQL for a check, its rows and its bad rows."""
+        records = [f"struct({check}, bigint({n_rows}), bigint({n_bad}))" for check, n_rows, n_bad in counts]
+        self._parts.append(rows.selectExpr(f"inline(array({', '.join(records)})) AS (number, n_rows, n_bad)"))
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        declared = spark.range(len(self._checks), numPartitions=1)
+        return (
+            stack([declared.selectExpr("int(id) AS number", "0L AS n_rows", "0L AS n_bad"), *self._parts])
+            .groupBy("number")
+            .agg(*named(n_rows=F.sum("n_rows"), n_bad=F.sum("n_bad")))
+            .withColumn("labels", literal_structs(self._checks, self._LABELS)[F.col("number")])
+            .selectExpr(
+                "labels.*",
+                "if(labels.measurable, n_rows, nullifzero(n_rows)) AS n_rows",
+                "if(labels.measurable AND labels.section != 'row_counts', n_bad, NULL) AS n_bad",
+            )
+            .where("section != 'value_ranges' OR n_rows > 0")
+        )
 
 
 def _has(tables: Tables, table: str, column: str) -> bool:
     return table in tables and column in tables[table].columns
 
 
-def _count_rows(tables: Tables, rules: QualityRules) -> Iterator[DataFrame]:
-    for name, rows in tables.items():
-        yield _tallies_of(rows.groupBy().count(), _Tally("row_counts", name, n_rows=F.col("count")))
+def _key_counts(columns: Iterable[tuple[int, DataFrame, str]]) -> DataFrame:
+    """The `count` of each `key` in several columns, each under its check's `number`, in one shuffle."""
+    keys = stack(
+        rows.selectExpr(f"{number} AS number", f"string(`{key}`) AS key") for number, rows, key in columns
+    )
+    return keys.groupBy("number", "key").count()
 
 
-def _count_missing(tables: Tables, rules: QualityRules) -> Iterator[DataFrame | _Tally]:
-    for name, required in rules.required_columns.items():
-        yield from (_Tally("completeness", name, column) for column in required)
-        present = [column for column in required if _has(tables, name, column)]
-        if not present:
-            continue
-        floats = {column for column, kind in tables[name].dtypes if kind in ("double", "float")}
-        filled = [F.count(measured(column) if column in floats else column) for column in present]
-        counts = tables[name].agg(F.count("*").alias("n"), F.array(*filled).alias("filled"))
-        n = F.col("n")
-        yield _tallies_of(
-            counts,
-            *[
-                _Tally("completeness", name, column, n_rows=n, n_bad=n - F.col("filled")[position])
-                for position, column in enumerate(present)
-            ],
-        )
+def _count_rows(tables: Tables, rules: QualityRules, tally: _Tally) -> None:
+    numbered = [rows.selectExpr(f"{tally.declare('row_counts', name)} AS n") for name, rows in tables.items()]
+    tally.count(stack(numbered), ("n", "1", "0"))
 
 
-def _count_orphans(tables: Tables, rules: QualityRules) -> Iterator[DataFrame | _Tally]:
-    for link in rules.foreign_keys:
-        subject = None if link.column == "patient_id" else link.column
-        check = _Tally("referential_integrity", link.table, subject)
-        if not _has(tables, link.table, link.column):
-            yield check
-            continue
-        yield check._replace(n_rows=0, n_bad=0)
-        # Counting per key first leaves one row for the join, however hot the key is.
-        key = F.col(link.column).cast("string")
-        counts = tables[link.table].groupBy(key.alias("key")).count()
-        orphaned = F.col("key").isNotNull() if link.optional else F.lit(True)
-        if _has(tables, link.parent, link.column):
-            known = tables[link.parent].select(key.alias("parent_key")).distinct()
-            matches = F.col("key").eqNullSafe(F.col("parent_key"))
-            counts = counts.join(known.withColumn("known", F.lit(True)), matches, "left")
-            orphaned &= F.col("known").isNull()
-        n = F.col("count")
-        yield _tallies_of(counts, check._replace(n_rows=n, n_bad=F.when(orphaned, n)))
-
-
-def _count_out_of_range(tables: Tables, rules: QualityRules) -> Iterator[DataFrame]:
+def _count_missing(tables: Tables, rules: QualityRules, tally: _Tally) -> None:
+    for name, required in rules.required_columns.items():
+        types, filled = dict(tables[name].dtypes) if name in tables else {}, {}
+        for column in required:
+            number = tally.declare("completeness", name, column, measurable=column in types)
+            if column in types:
+                value = measured(column) if types[column] in ("double", "float") else column
+                filled[number] = F.count(value).alias(f"n{number}")
+        if filled:
+            counts = tables[name].agg(F.count("*").alias("n"), *filled.values())
+            tally.count(counts, *[(number, "n", f"n - n{number}") for number in filled])
+
+
+def _count_orphans(tables: Tables, rules: QualityRules, tally: _Tally) -> None:
+    children = defaultdict(list)
+    for table, column, parent, optional in rules.foreign_keys:
+        subject, present = None if column == "patient_id" else column, _has(tables, table, column)
+        number = tally.declare("referential_integrity", table, subject, measurable=present)
+        if present:
+            children[column, parent, optional].append((number, tables[table], column))
+    for (column, parent, optional), columns in children.items():
+        # Counting per key first leaves one row per table for the join, however hot the key is.
+        counts, orphaned = _key_counts(columns), "key IS NOT NULL" if optional else "true"
+        if _has(tables, parent, column):
+            known = tables[parent].selectExpr(f"string(`{column}`) AS parent_key", "true AS known").distinct()
+            counts = counts.join(known, F.expr("key <=> parent_key"), "left")
+            orphaned += " AND known IS NULL"
+        tally.count(counts, ("number", "count", f"if({orphaned}, count, 0)"))
+
+
+def _count_out_of_range(tables: Tables, rules: QualityRules, tally: _Tally) -> None:
     if not rules.lab_ranges or not _has(tables, "observations", "lab_display"):
         return
     has_values = _has(tables, "observations", "value")
-    raw = F.col("value") if has_values else F.lit(None)
-    results = tables["observations"].select(
-        F.col("lab_display").cast("string"), raw.try_cast("double").alias("value")
-    )
-    # Every bound is counted for every label, so that rules are matched per label and not per row.
-    outside = [F.count_if(~measured("value").between(lab.low, lab.high)) for lab in rules.lab_ranges]
-    counts = results.groupBy("lab_display").agg(
-        F.count("*").alias("n"), F.array(*outside).alias("outside")
+    results = tables["observations"].selectExpr(
+        "string(lab_display) AS label", f"try_cast({'value' if has_values else 'NULL'} AS double) AS value"
     )
-    tallies = []
-    for position, lab in enumerate(rules.lab_ranges):
+    outside, applies, counts = {}, {}, []
+    for lab in rules.lab_ranges:
+        number = tally.declare("value_ranges", "observations", lab.label, f"{lab.low}–{lab.high}", has_values)
+        outside[f"outside{number}"] = F.count_if(~measured("value").between(lab.low, lab.high))
         if rules.exact_labels:
-            applies = F.col("lab_display") == lab.label
+            applies[f"applies{number}"] = F.col("label") == lab.label
         else:
-            applies = mentions("lab_display", lab.label, ascii_only=False)
-        n_rows = F.when(applies, F.col("n"))
-        n_bad = F.when(applies & F.lit(has_values), F.col("outside")[position])
-        bounds = f"{lab.low}–{lab.high}"
-        tallies.append(_Tally("value_ranges", "observations", lab.label, bounds, n_rows, n_bad))
-    yield _tallies_of(counts, *tallies).where("n_rows IS NOT NULL")
+            applies[f"applies{number}"] = mentions("label", lab.label, ascii_only=False)
+        counts.append((number, f"if(applies{number}, n, 0)", f"if(applies{number}, outside{number}, 0)"))
+    # Every bound is counted for every label, so that rules are matched per label and not per row.
+    per_label = results.groupBy("label").agg(*named(n=F.count("*"), **outside))
+    tally.count(per_label.withColumns(applies), *counts)
 
 
-def _count_duplicates(tables: Tables, rules: QualityRules) -> Iterator[DataFrame | _Tally]:
+def _count_duplicates(tables: Tables, rules: QualityRules, tally: _Tally) -> None:
+    columns = []
     for name, key in rules.primary_keys.items():
-        check = _Tally("duplicate_keys", name)
-        if not _has(tables, name, key):
-            yield check
-            continue
-        yield check._replace(n_rows=0, n_bad=0)
-        n = F.col("count")
-        yield _tallies_of(tables[name].groupBy(key).count(), check._replace(n_rows=n, n_bad=n - 1))
+        present = _has(tables, name, key)
+        number = tally.declare("duplicate_keys", name, measurable=present)
+        if present:
+            columns.append((number, tables[name], key))
+    if columns:
+        tally.count(_key_counts(columns), ("number", "count", "count - 1"))
 
 
 _COUNTERS = {
@@ -145,15 +157,10 @@ def run_checks(
     """One row per check: section, table_name, subject, n_rows, n_bad, pct, status and detail."""
     if not tables:
         raise ValueError("There are no tables to check.")
-    spark = next(iter(tables.values())).sparkSession
-    parts = [part for section in sections for part in _COUNTERS[section](tables, rules)]
-    constants = literal_rows(spark, [p for p in parts if isinstance(p, _Tally)], _TALLY_SCHEMA)
-    checks = (
-        stack([constants, *[part for part in parts if isinstance(part, DataFrame)]])
-        .groupBy("section", "table_name", "subject", "detail")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_bad").alias("n_bad"))
-    )
-    return _graded(checks, rules)
+    tally = _Tally()
+    for section in sections:
+        _COUNTERS[section](tables, rules, tally)
+    return _graded(tally.totals(next(iter(tables.values())).sparkSession), rules)
 
 
 def _graded(checks: DataFrame, rules: QualityRules) -> DataFrame:

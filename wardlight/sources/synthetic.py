@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight import vocabulary
+from wardlight.functions.frames import sql_literal
 from wardlight.operators.ingest.encode import bundle_json, entry_json
 from wardlight.schemas import CONDITIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS, Table
 
@@ -56,7 +57,7 @@ class _Dice:
 
     def choice(self, field: str, options: Sequence) -> Column:
         """One of the options. Lists of equal length drawn under one field stay aligned."""
-        return F.lit(list(options))[self.integer(field, 0, len(options) - 1)]
+        return F.expr(sql_literal(list(options)))[self.integer(field, 0, len(options) - 1)]
 
     def day(self, field: str, first: date, last: date) -> Column:
         return F.date_add(F.lit(first), self.integer(field, 0, (last - first).days)).cast("string")

@@ -15,6 +15,7 @@ from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.functions.frames import sql_literal
 from wardlight.scaling.concurrency import in_parallel
 from wardlight.schemas import CLINICAL_TABLES, TABLE_NAMES, Tables, apply_schema
 from wardlight.sources import files
@@ -42,10 +43,6 @@ def _plain_name(name: str) -> str:
     return name
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _columns(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
@@ -80,6 +77,7 @@ class Warehouse:
         self._release: int = latest.get("number", 0)
         self._versions: dict[str, _Version] = latest.get("tables", {})
         self._deliveries: list[str] = latest.get("deliveries", [])
+        self._registered: dict[str, _Version] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, database: str | None = None) -> "Warehouse":
@@ -162,6 +160,7 @@ class Warehouse:
             version = self._versions[name]
             folder = files.join(version["folder"], f"delivery-{_plain_name(delivery)}")
             self._write(name, tables[name], folder, version["buckets"])
+            self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
         in_parallel(self.spark, write, tables)
         self._publish(self._versions, [*self._deliveries, delivery])
@@ -221,7 +220,7 @@ class Warehouse:
             self._unregister(name)
 
     def _create_database(self) -> None:
-        location = _quoted(files.join(self.folder, "_database"))
+        location = sql_literal(files.join(self.folder, "_database"))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
 
     def _unregister(self, name: str) -> None:
@@ -233,17 +232,21 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE {entry}")
 
     def _register(self) -> None:
+        """Bring the catalog in line with the current release."""
         self._create_database()
-        for name, version in self._versions.items():
+        changed = {name: new for name, new in self._versions.items() if new != self._registered.get(name)}
+        for name, version in changed.items():
             buckets = version["buckets"]
             clustering = f"CLUSTERED BY (patient_id) SORTED BY (patient_id) INTO {buckets} BUCKETS"
             self._unregister(name)
             self.spark.sql(
                 f"CREATE TABLE {self.database}.{name} ({version['columns']}) USING parquet"
                 f" OPTIONS (recursiveFileLookup 'true') {clustering if buckets else ''}"
-                f" LOCATION {_quoted(self._location(version))}"
+                f" LOCATION {sql_literal(self._location(version))}"
             )
-        for name in VIEW_NAMES:
-            view = f"{self.database}.{name}"
-            self.spark.sql(f"DROP VIEW IF EXISTS {view}")
-            self.spark.sql(f"CREATE VIEW {view} AS\n{_view_query(name, self.database)}")
+        if changed.keys() & _DECLARED.keys():
+            for name in VIEW_NAMES:
+                view = f"{self.database}.{name}"
+                self.spark.sql(f"DROP VIEW IF EXISTS {view}")
+                self.spark.sql(f"CREATE VIEW {view} AS\n{_view_query(name, self.database)}")
+        self._registered = self._versions
