@@ -1,9 +1,10 @@
 """The corpus operators over a folder of tables, with the parameters meant for production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.llm import bpe, packing, sharding
+from wardlight.llm import bpe, jaccard, language, learned_index, packing, pii, sharding, top_k, toxicity
+from wardlight.llm.pii_examples import made_up_examples
 from wardlight.llm.tokens import default_tokenizer_path
 from wardlight.scaling.scratch import scratch_folder
 from wardlight.sources.tables import table_path
@@ -16,6 +17,65 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels no model learns from, so that it can be judged on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest to each one whose id is divisible by 100."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return learned_index.nearest_neighbours(learned_index.build_index(embeddings), embeddings.where("vec_id % 100 = 0"))
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten highest integer inner products of each embedding whose id is divisible by 100."""
+    rows = top_k.quantize(read_corpus_table(spark, folder, "embeddings"))
+    return top_k.top_inner_products(rows, rows.where("id % 100 = 0"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its class and its number of links, at 0.8 on shingles of five words."""
+    return jaccard.similarity_classes(read_corpus_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, with a model trained on the labels that are not held out."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    model = toxicity.train_toxicity_model(docs, labels.where(~is_held_out()))
+    return toxicity.score_toxicity(docs, model, result_column="score").select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language, with filters of the documents that are not held out."""
+    docs = read_corpus_table(spark, folder, "documents")
+    filters = language.train_filters(docs.where(~is_held_out()))
+    return language.identify_languages(docs, filters).select(
+        "doc_id", is_held_out().alias("held_out"), F.col("identified.language").alias("lang_pred"), "identified.score"
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """List every document's spans of personal data, with counts and a digest of the pattern matches."""
+    docs = read_corpus_table(spark, folder, "documents")
+    found = pii.find_personal_data(docs, pii.train_tagger(made_up_examples(spark)))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("matches", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.withColumn("matches", F.filter("spans", lambda span: span.by_pattern)).select(
+        "doc_id",
+        *map(count_of, pii.PATTERNS),
+        F.sha2(listed("matches"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and give its token count and a digest of both results."""
     tokenizer = default_tokenizer_path()
