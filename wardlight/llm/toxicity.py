@@ -4,6 +4,7 @@ The classifier is a sparse logistic regression on the words and stems that a res
 No weight is negative and nothing is averaged, so harmless text around an insult cannot hide it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,16 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.batches import lists_of, offsets_of, per_text, share
+from wardlight.llm.batches import lists_of, offsets_of, per_text, row_slices, share
 from wardlight.llm.characters import Characters, SpanHasher, runs
-from wardlight.llm.deobfuscation import CharacterModel, train_character_model
+from wardlight.llm.deobfuscation import CharacterModel, restore_texts, train_character_model
 from wardlight.scaling.scratch import materialize, scratch_scope
 
-_STEM_LETTERS = 4
+_STEM_LETTERS = (3, 4, 5, 6, 7, 8)
 # A term is a candidate only if toxic texts have it this many times as often as the others.
 _MIN_LIFT = 4
-_PENALTY = 0.25
+_PENALTY = 0.6
 _MAX_SWEEPS = 200
+_COUNTED_BYTES = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -35,10 +37,9 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        owners, terms = _terms(self.characters.restore(texts))
-        found = pc.index_in(terms, pa.array(self.terms)).fill_null(-1).to_numpy()
-        owners, found = _distinct_pairs(owners[found >= 0], found[found >= 0])
-        return pa.array(_sigmoid(self.intercept + np.bincount(owners, self.weights[found], len(texts))))
+        found = _find(self.terms, self.characters.restore(texts))
+        owners, weights = pc.list_parent_indices(found).to_numpy(), self.weights[found.values.to_numpy()]
+        return pa.array(_sigmoid(self.intercept + np.bincount(owners, weights, len(texts))))
 
 
 @scratch_scope()
@@ -58,9 +59,7 @@ def train_toxicity_model(
     with several labels is toxic if one says so, and repeated rows count once. Without a toxic
     example, every text gets a score below 0.5.
     """
-    spark = docs.sparkSession
     characters = train_character_model(docs, text_column)
-    shared = share(spark, characters)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     known = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") > 0).alias("toxic"))
     sample = (
@@ -71,19 +70,12 @@ def train_toxicity_model(
         .orderBy(F.xxhash64("id"), "id")
         .limit(max_examples)
     )
-    terms = per_text(lambda batch: _term_sets(shared.value.restore(batch)), "array<long>", "text")
-    labelled = texts.join(F.broadcast(sample), "id").distinct()
-    examples = materialize(labelled.select(F.xxhash64("id", "text").alias("example"), "toxic", terms.alias("terms")))
-
-    outcomes = examples.select("example", "toxic").toArrow().sort_by("example")
-    toxic = outcomes["toxic"].to_numpy()
-    occurrences = examples.select("example", "toxic", F.explode("terms").alias("term"))
-    candidates = _telling_terms(occurrences, int(toxic.sum()), int((~toxic).sum()), max_terms)
-    wanted = F.broadcast(spark.createDataFrame(pa.table({"term": candidates, "rank": np.arange(len(candidates))})))
-    hits = occurrences.join(wanted, "term").select("rank", "example").toArrow()
-    hits = hits.sort_by([("rank", "ascending"), ("example", "ascending")])
-    rows = np.searchsorted(outcomes["example"].to_numpy(), hits["example"].to_numpy())
-    weights, intercept = _fit(rows, hits["rank"].to_numpy(), toxic, len(candidates))
+    restored = restore_texts(texts.join(F.broadcast(sample), "id").distinct(), characters)
+    examples = materialize(restored.select(F.xxhash64("id", "text").alias("example"), "toxic", "restored"))
+    candidates = _telling_terms(examples, max_terms)
+    found = per_text(lambda batch: _find(candidates, Characters.of(batch)), "array<int>", "restored")
+    table = examples.select("example", "toxic", found.alias("found")).toArrow().sort_by("example")
+    weights, intercept = _fit(table["found"].combine_chunks(), table["toxic"].to_numpy(), len(candidates))
     return ToxicityModel(characters, candidates[weights > 0], weights[weights > 0], intercept)
 
 
@@ -109,19 +101,23 @@ def _scores(docs: DataFrame, model: ToxicityModel, text_column: str) -> Column:
 
 
 def _terms(text: Characters) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the hash, for every word and for the stem of every longer word."""
+    """The number of the text and the hash, for every word and for each stem that it begins with."""
     starts, ends = runs(text.translate(str.isalpha, bool))
-    stems = starts[ends - starts > _STEM_LETTERS]
-    hashes = SpanHasher(text.codes)
-    terms = np.concatenate([hashes(starts, ends), ~hashes(stems, stems + _STEM_LETTERS)])
-    return np.concatenate([text.text_of(starts), text.text_of(stems)]), terms.view(np.int64)
+    hashes, owners = SpanHasher(text.codes), text.text_of(starts)
+    terms = [(owners, hashes(starts, ends))]
+    for letters in _STEM_LETTERS:
+        words = np.flatnonzero(ends - starts >= letters)
+        terms.append((owners[words], ~hashes(starts[words], starts[words] + letters)))
+    owners, terms = map(np.concatenate, zip(*terms))
+    return owners, terms.view(np.int64)
 
 
-def _term_sets(text: Characters) -> pa.ListArray:
+def _find(wanted: np.ndarray, text: Characters) -> pa.ListArray:
+    """For each text, the places in `wanted` of the terms that it contains."""
     owners, terms = _terms(text)
-    terms = pa.array(terms).dictionary_encode()
-    owners, numbers = _distinct_pairs(owners, terms.indices.to_numpy())
-    return lists_of(terms.dictionary.take(numbers), offsets_of(np.bincount(owners, minlength=len(text))))
+    places = pc.index_in(terms, pa.array(wanted)).fill_null(-1).to_numpy()
+    owners, places = _distinct_pairs(owners[places >= 0], places[places >= 0])
+    return lists_of(places.astype(np.int32), offsets_of(np.bincount(owners, minlength=len(text))))
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,21 +125,34 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
 
 
-def _telling_terms(occurrences: DataFrame, n_toxic: int, n_clean: int, limit: int) -> np.ndarray:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in row_slices(batch["restored"], _COUNTED_BYTES):
+            owners, terms = _terms(Characters.of(batch["restored"][rows]))
+            terms = pa.array(terms).dictionary_encode()
+            owners, numbers = _distinct_pairs(owners, terms.indices.to_numpy())
+            is_toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[owners]
+            toxic = np.bincount(numbers[is_toxic], minlength=len(terms.dictionary))
+            yield pa.record_batch({"term": terms.dictionary, "toxic": toxic, "n": np.bincount(numbers)})
+
+
+def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
     """The terms whose share of toxic texts diverges most from their share of the others."""
-    counts = occurrences.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("n"))
+    n_toxic, n_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    partial = examples.mapInArrow(_count_terms, "term long, toxic long, n long")
+    counts = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     lift = (F.col("toxic") / max(n_toxic, 1)) / ((F.col("n") - F.col("toxic") + 0.5) / (n_clean + 0.5))
     telling = counts.where((F.col("toxic") >= 2) & (lift >= _MIN_LIFT))
     return telling.orderBy((F.col("toxic") * F.log(lift)).desc(), "term").limit(limit).toArrow()["term"].to_numpy()
 
 
-def _fit(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray, n_terms: int) -> tuple[np.ndarray, float]:
+def _fit(found: pa.ListArray, toxic: np.ndarray, n_terms: int) -> tuple[np.ndarray, float]:
     """L1-penalized logistic regression with non-negative weights, by coordinate descent.
 
-    Example `rows[i]` has the term `terms[i]`, and the terms ascend. One clean example without terms
-    is added, which keeps the intercept finite and the empty text harmless.
+    Two more clean examples without terms, and the penalty, keep the intercept finite.
     """
-    toxic = np.append(toxic, False)
+    toxic, order = np.append(toxic, [False, False]), np.argsort(found.values.to_numpy(), kind="stable")
+    rows, terms = pc.list_parent_indices(found).to_numpy()[order], found.values.to_numpy()[order]
     holders = np.split(rows, np.searchsorted(terms, np.arange(1, n_terms)))
     weights, intercept, margins = np.zeros(n_terms), 0.0, np.zeros(len(toxic))
 
