@@ -39,7 +39,7 @@ _COST_BITS = 20
 _STRETCH = 96
 
 
-class _Setting(IntFlag):
+class Setting(IntFlag):
     """What surrounds a written character."""
 
     REPEATED = 1
@@ -49,7 +49,7 @@ class _Setting(IntFlag):
 
 
 # The cost of reading a character as nothing.
-_SKIP_COSTS = {_Setting.REPEATED: 6, _Setting.DRAWN_OUT: 0.5, _Setting.BETWEEN_SINGLES: 0.5, _Setting.INSIDE_WORD: 3}
+_SKIP_COSTS = {Setting.REPEATED: 6, Setting.DRAWN_OUT: 0.5, Setting.BETWEEN_SINGLES: 0.5, Setting.INSIDE_WORD: 3}
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,7 @@ class _Lattice:
 
     def __init__(self, codes: np.ndarray, settings: np.ndarray):
         kinds = pa.array(codes << 8 | settings).dictionary_encode()
-        readings = [_readings(chr(kind >> 8), _Setting(kind & 0xFF)) for kind in kinds.dictionary.to_pylist()]
+        readings = [readings_of(chr(kind >> 8), Setting(kind & 0xFF)) for kind in kinds.dictionary.to_pylist()]
         arcs = [arc for of_kind in readings for arc in of_kind.items()]
         self._kinds = kinds.indices.to_numpy()
         self._offsets = offsets_of([len(of_kind) for of_kind in readings])
@@ -149,9 +149,9 @@ class _Lattice:
         return np.repeat(np.arange(len(positions)), counts), ranges(self._offsets[kinds], counts)
 
 
-def _readings(written: str, setting: _Setting) -> dict[str, float]:
+def readings_of(written: str, setting: Setting) -> dict[str, float]:
     """The channel: the cost of each thing that a character may stand for; the empty text is nothing."""
-    readings = {written: 2 if written in LOOKALIKES and _Setting.REPEATED not in setting else 0}
+    readings = {written: 2 if written in LOOKALIKES and Setting.REPEATED not in setting else 0}
     for table, cost in ((LOOKALIKES, 1), (PUNCTUATION, 4), (HOMOGLYPHS, 4)):
         readings |= dict.fromkeys(table.get(written, ""), cost)
     if setting:
@@ -170,15 +170,15 @@ def _doubtful_stretches(text: Characters) -> tuple[np.ndarray, np.ndarray, np.nd
     spells = is_letter | stands_in
     repeated = spells & (codes == np.roll(codes, 1))
     drawn_out = repeated & (np.roll(repeated, 1) | np.roll(repeated, -1))
-    settings = repeated * np.uint8(_Setting.REPEATED) | drawn_out * np.uint8(_Setting.DRAWN_OUT)
+    settings = repeated * np.uint8(Setting.REPEATED) | drawn_out * np.uint8(Setting.DRAWN_OUT)
 
     starts, ends = runs(spells)
     gaps, widths, single = ends[:-1], starts[1:] - ends[:-1], ends - starts == 1
     in_line = np.diff(np.searchsorted(np.flatnonzero(codes == ord("\n")), starts)) == 0
-    settings[gaps[in_line & (widths == 1) & (codes[gaps] != ord(" "))]] = _Setting.INSIDE_WORD
+    settings[gaps[in_line & (widths == 1) & (codes[gaps] != ord(" "))]] = Setting.INSIDE_WORD
     spaced = np.pad(in_line & (widths <= 3) & single[:-1] & single[1:], 1)
     spelled_out = spaced[1:-1] & (spaced[:-2] | spaced[2:])
-    settings[ranges(gaps[spelled_out], widths[spelled_out])] = _Setting.BETWEEN_SINGLES
+    settings[ranges(gaps[spelled_out], widths[spelled_out])] = Setting.BETWEEN_SINGLES
 
     doubtful = stands_in | (settings > 0)
     starts, ends = runs(spells | doubtful)

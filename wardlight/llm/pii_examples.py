@@ -66,8 +66,9 @@ LOOKALIKES = (
 def made_up_examples(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
     """`count` short texts with their spans (kind, start, end), in code points with exclusive ends."""
     draw = random.Random(seed)
-    rows = pa.Table.from_pylist([_example(draw) for _ in range(count)])
-    return spark.createDataFrame(rows)
+    span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
+    schema = pa.schema({"text": pa.string(), "spans": pa.list_(span)})
+    return spark.createDataFrame(pa.Table.from_pylist([_example(draw) for _ in range(count)], schema))
 
 
 def _example(draw: random.Random) -> dict:
