@@ -33,7 +33,8 @@ def test_joined_leaves_equal_the_whole_text_encoded_at_once(name):
     for _ in range(150):
         text = fragile_text(draw)
         leaves = bpe.halve(text, draw.choice([90, 300, 700]))
-        encoded = [bpe.Encoded(leaf, ids.values.to_numpy()) for leaf, ids in zip(leaves, codec.encode(pa.array(leaves)))]
+        alone = codec.encode(pa.array(leaves))
+        encoded = [bpe.Encoded(leaf, ids.values.to_numpy()) for leaf, ids in zip(leaves, alone)]
         expected = library.encode(text, add_special_tokens=False).ids
         assert bpe.concatenate(codec, encoded).ids.tolist() == expected, text
         decoded = codec.decode(pa.array([expected], pa.list_(pa.int32())))
@@ -52,7 +53,8 @@ def test_joins_in_text_without_spaces_encode_only_small_windows():
 def test_odd_long_and_repeated_rows_are_encoded_and_decoded(spark, tokenizer):
     draw = random.Random(3)
     long = prose(draw, 3000)
-    rows = [*enumerate(ODD_TEXTS), (20, long), (20, long), (20, long[::-1]), (None, long), (21, "x" * 9000), (22, " " * 900)]
+    rows = [*enumerate(ODD_TEXTS), (20, long), (20, long), (20, long[::-1]), (None, long)]
+    rows += [(21, "x" * 9000), (22, " " * 900)]
     encoded = bpe.encode_texts(with_clashing_columns(documents(spark, rows)), default_tokenizer_path(), leaf_chars=500)
     expected = [(key, tokenizer.encode(text or "", add_special_tokens=False).ids) for key, text in rows]
     assert_same_rows(

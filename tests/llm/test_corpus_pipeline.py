@@ -46,7 +46,8 @@ def test_each_stage_removes_or_changes_only_what_it_should(spark, tokenizer, tmp
     redacted = read_corpus_table(spark, output, "pii").select("doc_id", "text", "n_chars").collect()
     assert sorted(redacted) == [(key, texts[key], len(texts[key])) for key in sorted(expected)]
     packed = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
-    assert packed == [i for key in sorted(expected) for i in tokenizer.encode(texts[key], add_special_tokens=False).ids + [1]]
+    encoded = [tokenizer.encode(texts[key], add_special_tokens=False).ids + [1] for key in sorted(expected)]
+    assert packed == sum(encoded, [])
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

@@ -61,11 +61,13 @@ def test_fitted_patterns_hold_most_of_a_realistic_histogram():
 
 def test_the_sequences_hold_every_document_whole(spark, tokenizer):
     draw = random.Random(1)
-    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(draw, 2000), *[prose(draw, draw.randint(1, 30)) for _ in range(60)]]
+    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(draw, 2000)]
+    texts += [prose(draw, draw.randint(1, 30)) for _ in range(60)]
     rows = [*enumerate(texts), *[(500, "the same row again")] * 40, (None, "no id")]
     pieces = packing.cut_pieces(with_clashing_columns(documents(spark, rows)), default_tokenizer_path(), 64)
     packed = packing.pack_pieces(with_clashing_columns(pieces), 64)
-    placed, sequences = packed.collect(), {row.sequence_id: row.ids for row in packing.assemble_sequences(packed).collect()}
+    placed = packed.collect()
+    sequences = {row.sequence_id: row.ids for row in packing.assemble_sequences(packed).collect()}
     assert_gapless(placed, 64)
     read_back = [
         (p.doc_id, p.piece, p.start, np.frombuffer(sequences[p.sequence_id], "<u4")[p.offset :][: p.length].tolist())

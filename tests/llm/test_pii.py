@@ -30,7 +30,12 @@ def matches_by_hand(text):
         (r"[0-9]([ -]?[0-9])+", is_card),
         (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(re.findall("[0-9]", match)) <= 15),
     ]
-    found = [(m.start(), i, m.end()) for i, (rule, passes) in enumerate(rules) for m in re.finditer(rule, text) if passes(m[0])]
+    found = [
+        (match.start(), i, match.end())
+        for i, (rule, passes) in enumerate(rules)
+        for match in re.finditer(rule, text)
+        if passes(match[0])
+    ]
     return [(KINDS[i], start, end) for start, i, end in sorted(found)]
 
 
@@ -56,7 +61,8 @@ def test_viterbi_and_the_marginals_equal_an_enumeration_of_all_paths():
 
 def test_the_patterns_equal_plain_regular_expressions():
     draw = random.Random(1)
-    pieces = ["a", "_", "@", "b.c", ".", "-", " ", "+", "(", "1", "0255", "256", "1.2.3", "4111111111111111", "555 0100", "😀", "٣"]
+    pieces = ["a", "_", "@", "b.c", ".", "-", " ", "+", "(", "😀", "٣"]
+    pieces += ["1", "0255", "256", "1.2.3", "4111111111111111", "555 0100"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 25))) for _ in range(3000)]
     found = [sorted(span[:3] for span in spans) for spans in pii.match_patterns(pa.array(texts))]
     assert found == [sorted(matches_by_hand(text)) for text in texts]

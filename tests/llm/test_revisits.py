@@ -27,7 +27,8 @@ def record(name, url, minute, status, *headers, payload=b"", warc=()):
 
 def resolved(spark, records):
     raw = spark.createDataFrame(pa.table({"record": pa.array(records, pa.binary())}))
-    return resolve_revisits(with_clashing_columns(parse_records(raw)).withColumns({"url": F.lit(1), "content": F.lit(2)}))
+    parsed = with_clashing_columns(parse_records(raw))
+    return resolve_revisits(parsed.withColumns({"url": F.lit(1), "content": F.lit(2)}))
 
 
 def test_spellings_of_a_url_become_one(spark):
@@ -72,7 +73,8 @@ def test_permitted_headers_are_merged_and_the_payload_comes_back_byte_for_byte(s
     payload = b"\xff\x00\r\n\r\n\xe9" * 300_000
     stored = ["Content-Length: 9", "Set-Cookie: a=1", "set-cookie: b=2", "X-Hop: old", "X-Title: é\r\n  folded"]
     updates = ["Content-Length: 0", "SET-COOKIE: c=3", "Connection: close, X-Hop", "X-Hop: new", "Age: 5"]
-    records = [record("r", "http://a.example", 1, 200, *stored, payload=payload), record("v", "http://a.example", 2, 304, *updates)]
+    url = "http://a.example"
+    records = [record("r", url, 1, 200, *stored, payload=payload), record("v", url, 2, 304, *updates)]
     (row,) = resolved(spark, records).collect()
     assert row.payload == payload
     assert [": ".join(field) for field in row.headers] == [
@@ -107,7 +109,7 @@ def test_a_hot_url_is_sliced_and_still_equals_brute_force(spark, as_on_a_cluster
     draw = random.Random(1)
     hosts = ["hot"] * 20 + [f"h{i}" for i in range(20)]
     events = [(f"{i:03d}", draw.choice(hosts), draw.randrange(60), draw.choice([200] + [304] * 12)) for i in range(600)]
-    records = [record(name, f"http://{host}.example", at, status, payload=name.encode()) for name, host, at, status in events]
+    records = [record(name, f"http://{host}.example", *fetch, payload=name.encode()) for name, host, *fetch in events]
     expected = []
     for name, host, minute, status in events:
         earlier = [(at, other) for other, site, at, code in events if (site, code) == (host, 200) and at < minute]

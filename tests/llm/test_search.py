@@ -14,7 +14,7 @@ from wardlight.llm import learned_index, queries, routing, top_k
 from wardlight.llm.vectors import Block
 from wardlight.specification import specification_of
 
-BROKEN = [(9001, None), (9002, [1.0, None, 0.0]), (9003, [math.nan, 1, 1]), (9004, [1, -math.inf, 1]), (None, [1, 1, 1])]
+BROKEN = [(901, None), (902, [1, None, 0]), (903, [math.nan, 1, 1]), (904, [1, -math.inf, 1]), (None, [1, 1, 1])]
 
 
 def embeddings(spark, rows):

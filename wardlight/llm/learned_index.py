@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.batches import lists_of, offsets_of, share
 from wardlight.llm.routing import Router, train_router
+from wardlight.llm.samples import hash_sample
 from wardlight.llm.vectors import (
     BLOCK_ROWS,
     Block,
@@ -67,7 +68,7 @@ def build_index(
         return LearnedIndex(vectors, None, np.zeros(0), 0, 1.0)
     vectors = vectors.where(F.col("cell") == length)
 
-    sample = materialize(vectors.orderBy(F.xxhash64("id", F.lit("sample")), "id").limit(sample_rows))
+    sample = materialize(hash_sample(vectors, sample_rows, "id", F.lit("sample")))
     nodes = Block.of(sample.toArrow())
     edges = _nearest(sample, sample, k, _GRAPH_BLOCK_ROWS).toArrow()
     sources, targets = (np.searchsorted(nodes.ids, edges[end].to_numpy()) for end in ("query_id", "id"))
@@ -81,7 +82,7 @@ def build_index(
 
     indexed = materialize(vectors.withColumn("cell", F.arrow_udf(best_cell, "int")("vector")))
     sizes = cell_sizes(indexed)
-    trials = materialize(vectors.orderBy(F.xxhash64("id", F.lit("trial")), "id").limit(trial_queries))
+    trials = materialize(hash_sample(vectors, trial_queries, "id", F.lit("trial")))
     recalls = _recall_by_probes(indexed, router, trials, _nearest(vectors, trials, k, BLOCK_ROWS))
     probes = min(int(np.searchsorted(recalls, target_recall)) + 1, cells)
     return LearnedIndex(indexed, router, np.array([sizes.get(i, 0) for i in range(cells)]), probes, recalls[probes - 1])
@@ -113,7 +114,8 @@ def nearest_neighbours(
 
     usable = usable.where(F.size("vector") == len(index.router.centre))
     routed = materialize(usable.withColumn("cells", F.arrow_udf(cells_to_visit, "array<int>")("vector")))
-    return _nearest(index.rows, routed.select(F.explode("cells").alias("cell"), "id", "vector"), k, block_rows, id_column)
+    visits = routed.select(F.explode("cells").alias("cell"), "id", "vector")
+    return _nearest(index.rows, visits, k, block_rows, id_column)
 
 
 def exact_neighbours(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wardlight.llm.batches import per_text, share, whole_text
 from wardlight.llm.characters import Characters
 from wardlight.llm.crf import OUTSIDE, ChainModel, train_chain
+from wardlight.llm.samples import hash_sample
 from wardlight.llm.word_shapes import FEATURE_BITS, tokenize
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
@@ -98,7 +99,7 @@ def train_tagger(examples: DataFrame, max_examples: int = 10_000) -> Tagger:
     """
     marked = F.filter("spans", lambda span: span.kind.isNotNull() & (span.start >= 0) & (span.start < span.end))
     rows = examples.select(whole_text("text").alias("text"), marked.alias("spans")).distinct()
-    sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow()
+    sample = hash_sample(rows, max_examples, "text", "spans").toArrow()
     labelled = [spans or [] for spans in sample["spans"].to_pylist()]
     kinds = (*PATTERNS, *sorted({span["kind"] for spans in labelled for span in spans} - set(PATTERNS)))
     characters = Characters.of(sample["text"])

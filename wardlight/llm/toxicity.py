@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wardlight.llm.batches import lists_of, offsets_of, per_text, row_slices, share
 from wardlight.llm.characters import Characters, SpanHasher, runs
 from wardlight.llm.deobfuscation import CharacterModel, restore_texts, train_character_model
+from wardlight.llm.samples import hash_sample
 from wardlight.scaling.scratch import materialize, scratch_scope
 
 _STEM_LETTERS = (3, 4, 5, 6, 7, 8)
@@ -62,14 +63,9 @@ def train_toxicity_model(
     characters = train_character_model(docs, text_column)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     known = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") > 0).alias("toxic"))
-    sample = (
-        known.dropna()
-        .groupBy("id")
-        .agg(F.max("toxic").alias("toxic"))
-        .join(texts.select("id").distinct(), "id", "left_semi")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(max_examples)
-    )
+    verdicts = known.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
+    usable = materialize(verdicts.join(texts.select("id").distinct(), "id", "left_semi"))
+    sample = hash_sample(usable, max_examples, "id")
     restored = restore_texts(texts.join(F.broadcast(sample), "id").distinct(), characters)
     examples = materialize(restored.select(F.xxhash64("id", "text").alias("example"), "toxic", "restored"))
     candidates = _telling_terms(examples, max_terms)
