@@ -223,3 +223,24 @@ def test_the_census_tells_an_explicit_null_from_an_absent_field(spark):
             (None, "on", "boolean", 1),
         ],
     )
+
+
+@pytest.mark.parametrize("size", [21_000_000, 135_000_000], ids=["long string", "over 128 MiB"])
+def test_a_bundle_with_a_huge_attachment_loses_nothing(spark, size):
+    attachment = {"resourceType": "Binary", "id": "scan", "data": "<data>"}
+    small = lines(spark, bundle(attachment, ANNA)).repartition(1)
+    filled = F.expr(f"concat_ws(repeat('A', int(line_id) + {size}), split(payload, '<data>'))")
+    huge = small.withColumn("payload", filled)
+    assert tuples(judge_lines(huge).select("verdict", "n_entries")) == [("ok", 2)]
+    assert_same_rows(flatten_with_rejects(huge), flatten_with_rejects(small))
+    exploded = explode_resources(huge).selectExpr("resource_id", f"octet_length(resource_json) > {size}")
+    assert_same_rows(exploded, [("scan", True), (ANNA["id"], False)])
+
+
+@pytest.mark.parametrize("operator", [flatten_with_rejects, judge_lines, explode_resources, resource_field_census])
+def test_decoding_in_pieces_gives_the_same_rows(spark, awkward_dir, monkeypatch, operator):
+    broken = ["{'entry': []}", '{"entry": [NaN]}', '{"entry": [7, null, {"resource": "text"}]}', '{"entry": []},{}']
+    delivered = read_table(spark, awkward_dir, "bundle_lines").union(lines(spark, *broken, first=1000))
+    at_once = tuples(operator(delivered))
+    monkeypatch.setattr(F, "try_parse_json", lambda _: F.lit(None).cast("variant"))
+    assert_same_rows(operator(delivered), at_once)

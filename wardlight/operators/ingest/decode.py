@@ -2,16 +2,20 @@
 
 Text goes through Spark's VARIANT type and not `from_json`. FHIR uses one field name for several
 shapes (`address` is an array on a Patient and an object on a Location), and a VARIANT cast nulls
-just the field that does not fit where `from_json` would give up on its neighbours too.
+just the field that does not fit where `from_json` would give up on its neighbours too. A text
+that is too large for one VARIANT, or holds too long a string, is first split into entries and fields.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from wardlight.functions.text import reference_id
 
 # With this setting a repeated key keeps its last value, as in most JSON readers.
 _REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+# With these options `from_json` takes strings of any length, and nothing that is not JSON.
+JSON_OPTIONS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_blank() -> Column:
@@ -28,17 +32,36 @@ def decode_bundles(lines: DataFrame, resource_schema: str) -> DataFrame:
     lines.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
     # Spark's parser ignores what follows the first value, so the text is put in an array with a
     # closing marker, which is the second of two elements only if nothing else came between.
-    framed = """concat('[', payload, ',{"textLength":', octet_length(payload), '}]')"""
+    framed = F.expr("""concat('[', payload, ',{"textLength":', octet_length(payload), '}]')""")
     entry = f"struct<fullUrl: string, resource: {resource_schema}>"
     frame = f"array<struct<resourceType: string, entry: array<{entry}>, textLength: bigint>>"
     closed = "size(frame) = 2 AND get(frame, 1).textLength = octet_length(payload)"
+    at_once = F.try_variant_get(F.try_parse_json(framed), "$", frame)
     return (
-        lines.withColumn("frame", F.try_variant_get(F.try_parse_json(F.expr(framed)), "$", frame))
+        lines.withColumn("frame", F.coalesce(at_once, _decode_in_pieces(framed, entry)))
         .withColumn("bundle", F.when(F.expr(closed), F.get("frame", 0)))
         .drop("frame")
     )
 
 
+def _decode_in_pieces(framed: Column, entry_type: str) -> Column:
+    """The same casts, on one VARIANT per wanted field. Other fields, such as attachments, are skipped."""
+    resource = DataType.fromDDL(entry_type)["resource"].dataType
+    pieces = resource.simpleString()
+    if isinstance(resource, StructType):
+        pieces = f"struct<{', '.join(f'{name}: variant' for name in resource.names)}>"
+
+    def decode_entry(text: Column) -> Column:
+        return F.from_json(text, f"fullUrl variant, resource {pieces}", JSON_OPTIONS).try_cast(entry_type)
+
+    def with_entries(value: Column) -> Column:
+        entries = F.from_json(value["entry"], "array<string>", JSON_OPTIONS)
+        return value.withField("entry", F.transform(entries, decode_entry))
+
+    outline = "array<struct<resourceType: string, entry: string, textLength: bigint>>"
+    return F.transform(F.from_json(framed, outline, JSON_OPTIONS), with_entries)
+
+
 def unnest_entries(bundles: DataFrame, entries: Column | str = "bundle.entry") -> DataFrame:
     """One row per `entry` with its `entry_index`; a bundle without entries gives one row of nulls.
 

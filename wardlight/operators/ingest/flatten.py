@@ -132,7 +132,8 @@ def flatten_records(lines: DataFrame, tables: Sequence[Table] = CLINICAL_TABLES)
     """One record per resource of the given tables in the `payload` column; repeats stay.
 
     Records keep the line's other columns and gain `entry_index`. Broken lines and other resource
-    types give nothing, and a field that is absent or of another shape gives null.
+    types give nothing. A field that is absent or of another shape gives null, except that an object
+    or array in the place of text is kept as its JSON text.
     """
     bundles = decode_bundles(lines, _resource_schema(tables))
     return _records(bundles, tables).where("table_name IS NOT NULL")
@@ -168,7 +169,7 @@ def flat_tables(records: DataFrame, *extra: str) -> dict[str, DataFrame]:
 
 def malformed_lines(records: DataFrame, *origin: str) -> DataFrame:
     """The unchanged `payload` of each malformed line, with the columns that tell its origin."""
-    rejected = records.where("malformed IS NOT NULL")
+    rejected = records.where("table_name IS NULL AND malformed IS NOT NULL")
     return rejected.select(*origin, F.col("malformed").alias("payload"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.dates import day_prefix
 from wardlight.functions.text import reference_id
-from wardlight.operators.ingest.decode import decode_bundles, is_blank, unnest_entries
+from wardlight.operators.ingest.decode import JSON_OPTIONS, decode_bundles, is_blank, unnest_entries
 from wardlight.schemas import CLINICAL_TABLES
 
 QUARANTINED_VERDICTS = ("malformed", "not_bundle", "missing_id")
@@ -18,10 +18,10 @@ def explode_resources(lines: DataFrame) -> DataFrame:
     # VARIANT prints 7.0 as 7, but a lab value's decimals carry meaning, so objects are cut from the
     # text itself. That takes one step, or two where an entry that is no object defeats the first.
     as_text = F.coalesce(
-        F.from_json("payload", "entry array<struct<resource: string>>")["entry"]["resource"],
+        F.from_json("payload", "entry array<struct<resource: string>>", JSON_OPTIONS)["entry"]["resource"],
         F.transform(
-            F.from_json("payload", "entry array<string>")["entry"],
-            lambda entry: F.get_json_object(entry, "$.resource"),
+            F.from_json("payload", "entry array<string>", JSON_OPTIONS)["entry"],
+            lambda entry: F.from_json(entry, "resource string", JSON_OPTIONS)["resource"],
         ),
         F.array(),
     )
@@ -29,13 +29,19 @@ def explode_resources(lines: DataFrame) -> DataFrame:
     entries = unnest_entries(decode_bundles(lines.select("line_id", "payload"), "variant"), paired)
     value = F.col("entry.value")
     is_object = F.try_variant_get(value, "$", "struct<id: string>").isNotNull()
+
+    def field(name: str) -> Column:
+        # A resource that is too large for a VARIANT has only its text.
+        from_text = F.from_json("entry.text", f"{name} string", JSON_OPTIONS)[name]
+        return F.when(value.isNull(), from_text).otherwise(F.try_variant_get(value, f"$.{name}", "string"))
+
     return entries.where("entry_index IS NOT NULL").select(
         "line_id",
         "entry_index",
-        F.try_variant_get(value, "$.resourceType", "string").alias("resource_type"),
-        F.try_variant_get(value, "$.id", "string").alias("resource_id"),
+        field("resourceType").alias("resource_type"),
+        field("id").alias("resource_id"),
         F.coalesce(
-            F.when(is_object, F.col("entry.text")),
+            F.when(is_object | value.isNull(), F.col("entry.text")),
             F.when(~F.is_variant_null(value), F.to_json(value)),
         ).alias("resource_json"),
     )
