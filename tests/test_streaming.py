@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import NEW_YEAR, arrow_table, assert_same_rows, bundle, frame_of, line_rows
+from tests.support import NEW_YEAR, arrow_table, assert_same_rows, bundle, frame, frame_of, line_rows
+from wardlight.scaling.layout import FILE_ROWS_SETTING
+from wardlight.session import session_settings
 from wardlight.streaming.bundles import BundleIngest, ConditionPrevalence
 from wardlight.streaming.job import read_stream
 from wardlight.streaming.labs import CurrentLabResults, QualityMonitor, RangeAlerts, ResultTurnaround
@@ -170,10 +172,34 @@ def test_readers_skip_a_batch_that_was_not_finished(spark, tmp_path):
     assert table.read().count() == 2
 
 
-def test_snapshots_bound_what_a_reader_merges(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "id bigint, seen int", ["id"], snapshot_every=2)
+def test_merged_runs_bound_what_a_reader_lists(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, seen int", ["id"], merge_every=2)
     for batch_id in (0, 1, 1, 2, 3, 3, 4):
         table.write(spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS seen"), batch_id)
     assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
     folders = {path.split("/")[-2] for path in table.read().inputFiles()}
-    assert folders == {"snapshot-0000000003", "batch-0000000004"}
+    assert sorted(name[:14] for name in folders) == ["run-0000000003", "run-0000000004"]
+    assert len(table.superseded_folders()) == len(list(tmp_path.glob("run-*"))) - 2
+
+
+def test_a_few_keys_are_found_by_reading_only_their_ranges(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, seen int", ["id"], merge_every=2)
+    with session_settings(spark, {FILE_ROWS_SETTING: "100"}):
+        for batch_id in (0, 1):
+            table.write(spark.range(1000).selectExpr("id", f"{batch_id} AS seen"), batch_id)
+    found = table.find(spark.range(7, 9))
+    assert_same_rows(found, [(7, 1), (8, 1)])
+    assert len(found.inputFiles()) <= 2 and len(table.read().inputFiles()) == 32
+    assert table.find(spark.range(0)).isEmpty()
+
+
+def test_later_results_and_final_messages_leave_the_history_unread(spark, tmp_path):
+    first, second = message(1, status="preliminary"), message(2, hours=1)
+    current, turnaround = CurrentLabResults(spark, tmp_path / "a"), ResultTurnaround(spark, tmp_path / "b")
+    for job, history in ((current, current.by_slot), (turnaround, turnaround.issues)):
+        job.store(job.transform(frame(spark, "lab_feed", [first])), 0)
+        asked, find = [], history.find
+        history.find = lambda wanted, **options: asked.extend(wanted.collect()) or find(wanted, **options)
+        job.store(job.transform(frame(spark, "lab_feed", [second])), 1)
+        assert not asked
+    assert current.result().first().status == "final" and turnaround.result().first().wait_seconds == 3600

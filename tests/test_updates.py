@@ -1,21 +1,49 @@
 """Incremental jobs give the same tables however often, and in whatever order, they are run."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, bundle, frame, line_rows, run_sql, tuples
 from wardlight.plans import updates
+from wardlight.plans.summary import COUNTED_IDS, SUMMARY, save_patient_summary
+from wardlight.scaling.layout import FILE_ROWS_SETTING
 from wardlight.schemas import CLINICAL_TABLES
+from wardlight.session import session_settings
 from wardlight.sources.tables import read_clinical, read_table, read_tables
 from wardlight.sources.warehouse import Warehouse
 from wardlight.specification import load_sql
 
+FILE_ROWS = 20
+
 
 @pytest.fixture
 def warehouse(spark, awkward_dir, tmp_path):
-    loaded = Warehouse(spark, str(tmp_path))
-    loaded.replace(read_clinical(spark, awkward_dir))
-    return loaded
+    """A loaded warehouse whose tables consist of many files, as large ones do."""
+    with session_settings(spark, {FILE_ROWS_SETTING: str(FILE_ROWS)}):
+        loaded = Warehouse(spark, str(tmp_path))
+        loaded.replace(read_clinical(spark, awkward_dir))
+        yield loaded
+
+
+def rows_written(folder, release):
+    """The rows that a release wrote, by table."""
+    written = {}
+    for file in Path(folder).glob(f"tables/*/*/release-{release:08d}-*/**/*.parquet"):
+        name = file.relative_to(folder).parts[1]
+        written[name] = written.get(name, 0) + pq.read_metadata(file).num_rows
+    return written
+
+
+def delivery(spark, line_id, **resource):
+    return frame(spark, "bundle_lines", line_rows(bundle(resource), first=line_id))
+
+
+def single_result(warehouse):
+    """The id of a result that has one stored row."""
+    return warehouse.table("observations").groupBy("observation_id").count().where("count = 1").first()[0]
 
 
 def merged_by_hand(folder, table):
@@ -76,7 +104,7 @@ def test_lab_messages_without_an_id_are_set_aside(spark, awkward_dir, warehouse)
 
 def test_the_summary_follows_several_deliveries_and_ignores_a_repeat(spark, awkward_dir, warehouse):
     lines = read_table(spark, awkward_dir, "bundle_lines")
-    updates.save_patient_summary(warehouse)
+    save_patient_summary(warehouse)
     updates.append_bundles(warehouse, lines.where("line_id < 10"), "first")
     updates.append_bundles(warehouse, lines.where("line_id >= 10"), "second")
     n_results = warehouse.table("observations").count()
@@ -94,3 +122,50 @@ def test_the_summary_stays_right_when_another_job_changes_the_tables(spark, awkw
     assert warehouse.table("observations").count() == n_results
     recomputed = warehouse.table("v_patient_summary").where("patient_id IS NOT NULL")
     assert_same_rows(summary.drop("outcome"), recomputed.select(*summary.columns[:-1]))
+
+
+def test_merging_one_row_rewrites_one_file_and_no_other_table(spark, warehouse, tmp_path):
+    result, n_results = single_result(warehouse), warehouse.table("observations").count()
+    updates.merge_bundles(warehouse, delivery(spark, 1, resourceType="Observation", id=result, status="new"))
+    written = rows_written(tmp_path, warehouse.release)
+    assert written.pop("observations") <= FILE_ROWS < n_results
+    assert written == {updates.MERGE_LOG: 1, updates.MERGED_VERSIONS: 1}
+    assert len(warehouse.superseded_files()) == 1 and not warehouse.superseded_folders()
+    merged = Warehouse.open(spark, warehouse.folder, "after_one_row").table("observations")
+    assert merged.count() == n_results and merged.where("status = 'new'").count() == 1
+
+
+def test_a_withdrawal_rewrites_one_file_and_its_repeat_nothing(spark, warehouse, tmp_path):
+    message = {"message_id": 1, "observation_id": single_result(warehouse), "status": "entered-in-error"}
+    updates.apply_lab_messages(warehouse, frame(spark, "lab_feed", [message]))
+    assert rows_written(tmp_path, warehouse.release)["observations"] < FILE_ROWS
+    updates.apply_lab_messages(warehouse, frame(spark, "lab_feed", [message]))
+    assert rows_written(tmp_path, warehouse.release) == {}
+
+
+def test_an_older_delivery_cannot_undo_a_newer_one(spark, warehouse):
+    for line_id, outcome, stands in [(20, "inserted", "20"), (10, "outdated", "20"), (30, "replaced", "30")]:
+        lines = delivery(spark, line_id, resourceType="Patient", id="late", gender=str(line_id))
+        assert updates.merge_bundles(warehouse, lines).first().outcome == outcome
+        assert tuples(warehouse.table("patients").where("patient_id = 'late'").select("gender")) == [(stands,)]
+
+
+def test_an_append_is_atomic_and_touches_only_its_own_ranges_of_the_summary(spark, warehouse, tmp_path):
+    def stop(name):
+        if name == SUMMARY:
+            raise InterruptedError
+
+    known, n_results = save_patient_summary(warehouse).first(), warehouse.table("observations").count()
+    lines = delivery(spark, 1, resourceType="Observation", id="new", subject={"reference": known.patient_id})
+    with pytest.raises(InterruptedError):
+        updates.append_bundles(warehouse, lines, "monday", stop)
+    assert Warehouse.open(spark, warehouse.folder, "after_stop").table("observations").count() == n_results
+
+    changed = updates.append_bundles(warehouse, lines, "monday").where("outcome != 'same'")
+    assert_same_rows(changed, [(*known[:3], known.lab_count + 1, "changed")])
+    assert warehouse.table("observations").count() == n_results + 1
+    written = rows_written(tmp_path, warehouse.release)
+    assert written.keys() == {"observations", COUNTED_IDS, SUMMARY} and max(written.values()) <= FILE_ROWS
+    ids = warehouse.table(COUNTED_IDS)
+    looked_up = warehouse.find(COUNTED_IDS, spark.sql("SELECT 'a' patient_id, 'b' table_name, 'c' record_id"))
+    assert len(looked_up.inputFiles()) <= 3 < len(ids.inputFiles()) / 5

@@ -163,3 +163,18 @@ def test_a_checked_load_splits_the_distinct_rows_and_keeps_every_key(spark, awkw
         assert accepted.select("patient_id").subtract(loaded["patients"].select("patient_id")).isEmpty()
     visited = loaded["observations"].select("encounter_id").dropna()
     assert visited.subtract(loaded["encounters"].select("encounter_id")).isEmpty()
+
+
+def test_observations_lie_by_lab_within_their_files(spark, awkward_dir, tmp_path):
+    load_warehouse(spark, awkward_dir, str(tmp_path))
+    (file,) = tmp_path.glob("tables/observations/**/*.parquet")
+    codes = pq.read_table(file)["loinc_code"].drop_null().to_pylist()
+    assert codes == sorted(codes)
+
+
+def test_a_bucketed_load_writes_a_hot_patient_from_many_tasks(spark, as_on_a_cluster, tmp_path):
+    patients = spark.range(300, numPartitions=4).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS patient_id")
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace(with_patients(spark) | {"patients": patients}, buckets=2)
+    hot = warehouse.table("patients").where("patient_id = 'hot'")
+    assert hot.count() == 100 and hot.select("_metadata.file_path").distinct().count() == 4

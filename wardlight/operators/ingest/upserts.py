@@ -5,12 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.scaling.skew import lookup_small
-from wardlight.schemas import OBSERVATIONS, Table
-
 # Puts the messages about one lab result in order, from the oldest to the newest.
 MESSAGE_ORDER = ("issued_at", "message_id")
-WITHDRAWN = "entered-in-error"
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,18 +19,14 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*").select(*rows.columns)
 
 
-def replace_rows(stored: DataFrame, ids: DataFrame, new_rows: DataFrame, table: Table) -> DataFrame:
-    """The stored rows whose key is not among `ids`, untouched, followed by `new_rows`."""
-    kept = lookup_small(stored, ids.select(table.key), [table.key], "left_anti")
-    return kept.select(*table.columns).union(new_rows.select(*table.columns))
-
-
-def winning_messages(feed: DataFrame, applied: DataFrame | None = None) -> DataFrame:
-    """The newest message of each lab result, unless `applied` holds one as new or newer for it."""
-    messages = feed.where("observation_id IS NOT NULL").select(*OBSERVATIONS.columns, *MESSAGE_ORDER)
-    newest = newest_per_key(messages, ["observation_id"], MESSAGE_ORDER)
-    if applied is None:
-        return newest
-    earlier = applied.select("observation_id", F.struct(*MESSAGE_ORDER).alias("earlier"))
-    is_news = F.col("earlier").isNull() | (F.struct(*MESSAGE_ORDER) > F.col("earlier"))
-    return newest.join(earlier, "observation_id", "left").where(is_news).drop("earlier")
+def compare_with_applied(
+    versions: DataFrame, applied: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add `is_newer` and `is_older`, from the `order` of the version that was applied for each key."""
+    own, earlier = F.struct(*order), F.col("earlier")
+    return (
+        versions.join(applied.select(*keys, own.alias("earlier")), list(keys), "left")
+        .withColumn("is_newer", F.coalesce(own > earlier, F.lit(True)))
+        .withColumn("is_older", F.coalesce(own < earlier, F.lit(False)))
+        .drop("earlier")
+    )

@@ -1,41 +1,59 @@
 """Keep a loaded warehouse current: merge bundles, apply the lab feed, refresh the summary.
 
-A delivery is reduced to its changes and stored before it meets the history. Changes that measure
-small are broadcast, so that the history streams past without a shuffle; larger ones join with salt.
+A delivery is reduced to its changes and stored before it meets the history. Of the history, only the
+ids are scanned, and only the files that hold a replaced id are written again. Changes that measure
+small are broadcast, so that the ids stream past without a shuffle; larger ones join with salt.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.functions.frames import stack
 from wardlight.operators.ingest.flatten import (
     MALFORMED_LINES,
-    flat_tables,
-    flatten_records,
     flatten_with_rejects,
     malformed_lines,
     record_index,
     table_rows,
 )
 from wardlight.operators.ingest.history import DELIVERY_ORDER
-from wardlight.operators.ingest.upserts import (
-    MESSAGE_ORDER,
-    WITHDRAWN,
-    newest_per_key,
-    replace_rows,
-    winning_messages,
-)
-from wardlight.operators.population.cohorts import RECORD_COUNTS, with_record_counts
+from wardlight.operators.ingest.upserts import MESSAGE_ORDER, compare_with_applied, newest_per_key
+from wardlight.plans.summary import SUMMARY_TABLES, append_bundles
 from wardlight.scaling.concurrency import in_parallel
 from wardlight.scaling.scratch import materialize, scratch_folder, scratch_scope
 from wardlight.scaling.skew import lookup_small
-from wardlight.schemas import CHILD_TABLES, CLINICAL_TABLES, OBSERVATIONS, Table
+from wardlight.schemas import CLINICAL_TABLES, OBSERVATIONS, Table
 from wardlight.sources.bundles import fingerprint
 from wardlight.sources.tables import read_inputs, table_path, write_tables
-from wardlight.sources.warehouse import Progress, Warehouse
+from wardlight.sources.warehouse import FILE, Patch, Progress, Warehouse
+from wardlight.vocabulary import WITHDRAWN
 
 MERGE_LOG = "last_merge"
+MERGED_VERSIONS = "merged_record_versions"
 LAB_VERSIONS = "lab_result_versions"
-SUMMARY = "patient_record_counts"
+# The tables that describe the clinical ones, and are void once those are loaded anew.
+DERIVED_TABLES = (MERGE_LOG, MERGED_VERSIONS, LAB_VERSIONS, *SUMMARY_TABLES)
+
+
+def _against_versions(
+    warehouse: Warehouse, name: str, newest: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Patch]:
+    """`newest` as `compare_with_applied` marks it, and the patch that notes it in the table `name`."""
+    newest = materialize(newest)
+    if name not in warehouse.table_names:
+        return newest.selectExpr("*", "true AS is_newer", "false AS is_older"), Patch(newest.select(*keys, *order))
+    applied = materialize(warehouse.find(name, newest.select(*keys)))
+    marked = materialize(compare_with_applied(newest, applied, keys, order))
+    news = marked.where("is_newer")
+    return marked, Patch(news.select(*keys, *order), applied.join(news, list(keys), "left_semi").select(*keys, FILE))
+
+
+def _replacing(warehouse: Warehouse, table: Table, ids: DataFrame, rows: DataFrame) -> Patch:
+    """The patch that puts `rows` in the place of all stored rows with one of the `ids`."""
+    stored = warehouse.find(table.name, ids.select(table.key)).select(table.key, FILE)
+    return Patch(rows.select(*table.columns), materialize(stored.distinct()))
 
 
 @scratch_scope()
@@ -45,7 +63,8 @@ def merge_bundles(
     """Upsert delivered bundle lines: per table and id, the newest resource replaces all stored rows.
 
     Malformed lines and resources without id go to the warehouse's rejects. Returns the table
-    `last_merge`, which names each delivered record's winning line and outcome.
+    `last_merge`, which names each delivered record's winning line and outcome. A resource that is
+    older than the one an earlier merge stored is `outdated`, so deliveries may come in any order.
     """
     records = materialize(flatten_with_rejects(lines))
     resources = records.where("table_name IS NOT NULL").drop("malformed")
@@ -55,22 +74,22 @@ def merge_bundles(
     }
     write_tables(rejects, warehouse.rejects_folder())
     key = ["table_name", "record_id"]
-    winners = materialize(newest_per_key(resources.where("record_id IS NOT NULL"), key, DELIVERY_ORDER))
-
-    # Ids alone meet first. The whole rows then need only the replaced ids, which are far fewer.
-    stored = warehouse.clinical_tables()
-    found = lookup_small(record_index(stored).select(*key), winners.select(*key), key, "left_semi")
-    replaced = materialize(found.distinct())
-    log = winners.join(replaced.withColumn("outcome", F.lit("replaced")), key, "left")
-
-    def merge(table: Table) -> DataFrame:
-        ids = replaced.where(F.col("table_name") == table.name).selectExpr(f"record_id AS {table.key}")
-        return replace_rows(stored[table.name], ids, table_rows(winners, table), table)
-
-    merged = in_parallel(warehouse.spark, merge, CLINICAL_TABLES)
-    tables = {table.name: rows for table, rows in merged.items()}
-    tables[MERGE_LOG] = log.select(*key, "outcome", "line_id").fillna({"outcome": "inserted"})
-    warehouse.update(tables, outdated=[SUMMARY], progress=progress)
+    newest = newest_per_key(resources.where("record_id IS NOT NULL"), key, DELIVERY_ORDER)
+    winners, versions = _against_versions(warehouse, MERGED_VERSIONS, newest, key, DELIVERY_ORDER)
+
+    def merge(table: Table) -> Patch:
+        rows = table_rows(winners.where("is_newer"), table)
+        return _replacing(warehouse, table, rows, rows)
+
+    patches = in_parallel(warehouse.spark, merge, CLINICAL_TABLES)
+    replaced = stack(
+        patch.removed.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS record_id", "true AS was_stored")
+        for table, patch in patches.items()
+    )
+    outcome = "CASE WHEN is_older THEN 'outdated' WHEN was_stored OR NOT is_newer THEN 'replaced' ELSE 'inserted' END"
+    log = winners.join(replaced.distinct(), key, "left").selectExpr(*key, f"{outcome} AS outcome", "line_id")
+    changes = {table.name: patch for table, patch in patches.items()} | {MERGED_VERSIONS: versions, MERGE_LOG: log}
+    warehouse.update(changes, outdated=SUMMARY_TABLES, progress=progress)
     return warehouse.table(MERGE_LOG)
 
 
@@ -83,61 +102,17 @@ def apply_lab_messages(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """
     rejects = {"messages_without_id": feed.where("observation_id IS NULL")}
     write_tables(rejects, warehouse.rejects_folder())
-    applied = warehouse.table(LAB_VERSIONS) if LAB_VERSIONS in warehouse.table_names else None
-    changes = materialize(winning_messages(feed, applied))
-    standing = changes.where(~F.col("status").eqNullSafe(WITHDRAWN))
-    observations = replace_rows(warehouse.table("observations"), changes, standing, OBSERVATIONS)
-    versions = changes.select("observation_id", *MESSAGE_ORDER)
-    if applied is not None:
-        versions = versions.union(applied.join(versions, "observation_id", "left_anti"))
-    warehouse.update({"observations": observations, LAB_VERSIONS: versions}, outdated=[SUMMARY])
-    return warehouse.table("observations")
-
-
-def save_patient_summary(warehouse: Warehouse) -> DataFrame:
-    """Count every patient's records from scratch into the table `patient_record_counts`."""
-    tables = warehouse.clinical_tables()
-    summary = with_record_counts(tables["patients"].select("patient_id").dropna().distinct(), tables)
-    warehouse.update({SUMMARY: summary.withColumn("outcome", F.lit("new"))})
-    return warehouse.table(SUMMARY)
-
-
-@scratch_scope()
-def append_bundles(warehouse: Warehouse, lines: DataFrame, delivery: str) -> DataFrame:
-    """Append a named delivery, recount only the patients that it touches and return the summary.
-
-    `outcome` tells whether a patient is new, changed or the same. Touched patients are recounted
-    and not incremented, so a record or a whole delivery that comes again changes nothing. If there is
-    no summary yet, or a merge or lab feed has outdated it, one is saved first.
-    """
-    saved = warehouse.table(SUMMARY) if SUMMARY in warehouse.table_names else save_patient_summary(warehouse)
-    records = materialize(flatten_records(lines.select("payload")))
-    warehouse.append(flat_tables(records), delivery)
-
-    counts = F.struct(*RECORD_COUNTS)
-    touched = materialize(
-        records.where("patient_id IS NOT NULL")
-        .groupBy("patient_id")
-        .agg(F.expr("bool_or(table_name = 'patients') AS registered"))
-        .join(saved.select("patient_id", counts.alias("before")), "patient_id", "left")
-        .where("registered OR before IS NOT NULL")
-    )
-
-    def rows_of_touched(table: Table) -> DataFrame:
-        ids = warehouse.table(table.name).select("patient_id", table.key)
-        return lookup_small(ids, touched.select("patient_id"), ["patient_id"], "left_semi")
-
-    children = in_parallel(warehouse.spark, rows_of_touched, CHILD_TABLES)
-    before = F.col("before")
-    outcome = F.when(before.isNull(), "new").when(before != counts, "changed").otherwise("same")
-    recounted = with_record_counts(touched, {table.name: rows for table, rows in children.items()})
-    untouched = saved.join(touched, "patient_id", "left_anti").withColumn("outcome", F.lit("same"))
-    refreshed = untouched.union(recounted.select("patient_id", *RECORD_COUNTS, outcome))
-    warehouse.update({SUMMARY: refreshed})
-    return warehouse.table(SUMMARY)
+    key = [OBSERVATIONS.key]
+    messages = feed.where("observation_id IS NOT NULL").select(*OBSERVATIONS.columns, *MESSAGE_ORDER)
+    newest = newest_per_key(messages, key, MESSAGE_ORDER)
+    marked, versions = _against_versions(warehouse, LAB_VERSIONS, newest, key, MESSAGE_ORDER)
+    changes = marked.where("is_newer")
+    patch = _replacing(warehouse, OBSERVATIONS, changes, changes.where(~F.col("status").eqNullSafe(WITHDRAWN)))
+    warehouse.update({OBSERVATIONS.name: patch, LAB_VERSIONS: versions}, outdated=SUMMARY_TABLES)
+    return warehouse.table(OBSERVATIONS.name)
 
 
-def _open_or_start(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+def open_or_start(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     """The warehouse in the folder; on first use it starts as the flat tables of `data_dir`."""
     warehouse = Warehouse(spark, warehouse_dir or scratch_folder(spark, "warehouse"))
     if warehouse.table_names:
@@ -150,18 +125,19 @@ def merge_bundles_into_warehouse(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge a folder's `bundle_lines`, and list every row of the merged tables with its outcome."""
-    warehouse = _open_or_start(spark, data_dir, warehouse_dir)
+    warehouse = open_or_start(spark, data_dir, warehouse_dir)
     log = merge_bundles(warehouse, *read_inputs(spark, data_dir, "bundle_lines"))
     details = ("postal_code", "clinical_status", "status")
     rows = record_index(warehouse.clinical_tables(), *details).select(
         "table_name", "record_id", "patient_id", F.coalesce(*details).alias("detail")
     )
-    return lookup_small(rows, log, ["table_name", "record_id"]).fillna({"outcome": "kept"})
+    applied = log.where("outcome != 'outdated'")
+    return lookup_small(rows, applied, ["table_name", "record_id"]).fillna({"outcome": "kept"})
 
 
 def apply_lab_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply a folder's `lab_feed` to the warehouse, and return the updated observations."""
-    warehouse = _open_or_start(spark, data_dir, warehouse_dir)
+    warehouse = open_or_start(spark, data_dir, warehouse_dir)
     return apply_lab_messages(warehouse, *read_inputs(spark, data_dir, "lab_feed"))
 
 
@@ -172,6 +148,6 @@ def refresh_patient_summary(
 
     The delivery is named after its files, so running this twice appends it once.
     """
-    warehouse = _open_or_start(spark, data_dir, warehouse_dir)
+    warehouse = open_or_start(spark, data_dir, warehouse_dir)
     delivery = fingerprint(spark, table_path(data_dir, "bundle_lines"))
     return append_bundles(warehouse, *read_inputs(spark, data_dir, "bundle_lines"), delivery)

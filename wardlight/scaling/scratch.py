@@ -44,20 +44,22 @@ def scratch_scope() -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a shared Parquet table and read them back.
 
     This cuts the lineage, survives the loss of any executor and tells the planner the true size.
     The table is removed at the end of the enclosing `scratch_scope`, or else of the application.
+    A filter on the column `partition_by` reads only the files of its values.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     if (scope := _scope.get()) is None:
         files.remove_at_exit(spark, folder)
     else:
         scope.callback(files.remove, spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 @contextmanager

@@ -113,6 +113,10 @@ def lookup(
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether the table's rows, uncompressed, stay within the broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    # Where the planner expects more, the number of rows may settle it without reading their content.
+    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if limit < 0 or estimate > limit and table.count() * _ROW_OVERHEAD > limit:
+        return False
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD)).first()[0]
     return (size or 0) <= limit
 

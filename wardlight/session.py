@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One batch generates more classes than the default 100, and a stream needs them again each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spares a sort where a task writes only a few partitions of a table.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

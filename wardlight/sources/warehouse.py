@@ -1,40 +1,79 @@
 """The warehouse: Parquet tables in one folder, registered in Spark's catalog with three views.
 
-Tables are never rewritten in place. New versions go to new folders, and one small release file then
-names the current folder of every table. A load that stops midway therefore changes nothing, and a job
-may read a table while it writes its successor. The release files also let any other session register
-the tables, so no metastore is needed. One job writes to a warehouse at a time.
+No file is ever rewritten in place. A load or an update writes a new part of each table that it changes,
+and one small release file then names the parts and files that make up every table. A job that stops
+midway therefore changes nothing, and an update costs only the files that hold a changed row. The
+release files also let any other session register the tables, so no metastore is needed. One job writes
+to a warehouse at a time.
 """
 
 import hashlib
 import re
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from importlib import resources
-from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.functions.frames import sql_literal
+from wardlight.scaling import layout
 from wardlight.scaling.concurrency import in_parallel
+from wardlight.scaling.skew import find_hot_keys, lookup_small
 from wardlight.schemas import CLINICAL_TABLES, TABLE_NAMES, Tables, apply_schema
 from wardlight.sources import files
 from wardlight.sources.tables import read_clinical, table_path
 
 VIEW_NAMES = ("v_patient_summary", "v_diabetes_cohort", "v_a1c_trend")
+# The column in which `Warehouse.find` names each row's file.
+FILE = "stored_in"
 
 Progress = Callable[[str], None]
 
 _DECLARED = {table.name: table for table in CLINICAL_TABLES}
+# Most queries on observations want one lab, and can then skip the pages of the others.
+_FILE_ORDER = {"observations": "loinc_code"}
+# A file's path from its part on, so that the warehouse can be moved. A linked file keeps its whole path.
+_FILE_NAME = "regexp_replace(_metadata.file_path, '^.*/(?=release-[0-9]{8}-[0-9a-f]{8}/)', '')"
 
 
-class _Version(TypedDict):
-    """How a release file describes one table. Only a linked table's folder is an absolute path."""
+@dataclass(frozen=True)
+class Patch:
+    """Rows to add to a table. `removed` holds the keys to delete and their `FILE`, from `find`."""
+
+    added: DataFrame
+    removed: DataFrame | None = None
+
+
+@dataclass(frozen=True)
+class Keyed:
+    """A table's whole content, to be laid out so that `find` reads only the ranges of wanted keys."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+
+
+@dataclass(frozen=True)
+class _Version:
+    """A table in a release: the files of the `linked` path and of the `parts` that are not `dropped`."""
 
     folder: str
-    linked: bool
     columns: str
-    buckets: int | None
+    linked: str | None = None
+    parts: Sequence[str] = ()
+    dropped: Sequence[str] = ()
+    buckets: int | None = None
+    keys: Sequence[str] = ()
+    ranges: int = 1
+
+    def holds(self, file: str) -> str:
+        """SQL for whether a file of the table belongs to this version."""
+        in_part = _among(f"substring_index({file}, '/', 1)", self.parts)
+        return f"({in_part} OR {file} NOT LIKE 'release-%') AND NOT {_among(file, self.dropped)}"
+
+
+def _among(expression: str, texts: Collection[str]) -> str:
+    return f"{expression} IN ({', '.join(map(sql_literal, texts))})" if texts else "false"
 
 
 def _plain_name(name: str) -> str:
@@ -64,7 +103,7 @@ def register_views(tables: Tables) -> None:
 class Warehouse:
     """A warehouse folder and the catalog database that shows it.
 
-    The database is named after the folder unless a name is given.
+    The database is named after the folder unless a name is given. `release` counts the changes so far.
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
@@ -73,10 +112,8 @@ class Warehouse:
         digest = hashlib.sha256(self.folder.encode()).hexdigest()[:12]
         self.database = _plain_name(database or f"wardlight_{digest}")
         releases = files.matching(spark, files.join(self.folder, "_releases", "*.json"))
-        latest = files.read_json(spark, releases[-1]) if releases else {}
-        self._release: int = latest.get("number", 0)
-        self._versions: dict[str, _Version] = latest.get("tables", {})
-        self._deliveries: list[str] = latest.get("deliveries", [])
+        self.release = int(releases[-1].rsplit("/", 1)[-1].removesuffix(".json")) if releases else 0
+        self._versions, self._deliveries = self._read_release(self.release) if releases else ({}, [])
         self._registered: dict[str, _Version] = {}
 
     @classmethod
@@ -93,6 +130,10 @@ class Warehouse:
         """The tables of the current release; none before the first load."""
         return list(self._versions)
 
+    def has_delivery(self, delivery: str) -> bool:
+        """Whether an update since the last load carried this name."""
+        return delivery in self._deliveries
+
     def table(self, name: str) -> DataFrame:
         """A table or view, looked up in the catalog by name."""
         return self.spark.table(f"{self.database}.{_plain_name(name)}")
@@ -101,6 +142,22 @@ class Warehouse:
         """The four clinical tables by name."""
         return {name: self.table(name) for name in TABLE_NAMES}
 
+    def table_at(self, name: str, release: int, unlike: int | None = None) -> DataFrame:
+        """A table as a release left it; with `unlike`, only its files that this other release lacks."""
+        version = self._read_release(release)[0][name]
+        rows = self._scan(version, self._locations(version))
+        other = self._read_release(unlike)[0].get(name) if unlike else None
+        if other and other.folder == version.folder:
+            rows = rows.where(f"NOT ({other.holds(FILE)})")
+        return rows.drop(FILE)
+
+    def find(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a table that agree with a row of `wanted` in all its columns, with their `FILE`."""
+        version = self._versions[name]
+        touched = layout.touched_ranges(wanted, version.keys, version.ranges)
+        folders = [layout.range_folders(self.spark, path, version.ranges, touched) for path in self._locations(version)]
+        return lookup_small(self._scan(version, sum(folders, [])), wanted, wanted.columns, "left_semi")
+
     def sql(self, query: str) -> DataFrame:
         """Run a query in which bare names mean this warehouse's tables and views.
 
@@ -110,9 +167,13 @@ class Warehouse:
         return self.spark.sql(f"WITH {', '.join(names)} (\n{query.strip().rstrip(';')}\n)")
 
     def replace(
-        self, tables: Tables, buckets: int | None = None, progress: Progress | None = None
+        self,
+        tables: Tables,
+        buckets: int | None = None,
+        progress: Progress | None = None,
+        keep: Collection[str] = (),
     ) -> None:
-        """Make `tables`, which must include the clinical four, the warehouse's whole content.
+        """Make `tables`, which must include the clinical four, the whole content beside those to `keep`.
 
         With `buckets`, the clinical tables are clustered by patient, which spares per-patient
         queries their shuffle. Leave it off while one patient id holds a large share of the rows,
@@ -121,8 +182,8 @@ class Warehouse:
         missing = [name for name in TABLE_NAMES if name not in tables]
         if missing:
             raise FileNotFoundError(f"Cannot load a warehouse without {missing}")
-        layout = {name: buckets if name in _DECLARED else None for name in tables}
-        self._publish(self._write_all(tables, layout, progress), deliveries=[])
+        kept = {name: version for name, version in self._versions.items() if name in keep}
+        self._publish(kept | self._write_all(tables, progress, buckets), deliveries=[])
 
     def link(self, tables_dir: str) -> None:
         """Make the flat tables of a folder the warehouse's whole content, without copying them.
@@ -131,90 +192,123 @@ class Warehouse:
         """
         folder = files.qualified(self.spark, tables_dir)
         versions = {
-            name: _Version(folder=table_path(folder, name), linked=True, columns=_columns(rows), buckets=None)
+            name: replace(self._new_version(name, rows), linked=table_path(folder, name))
             for name, rows in read_clinical(self.spark, folder).items()
         }
         self._publish(versions, deliveries=[])
 
     def update(
-        self, tables: Tables, outdated: Collection[str] = (), progress: Progress | None = None
+        self,
+        changes: Mapping[str, DataFrame | Keyed | Patch],
+        outdated: Collection[str] = (),
+        progress: Progress | None = None,
+        delivery: str | None = None,
     ) -> None:
-        """Replace or add some tables and retire the `outdated` ones, all at once."""
-        layout = {name: self._versions.get(name, {}).get("buckets") for name in tables}
+        """Patch, replace or add some tables, retire the `outdated` ones and note a `delivery`, all at once."""
         kept = {name: version for name, version in self._versions.items() if name not in outdated}
-        self._publish(kept | self._write_all(tables, layout, progress), self._deliveries)
-
-    def append(self, tables: Tables, delivery: str) -> None:
-        """Add a named delivery's rows beside the stored ones, unless that was done before.
-
-        Other readers may see part of an append, and one that stopped must be run again. A linked
-        table is copied into the warehouse first.
-        """
-        if delivery in self._deliveries:
-            return
-        linked = {name: self.table(name) for name in tables if self._versions[name]["linked"]}
-        if linked:
-            self.update(linked)
-
-        def write(name: str) -> None:
-            version = self._versions[name]
-            folder = files.join(version["folder"], f"delivery-{_plain_name(delivery)}")
-            self._write(name, tables[name], folder, version["buckets"])
-            self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        deliveries = [*self._deliveries, delivery] if delivery and not self.has_delivery(delivery) else self._deliveries
+        self._publish(kept | self._write_all(changes, progress), deliveries)
 
-        in_parallel(self.spark, write, tables)
-        self._publish(self._versions, [*self._deliveries, delivery])
+    def append(self, tables: Tables, delivery: str, outdated: Collection[str] = ()) -> None:
+        """Add a named delivery's rows beside the stored ones, unless that was done before."""
+        if not self.has_delivery(delivery):
+            self.update({name: Patch(rows) for name, rows in tables.items()}, outdated, delivery=delivery)
 
     def rejects_folder(self) -> str:
         """Where the job that prepares the next release sets unusable input aside."""
-        return files.join(self.folder, "rejects", f"{self._release + 1:08d}")
+        return files.join(self.folder, "rejects", f"{self.release + 1:08d}")
 
     def superseded_folders(self) -> list[str]:
-        """Table versions that the current release does not use, for a retention policy to remove."""
-        current = {self._location(version) for version in self._versions.values()}
-        stored = files.matching(self.spark, files.join(self.folder, "tables", "*", "*"))
+        """Parts that the current release does not use, for a retention policy to remove."""
+        current = {path for version in self._versions.values() for path in self._locations(version)}
+        stored = files.matching(self.spark, files.join(self.folder, "tables", "*", "*", "*"))
         return [folder for folder in stored if folder not in current]
 
-    def _location(self, version: _Version) -> str:
-        return version["folder"] if version["linked"] else files.join(self.folder, version["folder"])
+    def superseded_files(self) -> list[str]:
+        """The files within current parts whose rows an update has moved to a later part."""
+        dropped = ((version, file) for version in self._versions.values() for file in version.dropped)
+        return [files.join(self.folder, v.folder, file) for v, file in dropped if file.startswith("release-")]
+
+    def _read_release(self, number: int) -> tuple[dict[str, _Version], list[str]]:
+        release = files.read_json(self.spark, files.join(self.folder, "_releases", f"{number:08d}.json"))
+        if release is None:
+            raise FileNotFoundError(f"No release {number} in {self.folder}")
+        return {name: _Version(**version) for name, version in release["tables"].items()}, release["deliveries"]
+
+    def _locations(self, version: _Version) -> list[str]:
+        own = [files.join(self.folder, version.folder, part) for part in version.parts]
+        return [version.linked, *own] if version.linked else own
+
+    def _scan(self, version: _Version, paths: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(version.columns).parquet(*paths, recursiveFileLookup=True)
+        return rows.selectExpr("*", f"{_FILE_NAME} AS {FILE}").where(version.holds(FILE))
+
+    def _unique_name(self) -> str:
+        return f"{self.release + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _new_version(self, name: str, rows: DataFrame) -> _Version:
+        columns = _columns(apply_schema(rows, _DECLARED[name]) if name in _DECLARED else rows)
+        return _Version(files.join("tables", _plain_name(name), self._unique_name()), columns)
 
     def _write_all(
-        self, tables: Tables, buckets: Mapping[str, int | None], progress: Progress | None
+        self, changes: Mapping[str, DataFrame | Keyed | Patch], progress: Progress | None, buckets: int | None = None
     ) -> dict[str, _Version]:
         def write(name: str) -> _Version:
             if progress:
                 progress(name)
-            version = f"{self._release + 1:08d}-{uuid.uuid4().hex[:8]}"
-            folder = files.join("tables", _plain_name(name), version)
-            return self._write(name, tables[name], folder, buckets[name])
-
-        return in_parallel(self.spark, write, tables)
-
-    def _write(self, name: str, rows: DataFrame, folder: str, buckets: int | None) -> _Version:
+            match changes[name]:
+                case Patch() as patch if name in self._versions:
+                    return self._patch(name, self._versions[name], patch)
+                case Keyed(rows, keys):
+                    version = replace(self._new_version(name, rows), keys=keys, ranges=layout.ranges_for(rows))
+                case Patch(rows) | rows:
+                    version = replace(self._new_version(name, rows), buckets=buckets if name in _DECLARED else None)
+            return self._add_part(name, version, rows)
+
+        return in_parallel(self.spark, write, changes)
+
+    def _patch(self, name: str, version: _Version, patch: Patch) -> _Version:
+        """Write the added rows, together with what stays of the files that hold a removed key."""
+        removed = patch.removed
+        touched = [] if removed is None else sorted(row[0] for row in removed.select(FILE).distinct().collect())
+        if not touched:
+            return version if patch.added.isEmpty() else self._add_part(name, version, patch.added)
+        rows = self._scan(version, self._locations(version)).where(_among(FILE, touched)).drop(FILE)
+        keys = removed.drop(FILE).distinct()
+        staying = lookup_small(rows, keys, keys.columns, "left_anti")
+        shrunk = replace(version, dropped=[*version.dropped, *touched])
+        return self._add_part(name, shrunk, staying.unionByName(patch.added))
+
+    def _add_part(self, name: str, version: _Version, rows: DataFrame) -> _Version:
         if name in _DECLARED:
             rows = apply_schema(rows, _DECLARED[name])
-        path = files.join(self.folder, folder)
-        if buckets:
-            # Spark writes buckets only through the catalog. The entry is external, so its files stay.
-            self._create_database()
-            entry = f"{self.database}.incoming_{uuid.uuid4().hex}"
-            writer = rows.repartition(buckets, "patient_id").write.option("path", path)
-            writer.bucketBy(buckets, "patient_id").sortBy("patient_id").saveAsTable(
-                entry, format="parquet", mode="overwrite"
-            )
-            self.spark.sql(f"DROP TABLE {entry}")
+        part = f"release-{self._unique_name()}"
+        path = files.join(self.folder, version.folder, part)
+        if version.buckets:
+            self._write_buckets(rows, path, version.buckets)
         else:
-            rows.write.mode("overwrite").parquet(path)
-        return _Version(folder=folder, linked=False, columns=_columns(rows), buckets=buckets)
+            ordered = rows.sortWithinPartitions(_FILE_ORDER[name]) if name in _FILE_ORDER else rows
+            layout.write_ranges(ordered, path, version.keys, version.ranges)
+        return replace(version, parts=[*version.parts, part])
+
+    def _write_buckets(self, rows: DataFrame, path: str, buckets: int) -> None:
+        # The rows of a hot patient stay in their tasks, each of which adds a file to that bucket.
+        is_hot = find_hot_keys(rows, ["patient_id"]).include(["patient_id"])
+        dealt = rows.where(~is_hot).repartition(buckets, "patient_id").union(rows.where(is_hot))
+        # Spark writes buckets only through the catalog. The entry is external, so its files stay.
+        self._create_database()
+        entry = f"{self.database}.incoming_{uuid.uuid4().hex}"
+        writer = dealt.write.option("path", path).bucketBy(buckets, "patient_id").sortBy("patient_id")
+        writer.saveAsTable(entry, format="parquet", mode="overwrite")
+        self.spark.sql(f"DROP TABLE {entry}")
 
     def _publish(self, versions: dict[str, _Version], deliveries: list[str]) -> None:
-        number = self._release + 1
-        path = files.join(self.folder, "_releases", f"{number:08d}.json")
-        release = {"number": number, "tables": versions, "deliveries": deliveries}
+        path = files.join(self.folder, "_releases", f"{self.release + 1:08d}.json")
+        release = {"tables": {name: asdict(version) for name, version in versions.items()}, "deliveries": deliveries}
         # Fails if another job has published since this one read the warehouse.
         files.write_json(self.spark, path, release, overwrite=False)
         retired = self._versions.keys() - versions.keys()
-        self._release, self._versions, self._deliveries = number, versions, deliveries
+        self.release, self._versions, self._deliveries = self.release + 1, versions, deliveries
         self._register()
         for name in retired:
             self._unregister(name)
@@ -227,24 +321,42 @@ class Warehouse:
         entry = f"{self.database}.{name}"
         if not self.spark.catalog.tableExists(entry):
             return
-        if self.spark.catalog.getTable(entry).tableType != "EXTERNAL":
+        kind = self.spark.catalog.getTable(entry).tableType
+        if kind not in ("EXTERNAL", "VIEW"):
             raise ValueError(f"{entry} is not a warehouse table; dropping it would delete its data.")
-        self.spark.sql(f"DROP TABLE {entry}")
+        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {entry}")
+
+    def _register_folder(self, name: str, version: _Version, location: str) -> None:
+        clustering = f"CLUSTERED BY (patient_id) SORTED BY (patient_id) INTO {version.buckets} BUCKETS"
+        self._unregister(name)
+        self.spark.sql(
+            f"CREATE TABLE {self.database}.{name} ({version.columns}) USING parquet"
+            f" OPTIONS (recursiveFileLookup 'true') {clustering if version.buckets else ''}"
+            f" LOCATION {sql_literal(location)}"
+        )
+
+    def _register_table(self, name: str, version: _Version) -> None:
+        """One whole folder is a plain table. Otherwise a view picks the files, before any is opened."""
+        first, *more = self._locations(version)
+        if not more:
+            self._register_folder(name, version, first)
+            return
+        folders = {f"{name}__parts": files.join(self.folder, version.folder)}
+        if version.linked:
+            folders[f"{name}__linked"] = version.linked
+        for entry, location in folders.items():
+            self._register_folder(entry, version, location)
+        scans = [f"SELECT * FROM {self.database}.{entry} WHERE {version.holds(_FILE_NAME)}" for entry in folders]
+        self._unregister(name)
+        self.spark.sql(f"CREATE VIEW {self.database}.{name} AS {' UNION ALL '.join(scans)}")
 
     def _register(self) -> None:
         """Bring the catalog in line with the current release."""
         self._create_database()
         changed = {name: new for name, new in self._versions.items() if new != self._registered.get(name)}
         for name, version in changed.items():
-            buckets = version["buckets"]
-            clustering = f"CLUSTERED BY (patient_id) SORTED BY (patient_id) INTO {buckets} BUCKETS"
-            self._unregister(name)
-            self.spark.sql(
-                f"CREATE TABLE {self.database}.{name} ({version['columns']}) USING parquet"
-                f" OPTIONS (recursiveFileLookup 'true') {clustering if buckets else ''}"
-                f" LOCATION {sql_literal(self._location(version))}"
-            )
-        if changed.keys() & _DECLARED.keys():
+            self._register_table(name, version)
+        if changed.keys() & _DECLARED.keys() and self._versions.keys() >= _DECLARED.keys():
             for name in VIEW_NAMES:
                 view = f"{self.database}.{name}"
                 self.spark.sql(f"DROP VIEW IF EXISTS {view}")

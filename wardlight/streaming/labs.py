@@ -3,22 +3,25 @@
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import micros_between, utc_day
 from wardlight.functions.frames import stack
 from wardlight.functions.numbers import measured
-from wardlight.operators.ingest.upserts import MESSAGE_ORDER, WITHDRAWN, newest_per_key
+from wardlight.operators.ingest.upserts import MESSAGE_ORDER, newest_per_key
 from wardlight.operators.population.cohorts import diabetes_cohort, flag_cohort
 from wardlight.operators.quality.rules import MISSING_VALUES
-from wardlight.scaling.scratch import cached, materialize
-from wardlight.scaling.skew import fits_broadcast, lookup, lookup_small
+from wardlight.scaling.scratch import cached, materialize, scratch_scope
+from wardlight.scaling.skew import fits_broadcast, lookup
 from wardlight.streaming.job import StreamJob, sightings
 from wardlight.streaming.sinks import AppendTable, UpsertTable
+from wardlight.vocabulary import WITHDRAWN
 
 _DAY = timedelta(days=1)
 _MICROSECOND = timedelta(microseconds=1)
+# A catalog that is too large to broadcast is joined in this many slices per lab, as a few labs prevail.
+_CATALOG_SLICES = 32
 
 
 def _unseen(messages: DataFrame) -> DataFrame:
@@ -82,12 +85,14 @@ class RangeAlerts(StreamJob):
         self.alerts = AppendTable(spark, self.path("alerts"), schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        catalog = F.broadcast(self.catalog) if fits_broadcast(self.catalog) else self.catalog
+        slices = 1 if fits_broadcast(self.catalog) else _CATALOG_SLICES
+        catalog = self.catalog.withColumn("slice", F.explode(F.lit(list(range(slices)))))
         value = measured("value")
         flag = F.when(value < F.col("low_limit"), "low").when(value > F.col("high_limit"), "high")
         return _unseen(
             stream.where(~F.col("status").eqNullSafe(WITHDRAWN))
-            .join(catalog, ["loinc_code", "unit"])
+            .withColumn("slice", F.pmod(F.hash("message_id"), F.lit(slices)))
+            .join(F.broadcast(catalog) if slices == 1 else catalog, ["loinc_code", "unit", "slice"])
             .select("message_id", "observation_id", "patient_id", "lab_name", "value", flag.alias("flag"))
             .where("flag IS NOT NULL")
         )
@@ -108,9 +113,9 @@ class RangeAlerts(StreamJob):
 class CurrentLabResults(StreamJob):
     """Keep each patient's current result per lab through corrections, withdrawals and late messages.
 
-    The state holds the standing message of each result. A withdrawal must bring back the result
-    before it, so all standing results are also kept in a table, and each batch works out again only
-    the patients and labs that it touches. No patient's history is ever one state entry.
+    The state holds the standing message of each result. An arriving result is compared only with the
+    current one of its slot, which is its patient and lab. All standing results are also kept by slot,
+    but a slot's history is read only when its current result is withdrawn, moved or dated back.
     """
 
     input_table = "lab_feed"
@@ -120,50 +125,54 @@ class CurrentLabResults(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        current = f"patient_id string, loinc_code string, {self._SHOWN}"
-        message = f"{current}, issued_at timestamp, message_id bigint"
-        self.arrivals = AppendTable(spark, self.path("arrivals"), message)
-        self.standing = UpsertTable(
-            spark, self.path("standing"), message, [*self._SLOT, "observation_id"]
-        )
-        self.current = UpsertTable(spark, self.path("current"), current, self._SLOT)
+        message = f"patient_id string, loinc_code string, {self._SHOWN}, issued_at timestamp, message_id bigint"
+        self.by_id = UpsertTable(spark, self.path("by_id"), message, ["observation_id"])
+        self.by_slot = UpsertTable(spark, self.path("by_slot"), message, [*self._SLOT, "observation_id"], self._SLOT)
+        self.current = UpsertTable(spark, self.path("current"), message, self._SLOT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        messages = stream.where("observation_id IS NOT NULL").select(*self.arrivals.schema.names)
+        messages = stream.where("observation_id IS NOT NULL").select(*self.by_id.schema.names)
         return newest_per_key(messages, ["observation_id"], MESSAGE_ORDER)
 
+    @scratch_scope()
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = self.arrivals.write(batch, batch_id)
-        earlier = self.standing.versions(before=batch_id)
-        # A correction may move a result to another patient or lab; an empty row voids its old place.
-        vacated = (
-            earlier.join(arrivals.select("observation_id"), "observation_id", "left_semi")
-            .select(*self.standing.keys)
-            .subtract(arrivals.select(*self.standing.keys))
-        )
-        changes = self.standing.write(stack([arrivals.dropna(subset=self._SLOT), vacated]), batch_id)
+        place = self.by_slot.keys
+        arrivals = self.by_id.write(batch, batch_id)
+        # A correction may move a result to another slot; an empty row voids its old place.
+        vacated = self.by_id.find(arrivals, before=batch_id).select(*place).join(arrivals, place, "left_anti")
+        changes = self.by_slot.write(stack([arrivals, vacated]).dropna(subset=self._SLOT), batch_id)
+
+        revisions = changes.select(*place, F.struct(self._rank().alias("rank")).alias("revision"))
+        fell = F.col("revision").isNotNull() & F.coalesce(F.col("revision.rank") < self._rank(), F.lit(True))
+        shown = self.current.find(changes, before=batch_id).join(revisions, place, "left")
+        shown = materialize(shown.withColumn("fell", fell).drop("revision"))
+        contenders = [changes, shown.where("NOT fell")]
+        if not shown.where("fell").isEmpty():
+            contenders.append(self.by_slot.find(shown.where("fell")))
+        latest = F.max_by(F.struct(*self.current.schema.names[len(self._SLOT) :]), self._rank())
+        slots = stack(contenders).groupBy(*self._SLOT).agg(latest.alias("latest"))
+        self.current.write(slots.select(*self._SLOT, "latest.*"), batch_id)
 
-        history = lookup_small(earlier, changes.select(*self._SLOT).distinct(), self._SLOT, "left_semi")
-        results = self.standing.newest(stack([history, changes.withColumn("batch_id", F.lit(batch_id))]))
+    @staticmethod
+    def _rank() -> Column:
+        """Puts the usable results of a slot in order; null for the others."""
         usable = (
             ~F.col("status").eqNullSafe(WITHDRAWN)
             & measured("value").isNotNull()
             & F.col("effective_date").isNotNull()
         )
-        shown = F.struct(*self.current.schema.names[len(self._SLOT) :])
-        latest = F.max_by(shown, F.when(usable, F.struct("effective_date", *MESSAGE_ORDER)))
-        slots = results.groupBy(*self._SLOT).agg(latest.alias("latest"))
-        self.current.write(slots.select(*self._SLOT, "latest.*"), batch_id)
+        return F.when(usable, F.struct("effective_date", *MESSAGE_ORDER))
 
     def result(self) -> DataFrame:
-        return self.current.read().where("observation_id IS NOT NULL")
+        return self.current.read().where("observation_id IS NOT NULL").drop(*MESSAGE_ORDER)
 
 
 class ResultTurnaround(StreamJob):
     """Pair each result's first preliminary message with the first final one issued from then on.
 
     A late message can move either time, so all issue times are kept. They lie in a table and not in
-    a list per result, which a sender that reuses one id would grow without bound.
+    a list per result, which a sender that reuses one id would grow without bound. A result's
+    earlier times are read only when a preliminary message opens it or moves its start.
     """
 
     input_table = "lab_feed"
@@ -177,7 +186,7 @@ class ResultTurnaround(StreamJob):
             " wait_seconds bigint, outcome string"
         )
         self.issues = UpsertTable(
-            spark, self.path("issues"), issues, ["observation_id", "is_final", "issued_at"]
+            spark, self.path("issues"), issues, ["observation_id", "is_final", "issued_at"], ["observation_id"]
         )
         self.pairs = UpsertTable(spark, self.path("pairs"), pairs, ["observation_id"])
 
@@ -185,11 +194,15 @@ class ResultTurnaround(StreamJob):
         relevant = stream.where("observation_id IS NOT NULL AND status IN ('preliminary', 'final')")
         return relevant.selectExpr("observation_id", "status = 'final' AS is_final", "issued_at")
 
+    @scratch_scope()
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.issues.write(batch.distinct(), batch_id).select("observation_id")
-        touched = lookup_small(self.issues.versions(), arrived.distinct(), ["observation_id"], "left_semi")
-        with cached(touched) as issues:
-            self.pairs.write(self._paired(issues), batch_id)
+        arrived = self.issues.write(batch.distinct(), batch_id)
+        paired = materialize(self.pairs.find(arrived, before=batch_id))
+        opening = arrived.where("NOT is_final").groupBy("observation_id").agg(F.min("issued_at").alias("opens_at"))
+        moved = opening.join(paired, "observation_id", "left").where("(opens_at < preliminary_at) IS NOT FALSE")
+        ends = "stack(2, false, preliminary_at, true, final_at) AS (is_final, issued_at)"
+        issues = [arrived, paired.selectExpr("observation_id", ends), self.issues.find(moved, before=batch_id)]
+        self.pairs.write(self._paired(materialize(stack(issues))), batch_id)
 
     def _paired(self, issues: DataFrame) -> DataFrame:
         key = ["observation_id"]

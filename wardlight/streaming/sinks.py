@@ -1,10 +1,13 @@
 """Parquet tables that a stream writes one batch at a time.
 
-Each batch has a folder of its own. A batch that is run again after a failure overwrites that folder,
-and readers skip folders whose writing has not finished, so every row takes effect exactly once.
+Each batch writes a folder and then notes it in the table's small manifest. Readers go by the manifest,
+so they list no old folders and skip unfinished ones. A batch that is run again after a failure takes
+the place of its first attempt, so every row takes effect exactly once.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,47 +15,54 @@ from pyspark.sql.types import StructType
 
 from wardlight.functions.frames import stack
 from wardlight.operators.ingest.upserts import newest_per_key
+from wardlight.scaling import layout
+from wardlight.scaling.skew import lookup_small
 from wardlight.sources import files
 
 
-class AppendTable:
-    """The rows of all batches."""
-
+class _BatchTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._manifest = files.join(folder, "_manifest.json")
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows and return them as read back."""
-        return self._store(rows, "batch", batch_id).drop("batch_id")
+
+class AppendTable(_BatchTable):
+    """The rows of all batches. Spark numbers batches without gaps, so the manifest names only the last."""
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows."""
+        if batch_id <= self._last_batch():
+            files.write_json(self.spark, self._manifest, {"last_batch": batch_id - 1})
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._path(batch_id))
+        files.write_json(self.spark, self._manifest, {"last_batch": batch_id})
 
     def read(self) -> DataFrame:
         """The table as of its last finished batch."""
-        return self._load(list(self._finished("batch").values())).drop("batch_id")
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, range(self._last_batch() + 1)))
 
-    def _store(self, rows: DataFrame, kind: str, batch_id: int) -> DataFrame:
-        path = files.join(self.folder, f"{kind}-{batch_id:010d}")
-        stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(path)
-        return self._load([path])
+    def _last_batch(self) -> int:
+        return (files.read_json(self.spark, self._manifest) or {}).get("last_batch", -1)
 
-    def _finished(self, kind: str) -> dict[int, str]:
-        markers = files.matching(self.spark, files.join(self.folder, f"{kind}-*", "_SUCCESS"))
-        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return {int(folder.rsplit("-", 1)[-1]): folder for folder in folders}
+    def _path(self, batch_id: int) -> str:
+        return files.join(self.folder, f"batch-{batch_id:010d}")
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
-        stamped = StructType(list(self.schema)).add("batch_id", "long")
-        return self.spark.read.schema(stamped).parquet(*paths)
+
+class _Run(NamedTuple):
+    """A folder with the changes of `batches` consecutive batches, divided into key ranges."""
+
+    name: str
+    batches: int
+    ranges: int
 
 
-class UpsertTable(AppendTable):
+class UpsertTable(_BatchTable):
     """The newest row of each key, where every batch writes only the keys that it changed.
 
-    Every `snapshot_every` batches the whole table is written, so a reader merges one snapshot with
-    a bounded number of changes.
+    Whenever `merge_every` runs of equal length have piled up, they are merged into one and laid out
+    by the columns that rows are `found_by`. Both the live folders and the times that a row is written
+    grow only with the logarithm of the number of batches.
     """
 
     def __init__(
@@ -61,46 +71,79 @@ class UpsertTable(AppendTable):
         folder: str,
         schema: StructType | str,
         keys: Sequence[str],
-        snapshot_every: int = 50,
+        found_by: Sequence[str] | None = None,
+        merge_every: int = 8,
     ):
         super().__init__(spark, folder, schema)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.found_by = list(found_by or keys)
+        self.merge_every = merge_every
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        written = super().write(rows, batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            current = written.withColumn("batch_id", F.lit(batch_id))
-            whole = self.newest(self.versions(before=batch_id).union(current))
-            self._store(whole, "snapshot", batch_id)
-        return written
-
-    def read(self) -> DataFrame:
-        return self.newest(self.versions())
+        """Store a batch's rows, at most one per key, and return them as read back."""
+        earlier, run = self._runs(before=batch_id), _Run(self._new_name(batch_id), 1, 1)
+        stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        layout.write_ranges(stamped, self._path(run))
+        runs = [*earlier, run]
+        while len(runs) >= self.merge_every and runs[-self.merge_every].batches == runs[-1].batches:
+            runs[-self.merge_every :] = [self._merge(runs[-self.merge_every :], batch_id)]
+        files.write_json(self.spark, self._manifest, {"last_batch": batch_id, "runs": runs, "earlier": earlier})
+        return self._load([self._path(run)]).drop("batch_id")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as of its last finished batch, or as it was `before` the batch now running."""
+        return self._newest(self._load([self._path(run) for run in self._runs(before)])).drop("batch_id")
+
+    def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of `read` that `wanted` names by `found_by`. Only their key ranges are read."""
+        runs, wanted = self._runs(before), wanted.select(*self.found_by).distinct()
+        touched = layout.touched_ranges(wanted, self.found_by, max((run.ranges for run in runs), default=1))
+        folders = [layout.range_folders(self.spark, self._path(run), run.ranges, touched) for run in runs]
+        versions = self._load(sum(folders, []))
+        found = lookup_small(versions, wanted, self.found_by, "left_semi") if runs else versions
+        return self._newest(found).select(*self.schema.names)
 
     def folded(self, changes: DataFrame, batch_id: int, **how: Callable[[str], Column]) -> DataFrame:
-        """The rows that a batch's `changes` touch, each named column aggregated with its old value."""
-        before = self.newest(self.versions(before=batch_id))
+        """The rows that a batch's `changes` touch, each named column aggregated with its old value.
+
+        It reads the whole table, and so suits tables of totals.
+        """
         return (
-            stack([before, changes.withColumn("touched", F.lit(True))])
+            stack([self.read(before=batch_id), changes.withColumn("touched", F.lit(True))])
             .groupBy(*self.keys)
             .agg(F.max("touched").alias("touched"), *[fold(name).alias(name) for name, fold in how.items()])
             .where("touched")
             .drop("touched")
         )
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The rows that make up the table, with their `batch_id`, optionally up to some batch."""
+    def superseded_folders(self) -> list[str]:
+        """Runs that neither readers nor a repeated batch need, for a retention policy to remove."""
+        manifest = files.read_json(self.spark, self._manifest) or {"runs": [], "earlier": []}
+        needed = {name for name, *_ in manifest["runs"] + manifest["earlier"]}
+        stored = files.matching(self.spark, files.join(self.folder, "run-*"))
+        return [folder for folder in stored if folder.rsplit("/", 1)[-1] not in needed]
+
+    def _runs(self, before: int | None) -> list[_Run]:
+        manifest = files.read_json(self.spark, self._manifest)
+        if manifest is None:
+            return []
+        return [_Run(*run) for run in manifest["earlier" if before == manifest["last_batch"] else "runs"]]
 
-        def usable(kind: str) -> dict[int, str]:
-            found = self._finished(kind)
-            return {batch: path for batch, path in found.items() if before is None or batch < before}
+    def _merge(self, runs: Sequence[_Run], batch_id: int) -> _Run:
+        versions = self._load([self._path(run) for run in runs])
+        merged = _Run(self._new_name(batch_id), sum(run.batches for run in runs), layout.ranges_for(versions))
+        layout.write_ranges(self._newest(versions), self._path(merged), self.found_by, merged.ranges)
+        return merged
 
-        snapshots = usable("snapshot")
-        start = max(snapshots, default=-1)
-        changes = [path for batch, path in usable("batch").items() if batch > start]
-        return self._load([snapshots[start], *changes] if snapshots else changes)
+    def _new_name(self, batch_id: int) -> str:
+        return f"run-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+
+    def _path(self, run: _Run) -> str:
+        return files.join(self.folder, run.name)
+
+    def _load(self, paths: Sequence[str]) -> DataFrame:
+        stamped = StructType(list(self.schema)).add("batch_id", "long")
+        return self.spark.read.schema(stamped).parquet(*paths, recursiveFileLookup=True)
 
-    def newest(self, versions: DataFrame) -> DataFrame:
-        """Reduce `versions`, perhaps filtered to some keys, to the current row of each key."""
-        return newest_per_key(versions, self.keys, ["batch_id"]).drop("batch_id")
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return newest_per_key(versions, self.keys, ["batch_id"])
