@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, run_sql, tuples
 from wardlight.functions.numbers import measured
+from wardlight.operators.ingest.encode import patient_bundles
 from wardlight.operators.population.privacy import Pseudonyms
 from wardlight.operators.quality.checks import run_checks
 from wardlight.operators.quality.rules import ENCOUNTER_LINK, PATIENT_LINKS, QualityRules
 from wardlight.plans import exports
 from wardlight.plans.parse import parse_bundle_files
+from wardlight.scaling.skew import HOT_ROWS_SETTING
 from wardlight.schemas import CLINICAL_TABLES
+from wardlight.session import session_settings
 from wardlight.sources.synthetic import DIAGNOSES, synthetic_bundles
 from wardlight.sources.tables import read_clinical, read_tables
 from wardlight.specification import load_sql
@@ -56,7 +59,7 @@ def test_only_records_beyond_the_limit_are_split(spark, any_dir, tmp_path):
         assert not any(nothing in json.dumps(document) for nothing in (": null", ": {}", ": []", '"NaN"'))
         kinds.setdefault(owner, Counter()).update(resource["resourceType"] for resource in resources)
         sizes.setdefault(owner, []).append(len(resources))
-    assert all(max(own) <= 45 and (len(own) == 1) == (sum(own) <= 45) for own in sizes.values())
+    assert all(max(own) <= 45 and len(own) == math.ceil(sum(own) / 45) for own in sizes.values())
     expected = [
         (
             owner.removeprefix("Patient/"),
@@ -69,6 +72,16 @@ def test_only_records_beyond_the_limit_are_split(spark, any_dir, tmp_path):
     assert_same_rows(report, expected)
 
 
+def test_bundles_do_not_depend_on_settings_although_a_hot_patient_is_sliced(spark, awkward_dir):
+    tables = read_clinical(spark, awkward_dir)
+    unsliced = tuples(patient_bundles(tables, 10))
+    for partitions in ("3", "11"):
+        with session_settings(spark, {HOT_ROWS_SETTING: "12", "spark.sql.shuffle.partitions": partitions}):
+            sliced = patient_bundles(tables, 10)
+            assert "_slice" in physical_plan(sliced)
+            assert_same_rows(sliced, unsliced)
+
+
 def test_invented_bundles_depend_on_the_seed_and_not_on_partitions(spark):
     one, many, other = (synthetic_bundles(spark, 30, *options) for options in ((1, 1), (1, 7), (2, 1)))
     assert_same_rows(one, many)

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.frames import named, stack
+from wardlight.scaling.ordering import RunningTotal, ordered_window
 from wardlight.scaling.skew import find_hot_keys
 from wardlight.schemas import CLINICAL_TABLES, Table, Tables
 from wardlight.vocabulary import LOINC_SYSTEM, RACE_EXTENSION, SNOMED_SYSTEM
@@ -84,8 +85,8 @@ def bundle_json(entries: Column) -> Column:
 def patient_bundles(tables: Tables, max_resources: int = 1_000) -> DataFrame:
     """One row (patient_id, payload) per bundle, covering every row that names a patient.
 
-    A patient with at most `max_resources` rows gets one bundle, and a larger record gets several.
-    The largest records are salted first, so that their bundles are built by many tasks.
+    A patient's resources are put in order and cut every `max_resources`, so the bundles depend on
+    the rows alone. The largest records are numbered in slices, and built by many tasks.
     """
     if max_resources < 1:
         raise ValueError("A bundle must be allowed at least one resource.")
@@ -100,12 +101,11 @@ def patient_bundles(tables: Tables, max_resources: int = 1_000) -> DataFrame:
         for position, table in enumerate(CLINICAL_TABLES)
     )
     hot = find_hot_keys(entries, ["patient_id"], keep_whole=max_resources)
-    number = F.row_number().over(Window.partitionBy("patient_id", "salt").orderBy("position", "entry"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"]
+    # Entries that tie in this order are equal, so it does not matter which of them comes first.
+    numbered = ordered_window(entries, ["patient_id"], ["position", "entry"], {"number": RunningTotal()}, hot)
+    in_order = F.sort_array(F.collect_list(F.struct("number", "entry")))["entry"]
     return (
-        entries.withColumn("salt", hot.salt(entries, ["patient_id"]))
-        .withColumn("part", F.ceil(number / max_resources))
-        .groupBy("patient_id", "salt", "part")
+        numbered.groupBy("patient_id", F.ceil(F.col("number") / max_resources))
         .agg(bundle_json(in_order).alias("payload"))
         .select("patient_id", "payload")
     )

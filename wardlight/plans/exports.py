@@ -18,6 +18,7 @@ SKETCH_TABLE = "patient_sketches"
 _CHILD_COUNTS = [f"n_{table.name}" for table in CHILD_TABLES]
 
 
+@scratch_scope()
 def export_patient_bundles(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, max_resources: int = 1_000
 ) -> DataFrame:
