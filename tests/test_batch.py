@@ -167,3 +167,27 @@ def test_a_resumed_stage_without_its_input_is_an_error(spark, source, tmp_path):
     (tmp_path / "_journal.json").write_text((tmp_path / "whole" / "_journal.json").read_text())
     with pytest.raises(FileNotFoundError):
         run_batch(spark, source, str(tmp_path), resume=True)
+
+
+def test_exported_files_count_whatever_their_names_start_with(spark, tmp_path):
+    source = tmp_path / "exported 100%"
+    names = ["_b.json", ".c d.json", "_metadata.json", "inner/_e%20.json", "_temporary/_unfinished.json"]
+    for name in names:
+        (source / name).parent.mkdir(parents=True, exist_ok=True)
+        (source / name).write_text(bundle(patient(name)))
+    (source / "_SUCCESS").touch()
+    (source / "_empty.json").touch()
+    tables = parse_exported_files(spark, str(source), str(tmp_path / "tables"))
+    assert patient_ids(tables) == sorted(names[:-1])
+    assert [row.source_file.rsplit("/", 1)[-1] for row in tables["unreadable_files"].collect()] == ["_empty.json"]
+
+
+def test_a_batch_over_exported_files_resumes_after_parsing(spark, tmp_path):
+    source, output, steps = tmp_path / "exported", str(tmp_path / "out"), []
+    source.mkdir()
+    for name in ("a", "_b"):
+        (source / f"{name}.json").write_text(json.dumps(json.loads(bundle(patient(name))), indent=2))
+    with pytest.raises(Stop):
+        run_batch(spark, str(source), output, documents=True, progress=stop_at("quality"))
+    finished = run_batch(spark, str(source), output, documents=True, resume=True, progress=steps.append)
+    assert "parse" not in steps and patient_ids(finished.warehouse().clinical_tables()) == ["_b", "a"]

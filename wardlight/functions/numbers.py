@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 BIG_COUNT = "decimal(28,0)"
 
 
-def measured(name: str) -> Column:
+def measured(value: Column | str) -> Column:
     """A floating-point column with NaN as null. Spark would rank NaN above every number."""
-    return F.nanvl(F.col(name), F.lit(None).cast("double"))
+    return F.nanvl(value, F.lit(None).cast("double"))
 
 
 def flag(condition: Column) -> Column:

@@ -26,8 +26,14 @@ def _top(ordered: DataFrame, limit: int | None) -> DataFrame:
 
 
 def _dated(encounters: DataFrame) -> DataFrame:
-    dated = encounters.where("encounter_start IS NOT NULL")
-    return dated.select(year_prefix("encounter_start").alias("year"), "encounter_class")
+    """The dated encounters in the shape of `encounter_volume_by_year`, each counting once."""
+    return encounters.where("encounter_start IS NOT NULL").select(
+        year_prefix("encounter_start").alias("year"), "encounter_class", F.lit(1).alias("encounter_count")
+    )
+
+
+def _volume(of_class: Column) -> Column:
+    return total(F.when(of_class, F.col("encounter_count")))
 
 
 def encounters_per_patient(encounters: DataFrame) -> DataFrame:
@@ -40,14 +46,18 @@ def condition_prevalence(
 ) -> DataFrame:
     """Diagnosis labels by distinct affected patients, with their share of all patient rows."""
     share = rounded_percent(F.col("patients_affected"), _row_count(patients), 1)
-    ranked = (
+    prevalence = (
         conditions.where("condition_display IS NOT NULL")
         .groupBy("condition_display")
         .agg(F.count_distinct("patient_id").alias("patients_affected"))
         .withColumn("prevalence_pct", share)
-        .orderBy(F.desc("patients_affected"), "condition_display")
     )
-    return _top(ranked, limit)
+    return most_prevalent(prevalence, limit)
+
+
+def most_prevalent(prevalence: DataFrame, limit: int | None = 10) -> DataFrame:
+    """The first rows of a whole `condition_prevalence`, in its order."""
+    return _top(prevalence.orderBy(F.desc("patients_affected"), "condition_display"), limit)
 
 
 def encounter_volume_by_year(encounters: DataFrame) -> DataFrame:
@@ -68,13 +78,17 @@ def encounter_volume_pivot(
     Classes that are not listed add up in `other_classes`. With `classes=None`, a first pass finds
     the classes in the data and gives each a column.
     """
-    classified = _dated(encounters).where("encounter_class IS NOT NULL")
+    return pivot_volumes(_dated(encounters), classes)
+
+
+def pivot_volumes(volumes: DataFrame, classes: Sequence[str] | None = ENCOUNTER_CLASSES) -> DataFrame:
+    """`encounter_volume_pivot` from the counts of `encounter_volume_by_year`."""
+    by_year = volumes.where("encounter_class IS NOT NULL").groupBy("year")
     if classes is None:
-        return classified.groupBy("year").pivot("encounter_class").count().fillna(0).orderBy("year")
+        return by_year.pivot("encounter_class").sum("encounter_count").fillna(0).orderBy("year")
     kind = F.col("encounter_class")
-    cells = {name: F.count_if(kind == name) for name in classes}
-    others = F.count_if(~kind.isin(list(classes)))
-    return classified.groupBy("year").agg(*named(**cells, other_classes=others)).orderBy("year")
+    cells = {name: _volume(kind == name) for name in classes}
+    return by_year.agg(*named(**cells, other_classes=_volume(~kind.isin(list(classes))))).orderBy("year")
 
 
 def labs_by_cohort(
@@ -131,11 +145,15 @@ def demographic_breakdown(patients: DataFrame) -> DataFrame:
 
 def emergency_rate_by_year(encounters: DataFrame) -> DataFrame:
     """Each year's emergency visits as a share of its dated encounters."""
+    return emergency_rates(_dated(encounters))
+
+
+def emergency_rates(volumes: DataFrame) -> DataFrame:
+    """`emergency_rate_by_year` from the counts of `encounter_volume_by_year`."""
     is_emergency = F.col("encounter_class") == "emergency"
     return (
-        _dated(encounters)
-        .groupBy("year")
-        .agg(*named(ed_visits=F.count_if(is_emergency), total_encounters=F.count("*")))
+        volumes.groupBy("year")
+        .agg(*named(ed_visits=_volume(is_emergency), total_encounters=total("encounter_count")))
         .withColumn("ed_rate_pct", rounded_percent(F.col("ed_visits"), F.col("total_encounters"), 1))
         .orderBy("year")
     )

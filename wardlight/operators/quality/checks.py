@@ -7,8 +7,9 @@ whose table or column is absent is graded MISSING_COLUMN.
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.frames import literal_structs, named, stack
@@ -21,12 +22,24 @@ DEFAULT_RULES = QualityRules()
 SUMMARY_SECTIONS = ("referential_integrity", "value_ranges", "duplicate_keys")
 
 
+@dataclass
+class _Scan:
+    """One pass over a table that serves its row count, its completeness and its value ranges."""
+
+    rows: DataFrame
+    groups: list[Column] = field(default_factory=list)
+    figures: dict[str, Column] = field(default_factory=dict)
+    counts: list[tuple[int, str, str]] = field(default_factory=list)
+
+
 class _Tally:
     """The checks of one run, by number, and the frames that hold their partial counts."""
 
     _LABELS = "section: string, table_name: string, subject: string, detail: string, measurable: boolean"
 
-    def __init__(self) -> None:
+    def __init__(self, tables: Tables) -> None:
+        self.scans = {name: _Scan(rows) for name, rows in tables.items()}
+        self._spark = next(iter(tables.values())).sparkSession
         self._checks: list[tuple] = []
         self._parts: list[DataFrame] = []
 
@@ -46,8 +59,11 @@ class _Tally:
         records = [f"struct({check}, bigint({n_rows}), bigint({n_bad}))" for check, n_rows, n_bad in counts]
         self._parts.append(rows.selectExpr(f"inline(array({', '.join(records)})) AS (number, n_rows, n_bad)"))
 
-    def totals(self, spark: SparkSession) -> DataFrame:
-        declared = spark.range(len(self._checks), numPartitions=1)
+    def totals(self) -> DataFrame:
+        for scan in self.scans.values():
+            if scan.counts:
+                self.count(scan.rows.groupBy(*scan.groups).agg(*named(n=F.count("*"), **scan.figures)), *scan.counts)
+        declared = self._spark.range(len(self._checks), numPartitions=1)
         return (
             stack([declared.selectExpr("int(id) AS number", "0L AS n_rows", "0L AS n_bad"), *self._parts])
             .groupBy("number")
@@ -75,21 +91,19 @@ def _key_counts(columns: Iterable[tuple[int, DataFrame, str]]) -> DataFrame:
 
 
 def _count_rows(tables: Tables, rules: QualityRules, tally: _Tally) -> None:
-    numbered = [rows.selectExpr(f"{tally.declare('row_counts', name)} AS n") for name, rows in tables.items()]
-    tally.count(stack(numbered), ("n", "1", "0"))
+    for name, scan in tally.scans.items():
+        scan.counts.append((tally.declare("row_counts", name), "n", "0"))
 
 
 def _count_missing(tables: Tables, rules: QualityRules, tally: _Tally) -> None:
     for name, required in rules.required_columns.items():
-        types, filled = dict(tables[name].dtypes) if name in tables else {}, {}
+        types = dict(tables[name].dtypes) if name in tables else {}
         for column in required:
             number = tally.declare("completeness", name, column, measurable=column in types)
             if column in types:
                 value = measured(column) if types[column] in ("double", "float") else column
-                filled[number] = F.count(value).alias(f"n{number}")
-        if filled:
-            counts = tables[name].agg(F.count("*").alias("n"), *filled.values())
-            tally.count(counts, *[(number, "n", f"n - n{number}") for number in filled])
+                tally.scans[name].figures[f"filled{number}"] = F.count(value)
+                tally.scans[name].counts.append((number, "n", f"n - filled{number}"))
 
 
 def _count_orphans(tables: Tables, rules: QualityRules, tally: _Tally) -> None:
@@ -113,21 +127,15 @@ def _count_out_of_range(tables: Tables, rules: QualityRules, tally: _Tally) -> N
     if not rules.lab_ranges or not _has(tables, "observations", "lab_display"):
         return
     has_values = _has(tables, "observations", "value")
-    results = tables["observations"].selectExpr(
-        "string(lab_display) AS label", f"try_cast({'value' if has_values else 'NULL'} AS double) AS value"
-    )
-    outside, applies, counts = {}, {}, []
+    value = measured(F.expr(f"try_cast({'value' if has_values else 'NULL'} AS double)"))
+    # Every bound is counted for every label, so that rules are matched per label and not per row.
+    scan, label = tally.scans["observations"], F.col("lab_display").cast("string")
+    scan.groups.append(F.col("lab_display"))
     for lab in rules.lab_ranges:
         number = tally.declare("value_ranges", "observations", lab.label, f"{lab.low}–{lab.high}", has_values)
-        outside[f"outside{number}"] = F.count_if(~measured("value").between(lab.low, lab.high))
-        if rules.exact_labels:
-            applies[f"applies{number}"] = F.col("label") == lab.label
-        else:
-            applies[f"applies{number}"] = mentions("label", lab.label, ascii_only=False)
-        counts.append((number, f"if(applies{number}, n, 0)", f"if(applies{number}, outside{number}, 0)"))
-    # Every bound is counted for every label, so that rules are matched per label and not per row.
-    per_label = results.groupBy("label").agg(*named(n=F.count("*"), **outside))
-    tally.count(per_label.withColumns(applies), *counts)
+        applies = label == lab.label if rules.exact_labels else mentions("lab_display", lab.label, ascii_only=False)
+        scan.figures |= {f"outside{number}": F.count_if(~value.between(lab.low, lab.high)), f"applies{number}": applies}
+        scan.counts.append((number, f"if(applies{number}, n, 0)", f"if(applies{number}, outside{number}, 0)"))
 
 
 def _count_duplicates(tables: Tables, rules: QualityRules, tally: _Tally) -> None:
@@ -157,10 +165,10 @@ def run_checks(
     """One row per check: section, table_name, subject, n_rows, n_bad, pct, status and detail."""
     if not tables:
         raise ValueError("There are no tables to check.")
-    tally = _Tally()
+    tally = _Tally(tables)
     for section in sections:
         _COUNTERS[section](tables, rules, tally)
-    return _graded(tally.totals(next(iter(tables.values())).sparkSession), rules)
+    return _graded(tally.totals(), rules)
 
 
 def _graded(checks: DataFrame, rules: QualityRules) -> DataFrame:

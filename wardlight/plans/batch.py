@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.operators.quality.checks import DEFAULT_RULES
 from wardlight.operators.quality.rules import QualityRules
-from wardlight.plans.findings import ANALYST_QUERIES, CLINICAL_FINDINGS, VOLUME_DETAIL, write_findings
-from wardlight.plans.parse import parse_bundle_files
+from wardlight.plans.findings import write_all_findings
+from wardlight.plans.parse import parse_bundle_files, parse_exported_files
 from wardlight.plans.quality import quality_report
-from wardlight.scaling.concurrency import in_parallel
 from wardlight.schemas import TABLE_NAMES
 from wardlight.sources import files
 from wardlight.sources.bundles import fingerprint
@@ -54,6 +53,7 @@ def run_batch(
     source: str,
     output_dir: str,
     *,
+    documents: bool = False,
     resume: bool = False,
     strict: bool = False,
     rules: QualityRules = DEFAULT_RULES,
@@ -63,6 +63,7 @@ def run_batch(
 ) -> BatchOutput:
     """Parse, grade, load and analyse the NDJSON bundles at `source`, replacing earlier output.
 
+    With `documents`, each file is one exported bundle, which may span many lines.
     A failing grade does not stop the load. With `resume`, the stages that an earlier run finished
     for the same files and options are not done again. `progress` is told each step as it starts.
     """
@@ -75,19 +76,18 @@ def run_batch(
         warehouse.replace(tables, buckets, lambda name: progress(f"load {name}"))
 
     def analyse() -> None:
-        warehouse = output.warehouse()
-        reports = {"findings": CLINICAL_FINDINGS | VOLUME_DETAIL, "analyst_queries": ANALYST_QUERIES}
-        in_parallel(spark, lambda n: write_findings(warehouse, output.folder(n), reports[n]), reports)
+        write_all_findings(output.warehouse(), output.folder("findings"), output.folder("analyst_queries"))
 
+    parse = parse_exported_files if documents else parse_bundle_files
     stages = {
-        "parse": lambda: parse_bundle_files(spark, source, tables_dir, strict),
+        "parse": lambda: parse(spark, source, tables_dir, strict),
         "quality": lambda: quality_report(spark, tables_dir, output.folder("quality"), rules),
         "load": load,
         "findings": analyse,
     }
 
     journal = output.folder("_journal.json")
-    run = {"files": fingerprint(spark, source), "options": repr((strict, rules, buckets))}
+    run = {"files": fingerprint(spark, source, documents), "options": repr((documents, strict, rules, buckets))}
     earlier = files.read_json(spark, journal) if resume else None
     finished = earlier["finished"] if earlier and earlier["run"] == run else []
     files.write_json(spark, journal, {"run": run, "finished": finished})

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.functions.frames import stack
 from wardlight.operators.population import findings
 from wardlight.scaling.concurrency import in_parallel
-from wardlight.scaling.scratch import scratch_folder
+from wardlight.scaling.scratch import materialize, scratch_folder, scratch_scope
 from wardlight.schemas import Tables
 from wardlight.sources import files
 from wardlight.sources.tables import write_tables
@@ -22,6 +22,9 @@ class Finding(NamedTuple):
     operator: Callable[..., DataFrame]
     inputs: tuple[str, ...]
 
+    def of(self, warehouse: Warehouse) -> DataFrame:
+        return self.operator(*map(warehouse.table, self.inputs))
+
 
 CLINICAL_FINDINGS = {
     "condition_prevalence": Finding(findings.condition_prevalence, ("conditions", "patients")),
@@ -53,12 +56,28 @@ def write_findings(
     warehouse: Warehouse, findings_dir: str, wanted: Mapping[str, Finding] = CLINICAL_FINDINGS
 ) -> dict[str, DataFrame]:
     """Overwrite one Parquet table per finding, its rows in report order, and return them."""
+    results = in_parallel(warehouse.spark, lambda name: wanted[name].of(warehouse), wanted)
+    return write_tables(results, findings_dir)
 
-    def build(name: str) -> DataFrame:
-        operator, inputs = wanted[name]
-        return operator(*[warehouse.table(table) for table in inputs])
 
-    return write_tables(in_parallel(warehouse.spark, build, wanted), findings_dir)
+@scratch_scope()
+def write_all_findings(warehouse: Warehouse, findings_dir: str, analyst_dir: str) -> None:
+    """Write both reports. The prevalence and the yearly volumes that they share are counted once."""
+    wanted = CLINICAL_FINDINGS | VOLUME_DETAIL | ANALYST_QUERIES
+    derived = {"encounter_volume_pivot": findings.pivot_volumes, "emergency_rate_by_year": findings.emergency_rates}
+
+    def build(name: str) -> DataFrame:
+        result = wanted[name].of(warehouse)
+        return materialize(result) if name in ("condition_prevalence", *VOLUME_DETAIL) else result
+
+    results = in_parallel(warehouse.spark, build, [name for name in wanted if name not in derived])
+    results |= {name: derive(results["encounter_volume_by_year"]) for name, derive in derived.items()}
+    top_ten = {"condition_prevalence": findings.most_prevalent(results["condition_prevalence"])}
+    reports = {
+        findings_dir: {name: results[name] for name in CLINICAL_FINDINGS | VOLUME_DETAIL} | top_ten,
+        analyst_dir: {name: results[name] for name in ANALYST_QUERIES},
+    }
+    in_parallel(warehouse.spark, lambda folder: write_tables(reports[folder], folder), reports)
 
 
 def _cells(name: str, result: DataFrame) -> DataFrame:

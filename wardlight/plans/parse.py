@@ -34,7 +34,7 @@ def parse_bundle_files(
     Blank lines are skipped. Malformed ones go to the table `malformed_lines`; with `strict`, they
     stop the job before anything is written. Returns the written tables.
     """
-    records = materialize(flatten_with_rejects(read_bundles(spark, source)))
+    records = materialize(flatten_with_rejects(read_bundles(spark, source)), partition_by="table_name")
     malformed = malformed_lines(records, "source_file")
     if strict and (example := malformed.select("source_file").first()):
         raise MalformedBundleError(f"A line of {example.source_file} is not one JSON object.")
@@ -42,15 +42,20 @@ def parse_bundle_files(
 
 
 @scratch_scope()
-def parse_exported_files(spark: SparkSession, source: str, tables_dir: str) -> dict[str, DataFrame]:
+def parse_exported_files(
+    spark: SparkSession, source: str, tables_dir: str, strict: bool = False
+) -> dict[str, DataFrame]:
     """Overwrite the flat tables in `tables_dir` from files that each hold one whole bundle.
 
     References by `fullUrl` are resolved inside each file. Files that are empty or not one JSON
-    object are listed in the table `unreadable_files`. Returns the written tables.
+    object are listed in the table `unreadable_files`; with `strict`, they stop the job before
+    anything is written. Returns the written tables.
     """
     documents = read_bundle_documents(spark, source)
-    records = materialize(flatten_with_rejects(documents, whole_files=True))
+    records = materialize(flatten_with_rejects(documents, whole_files=True), partition_by="table_name")
     unreadable = malformed_lines(records, "source_file").select("source_file")
+    if strict and (example := unreadable.first()):
+        raise MalformedBundleError(f"{example.source_file} is not one JSON object.")
     return write_tables({**flat_tables(records), UNREADABLE_FILES: unreadable}, tables_dir)
 
 

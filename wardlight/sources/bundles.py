@@ -4,6 +4,12 @@ Bundles are read as text, so that a broken one can be set aside unchanged. The d
 applied by `wardlight.operators.ingest.decode`.
 """
 
+import zlib
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +19,11 @@ _NDJSON_FOLDER = "bundles.ndjson"
 _BYTES_PER_TASK = 128 * 1024 * 1024
 
 
-def _scan(spark: SparkSession, source: str, whole_files: bool) -> DataFrame:
+def _scan(spark: SparkSession, source: str, whole_files: bool, may_be_empty: bool = False) -> DataFrame:
     files.require(spark, source, "bundle files")
     reader = spark.read.schema("payload string")
     text = reader.text(str(source), wholetext=whole_files, recursiveFileLookup=True)
-    if files.listed_files(text).isEmpty():
+    if not may_be_empty and not files.has_files(text):
         raise FileNotFoundError(f"No bundle files at {source}")
     return text.select(F.col("_metadata.file_path").alias("source_file"), "payload")
 
@@ -27,21 +33,44 @@ def _file_details(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.format("binaryFile").load(str(source), recursiveFileLookup=True)
 
 
+def _read_hidden(spark: SparkSession, hidden: Sequence[files.HiddenFile]) -> DataFrame:
+    """No reader of Spark opens these files, so the executors fetch them through Arrow."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for uri in batch["source_file"].to_pylist():
+                system, path = FileSystem.from_uri(quote(uri, safe="%/:@"))
+                with system.open_input_stream(path) as stream:
+                    yield pa.record_batch({"source_file": [uri], "payload": [stream.read()]})
+
+    uris = spark.createDataFrame(pa.table({"source_file": [file.uri for file in hidden]}))
+    tasks = min(len(hidden), spark.sparkContext.defaultParallelism)
+    fetched = uris.repartition(tasks).mapInArrow(fetch, "source_file string, payload binary")
+    return fetched.withColumn("payload", F.col("payload").cast("string"))
+
+
 def read_bundles(spark: SparkSession, source: str) -> DataFrame:
     """One row (source_file, payload) per line of an NDJSON file, folder or glob pattern."""
     return _scan(spark, source, whole_files=False)
 
 
 def read_bundle_documents(spark: SparkSession, source: str) -> DataFrame:
-    """One row (source_file, payload) per file, for bundles that span many lines."""
-    documents = _scan(spark, source, whole_files=True)
+    """One row (source_file, payload) per file, for bundles that span many lines.
+
+    Another system has named these files, so those that start with '_' or '.' count too.
+    """
+    hidden = files.hidden_files(spark, source)
+    documents = _scan(spark, source, whole_files=True, may_be_empty=bool(hidden))
     cores = spark.sparkContext.defaultParallelism
     sizes = _file_details(spark, source).select("_metadata.file_path", "length").coalesce(cores)
     # Spark gives a task some 30 files however small they are, and each task writes its own files.
     tasks = max(cores, (sizes.agg(F.sum("length")).first()[0] or 0) // _BYTES_PER_TASK)
     # Scans skip files of length zero: those that are listed but have no size.
     empty = files.listed_files(documents).subtract(sizes.select("file_path"))
-    return documents.coalesce(tasks).union(empty.withColumn("payload", F.lit("")))
+    visible = documents.coalesce(tasks).union(empty.withColumn("payload", F.lit("")))
+    if not hidden:
+        return visible
+    return visible.where(~F.col("source_file").rlike("/[._][^/]*$")).union(_read_hidden(spark, hidden))
 
 
 def write_bundles(lines: DataFrame, folder: str) -> str:
@@ -51,9 +80,10 @@ def write_bundles(lines: DataFrame, folder: str) -> str:
     return path
 
 
-def fingerprint(spark: SparkSession, source: str) -> str:
+def fingerprint(spark: SparkSession, source: str, with_hidden: bool = False) -> str:
     """A digest of the names, sizes and change times of the files, whose content is not read."""
     files.require(spark, source, "bundle files")
     listing = _file_details(spark, source)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.concat_ws("_", F.count("*"), F.hex(digest))).first()[0]
+    hidden = zlib.crc32(repr(sorted(files.hidden_files(spark, source))).encode()) if with_hidden else None
+    return listing.agg(F.concat_ws("_", F.count("*"), F.hex(digest), F.lit(hidden))).first()[0]

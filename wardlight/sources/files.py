@@ -4,11 +4,23 @@ This is the only module that talks to Hadoop's file system API. Table data never
 """
 
 import json
+import re
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Hidden names, apart from the markers and checksums that Hadoop's writers leave beside the data.
+_HIDDEN_DATA = re.compile(r"(?!_SUCCESS$|\..*\.crc$)[._]")
+
+
+class HiddenFile(NamedTuple):
+    """A file that Spark's readers pass over because of its name."""
+
+    uri: str
+    length: int
+    modified: int
+
 
 def join(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a plain path or a URI."""
@@ -39,6 +51,11 @@ def require(spark: SparkSession, pattern: str, what: str) -> None:
         raise FileNotFoundError(f"No {what} at {pattern}")
 
 
+def has_files(scan: DataFrame) -> bool:
+    """Whether Spark listed any file for a scan, be it an empty one."""
+    return len(scan._jdf.inputFiles()) > 0
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `path` of each file that Spark listed for a scan, also the empty ones that it skips."""
     spark = scan.sparkSession
@@ -49,18 +66,44 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return listed.selectExpr("replace(value, ':///', ':/') AS path")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a small JSON file, or None if there is no such file."""
+def hidden_files(spark: SparkSession, pattern: str) -> list[HiddenFile]:
+    """The files at or below a path or pattern whose names start with '_' or '.', apart from markers.
+
+    Folders with such names hold work in progress, and are not searched.
+    """
+    system, location = _locate(spark, pattern)
+    top = system.makeQualified(location).depth()
+    found = list(system.globStatus(location) or [])
+    while system.globStatus(_locate(spark, join(pattern, "*"))[1]):
+        found += system.globStatus(_locate(spark, join(pattern, "[._]*"))[1])
+        pattern = join(pattern, "*")
+    hidden = []
+    for status in found:
+        path = status.getPath()
+        *folders, name = path.toUri().getPath().split("/")[top:]
+        if status.isFile() and _HIDDEN_DATA.match(name) and not any(f.startswith(("_", ".")) for f in folders[1:]):
+            hidden.append(HiddenFile(path.toUri().toString(), status.getLen(), status.getModificationTime()))
+    return hidden
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file, or None if there is no such file."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode("utf-8-sig")
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file, or None if there is no such file."""
+    text = read_text(spark, path)
+    return None if text is None else json.loads(text)
+
+
 def write_json(spark: SparkSession, path: str, content: Any, overwrite: bool = True) -> None:
     """Write a small JSON file under a hidden name and rename it, so that none is seen in part."""
     system, location = _locate(spark, path)
