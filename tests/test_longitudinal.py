@@ -5,9 +5,9 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import assert_same_rows, clinical_frames, frame_of, tuples
+from tests.support import assert_same_rows, bundle, clinical_frames, frame_of, lines, tuples
 from wardlight.operators.longitudinal import diabetes, kidney, visits
-from wardlight.operators.population import comorbidity
+from wardlight.operators.population import comorbidity, identity
 from wardlight.operators.quality import profiling, repairs
 from wardlight.vocabulary import A1C, CREATININE
 
@@ -27,6 +27,12 @@ def results(spark, lab, *rows):
     return frame_of(spark, "observations", columns, dated)
 
 
+def catalog(spark):
+    units = [("mg/dL", 0.4, 5.0, 1.0), ("µmol/L", 35.0, 442.0, 0.01)]
+    rows = [(CREATININE.code, CREATININE.label, CREATININE.unit, *unit) for unit in units]
+    return frame_of(spark, "lab_catalog", "loinc_code lab_name standard_unit unit low_limit high_limit factor", rows)
+
+
 def diabetics(spark, *names):
     rows = [(name, "Diabetes", day(0)) for name in names]
     return frame_of(spark, "conditions", "patient_id condition_display onset_date", rows)
@@ -80,7 +86,7 @@ def test_low_filtration_is_chronic_only_without_a_normal_result_between(spark):
     people = [("a", "male", "1960-05-05"), ("b", "Female", "1960-05-05"), ("c", "other", "1960-05-05")]
     patients = frame_of(spark, "patients", "patient_id gender birth_date", people)
     rows = [("a", 0, 2.0), ("a", 90, 2.0), ("b", 0, 2.0), ("b", 50, 0.7), ("b", 120, 2.0), ("c", 0, 2.0)]
-    stages = kidney.kidney_function_stages(results(spark, CREATININE, *rows), patients)
+    stages = kidney.kidney_function_stages(results(spark, CREATININE, *rows), patients, catalog(spark))
     assert sorted(tuples(stages)) == [
         ("a", day(90), pytest.approx(37.5, abs=0.05), "G3b", day(0), True),
         ("b", day(120), pytest.approx(28.1, abs=0.05), "G4", day(120), False),
@@ -121,3 +127,50 @@ def test_an_orphan_goes_to_the_patient_that_its_id_or_its_visit_points_to(spark)
             ("observations", "ghost", None, "none"),
         ],
     )
+
+
+def test_patients_without_an_onset_are_recalled_and_a_withdrawn_test_does_not_count(spark):
+    names = ["tested long ago", "tested lately", "withdrawn", "no date at all"]
+    patients = frame_of(spark, "patients", "patient_id", [(name,) for name in names])
+    conditions = frame_of(spark, "conditions", "patient_id condition_display", [(name, "Diabetes") for name in names])
+    rows = [(names[0], day(0), None), (names[1], day(190), None), (names[2], day(7), "final")]
+    rows = [(*row, A1C.code, 6.0) for row in [*rows, (names[2], day(190), "entered-in-error")]]
+    tests = frame_of(spark, "observations", "patient_id effective_date status loinc_code value", rows)
+    due = diabetes.overdue_a1c_tests(conditions, tests, patients, date.fromisoformat(day(200)))
+    assert_same_rows(due.select("patient_id", "days_overdue"), [(names[0], 17), (names[2], 10), (names[3], None)])
+
+
+def test_kidney_stages_convert_units_and_skip_future_and_withdrawn_results(spark):
+    people = [(name, "male", "1960-05-05") for name in "abc"]
+    patients = frame_of(spark, "patients", "patient_id gender birth_date", people)
+    rows = [
+        ("a", day(0), CREATININE.code, None, 200.0, "µmol/L", None),
+        ("a", day(5), CREATININE.code, "Creatinine", 0.7, "mg/dL", "entered-in-error"),
+        ("a", "2099-12-31", CREATININE.code, "Creatinine", 0.7, "mg/dL", "final"),
+        ("b", day(1), "LOCAL-1", "CREATININE ", 2.0, "mg/dl", "final"),
+        ("c", day(0), "ratio", "BUN/creatinine ratio", 2.0, "mg/dL", "final"),
+        ("c", day(0), CREATININE.code, "Creatinine", 2.0, "µmol/L", "final"),
+    ]
+    columns = "patient_id effective_date loinc_code lab_display value unit status"
+    stages = kidney.kidney_function_stages(frame_of(spark, "observations", columns, rows), patients, catalog(spark))
+    egfr = pytest.approx(37.5, abs=0.05)
+    assert sorted(row[:3] for row in tuples(stages)) == [("a", day(0), egfr), ("b", day(1), egfr)]
+
+
+def test_the_gate_loads_a_sound_delivery_and_holds_a_destroyed_one(spark):
+    sound = bundle({"resourceType": "Patient", "id": "a", "gender": "male", "birthDate": "1960-05-05"})
+
+    def judged(*payloads):
+        rows = repairs.delivery_quality_gate(clinical_frames(spark), lines(spark, *payloads)).collect()
+        return {row.decision for row in rows}, {row.subject: row.status for row in rows if row.worse}
+
+    # The short lines are cut off on purpose.
+    assert judged(*[sound] * 30, sound[:20], "") == ({"load"}, {"malformed_lines": "WARN"})
+    assert judged(sound[:20], sound[:30]) == ({"hold"}, {"malformed_lines": "FAIL", "usable_resources": "FAIL"})
+
+
+def test_a_person_has_the_distinct_records_of_all_linked_ids(spark):
+    visits = [{"encounter_id": visit, "patient_id": name} for visit, name in ["1a", "1b", "2b", "3x", "4c", "5z"]]
+    tables = clinical_frames(spark, patients=[{"patient_id": name} for name in "aabc"], encounters=visits)
+    links = frame_of(spark, "patient_links", "patient_id other_patient_id", ["bx", "xa", "yz"])
+    assert_same_rows(identity.person_summary(tables, links), [("a", 2, 0, 3, 0), ("c", 1, 0, 1, 0)])

@@ -9,7 +9,7 @@ from wardlight.functions.dates import valid_day
 from wardlight.functions.frames import literal_rows, named, stack
 from wardlight.functions.numbers import total
 from wardlight.operators.longitudinal.calendars import annotate_days, calendar
-from wardlight.operators.longitudinal.results import dated_results
+from wardlight.operators.longitudinal.results import dated_results, not_withdrawn
 from wardlight.operators.population.cohorts import diabetes_cohort, diabetes_onsets
 from wardlight.vocabulary import A1C, STUDY_END, STUDY_START
 
@@ -68,21 +68,24 @@ def overdue_a1c_tests(
     """A recall list: known diabetes patients whose next A1c test was due before `as_of`.
 
     A test is due half a year after a result below `target` and a quarter after any other. Without
-    any result it is due a quarter after the diagnosis. Of several on one day the greatest counts.
+    any result it is due a quarter after the diagnosis. A patient with neither date is listed without
+    a due date. Of several results on one day the greatest counts. Withdrawn results and dates after
+    `as_of` are ignored.
     """
     last_tests = (
-        dated_results(observations, A1C)
+        dated_results(not_withdrawn(observations), A1C)
         .where(F.col("day") <= as_of)
         .groupBy("patient_id")
         .agg(F.max(F.struct("day", "value")).alias("last"))
     )
     wait = F.when(F.col("last.value") < target, _HALF_YEAR).otherwise(_QUARTER)
     return (
-        diabetes_onsets(conditions)
+        diabetes_cohort(conditions)
         .join(patients.select("patient_id").distinct(), "patient_id")
+        .join(diabetes_onsets(conditions).where(F.col("onset") <= as_of), "patient_id", "left")
         .join(last_tests, "patient_id", "left")
         .withColumn("due", F.date_add(F.coalesce("last.day", "onset"), wait))
-        .where(F.col("due") < as_of)
+        .where(F.col("due").isNull() | (F.col("due") < as_of))
         .select(
             "patient_id",
             F.col("last.day").cast("string").alias("last_test_date"),

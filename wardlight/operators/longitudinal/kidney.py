@@ -1,12 +1,14 @@
 """Kidney function from creatinine results: acute injury and chronic disease."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.operators.longitudinal.calendars import calendar
-from wardlight.operators.longitudinal.results import dated_results
+from wardlight.operators.longitudinal.results import catalogued_results, dated_results, not_withdrawn
 from wardlight.operators.population.cohorts import demographics
-from wardlight.vocabulary import CREATININE
+from wardlight.vocabulary import CREATININE, STUDY_END
 
 # Lets a rise of exactly the factor count, although 1.5 * 0.8 exceeds 1.2 in floating point.
 _TOLERANCE = 1e-9
@@ -15,15 +17,11 @@ STAGES = {"G1": 90, "G2": 60, "G3a": 45, "G3b": 30, "G4": 15, "G5": 0}
 _ADULT_AGE = 18
 
 
-def _creatinine(observations: DataFrame) -> DataFrame:
-    return dated_results(observations.where(F.col("unit") == CREATININE.unit), CREATININE)
-
-
 def creatinine_rise_alerts(observations: DataFrame, factor: float = 1.5, days: int = 7) -> DataFrame:
     """The days on which creatinine peaked at `factor` times the least value of the days before."""
     days_before = calendar().rangeBetween(-days, -1)
     return (
-        _creatinine(observations)
+        dated_results(observations.where(F.col("unit") == CREATININE.unit), CREATININE)
         .groupBy("patient_id", "day")
         .agg(F.max("value").alias("peak_value"), F.min("value").alias("low_value"))
         .select(
@@ -44,11 +42,16 @@ def filtration_rate(creatinine: Column, age: Column, is_female: Column) -> Colum
 
 
 def kidney_function_stages(
-    observations: DataFrame, patients: DataFrame, chronic_days: int = 90
+    observations: DataFrame,
+    patients: DataFrame,
+    catalog: DataFrame,
+    as_of: date = STUDY_END,
+    chronic_days: int = 90,
 ) -> DataFrame:
     """Each adult's latest filtration rate and stage, and since when it has stayed below 60.
 
     It is `chronic` if the results of that run span `chronic_days`. A day's results are averaged.
+    Results count in every unit of the catalog, unless they were withdrawn or lie after `as_of`.
     The equation covers women and men only, so other patients are left out.
     """
     gender = F.lower("gender")
@@ -57,7 +60,8 @@ def kidney_function_stages(
     last_normal = F.max(F.when(egfr >= STAGES["G2"], day)).over(Window.partitionBy("patient_id"))
     stage = F.coalesce(*[F.when(egfr >= least, name) for name, least in STAGES.items()])
     return (
-        _creatinine(observations)
+        catalogued_results(not_withdrawn(observations), catalog, CREATININE)
+        .where(day <= as_of)
         .groupBy("patient_id", "day")
         .agg(F.avg("value").alias("value"))
         .join(people, "patient_id")

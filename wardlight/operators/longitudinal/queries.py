@@ -59,7 +59,8 @@ def creatinine_rise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kidney_function_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each adult's stage of kidney function, and whether a loss is chronic."""
-    return kidney.kidney_function_stages(*read_inputs(spark, data_dir, "observations", "patients"))
+    inputs = read_inputs(spark, data_dir, "observations", "patients", "lab_catalog")
+    return kidney.kidney_function_stages(*inputs)
 
 
 def acute_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.dates import valid_day
 from wardlight.functions.numbers import measured
 from wardlight.scaling.skew import lookup_small
-from wardlight.vocabulary import A1C, CORE_LABS, Lab
+from wardlight.vocabulary import A1C, CORE_LABS, WITHDRAWN, Lab
 
 
 def is_plausible(lab: Lab) -> Column:
@@ -27,6 +27,38 @@ def dated_results(observations: DataFrame, lab: Lab) -> DataFrame:
     )
 
 
+def not_withdrawn(observations: DataFrame) -> DataFrame:
+    """The results that were not entered in error."""
+    return observations.where(~F.col("status").eqNullSafe(WITHDRAWN))
+
+
+def catalogued_results(observations: DataFrame, catalog: DataFrame, lab: Lab) -> DataFrame:
+    """`dated_results` of every row that the catalog shows to be the lab, converted to the lab's unit.
+
+    A row is recognized by its code, or by its label in any case. Its unit, in any case, decides
+    the limits and the factor; the lab's own unit needs no entry in the catalog.
+    """
+
+    def plain(column: str) -> Column:
+        return F.lower(F.trim(column))
+
+    entries = catalog.where((F.col("lab_name") == lab.label) & (F.col("standard_unit") == lab.unit))
+    terms = F.struct(plain("unit").alias("unit"), "low_limit", "high_limit", "factor")
+    # Both subqueries hold only the codes and units of one lab.
+    codes = entries.agg(F.collect_set("loinc_code")).scalar()
+    units = entries.agg(F.sort_array(F.collect_set(terms))).scalar()
+    value, entry = F.col("value"), F.get(F.filter("units", lambda known: known["unit"] == plain("unit")), 0)
+    converted = F.expr("if(value BETWEEN entry.low_limit AND entry.high_limit, value * entry.factor, NULL)")
+    as_it_is = F.when((plain("unit") == lab.unit.lower()) & value.between(lab.low, lab.high), value)
+    return (
+        observations.where(F.array_contains(codes, F.col("loinc_code")) | (plain("lab_display") == lab.label.lower()))
+        .withColumn("units", units)
+        .withColumn("entry", entry)
+        .select("patient_id", valid_day("effective_date").alias("day"), F.coalesce(converted, as_it_is).alias("value"))
+        .dropna()
+    )
+
+
 def standardize_lab_results(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Convert each result to its lab's standard unit and flag it.
 

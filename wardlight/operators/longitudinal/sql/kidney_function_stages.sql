@@ -1,7 +1,13 @@
-WITH daily AS (
-    SELECT patient_id, day, avg(value) AS level FROM {dated_observations}
-    WHERE lab_display = 'Creatinine' AND unit = 'mg/dL' AND value BETWEEN 0.4 AND 5.0
+WITH entries AS (FROM lab_catalog WHERE lab_name = 'Creatinine' AND standard_unit = 'mg/dL'),
+units AS (SELECT DISTINCT ON (1) lower(trim(unit)) AS spelling, low_limit, high_limit, factor FROM entries ORDER BY ALL),
+daily AS (
+    SELECT patient_id, day, avg(CASE WHEN value BETWEEN low_limit AND high_limit THEN value * factor
+        WHEN lower(trim(unit)) = 'mg/dl' AND value BETWEEN 0.4 AND 5.0 THEN value END) AS level
+    FROM {dated_observations} LEFT JOIN units ON spelling = lower(trim(unit))
+    WHERE (loinc_code IN (SELECT loinc_code FROM entries) OR lower(trim(lab_display)) = 'creatinine')
+        AND status IS DISTINCT FROM 'entered-in-error' AND day <= DATE '2024-12-31'
     GROUP BY ALL
+    HAVING level IS NOT NULL
 ),
 rates AS (
     SELECT patient_id, day, 142 * 0.9938 ^ (year(day) - year(born)) * CASE lower(gender)

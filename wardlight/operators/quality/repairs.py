@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.frames import stack
-from wardlight.operators.ingest.flatten import flat_tables, flatten_records
+from wardlight.functions.numbers import rounded_percent
+from wardlight.operators.ingest.decode import is_blank
+from wardlight.operators.ingest.flatten import flat_tables, flatten_with_rejects
 from wardlight.operators.quality.checks import DEFAULT_RULES, run_checks
 from wardlight.operators.quality.rules import FAIL, PASS, WARN, QualityRules
 from wardlight.scaling.scratch import materialize
@@ -59,17 +61,48 @@ def orphan_repair_proposals(tables: Tables) -> DataFrame:
     )
 
 
+def _unusable_shares(lines: DataFrame, records: DataFrame, rules: QualityRules) -> DataFrame:
+    """Grade the malformed lines and the resources without id, and fail if no resource is left."""
+    totals = stack([records, lines.where(~is_blank()).select(F.lit(True).alias("is_line"))]).selectExpr(
+        "count(is_line) AS lines",
+        "count(malformed) AS malformed",
+        "count(table_name) AS resources",
+        "count_if(table_name IS NOT NULL AND record_id IS NULL) AS unnamed",
+    )
+    shares = totals.selectExpr(
+        "stack(3, 'malformed_lines', lines, malformed, 'resources_without_id', resources, unnamed,"
+        " 'usable_resources', resources - unnamed, NULL) AS (subject, n_rows, n_bad)"
+    )
+    n_rows, n_bad = F.greatest("n_rows", F.lit(1)), F.col("n_bad")
+    any_left = F.when(F.col("n_rows") > 0, PASS).otherwise(FAIL)
+    return shares.withColumns(
+        {
+            "section": F.lit("delivery"),
+            "table_name": F.lit("bundle_lines"),
+            "pct": rounded_percent(n_bad, n_rows, 2),
+            "status": F.when(n_bad.isNull(), any_left).otherwise(rules.unusable_input.status(n_bad * 100 / n_rows)),
+        }
+    )
+
+
 def delivery_quality_gate(
     stored: Tables, lines: DataFrame, rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each graded share of a delivery beside the stored tables', and whether its grade is `worse`.
 
-    Delivered rows may name stored patients. Repeated ids are not judged, as revisions repeat them.
+    The `decision`, the same in all rows, is 'hold' if the delivery fails a check that the stored
+    tables do not fail, and else 'load'. Delivered rows may name stored patients. Repeated ids are
+    not judged, as revisions repeat them.
     """
-    delivered = flat_tables(materialize(flatten_records(lines.select("payload"))))
+    records = materialize(flatten_with_rejects(lines.select("payload")), partition_by="table_name")
+    delivered = flat_tables(records)
     everyone = stack([delivered["patients"], stored["patients"]])
-    incoming = run_checks(delivered, rules, ["completeness", "value_ranges"]).union(
-        run_checks(delivered | {"patients": everyone}, rules, ["referential_integrity"])
+    incoming = stack(
+        [
+            _unusable_shares(lines, records, rules),
+            run_checks(delivered, rules, ["completeness", "value_ranges"]),
+            run_checks(delivered | {"patients": everyone}, rules, ["referential_integrity"]),
+        ]
     )
     # As one struct the check's name also matches where it has no subject.
     check = "struct(section, table_name, subject) AS check"
@@ -79,9 +112,11 @@ def delivery_quality_gate(
     grades = F.lit([PASS, WARN, FAIL])
     baseline = F.coalesce("stored_status", F.lit(PASS))
     worse = F.array_position(grades, F.col("status")) > F.array_position(grades, baseline)
-    return (
+    compared = materialize(
         incoming.selectExpr(check, "n_rows", "pct", "status")
         .join(usual, "check", "left")
         .select("check.*", "n_rows", "pct", "status", "stored_pct", "stored_status")
         .withColumn("worse", worse)
     )
+    blocked = compared.agg(F.bool_or(F.col("worse") & (F.col("status") == FAIL))).scalar()
+    return compared.withColumn("decision", F.when(blocked, "hold").otherwise("load"))

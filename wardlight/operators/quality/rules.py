@@ -42,6 +42,7 @@ class ForeignKey(NamedTuple):
 MISSING_VALUES = Grading(warn_from=5, fail_from=20)
 ORPHANS = Grading(warn_from=0, fail_from=1)
 OUT_OF_RANGE = Grading(warn_from=0, fail_from=2)
+UNUSABLE_INPUT = Grading(warn_from=0, fail_from=5)
 
 # The columns that every row of a table should fill.
 REQUIRED_COLUMNS = {
@@ -71,6 +72,7 @@ class QualityRules:
     missing_values: Grading = MISSING_VALUES
     orphans: Grading = ORPHANS
     out_of_range: Grading = OUT_OF_RANGE
+    unusable_input: Grading = UNUSABLE_INPUT
     exact_labels: bool = False
     grade_unrounded: bool = False
 
