@@ -8,8 +8,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, run_sql, write_folder
-from wardlight.models import anomalies, forecast, imputation, matching, queries, risk
+from tests.support import assert_same_rows, frame, frame_of, run_sql, write_folder
+from wardlight.models import anomalies, forecast, imputation, matching, queries, risk, scoring
 from wardlight.models.training import predict
 from wardlight.schemas import CHILD_TABLES
 from wardlight.sources.tables import read_clinical, read_inputs
@@ -179,26 +179,95 @@ def test_the_forecast_ignores_the_year_that_it_predicts(spark, hospital_dir):
     assert_same_rows(*[forecast.encounter_volume_forecast(rows).drop("actual") for rows in given])
 
 
-def test_matching_proposes_each_unlinked_pair_once(spark, any_dir):
+def test_matching_reports_each_unlinked_set_of_records_once_and_whole(spark, any_dir):
     clusters = run_sql(any_dir, load_sql("patient_identity_clusters")).to_pydict()
     master = dict(zip(clusters["patient_id"], clusters["master_id"]))
-    pairs = queries.duplicate_patient_matching(spark, any_dir).collect()
-    assert len({pair[:2] for pair in pairs}) == len(pairs)
-    for pair in pairs:
-        assert pair.patient_id < pair.other_patient_id and 0 <= pair.match_probability <= 1
-        assert master[pair.patient_id] != master[pair.other_patient_id]
+    rows = queries.duplicate_patient_matching(spark, any_dir).toPandas()
+    groups = {frozenset(group.patient_id): group for _, group in rows.groupby("group_id")}
+    assert len(groups) == rows.group_id.nunique() and rows.match_probability.between(0, 1).all()
+    assert rows.is_best.sum() == rows.patient_id.nunique()
+    for members, group in groups.items():
+        assert {len(members)} == {len(group)} == set(group.group_size)
+        assert len({master[member] for member in members}) > 1
+
+
+def linked_couples(folder, where):
+    """The pairs of linked records, `a` and `b`, that agree in a proper birth date and meet the condition."""
+    sql = f"""WITH single AS (FROM patients QUALIFY count(*) OVER (PARTITION BY patient_id) = 1)
+        SELECT a.patient_id, b.patient_id AS other FROM ({load_sql("patient_identity_clusters")}) AS couple
+        JOIN single AS a ON a.patient_id = master_id JOIN single AS b ON b.patient_id = couple.patient_id
+        WHERE cluster_size = 2 AND a.patient_id != b.patient_id AND a.birth_date BETWEEN '1910' AND '2020'
+            AND try_cast(a.birth_date AS DATE)::VARCHAR = b.birth_date AND {where}"""
+    return set(zip(*run_sql(folder, sql).to_pydict().values()))
+
+
+def matched_without(patients, links, held_back):
+    """The groups that are found without the held-back links, and the groups that bring each together."""
+    ids = [name for pair in held_back for name in pair]
+    found = matching.duplicate_patient_matching(patients, links.where(~F.col("patient_id").isin(ids)))
+    rows = found.where("patient_id NOT LIKE 'padding%'").toPandas()
+    groups = rows.groupby("patient_id").group_id.agg(set)
+    return rows, {pair: groups.get(pair[0], set()) & groups.get(pair[1], set()) for pair in held_back}
 
 
 def test_matching_finds_links_that_were_held_back(spark, large_hospital_dir):
     clusters = run_sql(large_hospital_dir, load_sql("patient_identity_clusters")).to_pandas()
     couples = clusters.query("cluster_size == 2 and patient_id != master_id").sort_values("patient_id")[::3]
     held_back = set(zip(couples.master_id, couples.patient_id))
+    rows, _ = matched_without(*read_inputs(spark, large_hospital_dir, "patients", "patient_links"), held_back)
+    both = rows.merge(rows, on=["group_id", "match_probability"])
+    unlinked = both.query("patient_id_x < patient_id_y and master_id_x != master_id_y")
+    pairs = unlinked.groupby(["patient_id_x", "patient_id_y"]).match_probability.max()
+    hit = pairs.index.isin(held_back).astype(int)
+    assert hit.sum() >= 0.85 * len(held_back)
+    assert auc(hit, pairs) >= 0.85
+
+
+def test_every_move_and_typing_error_is_still_found_in_a_crowded_population(spark, large_hospital_dir):
+    elsewhere = "left(a.postal_code, 3) != left(b.postal_code, 3)"
+    moved = linked_couples(large_hospital_dir, f"a.gender = b.gender AND a.gender LIKE '%male' AND {elsewhere}")
+    mistyped = linked_couples(large_hospital_dir, "a.postal_code = b.postal_code AND a.postal_code LIKE '%7'")
     patients, links = read_inputs(spark, large_hospital_dir, "patients", "patient_links")
-    remaining = links.where(~F.col("patient_id").isin([name for pair in held_back for name in pair]))
-    pairs = matching.duplicate_patient_matching(patients, remaining).toPandas()
-    hit = pairs.apply(lambda row: int((row.patient_id, row.other_patient_id) in held_back), axis=1)
-    assert hit.sum() >= 0.75 * len(held_back)
-    assert auc(hit, pairs.match_probability) >= 0.85
+    # Made up for the test: wrong days of birth, and ten strangers per patient who differ only in their postal code.
+    wrong_day = F.expr("concat(left(birth_date, 8), if(birth_date LIKE '%11', '12', '11'))")
+    is_mistyped = F.col("patient_id").isin([other for _, other in mistyped])
+    patients = patients.withColumn("birth_date", F.when(is_mistyped, wrong_day).otherwise(F.col("birth_date")))
+    strangers = patients.selectExpr("*", "explode(sequence(1, 10)) AS n").selectExpr(
+        "concat('padding', patient_id, n) AS patient_id",
+        *patients.columns[1:-1],
+        "string(10000 + pmod(hash(patient_id, n), 90000)) AS postal_code",
+    )
+    _, shared = matched_without(patients.union(strangers), links, moved | mistyped)
+    for kind in (moved, mistyped):
+        assert len(kind) >= 10 and all(shared[pair] for pair in kind)
+
+
+def test_a_repeated_error_is_not_its_own_history(spark):
+    draw, columns = random.Random(5), "observation_id patient_id loinc_code value"
+    usual = [(f"{p}-{i}", f"p{p}", "K", 4 + p % 5 + draw.gauss(0, 0.2)) for p in range(60) for i in range(3)]
+    errors = [*[("error", "p0", "K", 8.0)] * 3, *[(None, "p5", "K", 8.0)] * 2]
+    observations = frame_of(spark, "observations", columns, usual + errors)
+    scores = anomalies.lab_anomaly_scores(observations, frame(spark, "patients", []))
+    assert_same_rows(scores.where("value = 8").select("n_history", "is_anomaly"), [(3, True)] * 5)
+
+
+def test_new_patients_are_scored_from_the_saved_model_alone(spark, large_hospital_dir, tmp_path, monkeypatch):
+    model_dir = str(tmp_path / "model")
+    with pytest.raises(FileNotFoundError):
+        queries.score_new_patients(spark, large_hospital_dir, model_dir)
+    scoring.train_diabetes_model(spark, large_hospital_dir, model_dir)
+    monkeypatch.delattr(risk, "fit_diabetes_model")
+    scores = queries.score_new_patients(spark, large_hospital_dir, model_dir).toPandas()
+    new = f"""SELECT patient_id FROM ({load_sql("flatten_patients")}) WHERE patient_id IS NOT NULL
+        EXCEPT SELECT patient_id FROM patients"""
+    assert sorted(scores.patient_id) == sorted(run_sql(large_hospital_dir, new)[0].to_pylist())
+    labels = scores.is_diabetic
+    assert auc(labels, scores.score) >= auc(labels, scores.baseline) - 0.01
+    assert ((scores.score - labels) ** 2).mean() < 0.9 * labels.var(ddof=0)
+
+
+def test_without_patients_nobody_is_scored(spark, empty_dir):
+    assert queries.score_new_patients(spark, empty_dir).isEmpty()
 
 
 def test_every_coded_value_gets_an_anomaly_score(spark, any_dir):

@@ -47,13 +47,17 @@ def _scales(results: DataFrame) -> DataFrame:
     )
 
 
-def _histories(scaled: DataFrame, patients: DataFrame) -> DataFrame:
+def _distinct_results(scaled: DataFrame) -> DataFrame:
+    """One `own` level per result of a patient and lab, however many rows repeat it; null for a gross error."""
+    trusted = F.avg(F.when(F.abs("level") <= _GROSS_ERROR, F.col("level"))).alias("own")
+    return scaled.where("patient_id IS NOT NULL").groupBy("patient_id", "lab", "core", "result").agg(trusted)
+
+
+def _histories(distinct: DataFrame, patients: DataFrame) -> DataFrame:
     """Per patient and lab: the number, sum and squares of the levels, and all the predictors."""
-    level = F.when(F.col("trusted"), F.col("level"))
-    sums = (
-        scaled.where("patient_id IS NOT NULL")
-        .groupBy("patient_id", "lab", "core")
-        .agg(*named(n=F.count(level), total=F.sum(level), squares=F.sum(level * level)))
+    level = F.col("own")
+    sums = distinct.groupBy("patient_id", "lab", "core").agg(
+        *named(n=F.count(level), total=F.sum(level), squares=F.sum(level * level))
     )
 
     def core_mean(name: str) -> Column:
@@ -107,24 +111,24 @@ def lab_anomaly_scores(
 ) -> DataFrame:
     """Each result that has a code and a value, with its `expected_value`, `score` and `is_anomaly`.
 
-    A result is never part of the history that it is compared with.
+    A result is never part of the history that it is compared with, and counts once in that of the
+    others. Rows are one result if they share an id or, lacking one, their date and value.
     """
-    results = observations.where(F.col("loinc_code").isNotNull() & (F.abs("value") < float("inf")))
-    results = results.select(
-        "observation_id", "patient_id", F.struct("loinc_code", "unit").alias("lab"), "lab_display", "value"
-    )
-    scaled = (
-        lookup_small(results.drop("lab_display"), materialize(_scales(results)), ["lab"], "inner")
-        .withColumn("level", F.expr(f"{_KNEE} * asinh((value - centre) / spread / {_KNEE})"))
-        .withColumn("trusted", F.col("patient_id").isNotNull() & (F.abs("level") <= _GROSS_ERROR))
+    result = F.coalesce("observation_id", F.to_json(F.struct("effective_date", "value"))).alias("result")
+    results = observations.where(F.col("loinc_code").isNotNull() & (F.abs("value") < float("inf"))).select(
+        "observation_id", "patient_id", F.struct("loinc_code", "unit").alias("lab"), "lab_display", "value", result
     )
-    histories = materialize(_histories(scaled, patients))
-    own = ["patient_id", "lab"]
-    joined = lookup(scaled, histories, own, hot=find_hot_keys(results, own))
+    scaled = lookup_small(results.drop("lab_display"), materialize(_scales(results)), ["lab"], "inner")
+    scaled = scaled.withColumn("level", F.expr(f"{_KNEE} * asinh((value - centre) / spread / {_KNEE})"))
+    distinct = materialize(_distinct_results(scaled))
+    histories = materialize(_histories(distinct, patients))
+    own = ["patient_id", "lab", "result"]
+    with_history = lookup(distinct.drop("core"), histories, ["patient_id", "lab"])
+    joined = lookup(scaled, with_history, own, hot=find_hot_keys(results, own))
     steps = {
-        "n_history": "coalesce(n, 0) - int(trusted)",
-        "others": "coalesce(total, 0) - if(trusted, level, 0)",
-        "scatter": "squares - if(trusted, level * level, 0) - try_divide(others * others, n_history)",
+        "n_history": "coalesce(n, 0) - int(own IS NOT NULL)",
+        "others": "coalesce(total, 0) - coalesce(own, 0)",
+        "scatter": "squares - coalesce(own * own, 0) - try_divide(others * others, n_history)",
         "predicted": "line.intercept + line.slope * predictors[line.predictor]",
         "unexplained": "`between` - if(predicted IS NULL, 0, line.explained)",
         "prior_weight": f"coalesce(within / greatest(unexplained, {_MIN_VARIANCE}), 1)",

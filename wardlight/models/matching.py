@@ -1,14 +1,15 @@
 """Find patient records that are probably the same person but that the registry has not linked.
 
-Records are compared through *match keys*: combinations of their fields, each of which survives some
-kind of change. All records that share a key are compared with one anchor among them, so the work is
-linear however common a birth date or postal code is, and no record is left out. The keys run from
-strict to loose, so two records that agree in more than the rest of a group also meet in a smaller one.
+Records meet through *match keys*: combinations of their fields, each of which survives some kind of
+change. All records that share a key form one group, and the group is scored as a whole. So nobody is
+left out and no pairs are listed, however common a birth date or postal code is. The keys run from
+strict to loose, so two records that agree in more than the rest of a group also form a smaller one.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.models.features import as_features
@@ -20,35 +21,39 @@ from wardlight.scaling.skew import lookup
 from wardlight.vocabulary import STUDY_END
 
 _DIGITS = "array_join(sort_array(split({}, '')), '')"
-MATCH_KEYS = (
-    ("born", "postal", "gender", "race"),
-    ("born", "postal", "gender"),
-    ("born", "postal"),
+MATCH_KEYS = {
+    "all fields": ("born", "postal", "gender", "race"),
+    "birth date, postal code and gender": ("born", "postal", "gender"),
+    "birth date and postal code": ("born", "postal"),
     # After a move.
-    ("born", "left(postal, 3)"),
-    ("born", "gender", "race"),
-    ("born", "gender"),
-    ("born", "race"),
-    # With a mistyped day, month or year of birth, or with swapped digits.
-    ("postal", "left(born, 7)"),
-    ("postal", "left(born, 4)", "right(born, 2)"),
-    ("postal", "right(born, 5)"),
-    ("postal", _DIGITS.format("born")),
+    "birth date and postal area": ("born", "left(postal, 3)"),
+    "birth date, gender and race": ("born", "gender", "race"),
+    "birth date and gender": ("born", "gender"),
+    "birth date and race": ("born", "race"),
+    # With a missing day, a mistyped day, month or year of birth, or with swapped digits.
+    "postal code, birth year and month": ("postal", "left(born, 7)"),
+    "postal code, birth year and day": ("postal", "left(born, 4)", "right(born, 2)"),
+    "postal code, birth month and day": ("postal", "right(born, 5)"),
+    "postal code and digits of birth date": ("postal", _DIGITS.format("born")),
     # Without a usable birth date.
-    ("postal", "gender", "race"),
-)
+    "postal code, gender and race": ("postal", "gender", "race"),
+}
 
+_FIELDS = ("born", "postal", "gender", "race")
+# A group is described by the least and the greatest value of each field, and by how many know it.
 _MISTYPED = (
-    f"a.born != b.born AND (levenshtein(a.born, b.born) = 1"
-    f" OR {_DIGITS.format('a.born')} = {_DIGITS.format('b.born')})"
+    "min_born != max_born AND (levenshtein(min_born, max_born) = 1 OR startswith(max_born, min_born)"
+    f" OR {_DIGITS.format('min_born')} = {_DIGITS.format('max_born')})"
 )
 FEATURES = {
-    **{f"x_same_{name}": f"a.{name} = b.{name}" for name in ("born", "postal", "gender", "race")},
-    **{f"x_other_{name}": f"a.{name} != b.{name}" for name in ("born", "postal", "gender", "race")},
+    **{f"x_same_{name}": f"min_{name} = max_{name} AND count_{name} = group_size" for name in _FIELDS},
+    **{f"x_other_{name}": f"min_{name} != max_{name}" for name in _FIELDS},
     "x_mistyped_born": _MISTYPED,
-    "x_nearby_postal": "a.postal != b.postal AND left(a.postal, 3) = left(b.postal, 3)",
-    "x_crowd": "ln(crowd)",
+    "x_nearby_postal": "min_postal != max_postal AND left(min_postal, 3) = left(max_postal, 3)",
+    "x_crowd": "ln(group_size - 1)",
 }
+# The two halves of a digest that tells one set of records from another.
+_DIGEST = ("digest_a", "digest_b")
 
 # What registration desks enter when they do not know.
 _PLACEHOLDER_BIRTH = date(1900, 1, 1)
@@ -64,8 +69,10 @@ def _identities(patients: DataFrame) -> DataFrame:
     """One row per patient id, its fields in one spelling and placeholders removed."""
     year_first = F.regexp_replace("birth_date", r"^(\d+)/(\d+)/(\d{4})$", "$3-$1-$2")
     day = F.when(year_first.rlike(r"^\d{4}-\d+-\d+$"), year_first.try_cast("date"))
+    plausible = (day > _PLACEHOLDER_BIRTH) & (F.year(day) <= STUDY_END.year + 1)
+    month_only = F.regexp_substr("birth_date", F.lit(r"^\d{4}-\d\d$"))
     fields = {
-        "born": F.when((day > _PLACEHOLDER_BIRTH) & (F.year(day) <= STUDY_END.year + 1), day),
+        "born": F.coalesce(F.when(plausible, day.cast("string")), month_only),
         "postal": _known(F.substring_index("postal_code", "-", 1)),
         "gender": _known(F.col("gender")),
         "race": _known(F.col("race")),
@@ -77,55 +84,64 @@ def _identities(patients: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_pairs(records: DataFrame) -> DataFrame:
-    """(anchor, lot) of records that share a match key, with the smallest `crowd` that shares one."""
+def _memberships(records: DataFrame) -> DataFrame:
+    """Each record once per match key that it can form, with the key's number and its value as `key`."""
     keys = [
         f"if({' AND '.join(f'{part} IS NOT NULL' for part in parts)},"
-        f" xxhash64({number}, {', '.join(parts)}), NULL)"
-        for number, parts in enumerate(MATCH_KEYS)
+        f" concat_ws('|', '{number}', {', '.join(parts)}), NULL)"
+        for number, parts in enumerate(MATCH_KEYS.values())
     ]
-    keyed = records.selectExpr("lot", f"explode(array({', '.join(keys)})) AS key").dropna()
-    anchors = keyed.groupBy("key").agg(F.min("lot").alias("anchor"), F.count("*").alias("crowd"))
-    return (
-        lookup(keyed, anchors.where("crowd > 1"), ["key"], "inner")
-        .where("lot != anchor")
-        .groupBy("anchor", "lot")
-        .agg(F.min("crowd").alias("crowd"))
+    return records.selectExpr("*", f"posexplode(array({', '.join(keys)})) AS (number, key)").dropna(subset="key")
+
+
+def _groups(members: DataFrame) -> DataFrame:
+    """The groups of two or more records, with the share of their pairs that the registry has `linked`.
+
+    Of several keys that bring the very same records together, the strictest is kept.
+    """
+    folds = {"min": "min", "max": "max", "count": "sum"}
+    people = members.groupBy("key", "number", "person").agg(
+        F.count("*").alias("n"),
+        *[F.bit_xor(F.xxhash64("patient_id", F.lit(half))).alias(half) for half in _DIGEST],
+        *[F.expr(f"{first}({name}) AS {first}_{name}") for first in folds for name in _FIELDS],
+    )
+    groups = people.groupBy("key", "number").agg(
+        F.sum("n").alias("group_size"),
+        F.expr("sum(double(n) * (n - 1)) AS linked_pairs"),
+        F.count("*").alias("n_people"),
+        *[F.bit_xor(half).alias(half) for half in _DIGEST],
+        *[F.expr(f"{then}({first}_{name}) AS {first}_{name}") for first, then in folds.items() for name in _FIELDS],
     )
+    strictest = F.min("number").over(Window.partitionBy(*_DIGEST))
+    distinct = groups.where("group_size > 1").withColumn("strictest", strictest).where("number = strictest")
+    linked = "linked_pairs / group_size / (group_size - 1) AS linked"
+    return as_features(distinct, FEATURES, "key", "number", "group_size", "n_people", linked)
+
+
+def _weighted_regression(size: int) -> LogisticRegression:
+    return logistic_regression(size).setWeightCol("weight")
 
 
 def duplicate_patient_matching(
     patients: DataFrame, links: DataFrame, threshold: float = 0.5
 ) -> DataFrame:
-    """Every unlinked candidate pair with its `match_probability`, and whether that is `probable`.
+    """One row per member of each group of matching records that the registry has not wholly linked.
 
-    A logistic regression learns from the registry's clusters how often pairs that agree in a given
-    way are linked. Since the registry misses some true duplicates, the probability errs low.
+    `match_probability` is the chance that two members are one person, and `is_best` marks each
+    record's most probable group. A logistic regression learns it from how often the members of
+    groups that agree in the same way are linked. Since the registry misses some true duplicates, the
+    probability errs low.
     """
-    # Pairs are found on a hash of the id, which keeps the widest shuffle to two numbers per row.
-    records = materialize(_identities(patients).withColumn("lot", F.xxhash64("patient_id")))
-    pairs, masters = together(
-        patients.sparkSession,
-        lambda: materialize(_candidate_pairs(records)),
-        lambda: linked_masters(links),
-    )
-    people = (
-        records.join(masters, "patient_id", "left")
-        .withColumn("person", F.coalesce("master_id", "patient_id"))
-        .select("lot", F.struct("*").alias("b"))
-    )
-    # A record is the second of a pair at most once per key, but it can be the anchor of very many.
-    compared = lookup(pairs.join(people, "lot"), people.toDF("anchor", "a"), ["anchor"], "inner")
-    examples = materialize(
-        as_features(
-            compared,
-            FEATURES,
-            "least(a.patient_id, b.patient_id) AS patient_id",
-            "greatest(a.patient_id, b.patient_id) AS other_patient_id",
-            "int(a.person = b.person) AS label",
-        )
+    identities, masters = together(
+        patients.sparkSession, lambda: materialize(_identities(patients)), lambda: linked_masters(links)
     )
-    model = learner(logistic_regression, list(FEATURES))(examples)
+    known = identities.join(masters, "patient_id", "left")
+    members = _memberships(materialize(known.withColumn("person", F.coalesce("master_id", "patient_id"))))
+    groups = materialize(_groups(members))
+    # Each group is a positive and a negative example, weighted by its shares of linked and other pairs.
+    both = "stack(2, 1, linked * group_size, 0, (1 - linked) * group_size) AS (label, weight)"
+    examples = groups.selectExpr("*", both)
+    model = learner(_weighted_regression, list(FEATURES))(examples.where("weight > 0"))
 
     def agreement(field: str, similar: str) -> Column:
         return (
@@ -135,11 +151,20 @@ def duplicate_patient_matching(
             .otherwise("unknown")
         )
 
-    return predict(model, examples.where("label = 0"), default=0).select(
-        "patient_id",
-        "other_patient_id",
+    scored = predict(model, groups.where("n_people > 1"), default=0).select(
+        "key",
+        F.lit(list(MATCH_KEYS))[F.col("number")].alias("matched_on"),
+        "group_size",
         agreement("born", "mistyped").alias("birth_date"),
         agreement("postal", "nearby").alias("postal_code"),
         F.col("prediction").alias("match_probability"),
         (F.col("prediction") >= threshold).alias("probable"),
     )
+    place = F.row_number().over(Window.partitionBy("patient_id").orderBy(F.desc("match_probability"), "key"))
+    return lookup(members.select("key", "patient_id", "person"), scored, ["key"], "inner").select(
+        F.md5("key").alias("group_id"),
+        "patient_id",
+        F.col("person").alias("master_id"),
+        *scored.columns[1:],
+        (place == 1).alias("is_best"),
+    )

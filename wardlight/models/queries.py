@@ -1,27 +1,41 @@
 """The models, fitted to and applied on a folder of Parquet tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.models import anomalies, forecast, imputation, matching, profiles, propensity, risk
+from wardlight.models import anomalies, forecast, imputation, matching, profiles, propensity, risk, scoring
 from wardlight.scaling.scratch import scratch_folder
 from wardlight.sources.tables import read_clinical, read_inputs
 
+_log = logging.getLogger(__name__)
+
 
-def _saved(result: risk.Scores, model_dir: str | None) -> DataFrame:
+def _saved(result: risk.Scores, features: dict[str, str], model_dir: str | None) -> DataFrame:
     """Save the model to a folder that does not exist yet, and return the scores."""
-    if result.model is not None:
-        result.model.save(str(model_dir or scratch_folder(result.scores.sparkSession, "model")))
+    spark = result.scores.sparkSession
+    model_dir = model_dir or scratch_folder(spark, "model")
+    scoring.save_model(spark, result.model, features, model_dir)
+    _log.info("Saved the model in %s", model_dir)
     return result.scores
 
 
 def diabetes_risk_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Held-out probabilities of being in the diabetes cohort; saves a model for new patients."""
-    return _saved(risk.diabetes_risk(read_clinical(spark, data_dir)), model_dir)
+    return _saved(risk.diabetes_risk(read_clinical(spark, data_dir)), risk.DIABETES_FEATURES, model_dir)
 
 
 def acute_use_risk_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Probabilities of acute care in the study's last year, from earlier records; saves the model."""
-    return _saved(risk.acute_use_risk(read_clinical(spark, data_dir)), model_dir)
+    return _saved(risk.acute_use_risk(read_clinical(spark, data_dir)), risk.ACUTE_USE_FEATURES, model_dir)
+
+
+def score_new_patients(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Diabetes scores of newly delivered patients from a saved model, which is trained first if none is named."""
+    if model_dir is None:
+        model_dir = scratch_folder(spark, "model")
+        scoring.train_diabetes_model(spark, data_dir, model_dir)
+    return scoring.score_delivered_patients(spark, data_dir, model_dir, scratch_folder(spark, "scores"))
 
 
 def impute_a1c(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from wardlight.schemas import CONDITIONS, ENCOUNTERS, OBSERVATIONS, Table, Table
 from wardlight.vocabulary import A1C, ACUTE_CLASSES, CREATININE, GLUCOSE, STUDY_END
 
 # The probability given when there is nobody to learn from.
-_UNINFORMED = 0.5
+UNINFORMED = 0.5
 
 _DIABETES_LABS = {"a1c": A1C, "glucose": GLUCOSE, "creatinine": CREATININE}
 _ACUTE_USE_LABS = {"a1c": A1C, "creatinine": CREATININE}
@@ -70,17 +70,25 @@ def diabetes_features(tables: Tables, year: int = STUDY_END.year) -> DataFrame:
     return as_features(facts, DIABETES_FEATURES, "patient_id")
 
 
+def diabetes_examples(tables: Tables) -> DataFrame:
+    """The stored `diabetes_features` of all patients, with their `label`."""
+    flagged = materialize(flag_diabetic_patients(diabetes_features(tables), tables["conditions"]))
+    return flagged.withColumn("label", F.col("is_diabetic"))
+
+
+def fit_diabetes_model(examples: DataFrame) -> PipelineModel | None:
+    """The diabetes model, fitted to some `diabetes_examples`; None if there are none."""
+    return learner(logistic_regression, list(DIABETES_FEATURES))(examples)
+
+
 def diabetes_risk(tables: Tables) -> Scores:
     """Each patient's probability of being in the diabetes cohort, from a model that never saw them.
 
     The returned model is fitted to all patients and applies to `diabetes_features` of new ones.
     """
-    examples = materialize(
-        flag_diabetic_patients(diabetes_features(tables), tables["conditions"])
-    ).withColumn("label", F.col("is_diabetic"))
-    fit = learner(logistic_regression, list(DIABETES_FEATURES))
+    examples, fit = diabetes_examples(tables), fit_diabetes_model
     scored, model = together(
-        examples.sparkSession, lambda: cross_predict(fit, examples, _UNINFORMED), lambda: fit(examples)
+        examples.sparkSession, lambda: cross_predict(fit, examples, UNINFORMED), lambda: fit(examples)
     )
     return Scores(scored.selectExpr("patient_id", "is_diabetic", "prediction AS score"), model)
 
@@ -136,7 +144,7 @@ def acute_use_risk(tables: Tables, year: int = STUDY_END.year) -> Scores:
     """
     examples = materialize(acute_use_features(tables, [year - 1, year]))
     model = learner(logistic_regression, list(ACUTE_USE_FEATURES))(examples.where(F.col("year") < year))
-    scores = predict(model, examples.where(F.col("year") == year), _UNINFORMED).selectExpr(
+    scores = predict(model, examples.where(F.col("year") == year), UNINFORMED).selectExpr(
         "patient_id", "label AS had_acute", "prior_encounters", "prediction AS score"
     )
     return Scores(scores, model)
