@@ -9,11 +9,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.models import queries as model_queries
+from wardlight.models import scoring
 from wardlight.operators.ingest import queries as ingest_queries
 from wardlight.operators.longitudinal import queries as longitudinal_queries
 from wardlight.operators.population import queries as population_queries
 from wardlight.operators.quality import queries as quality_queries
-from wardlight.plans import batch, exports, findings, load, parse, quality, updates
+from wardlight.plans import batch, exports, findings, load, parse, quality, scripts, star, updates, versions
 from wardlight.session import build_session
 from wardlight.sources.tables import read_inputs, write_tables
 from wardlight.streaming import bundles, labs
@@ -23,19 +24,25 @@ _SHOWN_ROWS = 40
 
 # Each command's job and the job's parameters that it offers.
 _JOBS = {
-    "run": (batch.run_batch, "source output_dir --resume --strict --database --buckets"),
+    "run": (batch.run_batch, "source output_dir --documents --resume --strict --database --buckets"),
     "synthesize": (exports.synthesize_bundles, "n_patients output_dir --seed"),
     "validate": (parse.validate_bundle_lines, "data_dir output_dir"),
     "parse": (parse.parse_bundle_files, "source tables_dir --strict"),
-    "parse-documents": (parse.parse_exported_files, "source tables_dir"),
+    "parse-documents": (parse.parse_exported_files, "source tables_dir --strict"),
     "quality": (quality.quality_report, "tables_dir report_dir"),
     "load": (load.load_warehouse, "tables_dir warehouse_dir --database --buckets"),
     "load-checked": (load.load_with_declared_keys, "tables_dir warehouse_dir --database"),
+    "load-all": (load.load_every_table, "tables_dir warehouse_dir report_dir --database"),
     "findings": (findings.report_findings, "warehouse_dir findings_dir --database"),
     "sql": (load.query_tables, "tables_dir query"),
+    "script": (scripts.run_script, "warehouse_dir script --database"),
     "merge": (updates.merge_bundles_into_warehouse, "data_dir warehouse_dir"),
     "append": (updates.refresh_patient_summary, "data_dir warehouse_dir"),
     "apply-labs": (updates.apply_lab_feed, "data_dir warehouse_dir"),
+    "compare": (versions.compare_releases, "warehouse_dir old_release new_release output_dir"),
+    "publish": (star.publish_warehouse, "warehouse_dir output_dir --database"),
+    "train": (scoring.train_diabetes_model, "tables_dir model_dir"),
+    "score": (scoring.score_delivered_patients, "data_dir model_dir output_dir"),
     "history": (parse.patient_demographic_history, "data_dir output_dir"),
     "sketch": (exports.approx_patient_counts, "tables_dir output_dir"),
     "export": (exports.export_patient_bundles, "tables_dir output_dir"),
@@ -58,6 +65,10 @@ _PARAMETERS = {
     "report_dir": {"help": "folder for the quality report"},
     "warehouse_dir": {"help": "folder of the warehouse"},
     "findings_dir": {"help": "folder for the findings"},
+    "model_dir": {"help": "folder of the model"},
+    "script": {"help": "file of Spark SQL statements"},
+    "old_release": {"type": int, "help": "number of the earlier release; the first load is 1"},
+    "new_release": {"type": int, "help": "number of the later release"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "query": {"help": "Spark SQL over the four tables and three views"},
     "n_patients": {"type": int, "help": "number of patients to invent"},
@@ -67,6 +78,8 @@ _PARAMETERS = {
         "help": "local file that holds the secret behind the pseudonyms",
     },
     "--seed": {"type": int, "default": 0, "help": "the same seed gives the same patients"},
+    "--documents": {"action": "store_true", "help": "each file is one exported bundle, not NDJSON"},
+    "--model-dir": {"help": "folder of the model"},
     "--resume": {"action": "store_true", "help": "keep the stages that a stopped run finished"},
     "--strict": {"action": "store_true", "help": "stop at a malformed line"},
     "--database": {"help": "catalog database to register the warehouse in"},
@@ -76,8 +89,10 @@ _PARAMETERS = {
 }
 
 
-def _run_query(spark: SparkSession, chosen: Callable, data_dir: str, save_in: str | None) -> DataFrame:
-    result, name = chosen(spark, data_dir), chosen.__name__
+def _run_query(
+    spark: SparkSession, chosen: Callable, data_dir: str, save_in: str | None, **options: str | None
+) -> DataFrame:
+    result, name = chosen(spark, data_dir, **options), chosen.__name__
     return write_tables({name: result}, save_in)[name] if save_in else result
 
 
@@ -114,7 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     for module in _QUERY_MODULES:
         for name, query in inspect.getmembers(module, inspect.isfunction):
             if query.__module__ == module.__name__ and not name.startswith("_"):
-                _add_command(queries, name, query, "data_dir --save-in", job=_run_query, chosen=query)
+                model = " --model-dir" if "model_dir" in inspect.signature(query).parameters else ""
+                _add_command(queries, name, query, f"data_dir --save-in{model}", job=_run_query, chosen=query)
 
     group = commands.add_parser("stream", help="Run a streaming job, or let it catch up and stop.")
     streams = group.add_subparsers(required=True, metavar="name")
@@ -136,6 +152,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = options.pop("job")(build_session(), **options)
     if isinstance(result, DataFrame):
         _show(result)
+    elif isinstance(result, list):
+        for statement, rows in result:
+            print(statement)
+            rows.show(_SHOWN_ROWS, truncate=False)
     elif isinstance(result, batch.BatchOutput):
         _show(result.table("quality", quality.CHECKS_TABLE).orderBy("section", "table_name", "subject"))
         for name in findings.CLINICAL_FINDINGS:

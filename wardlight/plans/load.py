@@ -1,11 +1,18 @@
 """The load stage: replace the warehouse with a folder of flat tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardlight.functions.frames import named, stack
+from wardlight.functions.numbers import measured
 from wardlight.operators.ingest.flatten import record_index
+from wardlight.operators.quality.checks import run_checks
 from wardlight.operators.quality.constraints import enforce_keys
+from wardlight.plans.quality import REPORT_FILE, write_quality_report
+from wardlight.plans.updates import DERIVED_TABLES
 from wardlight.scaling.scratch import scratch_folder, scratch_scope
 from wardlight.schemas import CLINICAL_TABLES, TABLE_NAMES, apply_schema
+from wardlight.sources import files
 from wardlight.sources.tables import read_clinical, read_tables, write_tables
 from wardlight.sources.warehouse import VIEW_NAMES, Progress, Warehouse
 
@@ -34,7 +41,9 @@ def conform_tables(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def query_tables(spark: SparkSession, tables_dir: str, query: str = COHORT_OVERVIEW) -> DataFrame:
-    """Answer SQL over a folder's flat tables and the three views, without copying the tables."""
+    """Answer SQL over a warehouse, or over a folder's flat tables and their views without copying them."""
+    if Warehouse(spark, tables_dir).table_names:
+        return Warehouse.open(spark, tables_dir).sql(query)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.link(tables_dir)
     return warehouse.sql(query)
@@ -58,6 +67,40 @@ def load_warehouse(
     return inventory(warehouse)
 
 
+def load_every_table(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str, report_dir: str, database: str | None = None
+) -> DataFrame:
+    """Count and load every Parquet table of a folder, such as code lists, beside the clinical ones.
+
+    Other warehouse tables stay, except those that only describe the replaced clinical rows. Returns
+    one row per loaded column, with its missing values and the table's rows as loaded and as reported.
+    """
+    tables = read_tables(spark, tables_dir)
+    write_quality_report(run_checks(tables), report_dir)
+    reported = files.read_json(spark, files.join(report_dir, REPORT_FILE))["row_counts"]
+    warehouse = Warehouse(spark, warehouse_dir, database)
+    if tables.keys() >= set(TABLE_NAMES):
+        warehouse.replace(tables, keep=set(warehouse.table_names) - set(DERIVED_TABLES))
+    else:
+        warehouse.update(tables, outdated=DERIVED_TABLES if tables.keys() & set(TABLE_NAMES) else ())
+    return stack(
+        _column_counts(name, warehouse.table(name)).withColumn("reported_rows", F.lit(reported[name]).cast("long"))
+        for name in tables
+    )
+
+
+def _column_counts(name: str, rows: DataFrame) -> DataFrame:
+    values = [measured(f"`{column}`") if kind in ("double", "float") else f"`{column}`" for column, kind in rows.dtypes]
+    counts = rows.agg(*named(row_count=F.count("*"), filled=F.array(*map(F.count, values))))
+    return counts.select("row_count", F.posexplode("filled")).select(
+        F.lit(name).alias("table_name"),
+        F.lit(rows.columns)[F.col("pos")].alias("column_name"),
+        F.expr("pos + 1 AS column_no"),
+        "row_count",
+        F.expr("row_count - col AS n_missing"),
+    )
+
+
 @scratch_scope()
 def load_with_declared_keys(
     spark: SparkSession,
