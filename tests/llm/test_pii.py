@@ -100,6 +100,13 @@ def test_long_texts_are_searched_to_their_end_in_linear_time(spark, tagger):
     assert pii.match_patterns(pa.array([f"{'9' * 300_000} {'0' * 5000}.1.1.1"]))[0] == [("ip", 300_001, 305_007, True)]
 
 
+def test_no_span_is_lost_or_doubled_at_the_borders_of_a_long_texts_windows(tagger):
+    sentence = "ask for Dr. Ada Quill or call (202) 555-0143 today and "
+    text = sentence * 12_000
+    (spans,) = tagger.find(pa.array([text]))
+    assert [text[span.start : span.end] for span in spans] == ["Ada Quill", "(202) 555-0143"] * 12_000
+
+
 def test_a_texts_spans_do_not_depend_on_its_neighbours(tagger):
     texts = ["signed by", "Ada Quill", "", "call (202)", "555-0143", "Dr. Ada"]
     assert tagger.find(pa.array(texts)) == [tagger.find(pa.array([text]))[0] for text in texts]

@@ -16,12 +16,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.batches import per_text, share, whole_text
+from wardlight.llm.batches import SLICE_BYTES, per_text, share, whole_text
 from wardlight.llm.characters import Characters
 from wardlight.llm.crf import OUTSIDE, ChainModel, train_chain
 from wardlight.llm.samples import hash_sample
 from wardlight.llm.word_shapes import FEATURE_BITS, tokenize
 
+# A very long text is tagged in windows, each read with this many characters of its neighbours.
+_WINDOW, _CONTEXT = SLICE_BYTES // 2, 4096
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _SPANS_IN_ARROW = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
@@ -78,6 +80,8 @@ class Tagger:
 
     def tag(self, texts: pa.Array) -> list[list[Span]]:
         """Each text's spans according to the field alone."""
+        if len(texts) == 1 and len(text := texts[0].as_py()) > SLICE_BYTES:
+            return [[span for start in range(0, len(text), _WINDOW) for span in self._tag_window(text, start)]]
         characters = Characters.of(texts)
         tokens = tokenize(characters)
         tags = self.chain.decode(tokens.features, tokens.offsets)
@@ -90,6 +94,12 @@ class Tagger:
                 spans[owner].append(Span(self.kinds[tag // 2], int(start - first), int(min(end, last) - first), False))
         return spans
 
+    def _tag_window(self, text: str, start: int) -> list[Span]:
+        first = max(start - _CONTEXT, 0)
+        (spans,) = self.tag(pa.array([text[first : start + _WINDOW + _CONTEXT]]))
+        moved = [span._replace(start=first + span.start, end=first + span.end) for span in spans]
+        return [span for span in moved if start <= span.start < start + _WINDOW]
+
 
 def train_tagger(examples: DataFrame, max_examples: int = 10_000) -> Tagger:
     """Fit the field on a table of short passages (text, spans), each span a struct (kind, start, end).
@@ -156,7 +166,7 @@ def _uncovered(tagged: list[Span], matched: Sequence[Span]) -> list[Span]:
     """The tagged spans that reach beyond what the patterns matched."""
     if not tagged or not matched:
         return tagged
-    covered = np.zeros(tagged[-1].end, bool)
+    covered = np.zeros(max(span.end for span in tagged), bool)
     for span in matched:
         covered[span.start : span.end] = True
     return [span for span in tagged if not covered[span.start : span.end].all()]

@@ -27,7 +27,7 @@ def default_tokenizer_path() -> str:
 class Codec:
     """Encodes without special tokens, truncation or padding, and decodes with special tokens kept.
 
-    Only the driver reads the file; tasks get the codec as a broadcast. Where the tokenizer drops
+    The file is read once, and tasks get the codec as a broadcast. Where the tokenizer drops
     white space, words do not affect each other, and each distinct word is encoded only once.
     """
 
