@@ -45,7 +45,7 @@ PERSONAL_DATA = (
     ]),
     ("address", ["{}", "lives at {}"], [f"<d1-4> {_NAME} Street", f"<d1-4> {_NAME} {_NAME} Avenue"]),
     ("secret", ["password={}", "Password: {}", 'token = "{}"', "API_KEY='{}'", '"secret": "{}"', "Bearer {}"], [
-        "<x16-44>", "<m6-14><d1-3>", "<m18-40><d1>", "<l4-9><d2-4>",
+        "<x16-44>", "<k16-44>", "<m6-14><d1-3>", "<m18-40><d1>", "<l4-9><d2-4>",
     ]),
     ("secret", ["{}"], ["<u4><k7><d1><k8>", "<l2-4>_<m30-40><d1>"]),
 )
@@ -72,7 +72,12 @@ def made_up_examples(spark: SparkSession, count: int = 3000, seed: int = 0) -> D
 
 
 def _example(draw: random.Random) -> dict:
-    text, spans = _filler(draw), []
+    words, gaps = _style(draw)
+
+    def filler() -> str:
+        return "".join(_fill(draw, draw.choice(words)) + draw.choice(gaps) for _ in range(draw.randint(-1, 6)))
+
+    text, spans = filler(), []
     for _ in range(draw.randint(1, 4)):
         if draw.random() < 0.5:
             text += _fill(draw, draw.choice(LOOKALIKES))
@@ -82,16 +87,15 @@ def _example(draw: random.Random) -> dict:
             value, start = _fill(draw, draw.choice(formats)), len(text + before)
             spans.append({"kind": kind, "start": start, "end": start + len(value)})
             text += before + value + after
-        text += draw.choice([" ", " ", " ", ", ", ". ", ".\n", "\n"]) + _filler(draw)
+        text += draw.choice(draw.choice([gaps, gaps, [", ", ". ", ".\n", "\n"]])) + filler()
     return {"text": text.rstrip(), "spans": spans}
 
 
-def _filler(draw: random.Random) -> str:
-    """A few words, mostly as in prose, and else as in headings, tables or noise."""
+def _style(draw: random.Random) -> tuple[list[str], list[str]]:
+    """Formats of words and the gaps between them: mostly of prose, else of headings, tables or noise."""
     words = draw.choice([["<l1-9>"] * 6 + ["<u1><l0-8>"]] * 6 + [["<u1-9>"], [_NAME]])
     noise = draw.choice([" ", " | ", draw.choice(string.punctuation + "–") * draw.randint(1, 3) + " "])
-    gaps = draw.choice([[" "] * 12 + [", ", ". ", ".\n"]] * 4 + [[noise, noise, "," + noise, "." + noise]])
-    return "".join(_fill(draw, draw.choice(words)) + draw.choice(gaps) for _ in range(draw.randint(0, 6)))
+    return words, draw.choice([[" "] * 12 + [", ", ". ", ".\n"]] * 3 + [[noise] * 4 + ["," + noise, "." + noise]])
 
 
 def _fill(draw: random.Random, pattern: str) -> str:

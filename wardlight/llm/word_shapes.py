@@ -33,8 +33,12 @@ _DIGIT, _LOWER, _UPPER, _SIGN = 1, 2, 4, 8
 _NUMBER_LENGTHS = (2, 3, 4, 5, 6, 9, 13, 20, 32)
 _WORD_LENGTHS = (2,)
 _REACH = 4
-# Each feature joins the shapes at these distances from the token.
-_TEMPLATES = (*[(d,) for d in range(-_REACH, _REACH + 1)], (-1, 0), (0, 1), (-2, -1, 0), (-1, 0, 1), (0, 1, 2))
+# Each feature joins the shapes at these distances from the token. Its own shape makes three features,
+# so that it is learned faster than the many ordinary neighbours that speak against any span.
+_TEMPLATES = (
+    *[(distance,) for distance in (*range(-_REACH, _REACH + 1), 0, 0)],
+    (-1, 0), (0, 1), (-2, -1, 0), (-1, 0, 1), (0, 1, 2),
+)
 
 
 @dataclass(frozen=True)
