@@ -37,7 +37,7 @@ def write_ranges(rows: DataFrame, path: str, keys: Sequence[str] = (), ranges: i
 
 
 def touched_ranges(wanted: DataFrame, keys: Sequence[str], ranges: int) -> list[int]:
-    """The ranges in which the wanted keys lie; no more than `ranges` numbers reach the driver."""
+    """The ranges in which the wanted keys lie; no more than `ranges` numbers are collected."""
     return [row[0] for row in wanted.select(_key_range(keys, ranges)).distinct().collect()] if ranges > 1 else [0]
 
 

@@ -18,6 +18,7 @@ from wardlight.scaling.skew import lookup
 _CURVE_BITS = 60
 # The finest grid halves the space this many times, which also bounds the number of grids.
 _MAX_HALVINGS = 40
+_FEW_SITES = 1_000
 # Widens a ball, so that rounding cannot lose a neighbour on its edge.
 _MARGIN = 1.000001
 
@@ -88,18 +89,23 @@ def _search(sites: DataFrame, axes: Sequence[str], wanted: int) -> DataFrame:
         return F.floor((F.col("site")[axis] + shift) / F.pow(2.0, "level"))
 
     cells = {f"cell_{axis}": axis for axis in axes}
-    levels = sorted(row.level for row in sites.select("level").distinct().collect())
+    levels = dict(sites.groupBy("level").count().collect())
     placed = sites.select(
-        "site", "ids", F.explode(F.lit(levels).cast("array<int>")).alias("level")
+        "site", "ids", F.explode(F.lit(sorted(levels)).cast("array<int>")).alias("level")
     ).withColumns({name: cell(axis) for name, axis in cells.items()})
 
     searches, radius = sites.drop("ids"), F.col("radius")
     for name, axis in cells.items():
         searches = searches.withColumn(name, F.explode(F.sequence(cell(axis, -radius), cell(axis, radius))))
 
+    # A level that serves few sites has few searched cells, and only their sites need the shuffle.
+    keys, is_rare = ["level", *cells], F.col("level").isin([level for level, n in levels.items() if n <= _FEW_SITES])
+    searched = F.broadcast(searches.where(is_rare).select(*keys, F.lit(True).alias("searched")).distinct())
+    placed = placed.join(searched, keys, "left").where(~is_rare | F.col("searched")).drop("searched")
+
     by_distance = Window.partitionBy("site").orderBy("distance", "neighbour_id")
     return (
-        lookup(placed.withColumnRenamed("site", "other"), searches, ["level", *cells], "inner")
+        lookup(placed.withColumnRenamed("site", "other"), searches, keys, "inner")
         .withColumn("distance", _distance(F.col("site"), F.col("other"), axes))
         .where("distance <= radius")
         .select("site", "distance", F.explode("ids").alias("neighbour_id"))
