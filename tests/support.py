@@ -95,6 +95,9 @@ def run_sql(folder, sql):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE TABLE {name} AS FROM '{folder}/{name}.parquet'")
+        for file in Path(folder).glob("*.parquet"):
+            if file.stem not in SCHEMAS and file.stem in sql:
+                connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return pa.table(connection.sql(sql))
 
 
