@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 TRACKING_PARAMETERS = ("utm_[a-z]+", "gclid", "fbclid", "msclkid")
 
 _BLANK_LINE = "\r\n\r\n"
+_FIELD = r"\n([^\s:]+):[ \t]*([^\r]*[^\r \t]|)"
 _URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]+)([^?#]*)(?:\?([^#]*))?"
 
 
@@ -18,28 +19,27 @@ def parse_records(raw: DataFrame, record_column: str = "record") -> DataFrame:
     record lacks is null, and a record that is shorter than it declares counts as truncated.
     """
     record = F.col(record_column).cast("binary")
-    head = F.substring_index(record.cast("string"), _BLANK_LINE, 1)
-    split = raw.select(_fields(head).alias("warc"), F.substr(record, F.octet_length(head) + 5).alias("rest"))
-    declared = header("warc", "content-length").try_cast("int")
-    block = F.substr("rest", F.lit(1), F.coalesce(declared, F.length("rest")))
-    http = F.substring_index(block.cast("string"), _BLANK_LINE, 1)
-    parts = split.select(
+    heads = raw.select(record.alias("record"), _first_block(record).alias("warc"))
+    start, declared = F.octet_length("warc") + len(_BLANK_LINE), _warc_field("content-length").try_cast("int")
+    blocks = heads.select(
         "warc",
-        block.alias("block"),
-        F.when(http.startswith("HTTP/"), http).alias("http"),
-        F.coalesce(F.length("rest") < declared, F.lit(False)).alias("cut_short"),
-    )
+        F.substr("record", start + 1, F.coalesce(declared, F.length("record"))).alias("block"),
+        F.coalesce(F.length("record") - start < declared, F.lit(False)).alias("cut_short"),
+    ).withColumn("http", F.when(F.col("block").cast("string").startswith("HTTP/"), _first_block(F.col("block"))))
+    payload = F.substr("block", F.coalesce(F.octet_length("http") + len(_BLANK_LINE), F.lit(0)) + 1)
+    # No filter is pushed through a generator, where it would split the record again for each field.
+    parts = blocks.select(F.inline(F.array(F.struct("warc", "http", "cut_short", payload.alias("payload")))))
     return parts.select(
-        header("warc", "warc-record-id").alias("record_id"),
-        F.lower(header("warc", "warc-type")).alias("warc_type"),
-        header("warc", "warc-target-uri").alias("target_uri"),
-        F.try_to_timestamp(header("warc", "warc-date")).alias("warc_date"),
-        header("warc", "warc-profile").alias("profile"),
-        header("warc", "warc-payload-digest").alias("payload_digest"),
-        (header("warc", "warc-truncated").isNotNull() | F.col("cut_short")).alias("truncated"),
+        _warc_field("warc-record-id").alias("record_id"),
+        F.lower(_warc_field("warc-type")).alias("warc_type"),
+        _warc_field("warc-target-uri").alias("target_uri"),
+        F.try_to_timestamp(_warc_field("warc-date")).alias("warc_date"),
+        _warc_field("warc-profile").alias("profile"),
+        _warc_field("warc-payload-digest").alias("payload_digest"),
+        (_warc_field("warc-truncated").isNotNull() | F.col("cut_short")).alias("truncated"),
         F.regexp_extract("http", r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("status"),
         _fields(F.col("http")).alias("headers"),
-        F.substr("block", F.coalesce(F.octet_length("http") + 5, F.lit(1))).alias("payload"),
+        "payload",
     )
 
 
@@ -62,15 +62,19 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.concat_ws("?", F.concat(origin, _without_dots(_plain_escapes(path))), query))
 
 
-def _fields(block: Column) -> Column:
-    """The lines `name: value` of a header block, with folded lines joined."""
-    lines = F.split(F.regexp_replace(block, r"\r\n[ \t]+", " "), "\r\n")
+def _first_block(message: Column) -> Column:
+    return F.substring_index(message.cast("string"), _BLANK_LINE, 1)
+
 
-    def field(line: Column) -> Column:
-        value = F.btrim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t"))
-        return F.struct(F.substring_index(line, ":", 1).alias("name"), value.alias("value"))
+def _warc_field(name: str) -> Column:
+    return F.btrim(F.get(F.regexp_extract_all("warc", F.lit(rf"\n(?i:{name}):([^\r]*)")), 0), F.lit(" \t"))
 
-    return F.transform(F.filter(lines, lambda line: line.rlike(r"^[^\s:]+:")), field)
+
+def _fields(block: Column) -> Column:
+    """The lines `name: value` after the first line of a header block, with folded lines joined."""
+    unfolded = F.regexp_replace(block, r"\r\n[ \t]+", " ")
+    names, values = (F.regexp_extract_all(unfolded, F.lit(_FIELD), group) for group in (1, 2))
+    return F.arrays_zip(names.alias("name"), values.alias("value"))
 
 
 def _plain_escapes(text: Column) -> Column:
@@ -82,7 +86,8 @@ def _plain_escapes(text: Column) -> Column:
         escape = F.when(unreserved, F.unhex(code).cast("string")).otherwise(F.concat(F.lit("%"), F.upper(code)))
         return F.when(piece.rlike(r"^%\p{XDigit}{2}"), F.concat(escape, rest)).otherwise(piece)
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit("%[^%]*|[^%]+"), 0), plain), "")
+    pieces = F.regexp_extract_all(text, F.lit("%[^%]*|[^%]+"), 0)
+    return F.array_join(F.transform(pieces, plain), "")
 
 
 def _without_dots(path: Column) -> Column:
