@@ -86,6 +86,18 @@ def test_one_whole_row_of_each_class_stays(spark, rows):
     assert_same_rows(kept.select("doc_id", "text"), list(expected))
 
 
+def test_a_huge_group_of_slight_variants_is_linked_without_comparing_its_pairs(spark):
+    class Impatient(Similarity):
+        def links(self, texts, signatures, eligible):
+            assert len(texts) <= jaccard.TILE_TEXTS, "Only homes that are not crowded may compare pairs."
+            return super().links(texts, signatures, eligible)
+
+    original = prose(random.Random(3), 100)
+    variants = spark.range(6000).selectExpr("id AS doc_id", f"concat('{original} ', id) AS text")
+    found = jaccard.similarity_classes(variants, Impatient())
+    assert_same_rows(found.groupBy("class_id", "n_links").count(), [(0, 5999, 6000)])
+
+
 def test_pruning_drops_dissimilar_pairs_and_keeps_those_at_the_threshold():
     draw, similarity = random.Random(2), Similarity()
     originals = [prose(draw, 184) for _ in range(300)]

@@ -5,7 +5,8 @@ are candidates; Bayesian pruning thins these out, and the rest are verified on t
 
 Candidate pairs are never shuffled. Each node lives in its largest bucket, and visits the larger homes
 of its bucket mates, so that every candidate pair meets in exactly one home. A crowded home is cut
-into tiles of bounded size. A group of near copies thus costs tasks, but no task's memory.
+into tiles of bounded size. Those in it that lie close to their common centre form a clique, whose
+links are counted without comparing any pair. A huge group of slight variants thus costs linear work.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlight.functions.frames import stack
 from wardlight.llm.batches import map_groups, per_text, whole_text
 from wardlight.llm.shingles import VALUE_BYTES, Similarity
 from wardlight.scaling.graphs import connected_components
@@ -78,8 +80,8 @@ def similar_pairs(
         return pa.record_batch({"a": tile["id"].take(first), "b": tile["id"].take(second), "jaccard": exact})
 
     id_type = docs.schema[id_column].dataType.simpleString()
-    corpus = _sketch(docs, similarity, id_column, text_column)
-    pairs = _compare(corpus, similarity, tile_texts, report, f"a {id_type}, b {id_type}, jaccard double")
+    attendees = _attendees(_sketch(docs, similarity, id_column, text_column), similarity)
+    pairs = _compare(attendees, similarity, tile_texts, report, f"a {id_type}, b {id_type}, jaccard double")
     ids = F.array_sort(F.array("a", "b"))
     return pairs.select(ids[0].alias(id_column), ids[1].alias(f"other_{id_column}"), "jaccard")
 
@@ -130,9 +132,9 @@ def _sketch(docs: DataFrame, similarity: Similarity, id_column: str, text_column
     )
 
 
-def _attendance(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row (node, host, resident) for each home that a node lives in or visits."""
-    width = similarity.band_width * VALUE_BYTES
+def _attendees(corpus: _Corpus, similarity: Similarity) -> DataFrame:
+    """Each node with its text, once for each `host`: the home that it is `resident` in, and those it visits."""
+    nodes, width = corpus.nodes, similarity.band_width * VALUE_BYTES
     keys = [F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(similarity.bands)]
     bands = nodes.where("signature IS NOT NULL").select("node", F.explode(F.array(*keys)).alias("bucket"))
     hot = find_hot_keys(bands, ["bucket"])
@@ -141,20 +143,53 @@ def _attendance(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     mates = materialize(lookup(bands, shared, ["bucket"], "inner", hot).select("node", "bucket", home.alias("home")))
     hosts = mates.select("bucket", F.col("home").alias("host")).distinct()
     visits = lookup(mates, hosts, ["bucket"], "inner", hot).where("host >= home")
-    return visits.selectExpr("node", "host.bucket AS host", "host = home AS resident").distinct()
+    attendance = visits.selectExpr("node", "host.bucket AS host", "host = home AS resident", "false AS in_clique")
+    texts = corpus.texts.dropDuplicates(["digest"])
+    return materialize(attendance.distinct().join(nodes, "node").join(texts, "digest"))
+
+
+def _slices(tile_texts: int, counted: str = "true") -> Column:
+    """Into how many sides of a tile the `counted` rows of a group must be cut."""
+    count, size = F.expr(f"count_if({counted})"), F.expr(f"sum(if({counted}, bytes, 0))")
+    return F.least(F.ceil(F.greatest(count, size / _BYTES_PER_TEXT) / tile_texts), count)
+
 
+def _with_cliques(attendees: DataFrame, similarity: Similarity, tile_texts: int) -> DataFrame:
+    """Set `in_clique` for those in a crowded home that lie near the centre of its first slice."""
+    crowded = materialize(attendees.groupBy("host").agg(_slices(tile_texts).alias("slices")).where("slices > 1"))
+    if crowded.isEmpty():
+        return attendees
 
-def _compare(corpus: _Corpus, similarity: Similarity, tile_texts: int, report: _Report, fields: str) -> DataFrame:
-    """What `report` makes of the links of each tile. Every link is found in exactly one tile."""
-    attendees = materialize(_attendance(corpus.nodes, similarity).join(corpus.nodes, "node"))
-    load = F.greatest(F.count("*"), F.sum("bytes") / _BYTES_PER_TEXT)
-    slices = F.least(F.ceil(load / tile_texts), F.count("*")).alias("slices")
-    crowded = materialize(attendees.groupBy("host").agg(slices).where("slices > 1"))
+    def find_centre(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield rows[:1].select(["host", "slices"]).append_column("centre", [similarity.centre(rows["text"])])
+
+    def find_near(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        texts = rows.filter(rows["centre"].is_null())
+        for centre in rows["centre"].drop_null().to_pylist() if len(texts) else []:
+            yield texts.select(["host", "node"]).filter(similarity.is_near(texts["text"], centre))
+
+    members = lookup(attendees, crowded, ["host"], "inner").selectExpr(
+        "host", "slices", "pmod(xxhash64(digest), slices) AS slice", "node", "text"
+    )
+    centres = map_groups(members.where("slice = 0"), ["host"], find_centre, "host long, slices long, centre binary")
+    centres = centres.withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+    near = materialize(map_groups(stack([members, centres]), ["host", "slice"], find_near, "host long, node long"))
+    marked = attendees.drop("in_clique").join(near.withColumn("in_clique", F.lit(True)), ["host", "node"], "left")
+    return materialize(marked.fillna({"in_clique": False}))
+
+
+def _compare(attendees: DataFrame, similarity: Similarity, tile_texts: int, report: _Report, fields: str) -> DataFrame:
+    """What `report` makes of the links of each tile. Every link outside a clique is in exactly one tile."""
+    sizes = attendees.groupBy("host").agg(
+        _slices(tile_texts, "NOT in_clique").alias("loose"), _slices(tile_texts, "in_clique").alias("tight")
+    )
+    # The clique's slices come after the loose ones, and face only those.
+    own = "if(in_clique, loose + pmod(xxhash64(digest), tight), pmod(xxhash64(digest), loose)) AS own"
     seated = (
-        lookup(attendees, crowded, ["host"])
-        .fillna({"slices": 1})
-        .join(corpus.texts.dropDuplicates(["digest"]), "digest")
-        .selectExpr("*", "pmod(xxhash64(digest), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
+        lookup(attendees, materialize(sizes.where("loose > 1 OR tight > 0")), ["host"])
+        .fillna({"loose": 1, "tight": 0})
+        .where("loose > 0")
+        .selectExpr("*", own, "explode(sequence(0, if(in_clique, loose, loose + tight) - 1)) AS other")
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
         .select("host", "low", "high", "own", "resident", "node", "id", "copies", "signature", "text")
     )
@@ -182,9 +217,21 @@ def _summarize(tile: pa.RecordBatch, first: np.ndarray, second: np.ndarray, _: n
     return pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
+def _clique_links(attendees: DataFrame) -> DataFrame:
+    """What `_summarize` would give for the pairs within cliques. Two visitors meet in another home."""
+    members = attendees.where("in_clique").select("host", "resident", "node", "copies")
+    cliques = members.groupBy("host").agg(
+        F.min("node").alias("root"), F.sum("copies").alias("rows"), F.expr("sum(if(resident, copies, 0)) AS at_home")
+    )
+    links = "if(resident, rows - copies, at_home) AS links"
+    return lookup(members, materialize(cliques), ["host"]).selectExpr("node", "root", links)
+
+
 def _classes(corpus: _Corpus, similarity: Similarity, tile_texts: int) -> DataFrame:
     """Per text with links (digest, class_id, leader, n_links); `leader` is the digest of the class's id."""
-    found = materialize(_compare(corpus, similarity, tile_texts, _summarize, "node long, root long, links long"))
+    attendees = _with_cliques(_attendees(corpus, similarity), similarity, tile_texts)
+    compared = _compare(attendees, similarity, tile_texts, _summarize, "node long, root long, links long")
+    found = materialize(compared.unionByName(_clique_links(attendees)))
     roots = connected_components(found.selectExpr("node AS source", "root AS target"))
     texts = materialize(
         corpus.nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

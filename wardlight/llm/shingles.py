@@ -39,10 +39,7 @@ class Similarity:
     def signatures(self, texts: pa.Array) -> pa.Array:
         """Sixteen bits of each MinHash value of each text; null for a text without words."""
         words = _Words(texts, self.words)
-        hashes = np.zeros(1, np.uint64)
-        for column in words.by_shingle(SpanHasher(words.codes)(words.starts, words.ends)):
-            hashes = extend_hashes(hashes, column)
-        shingles, has_words = scramble(hashes).astype(np.uint32), words.shingle_counts > 0
+        shingles, has_words = words.shingle_hashes().astype(np.uint32), words.shingle_counts > 0
         firsts = offsets_of(words.shingle_counts)[:-1][has_words]
         seeds = scramble(np.arange(1, self.bands * self.band_width + 1, dtype=np.uint64)).view(np.uint32)
         least = np.zeros((len(texts), len(seeds) // 2), np.uint64)
@@ -100,8 +97,8 @@ class Similarity:
         involved = np.zeros(len(texts), bool)
         involved[first] = involved[second] = True
         words = _Words(texts.filter(involved), self.words)
-        held = np.sort(words.shingle_numbers() << 32 | np.repeat(np.flatnonzero(involved), words.shingle_counts))
-        shingle, owner = np.divmod(held[run_starts(held)], 1 << 32)
+        shingle, owner = words.holdings(words.shingle_numbers())
+        owner = np.flatnonzero(involved)[owner]
         starts = run_starts(shingle)
         holders = np.diff(starts, append=len(shingle))
         fingerprints = np.add.reduceat(scramble(owner.astype(np.uint64) + 1), starts)
@@ -118,6 +115,24 @@ class Similarity:
         sizes = np.bincount(owner, minlength=len(texts))
         return overlaps / (sizes[first] + sizes[second] - overlaps)
 
+    def centre(self, texts: pa.Array) -> bytes:
+        """The hashes of the shingles that most of the texts have."""
+        words = _Words(texts, self.words)
+        hashes, numbers = np.unique(words.shingle_hashes(), return_inverse=True)
+        return hashes[2 * np.bincount(words.holdings(numbers)[0]) > len(texts)].tobytes()
+
+    def is_near(self, texts: pa.Array, centre: bytes) -> np.ndarray:
+        """Which texts lie within half the allowed distance of a centre.
+
+        The Jaccard distance obeys the triangle inequality, so any two of them reach the threshold.
+        """
+        words = _Words(texts, self.words)
+        hashes, numbers = np.unique(words.shingle_hashes(), return_inverse=True)
+        (shingle, owner), central = words.holdings(numbers), np.frombuffer(centre, np.uint64)
+        overlaps = np.bincount(owner, np.isin(hashes, central)[shingle], len(texts))
+        unions = np.bincount(owner, minlength=len(texts)) + len(central) - overlaps
+        return 2 * overlaps > (1 + self.threshold) * unions
+
 
 class _Words:
     """The words of a slice of texts, and how they group into shingles."""
@@ -136,10 +151,24 @@ class _Words:
         left = np.repeat(self._offsets[1:], self.shingle_counts) - first
         return [word_values.take(first + i, mode="clip") * (i < left) for i in range(self._size)]
 
+    def shingle_hashes(self) -> np.ndarray:
+        """The 64-bit hash of each shingle."""
+        hashes = np.zeros(1, np.uint64)
+        for column in self.by_shingle(SpanHasher(self.codes)(self.starts, self.ends)):
+            hashes = extend_hashes(hashes, column)
+        return scramble(hashes)
+
+    def holdings(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From a number for each shingle, the distinct pairs (number, text) in ascending order."""
+        owners = np.repeat(np.arange(len(self.shingle_counts)), self.shingle_counts)
+        pairs = np.sort(numbers.astype(np.int64) << 32 | owners)
+        return np.divmod(pairs[run_starts(pairs)], 1 << 32)
+
     def shingle_numbers(self) -> np.ndarray:
         """Numbers that are equal exactly for equal shingles."""
-        buffers = [None, pa.py_buffer(4 * offsets_of(self.ends - self.starts)), pa.py_buffer(self.codes[self.codes != 0])]
+        letters = self.codes[self.codes != 0]
+        buffers = [None, pa.py_buffer(letters.itemsize * offsets_of(self.ends - self.starts)), pa.py_buffer(letters)]
         words = pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers).dictionary_encode()
         rows = np.column_stack(self.by_shingle(words.indices.to_numpy() + 1))
         shingles = pa.Array.from_buffers(pa.binary(rows.itemsize * self._size), len(rows), [None, pa.py_buffer(rows)])
-        return shingles.dictionary_encode().indices.to_numpy().astype(np.int64)
+        return shingles.dictionary_encode().indices.to_numpy()
