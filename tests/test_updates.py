@@ -130,7 +130,9 @@ def test_merging_one_row_rewrites_one_file_and_no_other_table(spark, warehouse,
     written = rows_written(tmp_path, warehouse.release)
     assert written.pop("observations") <= FILE_ROWS < n_results
     assert written == {updates.MERGE_LOG: 1, updates.MERGED_VERSIONS: 1}
-    assert len(warehouse.superseded_files()) == 1 and not warehouse.superseded_folders()
+    assert not warehouse.superseded_folders()
+    (superseded,) = warehouse.superseded_files()
+    Path(superseded.removeprefix("file:")).write_text("Corrupted on purpose: no reader may open this file.")
     merged = Warehouse.open(spark, warehouse.folder, "after_one_row").table("observations")
     assert merged.count() == n_results and merged.where("status = 'new'").count() == 1
 
