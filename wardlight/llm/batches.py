@@ -47,6 +47,8 @@ def row_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]
         stop = max(int(np.searchsorted(ends, before + max_bytes, "right")), start + 1)
         yield slice(start, stop)
         start = stop
+    # A worker outlives its task, and Arrow would keep all that the slices have used.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, column: str) -> Column:

@@ -24,7 +24,7 @@ _STEM_LETTERS = (3, 4, 5, 6, 7, 8)
 _MIN_LIFT = 4
 _PENALTY = 0.6
 _MAX_SWEEPS = 200
-_COUNTED_BYTES = 2 * 1024 * 1024
+_COUNTED_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
