@@ -1,6 +1,6 @@
 """Pack documents into training sequences of a fixed length, cutting only those that are longer.
 
-Only the histogram of lengths reaches the driver, which plans patterns on it. Each piece then finds
+Only the histogram of lengths is collected, and patterns are planned on it. Each piece then finds
 its place from its length and its number among the pieces of that length.
 """
 
@@ -20,8 +20,8 @@ from wardlight.llm.patterns import Pattern, plan_patterns
 from wardlight.llm.tokens import ENCODE_BYTES, Codec
 from wardlight.scaling.scratch import materialize
 
-# A length that all pieces share is numbered in this many slices, and a rarer one in proportion.
-_SLICES = 16_384
+# The pieces of a length are numbered in slices. A slice holds this share of all pieces, or else 128.
+_SLICE_SHARE, _MIN_SLICE_ROWS = 1 / 16_384, 128
 _PLACE_FIELDS = ("place_length", "first_number", "end_number", "each", "first_sequence", "first_offset")
 
 
@@ -86,8 +86,8 @@ def pack_pieces(
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long")
     rows = pieces.select(length.alias("length"), F.col(id_column).alias("id"), "piece", F.struct("*").alias("row"))
     histogram = dict(rows.where("length > 0").groupBy("length").count().collect())
-    total = sum(histogram.values())
-    slices = [math.ceil(_SLICES * histogram[n] / total) if n in histogram else 1 for n in range(capacity + 1)]
+    slice_rows = max(_SLICE_SHARE * sum(histogram.values()), _MIN_SLICE_ROWS)
+    slices = [math.ceil(histogram.get(n, 1) / slice_rows) for n in range(capacity + 1)]
     slices_of = F.expr(f"array({', '.join(map(str, slices))})")[F.col("length").cast("int")]
     numbered = number_within(rows, "length", ["id", "piece"], "number", slices_of)
     # The places are bounded by the patterns, which depend on the capacity and not on the corpus.
