@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm import jaccard, language, packing, pii, toxicity
+from wardlight.llm.batches import prefer_small_batches
 from wardlight.llm.pii_examples import made_up_examples
 from wardlight.llm.queries import is_held_out, read_corpus_table
 from wardlight.llm.tokens import default_tokenizer_path
@@ -19,28 +20,33 @@ from wardlight.sources.tables import table_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of the folder's labels does not call toxic."""
+    prefer_small_batches(spark)
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
     return toxicity.drop_toxic(docs, toxicity.train_toxicity_model(docs, labels))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are written in one of the languages of the corpus."""
+    prefer_small_batches(spark)
     return language.drop_unidentified(docs, language.train_filters(docs.where(~is_held_out())))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
+    prefer_small_batches(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, and count the characters anew."""
+    prefer_small_batches(spark)
     redacted = pii.redact_personal_data(docs, pii.train_tagger(made_up_examples(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its token ids and its place in a sequence of 4,096."""
+    prefer_small_batches(spark)
     pieces = packing.cut_pieces(docs, default_tokenizer_path())
     return packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # Arrays with an entry per character stay in the processor's cache at this size.
 SLICE_BYTES = 512 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class _WithCode:
@@ -28,6 +30,14 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MiB at a time, unless it was given a size of its own.
+
+    A batch is copied several times outside the JVM's heap, where executors have little room.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "4m"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
