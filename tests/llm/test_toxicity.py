@@ -76,6 +76,15 @@ def test_restoring_keeps_rows_and_makes_a_null_text_empty(spark, model):
     assert sorted(row.restored for row in restored.collect()) == ["", "moron"]
 
 
+def test_a_stem_that_harmless_words_share_counts_only_when_it_recurs(spark):
+    draw = random.Random(3)
+    stems = [["grub" + "".join(draw.choices("bcdfghklmnprstvw", k=4)) for _ in range(i % 3)] for i in range(300)]
+    docs = documents(spark, [" ".join(draw.choices(PLAIN, k=20) + words) for words in stems])
+    trained = toxicity.train_toxicity_model(docs, spark.range(300).selectExpr("id AS doc_id", "id % 3 = 2 AS toxic"))
+    scores = trained.score(pa.array(["a grubby street", "a grubby grubber", "grubs"])).to_numpy()
+    assert (scores >= 0.5).tolist() == [False, True, False]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     untrained = toxicity.train_toxicity_model(documents(spark, []), spark.sql("SELECT 1L AS doc_id, 1 AS toxic"))
     assert np.all(untrained.score(pa.array(["", "1d10t"])).to_numpy() < 0.5)

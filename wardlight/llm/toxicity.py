@@ -1,6 +1,7 @@
 """Score texts for toxicity after their obfuscation is undone.
 
 The classifier is a sparse logistic regression on the words and stems that a restored text contains.
+One that recurs is a second term, which tells abuse from a harmless word that happens to share its stem.
 No weight is negative and nothing is averaged, so harmless text around an insult cannot hide it.
 """
 
@@ -13,13 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.batches import lists_of, offsets_of, per_text, row_slices, share
+from wardlight.llm.batches import lists_of, offsets_of, per_text, ranges, row_slices, share
 from wardlight.llm.characters import Characters, SpanHasher, runs
 from wardlight.llm.deobfuscation import CharacterModel, restore_texts, train_character_model
 from wardlight.llm.samples import hash_sample
 from wardlight.scaling.scratch import materialize, scratch_scope
 
 _STEM_LETTERS = (3, 4, 5, 6, 7, 8)
+# The bit of a term that says that its word or stem occurs more than once.
+_RECURS = 1
 # A term is a candidate only if toxic texts have it this many times as often as the others.
 _MIN_LIFT = 4
 _PENALTY = 0.6
@@ -29,7 +32,7 @@ _COUNTED_BYTES = 1024 * 1024
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model to restore texts, and a weight per hash of a word or stem."""
+    """A character model to restore texts, and a weight per term."""
 
     characters: CharacterModel
     terms: np.ndarray
@@ -57,8 +60,8 @@ def train_toxicity_model(
 
     The classifier is fitted on at most `max_examples` labelled ids, chosen by hash, and on their
     `max_terms` most telling terms. Null labels and labels without a document are ignored. An id
-    with several labels is toxic if one says so, and repeated rows count once. Without a toxic
-    example, every text gets a score below 0.5.
+    with several labels is toxic if one says so. Repeated rows and copies of a text with the same
+    label count once. Without a toxic example, every text gets a score below 0.5.
     """
     characters = train_character_model(docs, text_column)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -66,8 +69,8 @@ def train_toxicity_model(
     verdicts = known.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     usable = materialize(verdicts.join(texts.select("id").distinct(), "id", "left_semi"))
     sample = hash_sample(usable, max_examples, "id")
-    restored = restore_texts(texts.join(F.broadcast(sample), "id").distinct(), characters)
-    examples = materialize(restored.select(F.xxhash64("id", "text").alias("example"), "toxic", "restored"))
+    restored = restore_texts(texts.join(F.broadcast(sample), "id").drop("id").distinct(), characters)
+    examples = materialize(restored.select(F.xxhash64("text", "toxic").alias("example"), "toxic", "restored"))
     candidates = _telling_terms(examples, max_terms)
     found = per_text(lambda batch: _find(candidates, Characters.of(batch)), "array<int>", "restored")
     table = examples.select("example", "toxic", found.alias("found")).toArrow().sort_by("example")
@@ -96,37 +99,42 @@ def _scores(docs: DataFrame, model: ToxicityModel, text_column: str) -> Column:
     return per_text(lambda texts: shared.value.score(texts), "double", text_column)
 
 
-def _terms(text: Characters) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the hash, for every word and for each stem that it begins with."""
+def _occurrences(text: Characters) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the text and the hash, for every word and for each shorter stem that it begins with."""
     starts, ends = runs(text.translate(str.isalpha, bool))
-    hashes, owners = SpanHasher(text.codes), text.text_of(starts)
-    terms = [(owners, hashes(starts, ends))]
+    hasher, owners = SpanHasher(text.codes), text.text_of(starts)
+    found = [(owners, hasher(starts, ends))]
     for letters in _STEM_LETTERS:
-        words = np.flatnonzero(ends - starts >= letters)
-        terms.append((owners[words], ~hashes(starts[words], starts[words] + letters)))
-    owners, terms = map(np.concatenate, zip(*terms))
-    return owners, terms.view(np.int64)
+        words = np.flatnonzero(ends - starts > letters)
+        found.append((owners[words], ~hasher(starts[words], starts[words] + letters)))
+    owners, hashes = map(np.concatenate, zip(*found))
+    return owners, hashes.view(np.int64) & ~_RECURS
+
+
+def _terms(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text by text, each distinct hash, and the same again marked as recurring if it does."""
+    encoded = pa.array(hashes).dictionary_encode()
+    pairs, counts = np.unique(owners << 32 | encoded.indices.to_numpy(), return_counts=True)
+    times = np.minimum(counts, 2)
+    owners, numbers = np.divmod(np.repeat(pairs, times), 1 << 32)
+    return owners, encoded.dictionary.to_numpy()[numbers] | _RECURS * ranges(np.zeros_like(times), times)
 
 
 def _find(wanted: np.ndarray, text: Characters) -> pa.ListArray:
     """For each text, the places in `wanted` of the terms that it contains."""
-    owners, terms = _terms(text)
+    owners, hashes = _occurrences(text)
+    matter = pc.indices_nonzero(pc.is_in(hashes, pa.array(wanted & ~_RECURS))).to_numpy()
+    owners, terms = _terms(owners[matter], hashes[matter])
     places = pc.index_in(terms, pa.array(wanted)).fill_null(-1).to_numpy()
-    owners, places = _distinct_pairs(owners[places >= 0], places[places >= 0])
-    return lists_of(places.astype(np.int32), offsets_of(np.bincount(owners, minlength=len(text))))
-
-
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(first << 32 | second)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+    return lists_of(places[places >= 0], offsets_of(np.bincount(owners[places >= 0], minlength=len(text))))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in row_slices(batch["restored"], _COUNTED_BYTES):
-            owners, terms = _terms(Characters.of(batch["restored"][rows]))
+            owners, terms = _terms(*_occurrences(Characters.of(batch["restored"][rows])))
             terms = pa.array(terms).dictionary_encode()
-            owners, numbers = _distinct_pairs(owners, terms.indices.to_numpy())
+            numbers = terms.indices.to_numpy()
             is_toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[owners]
             toxic = np.bincount(numbers[is_toxic], minlength=len(terms.dictionary))
             yield pa.record_batch({"term": terms.dictionary, "toxic": toxic, "n": np.bincount(numbers)})
