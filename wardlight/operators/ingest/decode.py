@@ -58,8 +58,15 @@ def _decode_in_pieces(framed: Column, entry_type: str) -> Column:
         entries = F.from_json(value["entry"], "array<string>", JSON_OPTIONS)
         return value.withField("entry", F.transform(entries, decode_entry))
 
-    outline = "array<struct<resourceType: string, entry: string, textLength: bigint>>"
-    return F.transform(F.from_json(framed, outline, JSON_OPTIONS), with_entries)
+    def unless_broken(parsed: Column) -> Column:
+        return F.when(parsed["broken"].isNull(), F.transform(parsed["frame"], with_entries))
+
+    # `from_json` reads on after a syntax error, and reports that only in a field of a top-level object.
+    outline = "frame array<struct<resourceType: string, entry: string, textLength: bigint>>, broken string"
+    enclosed = F.concat(F.lit('{"frame":'), framed, F.lit("}"))
+    parsed = F.from_json(enclosed, outline, {**JSON_OPTIONS, "columnNameOfCorruptRecord": "broken"})
+    # As the argument of a lambda, the text is parsed once for both fields.
+    return F.transform(F.array(parsed), unless_broken)[0]
 
 
 def unnest_entries(bundles: DataFrame, entries: Column | str = "bundle.entry") -> DataFrame:
