@@ -1,7 +1,7 @@
 """Obfuscated insults are restored and caught. The insults and their disguises are made up for the test."""
 
 import random
-from itertools import product
+from itertools import permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +85,28 @@ def test_a_stem_that_harmless_words_share_counts_only_when_it_recurs(spark):
     assert (scores >= 0.5).tolist() == [False, True, False]
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    # The long text and its near copies are made up for the test, from random letters.
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices(PLAIN, k=20) + [INSULTS[i // 4 % 4]] * (i % 4 == 0)) for i in range(400)]
+    rant = ["".join(draw.sample("bcdfghklmnprstvw", 9)) for _ in range(1500)]
+    copies = [" ".join(word for word in rant if draw.random() < 0.98) for _ in range(300)]
+    labels = spark.range(700).selectExpr("id AS doc_id", "id % 4 = 0 OR id >= 400 AS toxic")
+    trained = toxicity.train_toxicity_model(documents(spark, [*texts, *copies]), labels)
+    scores = trained.score(pa.array([*(f"you {insult}" for insult in INSULTS), " ".join(rant), " ".join(PLAIN)]))
+    assert (scores.to_numpy() >= 0.5).tolist() == [True] * 5 + [False]
+
+
+def test_thousands_of_different_insults_are_all_learned(spark):
+    insults = ["".join(letters) for letters in permutations("bcdfghjklmnprstvwz", 3)]
+    texts = [f"{opening} {insult}" for opening in PLAIN[:5] for insult in insults]
+    clean = spark.range(len(texts), 2 * len(texts)).selectExpr("id AS doc_id", "concat('you are a good friend ', id)")
+    labels = spark.range(2 * len(texts)).selectExpr("id AS doc_id", f"id < {len(texts)} AS toxic")
+    trained = toxicity.train_toxicity_model(documents(spark, texts).select("doc_id", "text").union(clean), labels)
+    assert (trained.score(pa.array(insults)).to_numpy() >= 0.5).sum() == len(insults)
+    assert trained.score(pa.array(["you are a good friend"]))[0].as_py() < 0.5
+
+
 def test_without_examples_nothing_is_toxic(spark):
     untrained = toxicity.train_toxicity_model(documents(spark, []), spark.sql("SELECT 1L AS doc_id, 1 AS toxic"))
     assert np.all(untrained.score(pa.array(["", "1d10t"])).to_numpy() < 0.5)

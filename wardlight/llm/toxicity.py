@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm.batches import lists_of, offsets_of, per_text, ranges, row_slices, share
@@ -19,6 +19,7 @@ from wardlight.llm.characters import Characters, SpanHasher, runs
 from wardlight.llm.deobfuscation import CharacterModel, restore_texts, train_character_model
 from wardlight.llm.samples import hash_sample
 from wardlight.scaling.scratch import materialize, scratch_scope
+from wardlight.scaling.skew import lookup_small
 
 _STEM_LETTERS = (3, 4, 5, 6, 7, 8)
 # The bit of a term that says that its word or stem occurs more than once.
@@ -27,6 +28,12 @@ _RECURS = 1
 _MIN_LIFT = 4
 _PENALTY = 0.6
 _MAX_SWEEPS = 200
+# The fit is settled to this precision, in its margins and so in its slopes relative to the penalty.
+_TOLERANCE = 0.01
+# So many terms join the fit at once. The others are weighed again in the next pass.
+_TERMS_PER_PASS = 1024
+# Residuals are summed as multiples of this, so that the order of the rows cannot change a slope.
+_RESIDUAL_UNIT = 2.0**-32
 _COUNTED_BYTES = 1024 * 1024
 
 
@@ -51,17 +58,16 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    max_terms: int = 4096,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
     """Learn the character model from all texts, and the classifier from the labelled ones.
 
-    The classifier is fitted on at most `max_examples` labelled ids, chosen by hash, and on their
-    `max_terms` most telling terms. Null labels and labels without a document are ignored. An id
-    with several labels is toxic if one says so. Repeated rows and copies of a text with the same
-    label count once. Without a toxic example, every text gets a score below 0.5.
+    The classifier is fitted on at most `max_examples` labelled ids, chosen by hash. Each of their
+    telling terms can get a weight, however many there are. Null labels and labels without a document
+    are ignored. An id with several labels is toxic if one says so. Repeated rows and copies of a text
+    with the same label count once. Without a toxic example, every text gets a score below 0.5.
     """
     characters = train_character_model(docs, text_column)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -71,11 +77,10 @@ def train_toxicity_model(
     sample = hash_sample(usable, max_examples, "id")
     restored = restore_texts(texts.join(F.broadcast(sample), "id").drop("id").distinct(), characters)
     examples = materialize(restored.select(F.xxhash64("text", "toxic").alias("example"), "toxic", "restored"))
-    candidates = _telling_terms(examples, max_terms)
-    found = per_text(lambda batch: _find(candidates, Characters.of(batch)), "array<int>", "restored")
-    table = examples.select("example", "toxic", found.alias("found")).toArrow().sort_by("example")
-    weights, intercept = _fit(table["found"].combine_chunks(), table["toxic"].to_numpy(), len(candidates))
-    return ToxicityModel(characters, candidates[weights > 0], weights[weights > 0], intercept)
+    listed = examples.mapInArrow(_list_terms, "example long, term long")
+    held = materialize(lookup_small(listed, materialize(_telling_terms(examples)), ["term"], "left_semi"))
+    terms, weights, intercept = _fit_in_passes(held, examples.select("example", "toxic").toArrow().sort_by("example"))
+    return ToxicityModel(characters, terms[weights > 0], weights[weights > 0], intercept)
 
 
 def score_toxicity(
@@ -140,25 +145,69 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": terms.dictionary, "toxic": toxic, "n": np.bincount(numbers)})
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """The terms whose share of toxic texts diverges most from their share of the others."""
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in row_slices(batch["restored"]):
+            owners, terms = _terms(*_occurrences(Characters.of(batch["restored"][rows])))
+            yield pa.record_batch({"example": batch["example"][rows].take(owners), "term": terms})
+
+
+def _telling_terms(examples: DataFrame) -> DataFrame:
+    """All terms that several toxic texts have, and that are much rarer in the others."""
     n_toxic, n_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     partial = examples.mapInArrow(_count_terms, "term long, toxic long, n long")
     counts = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     lift = (F.col("toxic") / max(n_toxic, 1)) / ((F.col("n") - F.col("toxic") + 0.5) / (n_clean + 0.5))
-    telling = counts.where((F.col("toxic") >= 2) & (lift >= _MIN_LIFT))
-    return telling.orderBy((F.col("toxic") * F.log(lift)).desc(), "term").limit(limit).toArrow()["term"].to_numpy()
+    return counts.where((F.col("toxic") >= 2) & (lift >= _MIN_LIFT)).select("term")
 
 
-def _fit(found: pa.ListArray, toxic: np.ndarray, n_terms: int) -> tuple[np.ndarray, float]:
-    """L1-penalized logistic regression with non-negative weights, by coordinate descent.
+def _fit_in_passes(held: DataFrame, labels: pa.Table) -> tuple[np.ndarray, np.ndarray, float]:
+    """The terms, weights and intercept of a fit on all (example, term) of `held`; `labels` are sorted by example.
 
-    Two more clean examples without terms, and the penalty, keep the intercept finite.
+    A term whose slope stays within the penalty has no weight, and so need not be fetched. Each pass
+    weighs all terms outside the fit and adds the steepest, until none is left that exceeds the penalty.
+    """
+    spark, examples = held.sparkSession, labels["example"].to_numpy()
+    # Two more clean examples without terms, and the penalty, keep the intercept finite.
+    toxic = np.append(labels["toxic"].to_numpy(), [False, False])
+    terms = rows = places = np.zeros(0, np.int64)
+    weights, intercept = np.zeros(0), 0.0
+    while True:
+        weights, intercept, residuals = _fit(rows, places, toxic, weights, intercept)
+        units = np.rint(residuals[: len(examples)] / _RESIDUAL_UNIT).astype(np.int64)
+        outside = held.join(_small_frame(spark, term=terms), "term", "left_anti")
+        entering = _steepest_terms(outside.join(_small_frame(spark, example=examples, residual=units), "example"))
+        if not len(entering):
+            return terms, weights, intercept
+        numbered = _small_frame(spark, term=entering, place=len(terms) + np.arange(len(entering)))
+        found = held.join(numbered, "term").select("place", "example").toArrow()
+        found = found.sort_by([("place", "ascending"), ("example", "ascending")])
+        rows = np.append(rows, np.searchsorted(examples, found["example"].to_numpy()))
+        places = np.append(places, found["place"].to_numpy())
+        terms, weights = np.append(terms, entering), np.append(weights, np.zeros(len(entering)))
+
+
+def _small_frame(spark: SparkSession, **columns: np.ndarray) -> DataFrame:
+    return F.broadcast(spark.createDataFrame(pa.table(columns)))
+
+
+def _steepest_terms(residuals: DataFrame) -> np.ndarray:
+    """The next terms to join the fit, given a row (term, residual) for each example that has the term."""
+    slopes = residuals.groupBy("term").agg((F.sum("residual") * _RESIDUAL_UNIT).alias("slope"))
+    steep = slopes.where(F.col("slope") > _PENALTY * (1 + _TOLERANCE))
+    return steep.orderBy(F.desc("slope"), "term").limit(_TERMS_PER_PASS).toArrow()["term"].to_numpy()
+
+
+def _fit(
+    rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray, weights: np.ndarray, intercept: float
+) -> tuple[np.ndarray, float, np.ndarray]:
+    """L1-penalized logistic regression with non-negative weights, by coordinate descent from the given ones.
+
+    Example `rows[i]` has term `terms[i]`, and `terms` ascend. It gives weights, intercept and residuals.
     """
-    toxic, order = np.append(toxic, [False, False]), np.argsort(found.values.to_numpy(), kind="stable")
-    rows, terms = pc.list_parent_indices(found).to_numpy()[order], found.values.to_numpy()[order]
+    weights, n_terms = weights.copy(), len(weights)
     holders = np.split(rows, np.searchsorted(terms, np.arange(1, n_terms)))
-    weights, intercept, margins = np.zeros(n_terms), 0.0, np.zeros(len(toxic))
+    margins = intercept + np.bincount(rows, weights[terms], len(toxic))
 
     def newton_step(examples: np.ndarray | slice, penalty: float) -> float:
         predicted = _sigmoid(margins[examples])
@@ -175,9 +224,9 @@ def _fit(found: pa.ListArray, toxic: np.ndarray, n_terms: int) -> tuple[np.ndarr
             step = max(newton_step(holders[term], _PENALTY), -weights[term])
             weights[term] += step
             margins[holders[term]] += step
-        if np.abs(margins - before).max() < 0.01:
+        if np.abs(margins - before).max() < _TOLERANCE:
             break
-    return weights, intercept
+    return weights, intercept, toxic - _sigmoid(margins)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
