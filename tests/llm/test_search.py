@@ -111,6 +111,18 @@ def test_a_small_index_gives_all_candidates_and_leaves_out_unusable_vectors(spar
     assert_same_rows(learned_index.exact_neighbours(table, table), expected)
 
 
+def test_vectors_of_the_rarer_lengths_get_their_exact_neighbours(spark):
+    lengths = [12] * 300 + [1] * 25 + [3] * 25 + [20] * 3 + [7]
+    draw = np.random.default_rng(5)
+    rows = [(i, draw.normal(0, 1, length).astype("f4").tolist()) for i, length in enumerate(lengths)]
+    index = learned_index.build_index(embeddings(spark, rows))
+    asked = embeddings(spark, [*rows[290:], (999, [1.0, 2.0])])
+    found = learned_index.nearest_neighbours(index, asked, block_rows=16)
+    assert_same_rows(found.where("query_id >= 300"), ranked_by_hand(rows, lambda i: i >= 300, math.dist, 1, 10))
+    assert index.rows.count() == len(rows) and len(index.sizes) > 3
+    assert found.where("query_id < 300 AND vec_id < 300").count() == 100
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
 def test_without_candidates_both_searches_find_nothing(spark, rows):
     table = embeddings(spark, rows)

@@ -36,7 +36,10 @@ _MIN_SAMPLE_ROWS_PER_CELL = 32
 
 @dataclass(frozen=True)
 class LearnedIndex:
-    """All rows as (cell, id, vector), and the measured `recall` of visiting `probes` cells."""
+    """All rows as (cell, id, vector), and the measured `recall` of visiting `probes` cells.
+
+    `sizes` are those of the learned cells. After them comes one cell for each other vector length.
+    """
 
     rows: DataFrame
     router: Router | None
@@ -58,15 +61,16 @@ def build_index(
 
     Up to `trial_queries` rows are then searched by brute force, to find the fewest probes that
     reach `target_recall` of their `k` nearest. Rows take no part if their id or vector is null, or
-    the vector is zero, has a null or non-finite component, or is not of the most common length. An
-    id counts once, with the least of its vectors. No rows give an index that finds nothing.
+    the vector is zero or has a null or non-finite component. Cells are learned for the most common
+    length; vectors of any other length are searched exactly. An id counts once, with the least of
+    its vectors. No rows give an index that finds nothing.
     """
     spark = rows.sparkSession
     vectors = by_length(materialize(finite_vectors(rows, id_column, vector_column, nonzero=True)))
     count, length = max(((count, length) for length, count in cell_sizes(vectors).items()), default=(0, 0))
     if not count:
         return LearnedIndex(vectors, None, np.zeros(0), 0, 1.0)
-    vectors = vectors.where(F.col("cell") == length)
+    vectors, others = vectors.where(F.col("cell") == length), vectors.where(F.col("cell") != length)
 
     sample = materialize(hash_sample(vectors, sample_rows, "id", F.lit("sample")))
     nodes = Block.of(sample.toArrow())
@@ -85,7 +89,8 @@ def build_index(
     trials = materialize(hash_sample(vectors, trial_queries, "id", F.lit("trial")))
     recalls = _recall_by_probes(indexed, router, trials, _nearest(vectors, trials, k, BLOCK_ROWS))
     probes = min(int(np.searchsorted(recalls, target_recall)) + 1, cells)
-    return LearnedIndex(indexed, router, np.array([sizes.get(i, 0) for i in range(cells)]), probes, recalls[probes - 1])
+    placed = indexed.unionByName(_in_exact_cells(others, cells))
+    return LearnedIndex(placed, router, np.array([sizes.get(i, 0) for i in range(cells)]), probes, recalls[probes - 1])
 
 
 def nearest_neighbours(
@@ -99,8 +104,8 @@ def nearest_neighbours(
     """The `k` nearest rows found for each query, as (query_id, rank, id, score), with exact distances.
 
     The row with the query's own id is left out, and ties go to the smaller id. A query visits further
-    cells until they hold `k` other rows, so it gets fewer only if the index has no more. Queries that
-    could not have been indexed get no rows. Other columns are left out.
+    cells until they hold `k` other rows, so it gets fewer only if the index has no more of its length.
+    Queries that could not have been indexed get no rows. Other columns are left out.
     """
     usable = finite_vectors(queries, id_column, vector_column, nonzero=True)
     if index.router is None:
@@ -112,9 +117,10 @@ def nearest_neighbours(
         visited = (np.arange(len(sizes)) < probes) | (sizes[ranked].cumsum(axis=1) - sizes[ranked] <= k)
         return lists_of(ranked[visited], offsets_of(visited.sum(axis=1)))
 
-    usable = usable.where(F.size("vector") == len(index.router.centre))
-    routed = materialize(usable.withColumn("cells", F.arrow_udf(cells_to_visit, "array<int>")("vector")))
-    visits = routed.select(F.explode("cells").alias("cell"), "id", "vector")
+    is_routed = F.size("vector") == len(index.router.centre)
+    routed = usable.where(is_routed).withColumn("cells", F.arrow_udf(cells_to_visit, "array<int>")("vector"))
+    others = _in_exact_cells(usable.where(~is_routed), len(sizes)).withColumn("cells", F.array("cell")).drop("cell")
+    visits = materialize(routed.unionByName(others)).select(F.explode("cells").alias("cell"), "id", "vector")
     return _nearest(index.rows, visits, k, block_rows, id_column)
 
 
@@ -126,6 +132,11 @@ def exact_neighbours(
     return _nearest(*sides, k, BLOCK_ROWS, id_column)
 
 
+def _in_exact_cells(vectors: DataFrame, learned_cells: int) -> DataFrame:
+    """Put vectors of equal length into one cell, numbered after the learned ones."""
+    return vectors.withColumn("cell", F.size("vector") + learned_cells)
+
+
 def _recall_by_probes(indexed: DataFrame, router: Router, trials: DataFrame, truth: DataFrame) -> np.ndarray:
     """The share of the trial queries' true neighbours that lie in their first 1, 2, ... cells."""
     queries = Block.of(trials.toArrow())
