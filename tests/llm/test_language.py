@@ -71,6 +71,23 @@ def test_the_filter_drops_only_unknown_scripts_and_texts_without_letters(spark,
     assert [row.doc_id for row in language.drop_unidentified(docs, filters).collect()] == [0]
 
 
+@pytest.mark.parametrize("unlearned", ["de", "en"])
+def test_the_filter_drops_an_unlearned_language_of_the_same_script(spark, corpus_dir, unlearned):
+    docs, is_learned = queries.read_corpus_table(spark, corpus_dir, "documents"), F.col("lang") != unlearned
+    kept = language.drop_unidentified(docs, language.train_filters(docs.where(is_learned & ~queries.is_held_out())))
+    assert kept.where(~is_learned).count() <= 0.1 * docs.where(~is_learned).count()
+    assert kept.where(is_learned).count() == docs.where(is_learned).count()
+
+
+def test_the_filter_keeps_a_learned_language_whose_texts_usually_score_low(spark):
+    # A made-up language with so many letters that most of its longer n-grams are never seen.
+    draw, letters = random.Random(5), [chr(code) for code in range(0x4E00, 0x4E40)]
+    docs = documents(spark, ["".join(draw.choices(letters, k=1000)) for _ in range(60)])
+    filters = language.train_filters(docs.where("doc_id < 50").withColumn("lang", F.lit("xx")))
+    assert language.identify_languages(docs, filters).where("identified.score < 0.45").count() == 10
+    assert language.drop_unidentified(docs, filters).count() == 60
+
+
 def test_without_labels_no_language_is_given_and_no_text_with_letters_is_dropped(spark, labelled):
     filters, docs = language.train_filters(labelled.limit(0)), documents(spark, ["some words", "123"])
     assert {tuple(row.identified) for row in language.identify_languages(docs, filters).collect()} == {("und", 0.0)}

@@ -29,11 +29,15 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit i % 8 of `cells[i // 8]` is the filter of language i. The most frequent language is first."""
+    """Bit i % 8 of `cells[i // 8]` is the filter of language i. The most frequent language is first.
+
+    `usual_scores` holds the coverage that a new text in each language can expect.
+    """
 
     languages: tuple[str, ...]
     cells: np.ndarray
     false_positive_rates: np.ndarray
+    usual_scores: np.ndarray
 
     def masks(self, grams: np.ndarray) -> np.ndarray:
         """For each n-gram hash, the bits of all languages that seem to contain it."""
@@ -63,6 +67,14 @@ class LanguageFilters:
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, coverage.max(axis=1)], ["language", "score"])
 
+    def recognizes(self, texts: pa.Array, min_score: float, min_relative_score: float) -> pa.Array:
+        """Whether each text has letters and reaches both scores in its best language."""
+        coverage, totals = self.coverage(texts)
+        # Two standard errors of a share of n n-grams are at most 1 / sqrt(n).
+        leeway = 1 / np.sqrt(np.maximum(totals, 1))
+        bars = min_relative_score * self.usual_scores[coverage.argmax(axis=1)] - leeway
+        return pa.array((totals > 0) & (coverage.max(axis=1) >= np.maximum(bars, min_score)))
+
 
 @scratch_scope()
 def train_filters(
@@ -95,9 +107,12 @@ def train_filters(
         bits = np.zeros(1 << cell_bits, bool)
         for cells in _probes(grams["gram"].to_numpy().view(np.uint64), len(bits)):
             bits[cells] = True
-        return grams[:1].select(["language", "total"]).append_column("bits", [[np.packbits(bits).tobytes()]])
+        # An n-gram that was seen once would have been unknown without its own text.
+        n = grams["n"].to_numpy()
+        summary = grams[:1].select(["language", "total"]).append_column("known", [[n[n > 1].sum()]])
+        return summary.append_column("bits", [[np.packbits(bits).tobytes()]])
 
-    filled = typical.groupBy("language").applyInArrow(fill, "language string, total long, bits binary")
+    filled = typical.groupBy("language").applyInArrow(fill, "language string, total long, known long, bits binary")
     filters = sorted(filled.collect(), key=lambda row: (-row.total, row.language))
     cells = np.zeros((-(-len(filters) // 8), 1 << cell_bits), np.uint8)
     false_positive_rates = np.zeros(len(filters))
@@ -105,7 +120,8 @@ def train_filters(
         bits = np.unpackbits(np.frombuffer(row.bits, np.uint8))
         cells[i // 8] |= bits << i % 8
         false_positive_rates[i] = bits.mean() ** _PROBES
-    return LanguageFilters(tuple(row.language for row in filters), cells, false_positive_rates)
+    usual_scores = np.array([row.known / row.total for row in filters])
+    return LanguageFilters(tuple(row.language for row in filters), cells, false_positive_rates, usual_scores)
 
 
 def identify_languages(
@@ -122,16 +138,24 @@ def identify_languages(
 
 
 def drop_unidentified(
-    docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3, text_column: str = "text"
+    docs: DataFrame,
+    filters: LanguageFilters,
+    min_score: float = 0.3,
+    text_column: str = "text",
+    min_relative_score: float = 0.55,
 ) -> DataFrame:
-    """The rows that have a language with at least `min_score`, unchanged.
+    """The rows that are written in a learned language, unchanged.
 
+    Languages of one script share enough n-grams to reach `min_score`, so a text must also reach
+    `min_relative_score` of its language's usual score. The shorter it is, the further it may fall below that.
     Texts that are null or have no letter always go. If no language was learned, the others stay.
     """
     if not filters.languages:
         return docs.where(F.col(text_column).rlike(r"\p{L}"))
-    identified = _identified(docs, filters, text_column)
-    return docs.where((identified["language"] != UNDETERMINED) & (identified["score"] >= min_score))
+    shared = share(docs.sparkSession, filters)
+    return docs.where(
+        per_text(lambda texts: shared.value.recognizes(texts, min_score, min_relative_score), "boolean", text_column)
+    )
 
 
 def _identified(docs: DataFrame, filters: LanguageFilters, text_column: str) -> Column:
