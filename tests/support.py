@@ -1,12 +1,14 @@
 """Helpers for building small inputs and comparing results."""
 
+import hashlib
 import inspect
 import io
 import json
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -28,6 +30,8 @@ CLUSTER_CONDITIONS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
+# Under these, a hundred ids are too many to broadcast.
+LARGE_DELIVERY = {BROADCAST_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def functions_of(*modules):
@@ -90,6 +94,24 @@ def lines(spark, *payloads, first=0):
     return frame(spark, "bundle_lines", line_rows(*payloads, first=first))
 
 
+def made_up_id(*seed):
+    """An invented id that compresses as badly as a real one."""
+    return hashlib.md5(repr(seed).encode()).hexdigest()
+
+
+def made_up_results(count):
+    """Invented rows of `observations`, ten for each patient."""
+    return [
+        {
+            "observation_id": made_up_id("result", number),
+            "patient_id": made_up_id("patient", number // 10),
+            "encounter_id": made_up_id("visit", number),
+            "status": "final",
+        }
+        for number in range(count)
+    ]
+
+
 def run_sql(folder, sql):
     """The result of DuckDB SQL over a folder's tables, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -137,6 +159,30 @@ def assert_meets_specification(query, spark, folder):
     assert_same_rows(actual, expected)
 
 
+@contextmanager
+def measured_traffic(spark, folder):
+    """After the block: the rows and bytes that it shuffled and the rows that it wrote, from an event log."""
+    context, jvm, traffic = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, SimpleNamespace()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield traffic
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    traffic.shuffled_rows = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    traffic.shuffled_bytes = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    traffic.written_rows = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+
+
 def physical_plan(rows):
     """The text of the plan, with no list of expressions cut short."""
     with session_settings(rows.sparkSession, {"spark.sql.debug.maxToStringFields": "1000"}):

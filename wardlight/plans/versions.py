@@ -1,13 +1,14 @@
 """Compare two versions of the warehouse, to audit a load or to pass its changes on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.frames import stack
 from wardlight.plans.updates import apply_lab_messages, merge_bundles, open_or_start
 from wardlight.scaling.concurrency import in_parallel
 from wardlight.scaling.scratch import materialize, scratch_folder, scratch_scope
-from wardlight.scaling.skew import lookup_small
+from wardlight.scaling.screening import KeyFilter, key_hash
+from wardlight.scaling.skew import find_hot_keys, per_key
 from wardlight.schemas import CLINICAL_TABLES, Table
 from wardlight.sources.tables import read_inputs, write_tables
 from wardlight.sources.warehouse import Warehouse
@@ -23,20 +24,49 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _VERSIONS])
 
 
+def _digest(table: Table) -> Column:
+    """128 bits of a row's SHA-256. The cells follow their lengths, so that no two rows give the same text."""
+    cells = [F.col(name).cast("string") for name in table.columns]
+    lengths = [F.coalesce(F.octet_length(cell), F.lit(-1)).cast("string") for cell in cells]
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *lengths, *cells), 256), 1, 32)).alias("digest")
+
+
 def changed_records(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
-    """The ids whose rows differ, counting repeats and ignoring order. As a struct, null is one id too."""
-    differing = _summed(_counted(old, new), *table.columns).where("n_old != n_new")
-    return differing.select(F.struct(table.key).alias("record")).distinct()
+    """The `key_hash` of each distinct row that one version holds more often. Only digests are shuffled."""
+    digests = _counted(old, new).select(key_hash([table.key]), _digest(table), F.expr("n_new - n_old AS surplus"))
+    balances = digests.groupBy(digests.drop("surplus").columns).agg(F.sum("surplus").alias("surplus"))
+    return balances.where("surplus != 0").drop("digest", "surplus")
 
 
 def change_log(old: DataFrame, new: DataFrame, table: Table, changed: DataFrame) -> DataFrame:
-    """Each distinct row of the `changed` records, and how often the old and the new version hold it."""
-    rows = _counted(old, new).withColumn("record", F.struct(table.key))
-    return _summed(lookup_small(rows, changed, ["record"], "left_semi"), *table.columns)
+    """Each distinct row of the records that differ, and how often the old and the new version hold it.
+
+    Whole rows are compared, counting repeats, for the ids that may be among the `changed` hashes.
+    """
+    key, differs = [table.key], F.col("n_old") != F.col("n_new")
+    rows, _ = KeyFilter.of(changed).split(_counted(old, new), key)
+    hot = find_hot_keys(rows, key)
+    ordinary = _summed(rows.where(~hot.include(key)).repartition(*key), *table.columns)
+    log = ordinary.withColumn("listed", F.bool_or(differs).over(Window.partitionBy(key))).where("listed").drop("listed")
+    if not hot:
+        return log
+    # As a struct, null is one id too. There are few hot ids, whatever the size of the data.
+    crowded = _summed(rows.where(hot.include(key)), *table.columns).withColumn("record", F.struct(*key))
+    listed = F.broadcast(crowded.where(differs).select("record").distinct())
+    return log.unionByName(crowded.join(listed, "record").drop("record"))
 
 
 def summarize_changes(log: DataFrame, table: Table) -> DataFrame:
-    """One row per record of a `change_log`, naming the columns whose sets of values differ."""
+    """One row per record of a stored `change_log`, naming the columns whose sets of values differ."""
+    key = [table.key]
+    revised, added = KeyFilter.of(log.where("n_old > 0").select(key_hash(key))).split(log, key)
+    additions = _summed(added, *key).selectExpr(
+        f"'{table.name}' AS table_name", f"{table.key} AS record_id", "'added' AS change", *_VERSIONS
+    )
+    return stack([per_key(revised, key, lambda rows: _compare_cells(rows, table)), additions])
+
+
+def _compare_cells(log: DataFrame, table: Table) -> DataFrame:
     as_text = F.array(*[F.col(name).cast("string") for name in table.columns])
     cells = log.select(F.col(table.key).alias("record_id"), F.posexplode(as_text).alias("place", "cell"), *_VERSIONS)
     row_counts = [F.expr(f"sum({name}) FILTER (WHERE place = 0) AS {name}") for name in _VERSIONS]
@@ -56,7 +86,6 @@ def summarize_changes(log: DataFrame, table: Table) -> DataFrame:
     )
 
 
-@scratch_scope()
 def compare_releases(
     spark: SparkSession, warehouse_dir: str, old_release: int, new_release: int, output_dir: str
 ) -> DataFrame:
@@ -73,8 +102,9 @@ def compare_releases(
         whole = [warehouse.table_at(table.name, release) for release in releases]
         return change_log(*whole, table, materialize(changed_records(*apart, table)))
 
-    logs = in_parallel(spark, log_of, CLINICAL_TABLES)
-    written = write_tables({table.name: log for table, log in logs.items()}, output_dir)
+    with scratch_scope():
+        logs = in_parallel(spark, log_of, CLINICAL_TABLES)
+        written = write_tables({table.name: log for table, log in logs.items()}, output_dir)
     return stack(summarize_changes(written[table.name], table) for table in CLINICAL_TABLES)
 
 

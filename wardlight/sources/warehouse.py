@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.functions.frames import sql_literal
 from wardlight.scaling import layout
 from wardlight.scaling.concurrency import in_parallel
-from wardlight.scaling.skew import find_hot_keys, lookup_small
+from wardlight.scaling.screening import lookup_sparse
+from wardlight.scaling.skew import find_hot_keys
 from wardlight.schemas import CLINICAL_TABLES, TABLE_NAMES, Tables, apply_schema
 from wardlight.sources import files
 from wardlight.sources.tables import read_clinical, table_path
@@ -156,7 +157,7 @@ class Warehouse:
         version = self._versions[name]
         touched = layout.touched_ranges(wanted, version.keys, version.ranges)
         folders = [layout.range_folders(self.spark, path, version.ranges, touched) for path in self._locations(version)]
-        return lookup_small(self._scan(version, sum(folders, [])), wanted, wanted.columns, "left_semi")
+        return lookup_sparse(self._scan(version, sum(folders, [])), wanted, wanted.columns, "left_semi")
 
     def sql(self, query: str) -> DataFrame:
         """Run a query in which bare names mean this warehouse's tables and views.
@@ -275,7 +276,7 @@ class Warehouse:
             return version if patch.added.isEmpty() else self._add_part(name, version, patch.added)
         rows = self._scan(version, self._locations(version)).where(_among(FILE, touched)).drop(FILE)
         keys = removed.drop(FILE).distinct()
-        staying = lookup_small(rows, keys, keys.columns, "left_anti")
+        staying = lookup_sparse(rows, keys, keys.columns, "left_anti")
         shrunk = replace(version, dropped=[*version.dropped, *touched])
         return self._add_part(name, shrunk, staying.unionByName(patch.added))
 
