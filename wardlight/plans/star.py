@@ -1,10 +1,12 @@
 """Publish the clinical tables for dashboards: three fact tables around a patient and a code dimension.
 
 A publication is one release of a warehouse of its own, so dashboards never see half of one. Members
-keep their keys for good, also when their rows are gone. Key 0 stands for null or unknown.
+keep their keys for good, also when their rows are gone. Key 0 stands for null or unknown. Facts stay
+where they are for as long as their table is only appended to.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +20,25 @@ from wardlight.plans.updates import open_or_start
 from wardlight.scaling.concurrency import in_parallel, together
 from wardlight.scaling.ordering import RunningTotal, ordered_window
 from wardlight.scaling.scratch import materialize, scratch_folder, scratch_scope
+from wardlight.scaling.screening import lookup_sparse
 from wardlight.scaling.skew import lookup, lookup_small
 from wardlight.schemas import CHILD_TABLES, Table, Tables
 from wardlight.sources.bundles import fingerprint
 from wardlight.sources.tables import read_inputs, table_path
-from wardlight.sources.warehouse import Warehouse
+from wardlight.sources.warehouse import FILE, Patch, Warehouse
 
 PATIENT_DIMENSION, CODE_DIMENSION = "dim_patient", "dim_code"
 CODE_COLUMNS = {"conditions": "snomed_code", "encounters": "encounter_class", "observations": "loinc_code"}
 
 
+@dataclass(frozen=True)
+class Growth:
+    """The rows of a table that the last publication showed, and those appended since."""
+
+    published: DataFrame
+    appended: DataFrame
+
+
 def _dimension(star: Warehouse, name: str, key: str, members: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The members under their earlier keys, new ones under the next free keys, and all former members."""
     identity = list(identity)
@@ -39,9 +50,29 @@ def _dimension(star: Warehouse, name: str, key: str, members: DataFrame, identit
     return materialize(stack([members.dropna(subset=key), keyed, earlier.join(members, identity, "left_anti")]))
 
 
+def _with_patients(rows: DataFrame, patients: DataFrame, key: str) -> DataFrame:
+    """The patients grow with the facts, so they are hashed by partition: no broadcast, and no sort of the facts."""
+    return lookup(rows, patients.hint("shuffle_hash"), [key])
+
+
+def _to_key_again(star: Warehouse, published: DataFrame, patients: DataFrame) -> DataFrame | None:
+    """All rows that were published under patient key 0, if any of them now has a known patient."""
+    named = published.select("patient_id").dropna().distinct()
+    strangers = materialize(named.join(star.table(PATIENT_DIMENSION).hint("shuffle_hash"), "patient_id", "left_anti"))
+    if lookup_sparse(patients, strangers, ["patient_id"], "left_semi").isEmpty():
+        return None
+    unnamed = published.where("patient_id IS NULL")
+    return stack([unnamed, lookup_sparse(published, strangers, ["patient_id"], "left_semi")])
+
+
 @scratch_scope()
-def publish_star(tables: Tables, star: Warehouse) -> None:
-    """Publish both dimensions, and a table `fact_<name>` with one row per row of each child table."""
+def publish_star(
+    tables: Tables, star: Warehouse, grown: Mapping[str, Growth] | None = None, origin: str | None = None
+) -> None:
+    """Publish both dimensions, and a table `fact_<name>` with one row per row of each child table.
+
+    The facts of the `grown` tables are extended, the others written anew. `origin` names the publication.
+    """
     codes = stack(
         tables[name].select(F.lit(name).alias("table_name"), F.col(column).alias("code"))
         for name, column in CODE_COLUMNS.items()
@@ -52,20 +83,47 @@ def publish_star(tables: Tables, star: Warehouse) -> None:
         lambda: _dimension(star, CODE_DIMENSION, "code_key", codes.dropna().distinct(), ["table_name", "code"]),
     )
 
-    def facts(table: Table) -> DataFrame:
+    def facts(table: Table, rows: DataFrame) -> DataFrame:
         code = CODE_COLUMNS[table.name]
         own_codes = codes.where(F.col("table_name") == table.name).select(F.col("code").alias(code), "code_key")
-        rows = lookup(tables[table.name], patients.select("patient_id", "patient_key"), ["patient_id"])
+        rows = _with_patients(rows, patients.select("patient_id", "patient_key"), "patient_id")
         rows = lookup_small(rows, own_codes, [code]).fillna(0, ["patient_key", "code_key"])
         return rows.drop("patient_id", code).withColumn("event_day", valid_day(table.date_column))
 
-    fact_tables = {f"fact_{table.name}": rows for table, rows in in_parallel(star.spark, facts, CHILD_TABLES).items()}
-    star.update({PATIENT_DIMENSION: patients, CODE_DIMENSION: codes, **fact_tables})
+    def change(table: Table) -> DataFrame | Patch:
+        growth = (grown or {}).get(table.name)
+        if growth is None:
+            return facts(table, tables[table.name])
+        again = _to_key_again(star, growth.published, patients)
+        if again is None:
+            return Patch(materialize(facts(table, growth.appended)))
+        unknown = star.find(f"fact_{table.name}", literal_rows(star.spark, [(0,)], "patient_key: bigint"))
+        removed = materialize(unknown.select("patient_key", FILE).distinct())
+        return Patch(facts(table, stack([growth.appended, again])), removed)
+
+    fact_tables = {f"fact_{table.name}": rows for table, rows in in_parallel(star.spark, change, CHILD_TABLES).items()}
+    star.update({PATIENT_DIMENSION: patients, CODE_DIMENSION: codes, **fact_tables}, delivery=origin)
+
+
+def publish_release(warehouse: Warehouse, star: Warehouse) -> None:
+    """Publish a warehouse's current release, building on the last publication if that showed one of its own."""
+
+    def origin(publication: int, release: int) -> str:
+        return f"{publication}-{warehouse.digest(release)}"
+
+    releases = range(warehouse.release if star.release else 0, 0, -1)
+    shown = next((release for release in releases if star.has_delivery(origin(star.release, release))), None)
+    grown = {
+        name: Growth(warehouse.table_at(name, shown), warehouse.table_at(name, warehouse.release, unlike=shown))
+        for name in CODE_COLUMNS
+        if shown and warehouse.only_grew(name, shown)
+    }
+    publish_star(warehouse.clinical_tables(), star, grown, origin(star.release + 1, warehouse.release))
 
 
 def publish_warehouse(spark: SparkSession, warehouse_dir: str, output_dir: str, database: str | None = None) -> None:
     """Publish a warehouse as a star schema in `output_dir`, keeping the keys of earlier publications."""
-    publish_star(Warehouse.open(spark, warehouse_dir).clinical_tables(), Warehouse(spark, output_dir, database))
+    publish_release(Warehouse.open(spark, warehouse_dir), Warehouse(spark, output_dir, database))
 
 
 def publish_star_schema(
@@ -77,7 +135,7 @@ def publish_star_schema(
     """
     warehouse = open_or_start(spark, data_dir, warehouse_dir)
     star = Warehouse(spark, output_dir or scratch_folder(spark, "star"))
-    publish_star(warehouse.clinical_tables(), star)
+    publish_release(warehouse, star)
     first_dimension = star.table_at(PATIENT_DIMENSION, star.release)
     first_keys = first_dimension.selectExpr("patient_id", "patient_key AS first_patient_key")
     with scratch_scope():
@@ -85,7 +143,7 @@ def publish_star_schema(
         records = materialize(flatten_records(lines.select("payload")), partition_by="table_name")
         delivery = fingerprint(spark, table_path(data_dir, "bundle_lines"))
         warehouse.append(flat_tables(records), delivery, outdated=SUMMARY_TABLES)
-    publish_star(warehouse.clinical_tables(), star)
+    publish_release(warehouse, star)
 
     facts = stack(
         star.table(f"fact_{table.name}").selectExpr(
@@ -95,6 +153,6 @@ def publish_star_schema(
     )
     patients = star.table(PATIENT_DIMENSION).select("patient_key", "patient_id").join(first_keys, "patient_id", "left")
     codes = star.table(CODE_DIMENSION).select("code_key", "code")
-    return lookup_small(lookup(facts, patients, ["patient_key"]), codes, ["code_key"]).select(
+    return lookup_small(_with_patients(facts, patients, "patient_key"), codes, ["code_key"]).select(
         "table_name", "record_id", "patient_key", "code_key", "patient_id", "code", "event_day", "first_patient_key"
     )

@@ -152,6 +152,15 @@ class Warehouse:
             rows = rows.where(f"NOT ({other.holds(FILE)})")
         return rows.drop(FILE)
 
+    def digest(self, release: int) -> str:
+        """A name for a release's content, which no release of another warehouse shares."""
+        return hashlib.sha256(repr(sorted(self._read_release(release)[0].items())).encode()).hexdigest()[:32]
+
+    def only_grew(self, name: str, since: int) -> bool:
+        """Whether a table still holds every file that it had in the release `since`."""
+        then, now = self._read_release(since)[0][name], self._versions[name]
+        return then.folder == now.folder and set(then.dropped) == set(now.dropped)
+
     def find(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows of a table that agree with a row of `wanted` in all its columns, with their `FILE`."""
         version = self._versions[name]
