@@ -1,8 +1,8 @@
 """A stored per-patient summary that follows appended deliveries without reading the history.
 
 Beside the counts, the warehouse keeps every distinct record id that they count. Both tables are laid
-out by key. A delivery looks up its own ids, and adds those that are new to its patients' counts. The
-ids are spread by patient and id together, so a hot patient is like any other.
+out by patient. A delivery looks up its own ids, and adds those that are new to its patients' counts. The
+ids of a hot patient are spread over many tasks and files.
 """
 
 from pyspark.sql import DataFrame
@@ -25,8 +25,8 @@ _ID = ["patient_id", "table_name", "record_id"]
 _COUNTS = {"registered": PATIENTS, **RECORD_COUNTS}
 
 
-def _distinct_ids(records: DataFrame) -> DataFrame:
-    return materialize(records.select(*_ID).dropna().distinct())
+def _ids(records: DataFrame) -> DataFrame:
+    return records.select(*_ID).dropna()
 
 
 def _counts(ids: DataFrame) -> DataFrame:
@@ -44,9 +44,10 @@ def patient_summary(warehouse: Warehouse) -> DataFrame:
 @scratch_scope()
 def save_patient_summary(warehouse: Warehouse) -> DataFrame:
     """Count every patient's records from scratch, and lay the tables out for their present size."""
-    ids = _distinct_ids(record_index(warehouse.clinical_tables()))
-    counts = materialize(_counts(ids).withColumns({"outcome": F.lit("new"), "release": F.lit(warehouse.release + 1)}))
-    warehouse.update({COUNTED_IDS: Keyed(ids, _ID), SUMMARY: Keyed(counts, ["patient_id"])})
+    stored = _ids(record_index(warehouse.clinical_tables()))
+    ids = warehouse.stage(COUNTED_IDS, Keyed(stored, ["patient_id"], distinct=True))
+    counts = _counts(ids.rows).withColumns({"outcome": F.lit("new"), "release": F.lit(warehouse.release + 1)})
+    warehouse.update({COUNTED_IDS: ids, SUMMARY: Keyed(materialize(counts), ["patient_id"])})
     return patient_summary(warehouse)
 
 
@@ -65,7 +66,7 @@ def append_bundles(
     if warehouse.has_delivery(delivery):
         return patient_summary(warehouse).withColumn("outcome", F.lit("same"))
     records = materialize(flatten_records(lines.select("payload")), partition_by="table_name")
-    delivered = _distinct_ids(records)
+    delivered = materialize(_ids(records).distinct())
     new_ids = materialize(delivered.join(warehouse.find(COUNTED_IDS, delivered), _ID, "left_anti"))
     before = materialize(warehouse.find(SUMMARY, new_ids.select("patient_id").distinct()))
     was_registered = F.expr(f"bool_or({FILE} IS NOT NULL AND registered > 0)")

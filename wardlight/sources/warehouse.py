@@ -48,10 +48,14 @@ class Patch:
 
 @dataclass(frozen=True)
 class Keyed:
-    """A table's whole content, to be laid out so that `find` reads only the ranges of wanted keys."""
+    """A table's whole content, to be laid out so that `find` reads only the ranges of wanted keys.
+
+    With `distinct`, equal rows are stored once.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
+    distinct: bool = False
 
 
 @dataclass(frozen=True)
@@ -73,6 +77,17 @@ class _Version:
         return f"({in_part} OR {file} NOT LIKE 'release-%') AND NOT {_among(file, self.dropped)}"
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A table's whole content, already written by `Warehouse.stage` but in no release yet."""
+
+    rows: DataFrame
+    version: _Version
+
+
+Change = DataFrame | Keyed | Patch | Staged
+
+
 def _among(expression: str, texts: Collection[str]) -> str:
     return f"{expression} IN ({', '.join(map(sql_literal, texts))})" if texts else "false"
 
@@ -207,9 +222,14 @@ class Warehouse:
         }
         self._publish(versions, deliveries=[])
 
+    def stage(self, name: str, content: DataFrame | Keyed) -> Staged:
+        """Write a table ahead of the `update` that publishes it, so that others can be derived from its files."""
+        version = self._write_all({name: content}, None)[name]
+        return Staged(self._scan(version, self._locations(version)).drop(FILE), version)
+
     def update(
         self,
-        changes: Mapping[str, DataFrame | Keyed | Patch],
+        changes: Mapping[str, Change],
         outdated: Collection[str] = (),
         progress: Progress | None = None,
         delivery: str | None = None,
@@ -261,7 +281,7 @@ class Warehouse:
         return _Version(files.join("tables", _plain_name(name), self._unique_name()), columns)
 
     def _write_all(
-        self, changes: Mapping[str, DataFrame | Keyed | Patch], progress: Progress | None, buckets: int | None = None
+        self, changes: Mapping[str, Change], progress: Progress | None, buckets: int | None = None
     ) -> dict[str, _Version]:
         def write(name: str) -> _Version:
             if progress:
@@ -269,8 +289,11 @@ class Warehouse:
             match changes[name]:
                 case Patch() as patch if name in self._versions:
                     return self._patch(name, self._versions[name], patch)
-                case Keyed(rows, keys):
+                case Staged(_, version):
+                    return version
+                case Keyed(rows, keys, distinct):
                     version = replace(self._new_version(name, rows), keys=keys, ranges=layout.ranges_for(rows))
+                    return self._add_part(name, version, rows, distinct)
                 case Patch(rows) | rows:
                     version = replace(self._new_version(name, rows), buckets=buckets if name in _DECLARED else None)
             return self._add_part(name, version, rows)
@@ -289,7 +312,7 @@ class Warehouse:
         shrunk = replace(version, dropped=[*version.dropped, *touched])
         return self._add_part(name, shrunk, staying.unionByName(patch.added))
 
-    def _add_part(self, name: str, version: _Version, rows: DataFrame) -> _Version:
+    def _add_part(self, name: str, version: _Version, rows: DataFrame, distinct: bool = False) -> _Version:
         if name in _DECLARED:
             rows = apply_schema(rows, _DECLARED[name])
         part = f"release-{self._unique_name()}"
@@ -298,7 +321,7 @@ class Warehouse:
             self._write_buckets(rows, path, version.buckets)
         else:
             ordered = rows.sortWithinPartitions(_FILE_ORDER[name]) if name in _FILE_ORDER else rows
-            layout.write_ranges(ordered, path, version.keys, version.ranges)
+            layout.write_ranges(ordered, path, version.keys, version.ranges, distinct)
         return replace(version, parts=[*version.parts, part])
 
     def _write_buckets(self, rows: DataFrame, path: str, buckets: int) -> None:
