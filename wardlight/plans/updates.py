@@ -1,8 +1,8 @@
 """Keep a loaded warehouse current: merge bundles, apply the lab feed, refresh the summary.
 
 A delivery is reduced to its changes and stored before it meets the history. Of the history, only the
-ids are scanned, and only the files that hold a replaced id are written again. Changes that measure
-small are broadcast, so that the ids stream past without a shuffle; larger ones join with salt.
+ids are scanned, and only the files that hold a replaced id are written again. Small changes are
+broadcast, and of larger ones a filter of their ids, so that untouched rows stream past without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ from wardlight.operators.ingest.upserts import MESSAGE_ORDER, compare_with_appli
 from wardlight.plans.summary import SUMMARY_TABLES, append_bundles
 from wardlight.scaling.concurrency import in_parallel
 from wardlight.scaling.scratch import materialize, scratch_folder, scratch_scope
-from wardlight.scaling.skew import lookup_small
+from wardlight.scaling.screening import lookup_sparse
 from wardlight.schemas import CLINICAL_TABLES, OBSERVATIONS, Table
 from wardlight.sources.bundles import fingerprint
 from wardlight.sources.tables import read_inputs, table_path, write_tables
@@ -87,7 +87,7 @@ def merge_bundles(
         for table, patch in patches.items()
     )
     outcome = "CASE WHEN is_older THEN 'outdated' WHEN was_stored OR NOT is_newer THEN 'replaced' ELSE 'inserted' END"
-    log = winners.join(replaced.distinct(), key, "left").selectExpr(*key, f"{outcome} AS outcome", "line_id")
+    log = lookup_sparse(winners, replaced.distinct(), key).selectExpr(*key, f"{outcome} AS outcome", "line_id")
     changes = {table.name: patch for table, patch in patches.items()} | {MERGED_VERSIONS: versions, MERGE_LOG: log}
     warehouse.update(changes, outdated=SUMMARY_TABLES, progress=progress)
     return warehouse.table(MERGE_LOG)
@@ -132,7 +132,7 @@ def merge_bundles_into_warehouse(
         "table_name", "record_id", "patient_id", F.coalesce(*details).alias("detail")
     )
     applied = log.where("outcome != 'outdated'")
-    return lookup_small(rows, applied, ["table_name", "record_id"]).fillna({"outcome": "kept"})
+    return lookup_sparse(rows, applied, ["table_name", "record_id"]).fillna({"outcome": "kept"})
 
 
 def apply_lab_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
